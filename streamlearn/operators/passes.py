@@ -31,17 +31,16 @@ _SUMS = StructType([StructField("sums", ArrayType(DoubleType()))])
 class Passes:
     """Rows that kernels can be summed over."""
 
-    def __init__(self, rows: DataFrame, packed: DataFrame | None = None):
-        self._partitions = rows.rdd.getNumPartitions()
-        self._blocks = rows if packed is None else packed
-        self._packed = packed is not None
+    def __init__(self, rows: DataFrame, packed: bool = False):
+        self._rows = rows
+        self._packed = packed
 
     def total(self, kernel: kernels.Kernel, shape: tuple[int, ...]) -> np.ndarray:
         """The kernel's sum over all rows; zeros if there are none."""
         add_up = partial(kernels.add_up, kernel=kernel, packed=self._packed)
-        per_task = self._blocks.mapInArrow(add_up, _SUMS)
+        per_task = self._rows.mapInArrow(add_up, _SUMS)
         total = np.zeros(math.prod(shape))
-        if self._partitions * total.size <= MAX_COLLECTED_NUMBERS:
+        if per_task.rdd.getNumPartitions() * total.size <= MAX_COLLECTED_NUMBERS:
             for (sums,) in per_task.collect():
                 total += sums
         else:
@@ -54,5 +53,5 @@ class Passes:
 @contextmanager
 def repeated_passes(rows: DataFrame) -> Iterator[Passes]:
     """`Passes` for an iterative fit: the rows are read, converted and cached only once."""
-    with cached(rows.mapInArrow(kernels.pack, "block binary")) as packed:
-        yield Passes(rows, packed)
+    with cached(rows.mapInArrow(kernels.pack, "block binary")) as blocks:
+        yield Passes(blocks, packed=True)

@@ -1,11 +1,12 @@
 """Writing vectors and labelled points as the text files that online models read."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamlearn.errors import RoundTripError
+from streamlearn.execution import in_parallel
 from streamlearn.functions.algebra import is_finite, is_finite_vector, uniform_draw
 from streamlearn.functions.vector_text import point_line, vector_line
 from streamlearn.operators.numeric_lines import check_points, check_vectors
@@ -49,6 +50,15 @@ def add_files(rows: DataFrame, column: str, folder: Location) -> None:
     rows.select(column).write.mode("append").text(folder.path)
 
 
+def add_to_folders(points: DataFrame, folders: Mapping[str, Location]) -> None:
+    """`add_files` for the rows of `scatter`: each `line` goes to the folder that its row names."""
+
+    def add(name: str) -> None:
+        add_files(points.where(F.col("folder") == name), "line", folders[name])
+
+    in_parallel(points.sparkSession, add, folders)
+
+
 def export_lines(rows: DataFrame, folder: Location, labelled: bool) -> None:
     """Write the rows of `with_lines` to a new folder and check that its files hold their values.
 

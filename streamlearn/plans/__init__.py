@@ -4,6 +4,6 @@ Each is a function of a session and that folder, runs over everything that the t
 returns its result. Whatever it writes on the way (checkpoint, quarantine, states, output) goes
 to a new folder under `spark.checkpoint.dir`, named after the job.
 
-Where SQL can state a result, `sql/<job>.sql` does so in DuckDB's dialect, independently of the
-Spark code. The tests compare the two.
+Where SQL can state a result, the `_sql` module beside the job's own does so in DuckDB's dialect,
+independently of the Spark code. The tests compare the two.
 """

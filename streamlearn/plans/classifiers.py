@@ -7,6 +7,7 @@ from streamlearn.execution import together
 from streamlearn.operators.classifier import (
     STRONG_PENALTY,
     WEAK_PENALTY,
+    ClassifierSettings,
     as_bucket_model,
     check_export,
     classify,
@@ -24,7 +25,7 @@ from streamlearn.storage.locations import Location, run_folder
 from streamlearn.storage.saved_models import load_model, save_pipeline
 from streamlearn.storage.tables import AppendTable
 from streamlearn.streaming.job import print_preview
-from streamlearn.streaming.serving import serve_classifier
+from streamlearn.streaming.serving import train_and_serve
 
 
 def train_once_score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,18 +60,19 @@ def score_with_saved_model(
     model_folder: Location,
     definition_folder: Location,
     quarantine: AppendTable,
+    settings: ClassifierSettings = WEAK_PENALTY,
 ) -> DataFrame:
     """`fit_save_load_score` on any rows, such as `inline_examples` and `inline_texts`.
 
     The model and its unfitted definition replace what the two folders held. The first scored
     rows are printed.
     """
-    definition = WEAK_PENALTY.definition()
+    definition = settings.definition()
     checked = check_labelled_texts(examples, classes=2)
     together(
         examples.sparkSession,
         lambda: save_pipeline(train_classifier(checked, definition, quarantine), model_folder),
-        lambda: save_pipeline(WEAK_PENALTY.definition(), definition_folder),
+        lambda: save_pipeline(settings.definition(), definition_folder),
     )
     scored = classify(texts.withColumnRenamed("text", "words"), load_model(model_folder))
     scored = scored.withColumnRenamed("words", "text")
@@ -126,8 +128,6 @@ def compare_classifier_settings(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def _train_then_serve(name: str, tables: Tables, checked: DataFrame, classes: int) -> DataFrame:
-    job = new_job(tables.spark, name)
-    quarantine = AppendTable(job.folder / "training_quarantine")
-    model = train_classifier(checked, STRONG_PENALTY.definition(), quarantine, classes)
-    serve_classifier(tables.input_messages.stream(["hello"]), model, job).awaitTermination()
+    job, records = new_job(tables.spark, name), tables.input_messages.stream(["hello"])
+    train_and_serve(checked, records, job, classes=classes).awaitTermination()
     return job.output.read().drop("topic")

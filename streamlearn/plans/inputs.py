@@ -5,11 +5,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamlearn.functions.periods import period_of
 from streamlearn.operators.kmeans import stored_clusters
 from streamlearn.operators.numeric_lines import check_points, check_vectors
 from streamlearn.operators.quarantine import accepted
 from streamlearn.operators.records import check_labelled_lines, check_messages
+from streamlearn.sources.folders import in_batches
 from streamlearn.sources.tables import Tables
 from streamlearn.storage.states import State
 
@@ -31,11 +31,11 @@ def valid_lines(tables: Tables, feed: str, *folders: str) -> DataFrame:
     return accepted(FEEDS[feed](_of_folders(tables.read(feed), folders)))
 
 
-def line_stream(tables: Tables, feed: str, *folders: str) -> DataFrame:
+def line_stream(
+    tables: Tables, feed: str, *folders: str, batch_seconds: int = BATCH_SECONDS
+) -> DataFrame:
     """A feed as a stream of checked lines with their `batch_id`."""
-    lines = _of_folders(tables.stream(feed), folders)
-    batched = lines.withColumn("batch_id", period_of("file_ts", BATCH_SECONDS))
-    return FEEDS[feed](batched.drop("file_name", "file_ts"))
+    return FEEDS[feed](in_batches(_of_folders(tables.stream(feed), folders), batch_seconds))
 
 
 def start_centres(tables: Tables, set_name: str) -> State:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from streamlearn.execution import together
 from streamlearn.functions.text import utf8_text
 from streamlearn.operators.quarantine import accepted, rejected
 from streamlearn.operators.records import (
@@ -55,8 +56,19 @@ def publish_labelled_lines(
     """
     folder = run_folder(spark, "publish_labelled_lines")
     destination = destination or TableMessages(folder / "records")
-    checked = check_labelled_texts(Tables(spark, data_dir, spread=False).read("labelled_texts"))
-    AppendTable(folder / "quarantine").append(rejected(checked))
-    destination.publish(as_labelled_lines(accepted(checked), key="id"), topic)
+    examples = Tables(spark, data_dir, spread=False).read("labelled_texts")
+    publish_examples(examples, destination, topic, AppendTable(folder / "quarantine"))
     published = decode_records(destination.read([topic]))
     return published.selectExpr("try_cast(sender AS bigint) AS id", "words AS line")
+
+
+def publish_examples(
+    examples: DataFrame, destination: Messages, topic: str, quarantine: AppendTable
+) -> None:
+    """Append rows of `id`, `label` and `words` to a topic, and those it cannot carry to a table."""
+    checked = check_labelled_texts(examples)
+    together(
+        examples.sparkSession,
+        lambda: quarantine.append(rejected(checked)),
+        lambda: destination.publish(as_labelled_lines(accepted(checked), key="id"), topic),
+    )

@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamlearn.execution import cached
-from streamlearn.sources.tables import LINE_SCHEMA
+from streamlearn.functions.periods import period_of
+from streamlearn.sources.tables import FOLDER_LINE_SCHEMA
 from streamlearn.storage.ledger import Record, small_frame
 from streamlearn.storage.locations import Location
-from streamlearn.storage.tables import AppendTable
+from streamlearn.storage.tables import AppendTable, KeyedTable
 
 FILES_PER_PART = 10_000
 
@@ -29,6 +30,11 @@ class _FileChanged(Exception):
     """A file was rewritten while it was being copied."""
 
 
+def in_batches(lines: DataFrame, seconds: int) -> DataFrame:
+    """Replace each line's file name and time by `batch_id`, the period in which it was written."""
+    return lines.withColumn("batch_id", period_of("file_ts", seconds)).drop("file_name", "file_ts")
+
+
 class FolderCollector:
     """Copies the files of named folders to the table `lines` in `target`, each exactly once.
 
@@ -48,12 +54,15 @@ class FolderCollector:
         self._quiet_seconds = quiet_seconds
         self._batch_seconds = batch_seconds
         self._lines = AppendTable((target / "lines").make_folder())
-        self._files = AppendTable(target / "files")
+        self._copied = KeyedTable(target / "copied", _last_of_each_name)
+
+    def read(self) -> DataFrame:
+        """The lines collected so far, with the columns of `FOLDER_LINE_SCHEMA`."""
+        return self._load(self._spark.read)
 
     def stream(self) -> DataFrame:
-        """All collected lines as a stream, with `folder` and the columns of `LINE_SCHEMA`."""
-        reader = self._spark.readStream.schema(f"{LINE_SCHEMA}, folder string")
-        return reader.parquet(self._lines.folder.path, recursiveFileLookup=True)
+        """All lines, collected so far or later, as a stream."""
+        return self._load(self._spark.readStream)
 
     def poll(self) -> int:
         """Copy every settled file that has not been copied yet, and return how many there were."""
@@ -62,7 +71,7 @@ class FolderCollector:
             settled -= settled % self._batch_seconds
         taken = 0
         while files := self._new_files(before=int(settled * 1e6)):
-            part = max(self._lines.parts(), default=-1) + 1
+            part = self._lines.next_part()
             numbered = [{**f, "file_id": part * FILES_PER_PART + n} for n, f in enumerate(files)]
             try:
                 self._lines.append(self._read_unchanged(numbered), part)
@@ -73,15 +82,19 @@ class FolderCollector:
                 break
         return taken
 
+    def _load(self, reader, folder: Location | None = None) -> DataFrame:
+        path = (folder or self._lines.folder).path
+        return reader.schema(FOLDER_LINE_SCHEMA).parquet(path, recursiveFileLookup=True)
+
     def _new_files(self, before: int) -> list[Record]:
         # The list of copied files follows from the lines, so a crash cannot make the two disagree.
-        for part in set(self._lines.parts()) - set(self._files.parts()):
-            lines = self._spark.read.parquet(self._lines.part(part).path)
-            files = lines.withColumn("written", F.unix_micros("file_ts")).select(*_FILE_KEY)
-            self._files.append(files.distinct(), part)
+        for part in range(self._copied.version() + 1, self._lines.next_part()):
+            lines = self._load(self._spark.read, self._lines.part(part))
+            files = lines.withColumn("written", F.unix_micros("file_ts"))
+            self._copied.upsert(_last_of_each_name(files), part)
         new = self._listing().where(F.col("written") < before)
-        if self._files.parts():
-            new = new.join(self._files.read(), _FILE_KEY, "anti")
+        if self._copied.version() >= 0:
+            new = new.join(self._copied.read(), _FILE_KEY, "anti")
         oldest = new.orderBy("written", "folder", "file_name").take(FILES_PER_PART)
         return [row.asDict() for row in oldest]
 
@@ -120,6 +133,12 @@ class FolderCollector:
             raise _FileChanged
 
 
+def _last_of_each_name(files: DataFrame) -> DataFrame:
+    return files.groupBy("folder", "file_name").agg(
+        F.max("file_id").alias("file_id"), F.max_by("written", "file_id").alias("written")
+    )
+
+
 def _with_line_numbers(text: DataFrame) -> DataFrame:
     """Number each file's lines block by block, so that a huge file is still read in parallel."""
     blocks = text.groupBy("uri", "block").agg(

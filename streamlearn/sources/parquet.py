@@ -5,7 +5,7 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from streamlearn.storage.locations import Location
+from streamlearn.storage.locations import Location, java_class
 
 # A stream takes in this much per core and micro-batch, so that a backlog is committed in pieces.
 _TRIGGER_BYTES_PER_CORE = 512 << 20
@@ -49,7 +49,7 @@ def _spread(rows: DataFrame, table: Location) -> DataFrame:
 
 
 def _row_groups(file: Location) -> int:
-    file_reader = getattr(file.spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    file_reader = java_class(file.spark, "org.apache.parquet.hadoop.ParquetFileReader")
     reader = file_reader.open(file.file_system.getConf(), file.hadoop_path)
     try:
         return reader.getRowGroups().size()

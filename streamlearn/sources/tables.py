@@ -10,6 +10,7 @@ from streamlearn.storage.locations import Location
 from streamlearn.storage.registry import ModelRegistry
 
 LINE_SCHEMA = "file_id bigint, line_no bigint, file_name string, file_ts timestamp, line string"
+FOLDER_LINE_SCHEMA = f"{LINE_SCHEMA}, folder string"
 LINE_KEY = ("file_id", "line_no")
 
 # The columns that the jobs use. A table may have more.
@@ -18,8 +19,8 @@ SCHEMAS = {
     "unlabelled_texts": "id bigint, text string",
     "vector_lines": LINE_SCHEMA,
     "point_lines": LINE_SCHEMA,
-    "regression_lines": f"{LINE_SCHEMA}, folder string",
-    "binary_lines": f"{LINE_SCHEMA}, folder string",
+    "regression_lines": FOLDER_LINE_SCHEMA,
+    "binary_lines": FOLDER_LINE_SCHEMA,
     "start_centres": "set_name string, cluster_no int, centre array<double>, weight double",
     "documents": "doc_id bigint, text string",
     "labels": "doc_id bigint, quality int",

@@ -34,7 +34,7 @@ class Location:
 
     @cached_property
     def hadoop_path(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return java_class(self.spark, "org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def file_system(self):
@@ -59,7 +59,10 @@ class Location:
         if not self.exists():
             return []
         entries = self.file_system.listStatus(self.hadoop_path)
-        names = (entry.getPath().getName() for entry in entries)
+        # One joined string, since fetching the entries one by one takes several calls for each.
+        paths = java_class(self.spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = java_class(self.spark, "scala.Predef").genericWrapArray(paths).mkString("\n")
+        names = (path.rpartition("/")[2] for path in listing.splitlines())
         return sorted(name for name in names if not name.startswith(_HIDDEN))
 
     def numbers(self, key: str) -> list[int]:
@@ -98,6 +101,11 @@ class Location:
             raise OSError(f"could not rename {self.path} to {target.path}")
 
 
+def java_class(spark: SparkSession, name: str):
+    """A class of the session's JVM. PySpark has no file-system API of its own."""
+    return getattr(spark._jvm, name)
+
+
 def shared_folder(spark: SparkSession) -> Location:
     """The folder that all executors share, as the cluster names it in `spark.checkpoint.dir`.
 

@@ -26,6 +26,9 @@ class AppendTable:
     def parts(self) -> list[int]:
         return self.folder.numbers("part")
 
+    def next_part(self) -> int:
+        return max(self.parts(), default=-1) + 1
+
     def append(
         self,
         rows: DataFrame | Iterable[DataFrame],
@@ -39,9 +42,7 @@ class AppendTable:
                 frame.write.parquet(draft.path, mode="append", partitionBy=list(partition_by))
                 self._schema = frame.schema
 
-        if part is None:
-            part = max(self.parts(), default=-1) + 1
-        self.part(part).publish(write)
+        self.part(self.next_part() if part is None else part).publish(write)
 
     def read(self) -> DataFrame:
         """All rows written so far."""

@@ -1,7 +1,8 @@
 """What every streaming job has: a folder, a trigger, a checkpoint and exactly-once output."""
 
+import math
 import time
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -77,11 +78,6 @@ class StreamJob:
 
         return self.process(stream, handle)
 
-    def repeat(self, action: Callable[[], object]) -> StreamingQuery:
-        """Start calling `action` at every trigger, for work that polls instead of reading rows."""
-        ticks = self.folder.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
-        return self.process(ticks, lambda _rows, _number: action())
-
 
 def print_preview(rows: DataFrame) -> None:
     """Print a table's first few rows, for a check by eye."""
@@ -105,6 +101,14 @@ def run_until(
             query.stop()
 
 
+def ticks(interval_seconds: float, seconds: float | None = None) -> Iterator[None]:
+    """Yield whenever the clock reaches a multiple of the interval, for `seconds` or for ever."""
+    end = math.inf if seconds is None else time.time() + seconds
+    while (now := time.time()) < end:
+        time.sleep(min(interval_seconds - now % interval_seconds, end - now))
+        yield
+
+
 def _is_running(query: StreamingQuery) -> bool:
     is_active = query.isActive
     if failure := query.exception():

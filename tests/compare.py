@@ -2,8 +2,11 @@
 
 import math
 from numbers import Real
+from pathlib import Path
 
+import duckdb
 import numpy as np
+from pyspark.sql import functions as F
 
 
 def assert_rows(frame, expected, tolerance=1e-9):
@@ -14,6 +17,19 @@ def assert_rows(frame, expected, tolerance=1e-9):
         assert _is_close(found, wanted, tolerance), f"{found} instead of {wanted}"
 
 
+def assert_matches_sql(frame, sql, data_dir):
+    """The DataFrame has the columns and rows that DuckDB gets from the tables in a folder."""
+    with duckdb.connect() as database:
+        for table in Path(data_dir).glob("*.parquet"):
+            files = table / "*.parquet" if table.is_dir() else table
+            database.execute(f"CREATE VIEW {table.stem} AS FROM '{files}'")
+        expected = database.execute(sql).fetchall()
+        assert frame.columns == [column[0] for column in database.description]
+    stamps = [name for name, data_type in frame.dtypes if data_type == "timestamp"]
+    in_utc = {name: F.convert_timezone(None, F.lit("UTC"), name) for name in stamps}
+    assert_rows(frame.withColumns(in_utc), expected)
+
+
 def assert_quantile(found, values, pct, slack):
     """`found` is one of the values, and within `slack` percentage points of the wanted rank."""
     rounding = 1e-12 * abs(found) + 1e-300

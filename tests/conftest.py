@@ -1,4 +1,6 @@
 import os
+from contextlib import ExitStack
+from functools import cache
 from pathlib import Path
 
 import pytest
@@ -20,6 +22,7 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
+        .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -33,6 +36,18 @@ def folder(spark, tmp_path):
     return Location(spark, tmp_path)
 
 
+@pytest.fixture
+def settings(spark):
+    """Changes settings of the session for the length of a test."""
+    with ExitStack() as restore:
+
+        def change(name, value):
+            restore.callback(spark.conf.set, name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+        yield change
+
+
 @pytest.fixture(scope="session")
 def made_up(tmp_path_factory):
     return Dataset(write_made_up_tables(tmp_path_factory.mktemp(MADE_UP)))
@@ -42,4 +57,20 @@ def made_up(tmp_path_factory):
 def data(request):
     if request.param == MADE_UP:
         return request.getfixturevalue(MADE_UP)
-    return Dataset(Path(os.environ["TEST_DATA_DIR"]) / request.param)
+    return _given_tables(request.param)
+
+
+@pytest.fixture
+def run(spark, data):
+    """Runs a ready-made job on `data`, once for all the tests that look at its result."""
+    return lambda job: _result_of(job, spark, data.path)
+
+
+@cache
+def _given_tables(name):
+    return Dataset(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
+@cache
+def _result_of(job, spark, data_dir):
+    return job(spark, data_dir)

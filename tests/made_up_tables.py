@@ -4,6 +4,7 @@ Everything here, the corrupted text and bytes included, is made up for the tests
 a folder of two files, and one sender holds a third of the records.
 """
 
+import os
 import random
 from pathlib import Path
 
@@ -11,6 +12,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 START = 1_700_000_040  # an epoch second at which a minute, and so an even round, begins
+FIRST_ROUND = START // 30
+
+# Entries for `write_records`: two topics that give the same words opposite labels, and a bad line.
+OPPOSED_TOPICS = [
+    *(("topic-0", line, -1) for line in ("1;river", "0;engine", "no label")),
+    *(("topic-1", line, -1) for line in ("0;river", "1;engine")),
+]
 
 _STAMP = pa.timestamp("us", "UTC")
 _RECORDS = {
@@ -94,6 +102,23 @@ def write_table(folder: Path, name: str, rows, files=2) -> None:
         (table / "_draft").rename(file)
 
 
+def write_records(folder: Path, name: str, entries) -> None:
+    """Add one sender's records, given as (topic, text, second), numbering them on from 0."""
+    first = sum(pq.read_metadata(file).num_rows for file in folder.glob(f"{name}.parquet/*"))
+    records = [
+        (topic, 0, offset, b"ann", None if text is None else text.encode(), at(second), 0)
+        for offset, (topic, text, second) in enumerate(entries, first)
+    ]
+    write_table(folder, name, records, files=1)
+
+
+def write_file(file: Path, lines, second) -> None:
+    """Write a text file in place, dated so many seconds after `START`."""
+    file.parent.mkdir(exist_ok=True)
+    file.write_text("".join(f"{line}\n" for line in lines))
+    os.utime(file, (START + second, START + second))
+
+
 def write_made_up_tables(folder: Path, **replacements) -> Path:
     """Write all tables, with the given rows in place of the usual ones for some."""
     for name, rows in {**made_up_rows(), **replacements}.items():

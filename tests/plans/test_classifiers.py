@@ -28,16 +28,16 @@ def scored_messages(result, messages):
     return in_order_of([row.key[1:] for row in messages], result, "msg_partition", "msg_offset")
 
 
-def test_train_once_score_stream(spark, data):
+def test_train_once_score_stream(run, data):
     live = data.messages("hello")
-    scored = scored_messages(classifiers.train_once_score_stream(spark, data.path), live)
+    scored = scored_messages(run(classifiers.train_once_score_stream), live)
     assert_scores_like(best_text_model(data.examples), live, scored, tolerance=0.03)
 
 
-def test_multiclass_text_classifier(spark, data):
+def test_multiclass_text_classifier(run, data):
     lines, live = data.labelled_lines("topic-2", classes=4), data.messages("hello")
     exact = best_softmax(count_matrix(lines), labels_of(lines), penalty=0.01, classes=4)
-    scored = scored_messages(classifiers.multiclass_text_classifier(spark, data.path), live)
+    scored = scored_messages(run(classifiers.multiclass_text_classifier), live)
     probabilities = np.array([row.probability for row in scored])
     assert probabilities.sum(axis=1) == pytest.approx(1)
     assert [row.prediction for row in scored] == list(probabilities.argmax(axis=1))
@@ -54,8 +54,8 @@ def test_fit_save_load_score(spark, data, capsys):
     assert_scores_like(best_text_model(data.examples, penalty=0.001), known, known, tolerance=0.12)
 
 
-def test_fit_classifier_coefficients(spark, data):
-    result = classifiers.fit_classifier_coefficients(spark, data.path)
+def test_fit_classifier_coefficients(run, data):
+    result = run(classifiers.fit_classifier_coefficients)
     rows = in_order_of([(n,) for n in range(-1, 1000)], result, "bucket_no")
     intercept, coefs = rows[0].coef, np.array([row.coef for row in rows[1:]])
     counts = count_matrix(data.examples)
@@ -65,22 +65,22 @@ def test_fit_classifier_coefficients(spark, data):
     assert loss + 0.005 * np.sum((coefs * spread) ** 2) <= 1.02 * best_text_model(data.examples).objective
 
 
-def test_classify_long_documents(spark, data):
+def test_classify_long_documents(run, data):
     labels = {row.doc_id: row.quality for row in data.rows("labels") if row.quality in (0, 1)}
     documents = [
         SimpleNamespace(key=(row.doc_id,), words=row.text, label=labels.get(row.doc_id))
         for row in data.rows("documents")
         if row.text is not None
     ]
-    result = classifiers.classify_long_documents(spark, data.path)
+    result = run(classifiers.classify_long_documents)
     scored = in_order_of([document.key for document in documents], result, "doc_id")
     assert [row.label for row in scored] == [document.label for document in documents]
     exact = best_text_model([document for document in documents if document.label is not None])
     assert_scores_like(exact, documents, scored, tolerance=0.1)
 
 
-def test_compare_classifier_settings(spark, data):
-    result = classifiers.compare_classifier_settings(spark, data.path)
+def test_compare_classifier_settings(run, data):
+    result = run(classifiers.compare_classifier_settings)
     keys = [(iterations, fold_no) for iterations in (15, 10) for fold_no in range(3)]
     for row in in_order_of(keys, result, "max_iterations", "fold_no"):
         penalty, tolerance = {15: (0.01, 0.04), 10: (0.001, 0.08)}[row.max_iterations]

@@ -31,32 +31,32 @@ def distances_to(centres, points):
     return ((points[:, None] - np.array(centres)) ** 2).sum(axis=2)
 
 
-def test_online_kmeans_train_and_predict(spark, data):
+def test_online_kmeans_train_and_predict(run, data):
     expected = [(*p.key, p.batch_id, p.label, cluster) for p, cluster, _ in assigned_online(data)]
-    assert_rows(clustering.online_kmeans_train_and_predict(spark, data.path), expected)
+    assert_rows(run(clustering.online_kmeans_train_and_predict), expected)
 
 
-def test_kmeans_label_by_cluster(spark, data):
+def test_kmeans_label_by_cluster(run, data):
     expected = []
     for key, members in grouped(assigned_online(data), lambda a: (a[0].batch_id, a[1])).items():
         counts = Counter(point.label for point, _, _ in members)
         majority = min(counts, key=lambda label: (-counts[label], label))
         expected += [(*key, label, count, label == majority) for label, count in counts.items()]
-    assert_rows(clustering.kmeans_label_by_cluster(spark, data.path), expected)
+    assert_rows(run(clustering.kmeans_label_by_cluster), expected)
 
 
-def test_kmeans_farthest_points(spark, data):
+def test_kmeans_farthest_points(run, data):
     farthest_first = sorted(assigned_online(data), key=lambda a: (-a[2], a[0].key))
     expected = [
         (batch_id, rank_no, *point.key, cluster, math.sqrt(distance))
         for batch_id, batch in grouped(farthest_first, lambda a: a[0].batch_id).items()
         for rank_no, (point, cluster, distance) in enumerate(batch[:12], 1)
     ]
-    assert_rows(clustering.kmeans_farthest_points(spark, data.path), expected)
+    assert_rows(run(clustering.kmeans_farthest_points), expected)
 
 
-def test_online_kmeans_random_start(spark, data):
-    result = clustering.online_kmeans_random_start(spark, data.path)
+def test_online_kmeans_random_start(run, data):
+    result = run(clustering.online_kmeans_random_start)
     states = grouped(sorted(result.collect()), lambda row: row.state_no)
     assert [row.weight for row in states[0]] == [0.5] * 4
 
@@ -77,16 +77,16 @@ def test_online_kmeans_random_start(spark, data):
         (clustering.kmeans_half_life_points, lambda points: 0.5 ** (points / 20_000)),
     ],
 )
-def test_centre_histories(spark, data, job, decay_of):
+def test_centre_histories(run, data, job, decay_of):
     expected = [
         (batch_id, *row)
         for batch_id, state in history_of(data, decay_of).items()
         for row in cluster_rows(*state[:3])
     ]
-    assert_rows(job(spark, data.path), expected)
+    assert_rows(run(job), expected)
 
 
-def test_kmeans_decay_comparison(spark, data):
+def test_kmeans_decay_comparison(run, data):
     batches, expected = grouped(data.points("vector_lines"), lambda row: row.batch_id), []
     for pct in (0, 50, 100):
         history = history_of(data, lambda _: pct / 100)
@@ -94,12 +94,12 @@ def test_kmeans_decay_comparison(spark, data):
             states = (as_of(history, n, data.centres("near")) for n in (batch_id - 1, batch_id))
             costs = [distances_to(s[0], features_of(batch)).min(axis=1).mean() for s in states]
             expected.append((pct, batch_id, len(batch), *costs))
-    assert_rows(clustering.kmeans_decay_comparison(spark, data.path), expected)
+    assert_rows(run(clustering.kmeans_decay_comparison), expected)
 
 
-def test_kmeans_score_against_live_state(spark, data):
+def test_kmeans_score_against_live_state(run, data):
     states, points = [data.centres("near"), *history_of(data).values()], data.points("point_lines")
-    result = clustering.kmeans_score_against_live_state(spark, data.path)
+    result = run(clustering.kmeans_score_against_live_state)
     rows = in_order_of([point.key for point in points], result, "file_id", "line_no")
     assert max(row.state_no for row in rows) >= 1
     for point, row in zip(points, rows):
@@ -107,7 +107,7 @@ def test_kmeans_score_against_live_state(spark, data):
         assert row[4:] == pytest.approx(nearest(point.features, states[row.state_no][0]))
 
 
-def test_kmeans_embedding_stream(spark, data):
+def test_kmeans_embedding_stream(run, data):
     vectors = [
         SimpleNamespace(batch_id=row.vec_id % 4, features=row.embedding)
         for row in sorted(data.rows("embeddings"), key=lambda row: row.vec_id)
@@ -117,17 +117,17 @@ def test_kmeans_embedding_stream(spark, data):
     start = [vector.features for vector in vectors[:4]]
     centres, weights, *_ = kmeans_history(start, [0.5] * 4, vectors, lambda _: 0.5)[3]
     expected = [(n, dim, centres[n][dim], weights[n]) for n in range(4) for dim in range(64)]
-    assert_rows(clustering.kmeans_embedding_stream(spark, data.path), expected)
+    assert_rows(run(clustering.kmeans_embedding_stream), expected)
 
 
-def test_kmeans_revive_dying_cluster(spark, data):
+def test_kmeans_revive_dying_cluster(run, data):
     points = [row.features for row in data.points("vector_lines")]
     state = kmeans_update(*data.centres("stray"), points, decay=0)
     assert "revived" in state[3]
-    assert_rows(clustering.kmeans_revive_dying_cluster(spark, data.path), cluster_rows(*state))
+    assert_rows(run(clustering.kmeans_revive_dying_cluster), cluster_rows(*state))
 
 
-def test_kmeans_batch_fit(spark, data):
+def test_kmeans_batch_fit(run, data):
     points = features_of(data.points("vector_lines"))
     centres = np.array(data.centres("wide")[0])
     for _ in range(20):
@@ -137,20 +137,20 @@ def test_kmeans_batch_fit(spark, data):
     distances = distances_to(centres, points)
     counts = np.bincount(distances.argmin(axis=1), minlength=32)
     costs = np.bincount(distances.argmin(axis=1), distances.min(axis=1), 32)
-    assert_rows(clustering.kmeans_batch_fit(spark, data.path), cluster_rows(centres, counts, costs))
+    assert_rows(run(clustering.kmeans_batch_fit), cluster_rows(centres, counts, costs))
 
 
-def test_kmeans_assign_points(spark, data):
+def test_kmeans_assign_points(run, data):
     centres, points = data.centres("wide")[0], data.points("point_lines")
     expected = [(*point.key, point.label, *nearest(point.features, centres)) for point in points]
-    assert_rows(clustering.kmeans_assign_points(spark, data.path), expected, tolerance=0)
+    assert_rows(run(clustering.kmeans_assign_points), expected, tolerance=0)
 
 
-def test_kmeans_radius_quantiles(spark, data):
+def test_kmeans_radius_quantiles(run, data):
     distances = distances_to(data.centres("wide")[0], features_of(data.points("vector_lines")))
     owners, radii = distances.argmin(axis=1), np.sqrt(distances.min(axis=1))
     keys = [(cluster, pct) for cluster in set(owners) for pct in (50, 90, 99)]
-    result = clustering.kmeans_radius_quantiles(spark, data.path)
+    result = run(clustering.kmeans_radius_quantiles)
     for row in in_order_of(keys, result, "cluster_no", "pct"):
         assert row.points == np.sum(owners == row.cluster_no)
         assert_quantile(row.radius, radii[owners == row.cluster_no], row.pct, slack=0.5)

@@ -3,8 +3,8 @@ from tests.brute_force import grouped, parse_labelled
 from tests.compare import assert_rows
 
 
-def test_land_message_stream(spark, data):
-    landed = messages.land_message_stream(spark, data.path)
+def test_land_message_stream(run, data):
+    landed = run(messages.land_message_stream)
     assert all("/topic=" in file for file in landed.inputFiles())
     assert_rows(
         landed.selectExpr("* EXCEPT (msg_ts)", "unix_micros(msg_ts)"),
@@ -12,7 +12,7 @@ def test_land_message_stream(spark, data):
     )
 
 
-def test_training_topic_snapshot(spark, data):
+def test_training_topic_snapshot(run, data):
     expected = [
         (
             *partition,
@@ -26,18 +26,18 @@ def test_training_topic_snapshot(spark, data):
         )
         for partition, rows in grouped(data.records("training_messages"), lambda r: r.key[:2]).items()
     ]
-    assert_rows(messages.training_topic_snapshot(spark, data.path), expected)
+    assert_rows(run(messages.training_topic_snapshot), expected)
 
 
-def test_parse_labelled_lines(spark, data):
+def test_parse_labelled_lines(run, data):
     valid = [row for row in data.records("training_messages") if row.reason is None]
     expected = [(*row.key, row.label, row.words) for row in valid]
-    assert_rows(messages.parse_labelled_lines(spark, data.path), expected)
+    assert_rows(run(messages.parse_labelled_lines), expected)
 
 
-def test_reject_labelled_lines(spark, data):
+def test_reject_labelled_lines(spark, run, data):
     bad = [row for row in data.records("training_messages") if row.reason]
-    rejects = messages.reject_labelled_lines(spark, data.path)
+    rejects = run(messages.reject_labelled_lines)
     assert_rows(rejects, [(*row.key, row.reason, row.text) for row in bad])
 
     quarantine = spark.read.parquet(*rejects.inputFiles())
@@ -45,8 +45,8 @@ def test_reject_labelled_lines(spark, data):
     assert_rows(stored, [(*row.key, row.msg_value) for row in bad])
 
 
-def test_publish_labelled_lines(spark, data):
+def test_publish_labelled_lines(run, data):
     rows = [row for row in data.rows("labelled_texts") if None not in (row.label, row.words)]
     expected = [(r.id, f"{r.label};{r.words.replace(';', ' ')}") for r in rows if r.label >= 0]
-    assert_rows(messages.publish_labelled_lines(spark, data.path), expected)
+    assert_rows(run(messages.publish_labelled_lines), expected)
     assert all(parse_labelled(line)[0] is None for _, line in expected)

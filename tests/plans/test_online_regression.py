@@ -42,27 +42,27 @@ def final_weights(data, **settings):
     return history[max(history)]
 
 
-def test_online_linear_train_and_predict(spark, data):
+def test_online_linear_train_and_predict(run, data):
     expected = [(*line, margin) for line, margin in margins_of_test_lines(data, "regression_lines")]
-    assert_rows(online_regression.online_linear_train_and_predict(spark, data.path), expected)
+    assert_rows(run(online_regression.online_linear_train_and_predict), expected)
 
 
-def test_online_logistic_train_and_predict(spark, data):
+def test_online_logistic_train_and_predict(run, data):
     scored = margins_of_test_lines(data, "binary_lines", logistic=True)
     expected = [(*line, sigmoid(margin), float(margin > 0)) for line, margin in scored]
-    result = online_regression.online_logistic_train_and_predict(spark, data.path)
+    result = run(online_regression.online_logistic_train_and_predict)
     assert_rows(result, expected, tolerance=1e-12)
 
 
-def test_online_linear_test_then_train(spark, data):
+def test_online_linear_test_then_train(run, data):
     expected = [
         (batch_id, len(labels), np.mean((before - labels) ** 2), np.mean((after - labels) ** 2))
         for batch_id, labels, before, after, _ in learning_curve(data, "regression_lines")
     ]
-    assert_rows(online_regression.online_linear_test_then_train(spark, data.path), expected)
+    assert_rows(run(online_regression.online_linear_test_then_train), expected)
 
 
-def test_online_logistic_test_then_train(spark, data):
+def test_online_logistic_test_then_train(run, data):
     curve = learning_curve(data, "binary_lines", penalty=0.01, logistic=True)
     expected = [
         (
@@ -75,26 +75,26 @@ def test_online_logistic_test_then_train(spark, data):
         )
         for batch_id, labels, before, after, weights in curve
     ]
-    assert_rows(online_regression.online_logistic_test_then_train(spark, data.path), expected)
+    assert_rows(run(online_regression.online_logistic_test_then_train), expected)
 
 
-def test_online_linear_step_size_comparison(spark, data):
+def test_online_linear_step_size_comparison(run, data):
     test = data.points("regression_lines", "test")
     models = {pct: final_weights(data, size=pct / 100) for pct in (1, 10, 50)}
     errors = {p: np.mean((features_of(test) @ w - labels_of(test)) ** 2) for p, w in models.items()}
     expected = [(p, models[p], errors[p], p == min(errors, key=errors.get)) for p in models]
-    assert_rows(online_regression.online_linear_step_size_comparison(spark, data.path), expected)
+    assert_rows(run(online_regression.online_linear_step_size_comparison), expected)
 
 
-def test_sampled_gradient_regression(spark, data):
-    result = online_regression.sampled_gradient_regression(spark, data.path)
+def test_sampled_gradient_regression(run, data):
+    result = run(online_regression.sampled_gradient_regression)
     sampled = [row.weight for row in in_order_of([(n,) for n in range(8)], result, "feature_no")]
     batches = grouped(data.points("regression_lines", "training"), lambda row: row.batch_id)
     full, smallest = final_weights(data), min(map(len, batches.values()))
     assert 0 < np.linalg.norm(sampled - full) <= 2 / math.sqrt(smallest) * np.linalg.norm(full)
 
 
-def test_online_text_classifier(spark, data):
+def test_online_text_classifier(run, data):
     minute = 60 * SECOND
     lines = [
         SimpleNamespace(batch_id=row.msg_ts // minute, label=row.label, words=row.words)
@@ -105,4 +105,4 @@ def test_online_text_classifier(spark, data):
     for row in data.messages("input"):
         margin = as_of(history, row.msg_ts // minute, np.zeros(1000)) @ count_matrix([row])[0]
         expected.append((*row.key[1:], row.msg_ts // minute, sigmoid(margin), float(margin > 0)))
-    assert_rows(online_regression.online_text_classifier(spark, data.path), expected)
+    assert_rows(run(online_regression.online_text_classifier), expected)

@@ -13,7 +13,7 @@ def margins(model, rows):
     return np.array([model.margin(row.words) for row in rows])
 
 
-def test_score_by_coefficients(spark, data):
+def test_score_by_coefficients(run, data):
     model = data.models[-1]
     expected = [
         (row.id, model.version, None, None, None)
@@ -21,19 +21,19 @@ def test_score_by_coefficients(spark, data):
         else (row.id, model.version, model.margin(row.text), *model.scores(row.text))
         for row in data.rows("unlabelled_texts")
     ]
-    assert_rows(published_models.score_by_coefficients(spark, data.path), expected)
+    assert_rows(run(published_models.score_by_coefficients), expected)
 
 
-def test_serve_newest_committed_model(spark, data):
+def test_serve_newest_committed_model(run, data):
     expected = []
     for row in data.messages("input"):
         ready = [model for model in data.models if model.committed_at <= row.msg_ts]
         scores = (ready[-1].version, *ready[-1].scores(row.words)) if ready else (None,) * 3
         expected.append((*row.key[1:], *scores))
-    assert_rows(published_models.serve_newest_committed_model(spark, data.path), expected)
+    assert_rows(run(published_models.serve_newest_committed_model), expected)
 
 
-def test_rescore_and_upsert(spark, data):
+def test_rescore_and_upsert(run, data):
     old, new = data.models[0], data.models[-1]
     early = [row for row in data.messages() if row.msg_ts < new.committed_at]
     table = {row.key: (old.version, *old.scores(row.words), None) for row in early}
@@ -41,30 +41,30 @@ def test_rescore_and_upsert(spark, data):
         previous = table[row.key][2] if row.key in table else None
         table[row.key] = (new.version, *new.scores(row.words), previous)
     expected = [(*key, *scores) for key, scores in table.items()]
-    assert_rows(published_models.rescore_and_upsert(spark, data.path), expected)
+    assert_rows(run(published_models.rescore_and_upsert), expected)
 
 
-def test_sender_scores_upsert(spark, data):
+def test_sender_scores_upsert(run, data):
     model, expected = data.models[-1], []
     signed = [row for row in data.messages() if row.sender is not None]
     for sender, rows in grouped(signed, lambda row: row.sender).items():
         last = max(rows, key=lambda r: (r.msg_ts, r.msg_offset, r.msg_partition, r.topic.encode()))
         positives = np.sum(margins(model, rows) > 0)
         expected.append((sender, len(rows), positives, last.msg_offset, model.scores(last.words)[0]))
-    assert_rows(published_models.sender_scores_upsert(spark, data.path), expected)
+    assert_rows(run(published_models.sender_scores_upsert), expected)
 
 
-def test_prediction_rate_by_round(spark, data):
+def test_prediction_rate_by_round(run, data):
     rounds = grouped(data.records("input_messages"), lambda r: (r.topic, r.msg_ts // (30 * SECOND)))
     expected = []
     for key, rows in rounds.items():
         scored = margins(data.models[-1], [row for row in rows if row.words is not None])
         mean = sigmoid(scored).mean() if len(scored) else None
         expected.append((*key, len(rows), len(rows) - len(scored), np.sum(scored > 0), mean))
-    assert_rows(published_models.prediction_rate_by_round(spark, data.path), expected)
+    assert_rows(run(published_models.prediction_rate_by_round), expected)
 
 
-def test_model_confusion_counts(spark, data):
+def test_model_confusion_counts(run, data):
     expected = []
     for model in data.models:
         lines = data.labelled_lines(model.topic)
@@ -72,11 +72,11 @@ def test_model_confusion_counts(spark, data):
         pairs = Counter(zip(scored > 0, labels))
         loss = mean_log_loss(scored, labels) if lines else None
         expected.append((model.version, pairs[1, 1], pairs[1, 0], pairs[0, 0], pairs[0, 1], loss))
-    assert_rows(published_models.model_confusion_counts(spark, data.path), expected)
+    assert_rows(run(published_models.model_confusion_counts), expected)
 
 
-def test_model_ranking_quality(spark, data):
-    result = published_models.model_ranking_quality(spark, data.path)
+def test_model_ranking_quality(run, data):
+    result = run(published_models.model_ranking_quality)
     rows = in_order_of([(model.version,) for model in data.models], result, "model_version")
     for model, row in zip(data.models, rows):
         lines = data.labelled_lines(model.topic)
@@ -86,7 +86,7 @@ def test_model_ranking_quality(spark, data):
         assert row.auc == (pytest.approx((pairs.mean() + 1) / 2, abs=0.0015) if pairs.size else None)
 
 
-def test_model_version_disagreement(spark, data):
+def test_model_version_disagreement(run, data):
     scored = [(model.version, margins(model, data.messages())) for model in data.models]
     expected = [
         (
@@ -99,23 +99,23 @@ def test_model_version_disagreement(spark, data):
         )
         for (previous, old), (version, new) in zip(scored, scored[1:])
     ]
-    assert_rows(published_models.model_version_disagreement(spark, data.path), expected)
+    assert_rows(run(published_models.model_version_disagreement), expected)
 
 
-def test_probability_quantiles(spark, data):
+def test_probability_quantiles(run, data):
     scores = {
         (model.version, topic): sigmoid(margins(model, rows))
         for topic, rows in grouped(data.messages(), lambda row: row.topic).items()
         for model in data.models
     }
     keys = [(*key, pct) for key in scores for pct in (5, 25, 50, 75, 95)]
-    result = published_models.probability_quantiles(spark, data.path)
+    result = run(published_models.probability_quantiles)
     for row in in_order_of(keys, result, "model_version", "topic", "pct"):
         assert row.records == len(scores[row[:2]])
         assert_quantile(row.p_positive, scores[row[:2]], row.pct, slack=1)
 
 
-def test_explain_model_buckets(spark, data):
+def test_explain_model_buckets(run, data):
     counts = Counter(token for row in data.messages() for token in tokenize(row.words))
     by_frequency = sorted(counts, key=lambda token: (-counts[token], token.encode()))
     buckets = grouped(by_frequency, lambda token: murmur3(token) % 1000)
@@ -126,4 +126,4 @@ def test_explain_model_buckets(spark, data):
             tokens = buckets.get(bucket_no, [])
             occurrences = sum(counts[token] for token in tokens)
             expected.append((model.version, rank_no, bucket_no, coef, occurrences, tokens[:3]))
-    assert_rows(published_models.explain_model_buckets(spark, data.path), expected)
+    assert_rows(run(published_models.explain_model_buckets), expected)

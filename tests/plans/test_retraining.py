@@ -34,8 +34,8 @@ def per_topic(result):
     return in_order_of([(topic,) for topic in TOPICS], result, "topic")
 
 
-def test_retrain_and_serve(spark, data):
-    result = keyed(retraining.retrain_and_serve(spark, data.path), "msg_partition", "msg_offset")
+def test_retrain_and_serve(run, data):
+    result = keyed(run(retraining.retrain_and_serve), "msg_partition", "msg_offset")
     live = data.messages("input")
     assert len(result) == len(live)
     earliest = min(row.msg_ts for row in data.records("training_messages")) // ROUND
@@ -52,10 +52,10 @@ def test_retrain_and_serve(spark, data):
             assert_scores_like(best_text_model(lines), texts, scored, tolerance=0.03)
 
 
-def test_retrain_round_log(spark, data):
+def test_retrain_round_log(run, data):
     records = data.records("training_messages")
     rounds = {(row.msg_ts // ROUND + 1,) for row in records}
-    for row in in_order_of(rounds, retraining.retrain_round_log(spark, data.path), "round_id"):
+    for row in in_order_of(rounds, run(retraining.retrain_round_log), "round_id"):
         topic, lines = TOPICS[row.round_id % 2], lines_before(data, row.round_id)
         total = sum(r.topic == topic and r.msg_ts < row.round_id * ROUND for r in records)
         assert row[1:5] == (topic, len(lines), total - len(lines), labels_of(lines).sum())
@@ -63,8 +63,8 @@ def test_retrain_round_log(spark, data):
         assert row.log_loss == close_to_best_loss(lines)
 
 
-def test_refit_saved_definition(spark, data):
-    for row in per_topic(retraining.refit_saved_definition(spark, data.path)):
+def test_refit_saved_definition(run, data):
+    for row in per_topic(run(retraining.refit_saved_definition)):
         lines = data.labelled_lines(row.topic)
         assert row[1:] == (1000, 15, 0.01, len(lines), close_to_best_loss(lines))
 
@@ -84,10 +84,10 @@ def test_retrain_on_recent_range(spark, data, seconds):
             assert row.older_accuracy is None
 
 
-def test_prediction_flip_between_topics(spark, data):
+def test_prediction_flip_between_topics(run, data):
     live = count_matrix(data.messages("input"))
     pairs = Counter(zip(*(best_text_model(data.labelled_lines(t))(live) > 0 for t in TOPICS)))
-    result = retraining.prediction_flip_between_topics(spark, data.path)
+    result = run(retraining.prediction_flip_between_topics)
     rows = in_order_of(product((0, 1), repeat=2), result, "prediction_0", "prediction_1")
     assert sum(row.records for row in rows) == len(live)
     assert all(abs(row.records - pairs[row[:2]]) <= 0.04 * len(live) for row in rows)

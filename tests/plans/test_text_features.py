@@ -5,29 +5,29 @@ from tests.brute_force import bucket_counts, count_matrix, grouped, labels_of, m
 from tests.compare import assert_rows, in_order_of
 
 
-def test_tokenize_texts(spark, data):
+def test_tokenize_texts(run, data):
     rows = data.rows("unlabelled_texts")
     expected = [(row.id, None if row.text is None else tokenize(row.text)) for row in rows]
-    assert_rows(text_features.tokenize_texts(spark, data.path), expected)
+    assert_rows(run(text_features.tokenize_texts), expected)
 
 
-def test_hashed_term_counts(spark, data):
+def test_hashed_term_counts(run, data):
     expected = [
         (*row.key, bucket_no, row.label, count)
         for row in data.records("training_messages")
         if row.reason is None
         for bucket_no, count in bucket_counts(row.words).items()
     ]
-    assert_rows(text_features.hashed_term_counts(spark, data.path), expected)
+    assert_rows(run(text_features.hashed_term_counts), expected)
 
 
-def test_featurize_message_stream(spark, data):
+def test_featurize_message_stream(run, data):
     counted = [(row.key, bucket_counts(row.words)) for row in data.messages()]
     expected = [(*key, list(counts), list(counts.values())) for key, counts in counted]
-    assert_rows(text_features.featurize_message_stream(spark, data.path), expected)
+    assert_rows(run(text_features.featurize_message_stream), expected)
 
 
-def test_bucket_feature_statistics(spark, data):
+def test_bucket_feature_statistics(run, data):
     counts, labels = count_matrix(data.examples), labels_of(data.examples)
     expected = zip(
         range(1000),
@@ -36,10 +36,10 @@ def test_bucket_feature_statistics(spark, data):
         counts.mean(axis=0),
         counts.std(axis=0, ddof=1),
     )
-    assert_rows(text_features.bucket_feature_statistics(spark, data.path), expected)
+    assert_rows(run(text_features.bucket_feature_statistics), expected)
 
 
-def test_bucket_collisions(spark, data):
+def test_bucket_collisions(run, data):
     counts = Counter(token for row in data.messages() for token in tokenize(row.words))
     expected = []
     for width in (1000, 16384, 262144):
@@ -47,13 +47,13 @@ def test_bucket_collisions(spark, data):
         leading = sum(max(counts[token] for token in bucket) for bucket in buckets)
         loads = list(map(len, buckets))
         expected.append((width, len(counts), len(loads), max(loads), counts.total() - leading))
-    assert_rows(text_features.bucket_collisions(spark, data.path), expected)
+    assert_rows(run(text_features.bucket_collisions), expected)
 
 
-def test_bucket_load_estimate(spark, data):
+def test_bucket_load_estimate(run, data):
     occurrences = [(row.topic, token) for row in data.messages() for token in tokenize(row.words)]
     buckets = grouped(occurrences, lambda pair: (pair[0], murmur3(pair[1]) % 1000))
-    result = text_features.bucket_load_estimate(spark, data.path)
+    result = run(text_features.bucket_load_estimate)
     misses = 0
     for tokens, row in zip(buckets.values(), in_order_of(buckets, result, "topic", "bucket_no")):
         assert 1 <= row.distinct_estimate <= row.occurrences == len(tokens)
