@@ -12,6 +12,8 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 6
+# With fewer rows than this, starting a task costs more than one iteration of a fit does in it.
+_ROWS_PER_TASK = 50_000
 
 
 @contextmanager
@@ -24,6 +26,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def for_iterating(rows: DataFrame, cached_count: int) -> DataFrame:
+    """Rows from a filled cache of `cached_count` rows, in no more tasks than that is worth."""
+    return rows.coalesce(1 + cached_count // _ROWS_PER_TASK)
+
+
 def in_parallel(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

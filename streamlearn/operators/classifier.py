@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlearn.errors import RoundTripError
-from streamlearn.execution import cached, together
+from streamlearn.execution import cached, for_iterating, together
 from streamlearn.functions.algebra import constant, sigmoid, sparse_dot
 from streamlearn.operators.estimators import require_training_rows
 from streamlearn.operators.features import feature_stages
@@ -67,8 +67,8 @@ def fit_classifier(examples: DataFrame, definition: Pipeline, classes: int = 2)
     """
     *stages, regression = definition.getStages()
     with cached(PipelineModel(stages).transform(examples).select("label", "features")) as rows:
-        require_training_rows(rows, classes)
-        return PipelineModel([*stages, regression.copy().fit(rows)])
+        count = require_training_rows(rows, classes)
+        return PipelineModel([*stages, regression.copy().fit(for_iterating(rows, count))])
 
 
 def train_classifier(
@@ -111,17 +111,12 @@ def as_bucket_model(
     return BucketModel(regression.intercept, coefs, version, topic)
 
 
-def vector_margin(model: BucketModel) -> Column:
-    """A model's margin for the sparse vector `features`."""
-    vector = F.unwrap_udt("features")
-    coefs = constant(model.coefs, "array<double>")
-    return sparse_dot(vector["indices"], vector["values"], coefs) + model.intercept
-
-
 def check_export(model: PipelineModel, table: DataFrame, texts: DataFrame) -> None:
     """Raise `RoundTripError` unless a coefficient table scores all texts as the model does."""
     exported = from_coefficient_table(table, model.stages[-1].numFeatures)
-    gap = F.abs(vector_to_array(F.col("probability"))[1] - sigmoid(vector_margin(exported)))
+    vector, coefs = F.unwrap_udt("features"), constant(exported.coefs, "array<double>")
+    margin = sparse_dot(vector["indices"], vector["values"], coefs) + exported.intercept
+    gap = F.abs(vector_to_array(F.col("probability"))[1] - sigmoid(margin))
     (largest,) = model.transform(texts).select(gap.alias("gap")).agg(F.max("gap")).first()
     if largest is not None and not largest < 1e-9:
         raise RoundTripError(f"the exported model's probabilities are off by up to {largest}")

@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamlearn.errors import TrainingDataError
-from streamlearn.execution import cached
+from streamlearn.execution import cached, for_iterating
 from streamlearn.functions.algebra import constant, dot
 
 
-def require_training_rows(rows: DataFrame, classes: int = 0) -> None:
-    """Raise `TrainingDataError` unless there are rows and each label below `classes` occurs."""
+def require_training_rows(rows: DataFrame, classes: int = 0) -> int:
+    """Count the rows. Raises `TrainingDataError` without any, or if a label below `classes` is
+    missing."""
     per_class = [f"count_if(label = {label})" for label in range(classes)]
     total, *counts = rows.selectExpr("count(*)", *per_class).first()
     if missing := [label for label, count in enumerate(counts) if count == 0]:
@@ -28,6 +29,7 @@ def require_training_rows(rows: DataFrame, classes: int = 0) -> None:
         )
     if total == 0:
         raise TrainingDataError("there are no usable training rows")
+    return total
 
 
 def fit_stages(
@@ -39,8 +41,8 @@ def fit_stages(
     """
     columns = [name for name in ("label", "features") if name in points.columns]
     with cached(points.select(*columns)) as rows:
-        require_training_rows(rows, classes)
-        return Pipeline(stages=list(stages)).fit(_with_ml_vector(rows))
+        count = require_training_rows(rows, classes)
+        return Pipeline(stages=list(stages)).fit(_with_ml_vector(for_iterating(rows, count)))
 
 
 def apply_model(points: DataFrame, model: Transformer) -> DataFrame:

@@ -9,13 +9,14 @@ from itertools import product
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamlearn.errors import TrainingDataError
-from streamlearn.execution import cached, in_parallel
+from streamlearn.execution import cached, for_iterating, in_parallel
 from streamlearn.functions.algebra import log_loss, predicted_class
-from streamlearn.operators.classifier import ClassifierSettings, as_bucket_model, vector_margin
+from streamlearn.operators.classifier import ClassifierSettings
 from streamlearn.operators.estimators import require_training_rows
 from streamlearn.operators.features import with_bucket_counts, with_feature_vector
 from streamlearn.operators.scoring import margin_of
@@ -64,9 +65,11 @@ def assess(rows: DataFrame, model: LogisticRegressionModel | None) -> Assessment
     if model is None:
         return Assessment(rows.count())
     margin, label = F.col("margin"), F.col("label")
-    scored = rows.select(label, vector_margin(as_bucket_model(model)).alias("margin"))
+    log_odds = vector_to_array(F.col("rawPrediction"))[1]
+    scored = model.transform(rows).select(label, log_odds.alias("margin"))
     is_right = (predicted_class(margin) == label).cast("double")
-    return Assessment(*scored.agg(F.count("*"), F.avg(log_loss(margin, label)), F.avg(is_right)).first())
+    measures = scored.agg(F.count("*"), F.avg(log_loss(margin, label)), F.avg(is_right))
+    return Assessment(*measures.first())
 
 
 def is_recent(rows: DataFrame, seconds: float | None) -> Column:
@@ -83,10 +86,11 @@ def fit_per_topic(
 ) -> list[TopicFit]:
     """Fit a definition on each topic separately: on all of it, or on its last `recent_seconds`."""
     *stages, regression = definition.getStages()
-    hashed = PipelineModel(stages).transform(examples).select("topic", "msg_ts", "label", "features")
+    hashing = PipelineModel(stages)
+    hashed = hashing.transform(examples).select("topic", "msg_ts", "label", "features")
 
     def fit(topic: str) -> TopicFit:
-        lines = hashed.where(F.col("topic") == topic)
+        lines = for_iterating(hashed.where(F.col("topic") == topic), total)
         recent = is_recent(lines, recent_seconds)
         fitted = fit_if_possible(lines.where(recent), regression)
         older = Assessment(0) if recent_seconds is None else assess(lines.where(~recent), fitted)
@@ -94,6 +98,7 @@ def fit_per_topic(
         return TopicFit(topic, model, assess(lines.where(recent), fitted), older)
 
     with cached(hashed):
+        total = hashed.count()
         return in_parallel(examples.sparkSession, fit, topics)
 
 
@@ -111,9 +116,9 @@ def cross_validate(
 
     def run(trial: tuple[ClassifierSettings, int]) -> Record:
         settings, fold = trial
-        held_out = F.col("fold_no") == fold
-        model = fit_if_possible(hashed.where(~held_out), settings.regression())
-        test = assess(hashed.where(held_out), model)
+        rows, held_out = for_iterating(hashed, total), F.col("fold_no") == fold
+        model = fit_if_possible(rows.where(~held_out), settings.regression())
+        test = assess(rows.where(held_out), model)
         return {
             "max_iterations": settings.max_iterations,
             "fold_no": fold,

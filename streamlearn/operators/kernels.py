@@ -97,6 +97,26 @@ def losses(block: pa.RecordBatch, models: np.ndarray, logistic: bool) -> np.ndar
     return np.array(totals)
 
 
+def ridge_solutions(
+    blocks: Iterable[pa.RecordBatch], dimension: int, penalty: float
+) -> Iterator[pa.RecordBatch]:
+    """Solve one small regression per row, returning its key and its weights.
+
+    A row holds the key, the upper triangle of the `sums` of all pairwise products of (features,
+    label), and the number of `rows` behind them.
+    """
+    rows, columns = np.triu_indices(dimension + 1)
+    for block in filter(len, blocks):
+        means = np.empty((block.num_rows, dimension + 1, dimension + 1))
+        triangles = _matrix(block, "sums") / block["rows"].to_numpy()[:, None]
+        means[:, rows, columns] = means[:, columns, rows] = triangles
+        penalised = means[:, :-1, :-1] + penalty * np.eye(dimension)
+        weights = np.linalg.solve(penalised, means[:, :-1, -1:])
+        offsets = np.arange(0, weights.size + 1, dimension, dtype=np.int32)
+        lists = pa.ListArray.from_arrays(offsets, weights.ravel())
+        yield pa.record_batch({"key": block[0].cast(pa.int64()), "weights": lists})
+
+
 def _unpack(blocks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in blocks:
         for value in block["block"]:

@@ -5,36 +5,57 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
 
 BROADCAST_BYTES = 32 << 20
+SALT = "_salt"
 # A key with at least this share of the rows is hot. There are at most 1 / share such keys.
 _HOT_SHARE = 0.001
 _ROW_OVERHEAD_BYTES = 32
 
 
+class HotKeys:
+    """The values of a column that hold too many rows for one task, found in one pass.
+
+    Null always counts as one of them.
+    """
+
+    def __init__(self, rows: DataFrame, column: str):
+        key = F.col(column)
+        hot_keys = rows.where(key.isNotNull()).freqItems([column], _HOT_SHARE).first()[0]
+        tasks = rows.sparkSession.sparkContext.defaultParallelism
+        self._salts = F.when(key.isNull() | key.isin(hot_keys), tasks).otherwise(1)
+
+    def dealt_out(self, rows: DataFrame) -> DataFrame:
+        """Add `SALT`, which spreads the rows of a hot key evenly and is 0 for all others."""
+        return rows.withColumn(SALT, F.pmod(F.hash(*rows.columns), self._salts))
+
+    def repeated(self, table: DataFrame) -> DataFrame:
+        """Repeat each row for every `SALT` that `dealt_out` can give its key."""
+        return table.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._salts - 1)))
+
+
 class Lookup:
     """A table with one row per `key`, measured once and then joined to any number of batches.
 
-    A table that fits `broadcast_bytes` is broadcast. A larger one is joined by a shuffle in which
-    the rows of each hot key, and those without a key, are dealt out over all tasks.
+    A table that fits `BROADCAST_BYTES` is broadcast. A larger one is joined by a shuffle in which
+    the rows of each hot key are dealt out over all tasks.
     """
 
-    def __init__(self, table: DataFrame, key: str, broadcast_bytes: int = BROADCAST_BYTES):
+    def __init__(self, table: DataFrame, key: str):
         self._table = table
         self._key = key
         row_bytes = " + ".join([f"{_ROW_OVERHEAD_BYTES}L", *map(_bytes_of, table.schema)])
         self.count, size = table.selectExpr("count(*)", f"sum({row_bytes})").first()
-        self.is_broadcast = (size or 0) <= broadcast_bytes
+        self.is_broadcast = (size or 0) <= BROADCAST_BYTES
 
-    def attach(self, rows: DataFrame) -> DataFrame:
-        """Add the table's columns to every row; they are null where its key is not listed."""
+    def attach(self, rows: DataFrame, hot_keys: HotKeys | None = None) -> DataFrame:
+        """Add the table's columns to every row; they are null where its key is not listed.
+
+        Passing the rows' `hot_keys`, if they are known, saves a pass.
+        """
         if self.is_broadcast:
             return rows.join(F.broadcast(self._table), self._key, "left")
-        key = F.col(self._key)
-        hot_keys = rows.where(key.isNotNull()).freqItems([self._key], _HOT_SHARE).first()[0]
-        tasks = rows.sparkSession.sparkContext.defaultParallelism
-        salts = F.when(key.isNull() | key.isin(hot_keys), tasks).otherwise(1)
-        salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
-        copies = self._table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        return salted.join(copies, [self._key, "_salt"], "left").drop("_salt")
+        hot_keys = hot_keys or HotKeys(rows, self._key)
+        copies = hot_keys.repeated(self._table)
+        return hot_keys.dealt_out(rows).join(copies, [self._key, SALT], "left").drop(SALT)
 
 
 def _bytes_of(column: StructField) -> str:

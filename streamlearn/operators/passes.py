@@ -5,7 +5,7 @@ compile new code each time, so the passes run fixed NumPy kernels on Arrow block
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import partial
 
@@ -18,9 +18,6 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 from streamlearn.execution import cached
 from streamlearn.operators import kernels
 
-# Executors need not have this package installed.
-cloudpickle.register_pickle_by_value(kernels)
-
 # Up to this many numbers, the tasks' sums are collected as they are. More are first added up by
 # a shuffle, so that what is collected never depends on the size of the data.
 MAX_COLLECTED_NUMBERS = 1 << 18
@@ -28,6 +25,12 @@ MAX_COLLECTED_NUMBERS = 1 << 18
 _SUMS = StructType([StructField("sums", ArrayType(DoubleType()))])
 
 
+def map_blocks(rows: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
+    """`mapInArrow` for a function of `kernels`, on executors that may not have this package."""
+    cloudpickle.register_pickle_by_value(kernels)
+    return rows.mapInArrow(function, schema)
+
+
 class Passes:
     """Rows that kernels can be summed over."""
 
@@ -38,7 +41,7 @@ class Passes:
     def total(self, kernel: kernels.Kernel, shape: tuple[int, ...]) -> np.ndarray:
         """The kernel's sum over all rows; zeros if there are none."""
         add_up = partial(kernels.add_up, kernel=kernel, packed=self._packed)
-        per_task = self._rows.mapInArrow(add_up, _SUMS)
+        per_task = map_blocks(self._rows, add_up, _SUMS)
         total = np.zeros(math.prod(shape))
         if per_task.rdd.getNumPartitions() * total.size <= MAX_COLLECTED_NUMBERS:
             for (sums,) in per_task.collect():
@@ -53,5 +56,5 @@ class Passes:
 @contextmanager
 def repeated_passes(rows: DataFrame) -> Iterator[Passes]:
     """`Passes` for an iterative fit: the rows are read, converted and cached only once."""
-    with cached(rows.mapInArrow(kernels.pack, "block binary")) as blocks:
+    with cached(map_blocks(rows, kernels.pack, "block binary")) as blocks:
         yield Passes(blocks, packed=True)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamlearn.functions.algebra import constant
-from streamlearn.storage.locations import shared_folder
+from streamlearn.storage.locations import checkpointed
 
 # `monotonically_increasing_id` keeps a row's position in these low bits, its partition above.
 _POSITION_BITS = 33
@@ -30,8 +30,7 @@ def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataF
     The rows are sorted in ranges and numbered within each range, and only the size of each range
     is collected. The checkpoint keeps a recomputation from drawing other ranges.
     """
-    shared_folder(rows.sparkSession)
-    placed = rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()).checkpoint()
+    placed = checkpointed(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
     range_no = F.shiftright(name, _POSITION_BITS).cast("int")
     sizes = dict(placed.groupBy(range_no).count().collect())
     starts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=0)

@@ -45,7 +45,10 @@ def _spread(rows: DataFrame, table: Location) -> DataFrame:
         return rows
     size = table.file_system.getFileStatus(table.hadoop_path).getLen()
     tasks = min(table.spark.sparkContext.defaultParallelism, size // _TASK_BYTES)
-    return rows.repartition(tasks) if tasks > 1 and tasks >= 2 * _row_groups(table) else rows
+    if tasks < 2 or tasks < 2 * _row_groups(table):
+        return rows
+    # Without a key, Spark would sort the rows first in order to deal them out repeatably.
+    return rows.select("*", "_metadata.row_index").repartition(tasks, "row_index").drop("row_index")
 
 
 def _row_groups(file: Location) -> int:

@@ -109,8 +109,7 @@ def java_class(spark: SparkSession, name: str):
 def shared_folder(spark: SparkSession) -> Location:
     """The folder that all executors share, as the cluster names it in `spark.checkpoint.dir`.
 
-    Only a single-machine session without the setting gets a temporary folder instead. Either
-    way, `DataFrame.checkpoint` works once this has been called.
+    Only a single-machine session without the setting gets a temporary folder instead.
     """
     context = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -123,6 +122,12 @@ def shared_folder(spark: SparkSession) -> Location:
     return Location(spark, path)
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute rows once and keep them in the shared folder, where they outlive any executor."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
 def run_folder(spark: SparkSession, name: str) -> Location:
     """A new folder on shared storage for everything that one run of a job writes."""
     return shared_folder(spark) / f"{name}-{uuid4().hex[:12]}"

@@ -5,12 +5,14 @@ from collections.abc import Iterable, Iterator, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
 from itertools import groupby
+from operator import itemgetter
 
-from pyspark.sql import DataFrame, Row
+from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from streamlearn.execution import cached, in_parallel
+from streamlearn.execution import cached, for_iterating, in_parallel
 from streamlearn.functions.periods import period_of
 from streamlearn.operators.classifier import STRONG_PENALTY, ClassifierSettings, as_bucket_model
 from streamlearn.operators.experiments import assess
@@ -55,11 +57,20 @@ class _Snapshot:
     """A topic as read at one moment: its hashed lines, and their counts by `first_round`, the
     first round that starts after their stamp."""
 
+    topic: str
     lines: DataFrame
     counts: list[Row]
 
-    def total(self, count: str, round_id: int) -> int:
-        return sum(row[count] for row in self.counts if row.first_round <= round_id)
+    def lines_before(self, round_id: int) -> DataFrame:
+        return self.lines.where(F.col("first_round") <= round_id).select("label", "features")
+
+    def log_entry(self, round_id: int) -> Record:
+        """What a round finds in the topic, and whether that is enough for a fit."""
+        entry = {"round_id": round_id, "train_topic": self.topic}
+        for name in ("train_rows", "skipped_rows", "positive_rows"):
+            entry[name] = sum(row[name] for row in self.counts if row.first_round <= round_id)
+        has_both_labels = 0 < entry["positive_rows"] < entry["train_rows"]
+        return {**entry, "status": FITTED if has_both_labels else KEPT}
 
 
 class Retrainer:
@@ -126,17 +137,28 @@ class Retrainer:
         unread = sorted(set(map(self.schedule.topic_of, due)) - set(snapshots))
         if unread:
             snapshots |= self._read(unread, caches)
-
-        def fit(round_id: int) -> tuple[Record, BucketModel | None]:
-            return self._fit(round_id, snapshots[self.schedule.topic_of(round_id)])
-
         for first in range(0, len(due), _ROUNDS_PER_COMMIT):
-            outcomes = in_parallel(self._spark, fit, due[first : first + _ROUNDS_PER_COMMIT])
-            for _, model in outcomes:
-                if model is not None:
-                    self.registry.publish(model)
-            self._log.put(f"round_{due[first]}", [entry for entry, _ in outcomes])
-            self.logged |= {entry["round_id"]: entry for entry, _ in outcomes}
+            self._commit(due[first : first + _ROUNDS_PER_COMMIT], snapshots)
+
+    def _commit(self, round_ids: Sequence[int], snapshots: dict[str, _Snapshot]) -> None:
+        """Fit some rounds side by side, publish their models and then log them."""
+
+        def fit(entry: Record) -> tuple[LogisticRegressionModel, float]:
+            lines = snapshots[entry["train_topic"]].lines_before(entry["round_id"])
+            model = self._settings.regression().fit(lines)
+            return model, assess(lines, model).log_loss
+
+        entries = [snapshots[self.schedule.topic_of(n)].log_entry(n) for n in round_ids]
+        fittable = [entry for entry in entries if entry["status"] == FITTED]
+        # Rounds between which their topic got no new line share one fit.
+        lines_of = itemgetter("train_topic", "train_rows")
+        different = {lines_of(entry): entry for entry in fittable}
+        fits = dict(zip(different, in_parallel(self._spark, fit, different.values())))
+        for entry in fittable:
+            model, entry["log_loss"] = fits[lines_of(entry)]
+            self.registry.publish(as_bucket_model(model, entry["round_id"], entry["train_topic"]))
+        self._log.put(f"round_{round_ids[0]}", entries)
+        self.logged |= {entry["round_id"]: entry for entry in entries}
 
     def _read(self, topics: Sequence[str], caches: ExitStack) -> dict[str, _Snapshot]:
         """Read and hash topics from their beginning, once for all the rounds that are due."""
@@ -153,9 +175,11 @@ class Retrainer:
             .collect()
         )
         self._quarantine_new(rejected(lines).select(*RECORD_KEY, "msg_ts", "msg_value", "reason"))
+        total = sum(row.train_rows + row.skipped_rows for row in counts)
         return {
             topic: _Snapshot(
-                accepted(lines).where(F.col("topic") == topic),
+                topic,
+                for_iterating(accepted(lines).where(F.col("topic") == topic), total),
                 [row for row in counts if row.topic == topic],
             )
             for topic in topics
@@ -164,20 +188,11 @@ class Retrainer:
     def _quarantine_new(self, bad_lines: DataFrame) -> None:
         if self.quarantine.parts():
             bad_lines = bad_lines.join(self.quarantine.read(), list(RECORD_KEY), "anti")
+            if bad_lines.isEmpty():
+                return
         self.quarantine.append(bad_lines.hint("rebalance"))
 
-    def _fit(self, round_id: int, topic: _Snapshot) -> tuple[Record, BucketModel | None]:
-        entry = {"round_id": round_id, "train_topic": self.schedule.topic_of(round_id)}
-        for count in ("train_rows", "skipped_rows", "positive_rows"):
-            entry[count] = topic.total(count, round_id)
-        if not 0 < entry["positive_rows"] < entry["train_rows"]:
-            return {**entry, "status": KEPT}, None
-        lines = topic.lines.where(F.col("first_round") <= round_id).select("label", "features")
-        fitted = self._settings.regression().fit(lines)
-        entry |= {"status": FITTED, "log_loss": assess(lines, fitted).log_loss}
-        return entry, as_bucket_model(fitted, round_id, entry["train_topic"])
-
-    def _first_round(self):
+    def _first_round(self) -> Column:
         return (period_of("msg_ts", self.schedule.round_seconds) + 1).alias("first_round")
 
 

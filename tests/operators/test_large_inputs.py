@@ -1,22 +1,30 @@
 """The ways that large or skewed inputs take, forced here on small ones."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from streamlearn.operators import monitoring, timeline
+from streamlearn.operators import factors, lookup, monitoring, timeline
+from streamlearn.operators.factors import FactorSettings, fit_factors
 from streamlearn.operators.lookup import Lookup
 from streamlearn.operators.ranking import numbered
 from streamlearn.plans import published_models, published_models_sql
+from tests.brute_force import grouped
 from tests.compare import assert_matches_sql, assert_rows
 
 
-def test_a_table_too_large_to_broadcast_is_joined_with_its_hot_key_dealt_out(spark, settings):
+@pytest.fixture
+def no_broadcasts(settings, monkeypatch):
     settings("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
+
+
+def test_a_large_table_is_joined_with_its_hot_key_dealt_out(spark, settings, no_broadcasts):
     settings("spark.sql.adaptive.enabled", False)
     settings("spark.sql.shuffle.partitions", 32)
     key = "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key"
     rows = spark.range(6000).selectExpr("id", key)
-    table = Lookup(spark.range(3000).selectExpr("id AS key", "-id AS value"), "key", 100)
+    table = Lookup(spark.range(3000).selectExpr("id AS key", "-id AS value"), "key")
     joined = table.attach(rows)
 
     assert not table.is_broadcast
@@ -26,6 +34,25 @@ def test_a_table_too_large_to_broadcast_is_joined_with_its_hot_key_dealt_out(spa
     assert max(load for _, load in loads) < 2000
 
 
+@pytest.mark.parametrize("block, tolerance", [(1000, 1e-4), (10, 1e-9)], ids=["blocks", "joins"])
+def test_factors_solve_the_penalised_least_squares(
+    spark, monkeypatch, no_broadcasts, block, tolerance
+):
+    monkeypatch.setattr(factors, "RATINGS_PER_BLOCK", block)
+    draw = np.random.default_rng(0)
+    pairs = [(0, item) for item in range(20)] + [(1 + n % 7, n // 2) for n in range(40)]
+    ratings = [(user, item, float(draw.integers(1, 6))) for user, item in pairs]
+    frame = spark.createDataFrame(ratings, "user bigint, item bigint, rating double").coalesce(2)
+    tables = fit_factors(frame, FactorSettings(factors=3, penalty=0.1, iterations=2))
+    users, items = (dict(tables[side].collect()) for side in factors.SIDES)
+
+    for user, rated in grouped(ratings, lambda rating: rating[0]).items():
+        design = np.array([items[item] for _, item, _ in rated])
+        penalised = design.T @ design + 0.1 * len(rated) * np.eye(3)
+        best = np.linalg.solve(penalised, design.T @ [rating for *_, rating in rated])
+        assert users[user] == pytest.approx(best, abs=tolerance)
+
+
 def test_rows_are_numbered_across_ranges(spark, settings):
     settings("spark.sql.adaptive.enabled", False)
     ranks = numbered(spark.range(1000), [F.desc("id")], "rank")
