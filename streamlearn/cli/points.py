@@ -4,22 +4,22 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from streamlearn.cli.options import add_command, add_job_options, stream_job
+from streamlearn.errors import TrainingDataError
+from streamlearn.models import State, small_frame
 from streamlearn.operators.descent import Descent
 from streamlearn.operators.kmeans import Forgetting, OnlineKMeans, random_clusters, stored_clusters
 from streamlearn.operators.linear_models import OnlineLinearRegression, OnlineLogisticRegression
 from streamlearn.operators.numeric_lines import check_points, check_vectors
-from streamlearn.operators.point_files import TEST, TRAINING, add_to_folders, scatter
-from streamlearn.operators.quarantine import accepted
+from streamlearn.operators.point_files import add_to_folders, scatter
+from streamlearn.operators.quarantine import accepted, rejected
 from streamlearn.plans.clustering import START_WEIGHT
 from streamlearn.plans.inputs import BATCH_SECONDS, CLUSTER_DIMENSION, REGRESSION_DIMENSION
-from streamlearn.sources.tables import LINE_KEY
+from streamlearn.schemas import LINE_KEY, LINE_SCHEMA, TEST, TRAINING
 from streamlearn.storage.locations import Location
-from streamlearn.storage.states import State
 from streamlearn.streaming.job import StreamJob, print_preview
 from streamlearn.streaming.online import OnlineModel, Predictor, training_and_test
 from streamlearn.streaming.summaries import file_accounts, line_verdicts
@@ -76,7 +76,15 @@ def count_files(spark: SparkSession, options: Namespace) -> None:
 
 def scatter_points(spark: SparkSession, options: Namespace) -> None:
     """Draw points around labelled corners, and add them to the two clustering folders."""
-    corners = accepted(check_points(spark.read.parquet(options.corners), options.dimension))
+    if options.corners:
+        lines = spark.read.parquet(options.corners)
+    else:
+        typed = [{"line_no": n, "line": line} for n, line in enumerate(options.corner, 1)]
+        lines = small_frame(spark, typed, LINE_SCHEMA)
+    checked = check_points(lines, options.dimension)
+    if options.corner and (bad := rejected(checked).first()):
+        raise TrainingDataError(f"the corner {bad.line} cannot be used: {bad.reason}")
+    corners = accepted(checked)
     points = scatter(
         corners, LINE_KEY, options.dimension, options.copies, options.side, options.seed
     )
@@ -112,8 +120,9 @@ def add_commands(commands) -> None:
     add_job_options(parser, console=False)
 
     parser = add_command(commands, scatter_points)
-    add = parser.add_argument
-    add("--corners", required=True, help="a Parquet table of file_id, line_no and line")
+    add, given = parser.add_argument, parser.add_mutually_exclusive_group(required=True)
+    given.add_argument("--corner", action="append", help="a labelled point, such as '(0, [1,2,3])'")
+    given.add_argument("--corners", help="a Parquet table of file_id, line_no and such a line")
     _add_folder_options(parser, CLUSTER_DIMENSION)
     add("--copies", type=int, default=3, help="points per corner and folder")
     add("--side", type=float, default=6, help="side of the cube that starts at each corner")

@@ -15,12 +15,13 @@ from streamlearn.cli.options import (
     messages_at,
     stream_job,
 )
+from streamlearn.models import BUCKETS
 from streamlearn.operators.classifier import STRONG_PENALTY, WEAK_PENALTY
 from streamlearn.operators.records import check_labelled_texts
 from streamlearn.plans.classifiers import score_with_saved_model
 from streamlearn.sources.sockets import socket_lines
 from streamlearn.storage.locations import Location
-from streamlearn.storage.registry import BUCKETS, ModelRegistry
+from streamlearn.storage.registry import ModelRegistry
 from streamlearn.storage.tables import AppendTable
 from streamlearn.streaming.job import run_until, ticks
 from streamlearn.streaming.retraining import Retrainer, Schedule, serve_by_round

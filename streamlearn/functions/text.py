@@ -1,7 +1,6 @@
 """Decoding and tokenizing text."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark.sql import Column, functions as F
 
 # The ASCII white-space characters: space, tab, line feed, vertical tab, form feed, return.
 WHITE_SPACE = " \t\n\v\f\r"

@@ -7,8 +7,7 @@
 Spaces may stand around any number, bracket or comma.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark.sql import Column, functions as F
 
 # All quantifiers are possessive: matching then takes linear time and constant stack space,
 # even on a line with thousands of coordinates.

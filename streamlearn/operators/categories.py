@@ -3,8 +3,7 @@
 `StringIndexer` collects its categories into one array, so here they stay a table instead.
 """
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from streamlearn.operators.lookup import Lookup
 from streamlearn.operators.ranking import numbered

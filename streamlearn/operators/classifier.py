@@ -8,17 +8,16 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from streamlearn.errors import RoundTripError
 from streamlearn.execution import cached, for_iterating, together
 from streamlearn.functions.algebra import constant, sigmoid, sparse_dot
+from streamlearn.models import BUCKETS, BucketModel
 from streamlearn.operators.estimators import require_training_rows
 from streamlearn.operators.features import feature_stages
 from streamlearn.operators.quarantine import accepted, rejected
 from streamlearn.operators.scoring import from_coefficient_table
-from streamlearn.storage.registry import BUCKETS, BucketModel
 from streamlearn.storage.tables import AppendTable
 
 

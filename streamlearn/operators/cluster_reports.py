@@ -2,12 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from streamlearn.operators.quantiles import quantiles
 from streamlearn.operators.ranking import top_rows
-from streamlearn.sources.tables import LINE_KEY
+from streamlearn.schemas import LINE_KEY
 
 
 def labels_by_cluster(assigned: DataFrame) -> DataFrame:

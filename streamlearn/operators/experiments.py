@@ -10,18 +10,16 @@ from itertools import product
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from streamlearn.errors import TrainingDataError
 from streamlearn.execution import cached, for_iterating, in_parallel
 from streamlearn.functions.algebra import log_loss, predicted_class
+from streamlearn.models import BucketModel, Record, small_frame
 from streamlearn.operators.classifier import ClassifierSettings
 from streamlearn.operators.estimators import require_training_rows
 from streamlearn.operators.features import with_bucket_counts, with_feature_vector
 from streamlearn.operators.scoring import margin_of
-from streamlearn.storage.ledger import Record, small_frame
-from streamlearn.storage.registry import BucketModel
 
 FOLD_SCHEMA = (
     "max_iterations int, fold_no int, penalty double, "

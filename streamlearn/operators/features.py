@@ -6,11 +6,10 @@ A token's bucket is its 32-bit MurmurHash3 modulo the number of buckets, as comp
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import HashingTF, SQLTransformer
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from streamlearn.functions.text import tokens, tokens_sql
-from streamlearn.storage.registry import BUCKETS
+from streamlearn.models import BUCKETS
 
 
 def feature_stages(buckets: int = BUCKETS) -> list[Transformer]:
@@ -53,7 +52,7 @@ def token_counts(texts: DataFrame, *by: str) -> DataFrame:
     return occurrences.groupBy(*by, "token").agg(F.count("*").alias("occurrences"))
 
 
-def with_token_bucket(rows: DataFrame, buckets: int = BUCKETS, name: str = "bucket_no") -> DataFrame:
+def with_token_bucket(rows: DataFrame, buckets: int, name: str = "bucket_no") -> DataFrame:
     """Add the bucket of each row's one `token`."""
     hashed = _hash_tokens(rows.withColumn("_tokens", F.array("token")), buckets)
     return hashed.selectExpr("* EXCEPT (_tokens, _hashed)", f"_hashed.indices[0] AS `{name}`")

@@ -12,16 +12,17 @@ from functools import partial
 from typing import Literal
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from streamlearn.functions.algebra import constant, squared_distance
+from streamlearn.models import State
 from streamlearn.operators import kernels
 from streamlearn.operators.passes import Passes, repeated_passes
 from streamlearn.operators.timeline import Stretch
-from streamlearn.storage.states import State
 
-CLUSTER_SCHEMA = "cluster_no int, centre array<double>, weight double, points bigint, outcome string"
+CLUSTER_SCHEMA = (
+    "cluster_no int, centre array<double>, weight double, points bigint, outcome string"
+)
 
 # Centres are sent to every task, so there is a limit to how many there may be.
 MAX_CLUSTERS = 10_000

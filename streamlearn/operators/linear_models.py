@@ -10,10 +10,10 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from streamlearn.functions.algebra import dot
+from streamlearn.models import State
 from streamlearn.operators import kernels
 from streamlearn.operators.descent import (
     Descent,
@@ -25,7 +25,6 @@ from streamlearn.operators.descent import (
 from streamlearn.operators.passes import Passes, repeated_passes
 from streamlearn.operators.scoring import counts_dot, with_scores
 from streamlearn.operators.timeline import Stretch
-from streamlearn.storage.states import State
 
 # The shortcuts cost the square of the dimension per row. Wider models take one pass per step.
 MAX_MOMENTS_DIMENSION = 128

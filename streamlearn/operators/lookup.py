@@ -1,7 +1,6 @@
 """Joining rows to a model that is itself a table, and so grows with the data."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
 
 BROADCAST_BYTES = 32 << 20

@@ -2,19 +2,18 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from streamlearn.functions.algebra import constant, log_loss, sigmoid
+from streamlearn.models import BucketModel, small_frame
 from streamlearn.operators.features import with_bucket_counts
 from streamlearn.operators.quantiles import quantiles
 from streamlearn.operators.ranking import top_rows
 from streamlearn.operators.scoring import margin_of
 from streamlearn.operators.timeline import MODELS_PER_PASS
 from streamlearn.operators.vocabulary import bucket_contents
-from streamlearn.storage.ledger import small_frame
 from streamlearn.storage.locations import run_folder
-from streamlearn.storage.registry import BucketModel, ModelRegistry
+from streamlearn.storage.registry import ModelRegistry
 from streamlearn.storage.tables import AppendTable
 
 Report = Callable[[DataFrame, Sequence[BucketModel]], DataFrame]
@@ -126,7 +125,7 @@ def score_quantiles(
 def strongest_buckets(
     texts: DataFrame, registry: ModelRegistry, buckets: int = 20, tokens: int = 3
 ) -> DataFrame:
-    """Each version's `buckets` largest coefficients, with the most frequent `tokens` behind each."""
+    """Each version's `buckets` largest coefficients, with the commonest `tokens` behind each."""
     order = [F.abs("coef").desc(), "bucket_no"]
     strongest = top_rows(registry.weights(), ["model_version"], order, buckets)
     contents = bucket_contents(texts, tokens, registry.buckets)

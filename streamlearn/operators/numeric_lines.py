@@ -1,8 +1,8 @@
 """Parsing lines of vectors and labelled points; `functions.vector_text` has the grammar."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
+from streamlearn.functions.algebra import is_finite_vector
 from streamlearn.functions.vector_text import POINT_PATTERN, VECTOR_PATTERN
 from streamlearn.operators.quarantine import first_fault, outside_classes
 
@@ -56,6 +56,15 @@ def check_points(
     return points.withColumnRenamed("_label", "label")
 
 
+def check_features(rows: DataFrame, dimension: int) -> DataFrame:
+    """Checked rows of a table that already has `features`, with the faults of `check_vectors`."""
+    features = F.col("features")
+    reason = first_fault(
+        malformed=~is_finite_vector(features), wrong_dimension=F.size(features) != dimension
+    )
+    return rows.select("*", reason)
+
+
 def _check(
     lines: DataFrame, pattern: str, label: str, dimension: int | None, bad_label: Column
 ) -> DataFrame:

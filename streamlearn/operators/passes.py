@@ -11,8 +11,7 @@ from functools import partial
 
 import numpy as np
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from streamlearn.execution import cached

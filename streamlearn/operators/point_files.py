@@ -2,18 +2,16 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from streamlearn.errors import RoundTripError
 from streamlearn.execution import in_parallel
 from streamlearn.functions.algebra import is_finite, is_finite_vector, uniform_draw
 from streamlearn.functions.vector_text import point_line, vector_line
 from streamlearn.operators.numeric_lines import check_points, check_vectors
+from streamlearn.schemas import TEST, TRAINING
 from streamlearn.storage.locations import Location
 
-TRAINING, TEST = "training", "test"
-
 
 def scatter(
     corners: DataFrame, key: Sequence[str], dimension: int, copies: int, side: float, seed: int

@@ -2,8 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, functions as F
 
 # A result's rank is off by at most 1 / accuracy of its group's size, that is by 0.05%.
 _ACCURACY = 2000

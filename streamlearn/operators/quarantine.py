@@ -4,8 +4,7 @@ Parsers and checks never drop a row and never fail on one. They return *checked*
 the input, with a `reason` column that is null for a usable row and names the fault otherwise.
 """
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 
 def first_fault(**faults: Column) -> Column:

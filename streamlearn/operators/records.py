@@ -1,11 +1,10 @@
 """From broker records to texts and training rows, and back."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from streamlearn.functions.text import utf8_text
 from streamlearn.operators.quarantine import first_fault, outside_classes
-from streamlearn.sources.messages import RECORD_KEY
+from streamlearn.schemas import RECORD_KEY
 
 # A labelled line is an integer label, this separator and the words.
 SEPARATOR = ";"

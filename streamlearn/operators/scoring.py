@@ -1,13 +1,11 @@
 """Scoring texts with models that are held as coefficients."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from streamlearn.functions.algebra import constant, predicted_class, sigmoid, sparse_dot
+from streamlearn.models import BucketModel, small_frame
 from streamlearn.operators.features import with_bucket_counts
 from streamlearn.operators.timeline import Stretch
-from streamlearn.storage.ledger import small_frame
-from streamlearn.storage.registry import BucketModel
 
 COEFFICIENT_SCHEMA = "bucket_no int, coef double"
 INTERCEPT_BUCKET = -1
@@ -57,4 +55,5 @@ def from_coefficient_table(table: DataFrame, buckets: int) -> BucketModel:
     """The model that a `coefficient_table` holds. A bucket without a row has 0."""
     rows = table.where(F.col("bucket_no").between(INTERCEPT_BUCKET, buckets - 1))
     coefs = dict(rows.select("bucket_no", "coef").collect())
-    return BucketModel(coefs.get(INTERCEPT_BUCKET, 0.0), [coefs.get(n, 0.0) for n in range(buckets)])
+    intercept = coefs.get(INTERCEPT_BUCKET, 0.0)
+    return BucketModel(intercept, [coefs.get(n, 0.0) for n in range(buckets)])

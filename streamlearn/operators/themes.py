@@ -5,13 +5,12 @@ from dataclasses import dataclass
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import LDA
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from streamlearn.errors import TrainingDataError
 from streamlearn.execution import cached
+from streamlearn.models import BUCKETS
 from streamlearn.operators.features import feature_stages
-from streamlearn.storage.registry import BUCKETS
 
 # An update from fewer texts than this is mostly noise.
 _MIN_TEXTS_PER_UPDATE = 1000
@@ -42,6 +41,9 @@ def fit_themes(texts: DataFrame, settings: ThemeSettings) -> PipelineModel:
             maxIter=settings.updates,
             subsamplingRate=share,
             learningOffset=1.0,  # the default damps so strongly that a few updates learn little
+            # A uniform prior. Under the default, a sparse one, short texts all flock to one theme.
+            docConcentration=[1.0],
+            optimizeDocConcentration=False,
             seed=settings.seed,
         )
         return PipelineModel([*stages, allocation.fit(counts)])
@@ -52,7 +54,8 @@ def with_themes(texts: DataFrame, model: PipelineModel) -> DataFrame:
 
     A text without tokens says nothing: it gets equal shares and no leading theme.
     """
-    shares = model.transform(texts).withColumn("_shares", vector_to_array(F.col("topicDistribution")))
+    inferred = model.transform(texts)
+    shares = inferred.withColumn("_shares", vector_to_array(F.col("topicDistribution")))
     has_tokens = "array_max(_shares) > 0"
     return shares.selectExpr(
         *(f"`{name}`" for name in texts.columns),

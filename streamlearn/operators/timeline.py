@@ -3,16 +3,17 @@
 from bisect import bisect_right
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from operator import itemgetter
 from typing import Any, Generic, TypeVar
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from streamlearn.functions.algebra import constant
 from streamlearn.functions.periods import starts_reached
 
-Key = TypeVar("Key")
 Model = TypeVar("Model")
+# From which moment on which version applies, ascending. None applies before the first.
+Takeovers = Sequence[tuple[int, int | None]]
 
 # Models travel to the tasks inside the plan. No plan carries more than this many of them;
 # rows that need more are handled in several passes.
@@ -35,28 +36,36 @@ class Stretch(Generic[Model]):
         return constant(values, f"array<{data_type}>")[self.position]
 
 
+def in_force(rows: DataFrame, moment: str, takeovers: Takeovers) -> Takeovers:
+    """Leave out, if there are many, the takeovers that apply before or after all of the rows."""
+    if len(takeovers) <= _FEW_MODELS:
+        return takeovers
+    earliest, latest = rows.agg(F.min(moment), F.max(moment)).first()
+    if earliest is None:
+        return []
+    first, last = (bisect_right(takeovers, end, key=itemgetter(0)) for end in (earliest, latest))
+    return takeovers[max(first - 1, 0) : last]
+
+
 def stretches(
     rows: DataFrame,
     moment: str,
-    takeovers: Sequence[tuple[int, Key]],
-    load: Callable[[list[Key | None]], Sequence[Model | None]],
+    takeovers: Takeovers,
+    load: Callable[[list[int | None]], Sequence[Model | None]],
 ) -> Iterator[Stretch[Model]]:
     """Cut `rows` into stretches of their integer column `moment`; most often there is just one.
 
-    `takeovers` says, in ascending order, from which moment on which key applies. The key None
-    applies before the first. `load` turns a stretch's keys into models when it is reached.
+    `load` turns a stretch's versions into models when it is reached.
     """
+    takeovers = in_force(rows, moment, takeovers)
     starts = [start for start, _ in takeovers]
-    keys = [None, *(key for _, key in takeovers)]
-    first, last = 0, len(starts)
-    if len(keys) > _FEW_MODELS:
-        span = rows.agg(F.min(moment), F.max(moment)).first()
-        first, last = (0 if end is None else bisect_right(starts, end) for end in span)
-    for low in range(first, last + 1, MODELS_PER_PASS):
-        high = min(low + MODELS_PER_PASS - 1, last)
+    versions = [None, *(version for _, version in takeovers)]
+    for low in range(0, len(versions), MODELS_PER_PASS):
+        high = low + MODELS_PER_PASS
         within = rows
-        if low > first:
+        if low > 0:
             within = within.where(F.col(moment) >= starts[low - 1])
-        if high < last:
-            within = within.where(F.col(moment) < starts[high])
-        yield Stretch(within, load(keys[low : high + 1]), starts_reached(moment, starts[low:high]))
+        if high < len(versions):
+            within = within.where(F.col(moment) < starts[high - 1])
+        position = starts_reached(moment, starts[low : high - 1])
+        yield Stretch(within, load(versions[low:high]), position)

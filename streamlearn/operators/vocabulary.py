@@ -2,13 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, functions as F
 
+from streamlearn.models import BUCKETS, small_frame
 from streamlearn.operators.features import term_counts, token_counts, with_token_bucket
 from streamlearn.operators.ranking import top_rows
-from streamlearn.storage.ledger import small_frame
-from streamlearn.storage.registry import BUCKETS
 
 # 2^12 registers make a sketch of at most 4 kB with a standard error of 1.6%.
 _SKETCH_REGISTER_BITS = 12

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from streamlearn.errors import TrainingDataError
 from streamlearn.execution import together
+from streamlearn.models import small_frame
 from streamlearn.operators.classifier import (
     STRONG_PENALTY,
     WEAK_PENALTY,
@@ -20,7 +21,6 @@ from streamlearn.operators.records import check_labelled_lines, check_labelled_t
 from streamlearn.operators.scoring import COEFFICIENT_SCHEMA, coefficient_table
 from streamlearn.plans.runs import new_job, served
 from streamlearn.sources.tables import Tables
-from streamlearn.storage.ledger import small_frame
 from streamlearn.storage.locations import Location, run_folder
 from streamlearn.storage.saved_models import load_model, save_pipeline
 from streamlearn.storage.tables import AppendTable
@@ -43,7 +43,7 @@ def multiclass_text_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_save_load_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit a classifier, save it, and score the unlabelled texts with the copy that is loaded back."""
+    """Fit a classifier, save it, and score the unlabelled texts with the loaded copy."""
     tables, folder = Tables(spark, data_dir), run_folder(spark, "fit_save_load_score")
     return score_with_saved_model(
         tables.read("labelled_texts"),

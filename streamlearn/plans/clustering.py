@@ -1,9 +1,8 @@
 """K-means on the vectors of `vector_lines`, tested on the labelled points of `point_lines`."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from streamlearn.functions.algebra import is_finite_vector
+from streamlearn.models import State, small_frame
 from streamlearn.operators.cluster_reports import (
     farthest_points,
     labels_by_cluster,
@@ -19,12 +18,15 @@ from streamlearn.operators.kmeans import (
     random_clusters,
     with_nearest,
 )
+from streamlearn.operators.numeric_lines import check_features
+from streamlearn.operators.quarantine import accepted
 from streamlearn.plans.inputs import CLUSTER_DIMENSION, line_stream, start_centres, valid_lines
 from streamlearn.plans.runs import new_job, served, trained
-from streamlearn.sources.tables import LINE_KEY, SCHEMAS, Tables
-from streamlearn.storage.ledger import Ledger, small_frame
+from streamlearn.schemas import LINE_KEY
+from streamlearn.sources.tables import SCHEMAS, Tables
+from streamlearn.storage.ledger import Ledger
 from streamlearn.storage.locations import run_folder
-from streamlearn.storage.states import State, StateHistory
+from streamlearn.storage.states import StateHistory
 from streamlearn.streaming.job import PREVIEW_ROWS, run_until
 from streamlearn.streaming.online import OnlineModel, serve_latest_state, training_and_test
 from streamlearn.streaming.summaries import BatchPreview
@@ -121,17 +123,17 @@ def kmeans_embedding_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables, clusters, dimension, batches = Tables(spark, data_dir, throttle=False), 4, 64, 4
 
-    def usable(embeddings: DataFrame) -> DataFrame:
-        features = F.col("embedding").cast("array<double>")
-        return embeddings.where(is_finite_vector(features) & (F.size(features) == dimension)).select(
-            "vec_id", F.pmod("vec_id", F.lit(batches)).alias("batch_id"), features.alias("features")
-        )
+    def checked(embeddings: DataFrame) -> DataFrame:
+        features = F.col("embedding").cast("array<double>").alias("features")
+        batch_id = F.pmod("vec_id", F.lit(batches)).alias("batch_id")
+        return check_features(embeddings.select("vec_id", batch_id, features), dimension)
 
-    first = usable(tables.read("embeddings")).orderBy("vec_id").take(clusters)
+    first = accepted(checked(tables.read("embeddings"))).orderBy("vec_id").take(clusters)
     final = small_frame(spark, [], CLUSTER_SCHEMA)
     if len(first) == clusters:
         start = clusters_at([row.features for row in first], START_WEIGHT)
-        learner, vectors = OnlineKMeans(start, Forgetting(0.5)), usable(tables.stream("embeddings"))
+        learner = OnlineKMeans(start, Forgetting(0.5))
+        vectors = checked(tables.stream("embeddings"))
         final = trained("kmeans_embedding_stream", vectors, learner, key=["vec_id"]).read_latest()
     coordinates = F.posexplode("centre").alias("dim_no", "coordinate")
     return final.select("cluster_no", coordinates, "weight")
@@ -147,7 +149,7 @@ def kmeans_revive_dying_cluster(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def kmeans_batch_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit 32 centres on all vectors, and store them as a set that online clustering can start from."""
+    """Fit 32 centres on all vectors, and store them as a starting set for online clustering."""
     tables, folder = Tables(spark, data_dir), run_folder(spark, "kmeans_batch_fit")
     vectors = valid_lines(tables, "vector_lines")
     fitted = fit_clusters(vectors, start_centres(tables, "wide"), iterations=20)
@@ -187,7 +189,8 @@ def preview_each_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def _assigned_online(name: str, spark: SparkSession, data_dir: str) -> DataFrame:
     tables, job = Tables(spark, data_dir, throttle=False), new_job(spark, name)
     model = OnlineModel(OnlineKMeans(start_centres(tables, "near"), LATEST_BATCH_ONLY), job)
-    both = training_and_test(line_stream(tables, "vector_lines"), line_stream(tables, "point_lines"))
+    vectors, points = line_stream(tables, "vector_lines"), line_stream(tables, "point_lines")
+    both = training_and_test(vectors, points)
     model.train_and_predict(both, [*LINE_KEY, "batch_id", "label", *_NEAREST]).awaitTermination()
     return job.output.read()
 

@@ -2,16 +2,15 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, functions as F
 
+from streamlearn.models import State
 from streamlearn.operators.kmeans import stored_clusters
 from streamlearn.operators.numeric_lines import check_points, check_vectors
 from streamlearn.operators.quarantine import accepted
 from streamlearn.operators.records import check_labelled_lines, check_messages
 from streamlearn.sources.folders import in_batches
 from streamlearn.sources.tables import Tables
-from streamlearn.storage.states import State
 
 BATCH_SECONDS = 5
 CLUSTER_DIMENSION = 3

@@ -10,7 +10,8 @@ _BLANK = r"[ \t\n\x0B\f\r]"
 _NUMBER = r" *[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *"
 _NUMBERS = f"{_NUMBER}(?:,{_NUMBER})*"
 _INDICES = " *[0-9]+ *(?:, *[0-9]+ *)*"
-_VECTOR = rf" *(?:\[{_NUMBERS}\]|\( *[0-9]+ *, *\[(?:{_INDICES}| *)\] *, *\[(?:{_NUMBERS}| *)\] *\)) *"
+_SPARSE = rf"\( *[0-9]+ *, *\[(?:{_INDICES}| *)\] *, *\[(?:{_NUMBERS}| *)\] *\)"
+_VECTOR = rf" *(?:\[{_NUMBERS}\]|{_SPARSE}) *"
 _POINT = rf" *\({_NUMBER},{_VECTOR}\) *"
 
 # DuckDB lower-cases letter by letter; Unicode has a special rule for a sigma that ends a word.
@@ -35,7 +36,8 @@ def period(stamp: str, seconds: int) -> str:
 
 
 def tokens(text: str) -> str:
-    special = rf"regexp_replace(replace({text}, 'İ', 'i' || chr(775)), '{_FINAL_SIGMA}', '\1ς\2', 'g')"
+    dotted = f"replace({text}, 'İ', 'i' || chr(775))"
+    special = rf"regexp_replace({dotted}, '{_FINAL_SIGMA}', '\1ς\2', 'g')"
     return f"""
         CASE WHEN regexp_full_match({text}, '{_BLANK}+') THEN []
         ELSE string_split(regexp_replace(

@@ -13,7 +13,8 @@ from streamlearn.operators.records import (
     partition_summary,
 )
 from streamlearn.plans.runs import new_job
-from streamlearn.sources.messages import RECORD_KEY, Messages, TableMessages
+from streamlearn.schemas import RECORD_KEY
+from streamlearn.sources.messages import Messages, TableMessages
 from streamlearn.sources.tables import Tables
 from streamlearn.storage.locations import run_folder
 from streamlearn.storage.tables import AppendTable

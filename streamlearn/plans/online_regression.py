@@ -1,9 +1,9 @@
 """Linear and logistic models that follow a stream by gradient descent."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from streamlearn.functions.periods import period_of
+from streamlearn.models import BUCKETS, small_frame
 from streamlearn.operators.descent import Descent
 from streamlearn.operators.features import with_bucket_counts
 from streamlearn.operators.linear_models import (
@@ -14,14 +14,11 @@ from streamlearn.operators.linear_models import (
     measure_weights,
 )
 from streamlearn.operators.passes import Passes
-from streamlearn.operators.point_files import TEST, TRAINING
 from streamlearn.operators.records import check_labelled_lines, check_messages
 from streamlearn.plans.inputs import REGRESSION_DIMENSION, line_stream, valid_lines
 from streamlearn.plans.runs import new_job, trained
-from streamlearn.sources.messages import RECORD_KEY
-from streamlearn.sources.tables import LINE_KEY, Tables
-from streamlearn.storage.ledger import small_frame
-from streamlearn.storage.registry import BUCKETS
+from streamlearn.schemas import LINE_KEY, RECORD_KEY, TEST, TRAINING
+from streamlearn.sources.tables import Tables
 from streamlearn.streaming.online import OnlineModel, Predictor, training_and_test
 
 

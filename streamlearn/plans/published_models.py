@@ -1,7 +1,6 @@
 """Serving and watching the classifiers that are published in `model_log` and `model_weights`."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from streamlearn.operators.monitoring import (
     confusion_counts,
@@ -56,7 +55,8 @@ def rescore_and_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     old, new = tables.registry.load([first, last])
     scores = ScoreTable(run_folder(spark, "rescore_and_upsert") / "scores")
-    scores.merge(score_texts(message_texts(tables).where(F.unix_micros("msg_ts") < changed_at), old))
+    history = message_texts(tables).where(F.unix_micros("msg_ts") < changed_at)
+    scores.merge(score_texts(history, old))
     scores.merge(score_texts(message_texts(tables, "input"), new))
     return scores.read()
 
@@ -72,11 +72,12 @@ def sender_scores_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prediction_rate_by_round(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the messages and positive predictions of each topic and round, however late they are."""
+    """Count the messages and positive predictions of each topic and round, late ones included."""
     tables, job = Tables(spark, data_dir), new_job(spark, "prediction_rate_by_round")
     scored = score_texts(decode_records(tables.input_messages.stream()), tables.registry.newest())
     rates = prediction_rates(Schedule().round_seconds)
-    rates.start(scored.select("topic", "msg_ts", "p_positive", "prediction"), job).awaitTermination()
+    scores = scored.select("topic", "msg_ts", "p_positive", "prediction")
+    rates.start(scores, job).awaitTermination()
     return rates.read(job)
 
 
@@ -99,7 +100,7 @@ def model_version_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def probability_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the spread of each version's scores on live traffic, to spot drift and set thresholds."""
+    """Show the spread of each version's live scores, to spot drift and set thresholds."""
     tables = Tables(spark, data_dir)
     return for_all_versions(score_quantiles, message_texts(tables), tables.registry)
 

@@ -19,7 +19,8 @@ def scored(texts: str) -> str:
                IF(words IS NULL, NULL, intercept + coalesce(total, 0)) AS margin,
                1 / (1 + exp(-margin)) AS p_positive, CAST(margin > 0 AS DOUBLE) AS prediction
         FROM (
-            SELECT *, unnest((SELECT list(model_version) FROM model_log)) AS model_version FROM texts
+            SELECT *, unnest((SELECT list(model_version) FROM model_log)) AS model_version
+            FROM texts
         ) versioned
         JOIN model_log USING (model_version)
         LEFT JOIN sums USING (text_no, model_version)
@@ -49,7 +50,9 @@ earlier AS (
     WHERE words IS NOT NULL AND model_version = {OLDEST}
       AND msg_ts < (SELECT max_by(committed_at, model_version) FROM model_log)
 ),
-later AS (SELECT * FROM scores WHERE words IS NOT NULL AND model_version = {NEWEST} AND topic = 'input')
+later AS (
+    SELECT * FROM scores WHERE words IS NOT NULL AND model_version = {NEWEST} AND topic = 'input'
+)
 SELECT topic, msg_partition, msg_offset,
        coalesce(later.model_version, earlier.model_version) AS model_version,
        coalesce(later.p_positive, earlier.p_positive) AS p_positive,

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from streamlearn.execution import in_parallel
+from streamlearn.models import small_frame
 from streamlearn.operators.classifier import STRONG_PENALTY, ClassifierSettings, as_bucket_model
 from streamlearn.operators.experiments import FLIP_SCHEMA, fit_per_topic, prediction_flips
 from streamlearn.plans.inputs import message_texts, two_class_lines
 from streamlearn.plans.runs import new_job
 from streamlearn.sources.tables import Tables
-from streamlearn.storage.ledger import small_frame
 from streamlearn.storage.locations import run_folder
 from streamlearn.storage.saved_models import load_definition, save_pipeline
 from streamlearn.streaming.retraining import Retrainer, Schedule, serve_by_round

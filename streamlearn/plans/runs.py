@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from streamlearn.sources.tables import LINE_KEY
+from streamlearn.schemas import LINE_KEY
 from streamlearn.storage.locations import run_folder
 from streamlearn.storage.states import StateHistory
 from streamlearn.streaming.job import StreamJob

@@ -9,7 +9,7 @@ from streamlearn.operators.records import check_labelled_lines, check_labelled_t
 from streamlearn.operators.vocabulary import bucket_statistics, collisions
 from streamlearn.plans.inputs import message_texts
 from streamlearn.plans.runs import new_job, served
-from streamlearn.sources.messages import RECORD_KEY
+from streamlearn.schemas import RECORD_KEY
 from streamlearn.sources.tables import Tables
 from streamlearn.streaming.summaries import bucket_loads
 

@@ -10,13 +10,13 @@ import time
 from collections.abc import Iterator, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameReader, Window, functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from streamlearn.execution import cached
 from streamlearn.functions.periods import period_of
-from streamlearn.sources.tables import FOLDER_LINE_SCHEMA
-from streamlearn.storage.ledger import Record, small_frame
+from streamlearn.models import Record, small_frame
+from streamlearn.schemas import FOLDER_LINE_SCHEMA
 from streamlearn.storage.locations import Location
 from streamlearn.storage.tables import AppendTable, KeyedTable
 
@@ -58,11 +58,11 @@ class FolderCollector:
 
     def read(self) -> DataFrame:
         """The lines collected so far, with the columns of `FOLDER_LINE_SCHEMA`."""
-        return self._load(self._spark.read)
+        return _lines_in(self._lines.folder, self._spark.read)
 
     def stream(self) -> DataFrame:
         """All lines, collected so far or later, as a stream."""
-        return self._load(self._spark.readStream)
+        return _lines_in(self._lines.folder, self._spark.readStream)
 
     def poll(self) -> int:
         """Copy every settled file that has not been copied yet, and return how many there were."""
@@ -82,14 +82,10 @@ class FolderCollector:
                 break
         return taken
 
-    def _load(self, reader, folder: Location | None = None) -> DataFrame:
-        path = (folder or self._lines.folder).path
-        return reader.schema(FOLDER_LINE_SCHEMA).parquet(path, recursiveFileLookup=True)
-
     def _new_files(self, before: int) -> list[Record]:
         # The list of copied files follows from the lines, so a crash cannot make the two disagree.
         for part in range(self._copied.version() + 1, self._lines.next_part()):
-            lines = self._load(self._spark.read, self._lines.part(part))
+            lines = _lines_in(self._lines.part(part), self._spark.read)
             files = lines.withColumn("written", F.unix_micros("file_ts"))
             self._copied.upsert(_last_of_each_name(files), part)
         new = self._listing().where(F.col("written") < before)
@@ -133,6 +129,10 @@ class FolderCollector:
             raise _FileChanged
 
 
+def _lines_in(folder: Location, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+    return reader.schema(FOLDER_LINE_SCHEMA).parquet(folder.path, recursiveFileLookup=True)
+
+
 def _last_of_each_name(files: DataFrame) -> DataFrame:
     return files.groupBy("folder", "file_name").agg(
         F.max("file_id").alias("file_id"), F.max_by("written", "file_id").alias("written")

@@ -4,18 +4,13 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, functions as F
+from pyspark.sql.streaming import DataStreamReader
 
+from streamlearn.schemas import RECORD_SCHEMA
 from streamlearn.sources.parquet import read_parquet, stream_parquet
 from streamlearn.storage.locations import Location
 
-RECORD_SCHEMA = (
-    "topic string, msg_partition int, msg_offset bigint, msg_key binary, msg_value binary, "
-    "msg_ts timestamp, ts_type int"
-)
-RECORD_KEY = ("topic", "msg_partition", "msg_offset")
-
 # The record columns, under the names that Spark's Kafka connector gives them.
 _KAFKA_COLUMNS = {
     "topic": "topic",
@@ -27,6 +22,8 @@ _KAFKA_COLUMNS = {
     "timestampType": "ts_type",
 }
 _STAMPED_BY_SENDER = 0
+# A stream takes in this many records per core and micro-batch, so a backlog is committed in pieces.
+_TRIGGER_RECORDS_PER_CORE = 1_000_000
 
 
 class Messages(Protocol):
@@ -59,8 +56,8 @@ class TableMessages:
 
     def publish(self, records: DataFrame, topic: str) -> None:
         """New records get offsets above all earlier ones. A topic has one writer at a time."""
-        last = self.read([topic]).agg(F.max("msg_offset")).first()[0] if self.table.names() else None
-        first = 0 if last is None else last + 1
+        self.table.make_folder()
+        (first,) = self.read([topic]).selectExpr("coalesce(max(msg_offset) + 1, 0)").first()
         # The low 33 bits of the id number the rows of one task.
         position = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
         records.select(
@@ -87,13 +84,14 @@ class KafkaMessages:
         return self._load(self.spark.read, topics)
 
     def stream(self, topics: Sequence[str] = ()) -> DataFrame:
-        return self._load(self.spark.readStream, topics)
+        limit = self.spark.sparkContext.defaultParallelism * _TRIGGER_RECORDS_PER_CORE
+        return self._load(self.spark.readStream.option("maxOffsetsPerTrigger", limit), topics)
 
     def publish(self, records: DataFrame, topic: str) -> None:
         rows = records.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
         rows.write.save(format=self.connector, mode="append", **self._options(topic=topic))
 
-    def _load(self, reader, topics: Sequence[str]) -> DataFrame:
+    def _load(self, reader: DataFrameReader | DataStreamReader, topics: Sequence[str]) -> DataFrame:
         choice = {"subscribe": ",".join(topics)} if topics else {"subscribePattern": ".*"}
         options = self._options(startingOffsets="earliest", **choice)
         records = reader.load(format=self.connector, **options)

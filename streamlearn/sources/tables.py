@@ -4,15 +4,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from streamlearn.schemas import FOLDER_LINE_SCHEMA, LINE_SCHEMA
 from streamlearn.sources.messages import TableMessages
 from streamlearn.sources.parquet import read_parquet, stream_parquet
 from streamlearn.storage.locations import Location
 from streamlearn.storage.registry import ModelRegistry
 
-LINE_SCHEMA = "file_id bigint, line_no bigint, file_name string, file_ts timestamp, line string"
-FOLDER_LINE_SCHEMA = f"{LINE_SCHEMA}, folder string"
-LINE_KEY = ("file_id", "line_no")
-
 # The columns that the jobs use. A table may have more.
 SCHEMAS = {
     "labelled_texts": "id bigint, label int, words string",

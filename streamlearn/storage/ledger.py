@@ -1,27 +1,18 @@
 """Tables of model-sized entries: states, coefficients and log rows."""
 
 from collections.abc import Iterable, Sequence
-from typing import Any
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from streamlearn.models import Record, as_arrow
 from streamlearn.storage.locations import Location
 
-Record = dict[str, Any]
-
 _SUFFIX = ".parquet"
 
 
-def small_frame(spark: SparkSession, records: Sequence[Record], schema: str) -> DataFrame:
-    """A few records as a DataFrame whose size the optimizer knows and that needs no tasks."""
-    struct = StructType.fromDDL(schema)
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
-
-
 class Ledger:
     """A Parquet table made of named entries, each a small file that never changes.
 
@@ -42,7 +33,7 @@ class Ledger:
     def put(self, name: str, records: Sequence[Record]) -> None:
         """Add an entry as a whole. If the name is taken, the first entry stays."""
         content = pa.BufferOutputStream()
-        pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(self.schema)), content)
+        pq.write_table(as_arrow(records, self.schema), content)
         self._file(name).publish(lambda draft: draft.write_bytes(content.getvalue().to_pybytes()))
 
     def get(self, name: str) -> list[Record]:

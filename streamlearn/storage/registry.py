@@ -1,33 +1,18 @@
 """Published text classifiers, held as tables so that any job can score with them."""
 
-from __future__ import annotations
-
 from collections.abc import Sequence
-from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, functions as F
 
+from streamlearn.models import BUCKETS, BucketModel
 from streamlearn.storage.ledger import Ledger
 from streamlearn.storage.locations import Location
 
-BUCKETS = 1000
-
 LOG_SCHEMA = "model_version bigint, topic string, intercept double, committed_at timestamp"
 WEIGHTS_SCHEMA = "model_version bigint, bucket_no int, coef double"
 
 
-@dataclass(frozen=True)
-class BucketModel:
-    """A linear model on bucket counts: a text's margin is `intercept + sum(coef * count)`."""
-
-    intercept: float
-    coefs: list[float]
-    version: int | None = None
-    topic: str | None = None
-
-
 class ModelRegistry:
     """The tables `model_weights` and `model_log` in one folder.
 

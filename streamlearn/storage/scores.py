@@ -1,9 +1,8 @@
 """A table of scored records that newer models can rescore in place."""
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
-from streamlearn.sources.messages import RECORD_KEY
+from streamlearn.schemas import RECORD_KEY
 from streamlearn.storage.locations import Location
 from streamlearn.storage.tables import KeyedTable
 
@@ -25,7 +24,9 @@ class ScoreTable:
             changes = fresh.withColumn("previous_prediction", F.lit(None).cast("double"))
         else:
             current = self.read().selectExpr(
-                *RECORD_KEY, "model_version AS previous_version", "prediction AS previous_prediction"
+                *RECORD_KEY,
+                "model_version AS previous_version",
+                "prediction AS previous_prediction",
             )
             changes = (
                 fresh.join(current, list(RECORD_KEY), "left")

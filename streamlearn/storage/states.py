@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame
 
-from streamlearn.storage.ledger import Ledger, Record
+from streamlearn.models import State
+from streamlearn.storage.ledger import Ledger
 from streamlearn.storage.locations import Location
 
-State = list[Record]
-
 _START = "start"
 
 

@@ -49,34 +49,36 @@ class StreamJob:
             return writer.trigger(availableNow=True)
         return writer.trigger(processingTime=f"{round(self.interval_seconds * 1000)} milliseconds")
 
-    def process(self, stream: DataFrame, handle: Handler) -> StreamingQuery:
-        """Start passing micro-batches to `handle`.
+    def start(self, stream: DataFrame, handle: Handler) -> StreamingQuery:
+        """Start passing micro-batches to `handle`."""
+        return self.writer(stream).foreachBatch(handle).start()
 
-        If the rows are checked ones, `handle` gets the usable rows and the rest are quarantined.
-        """
+    def process(self, stream: DataFrame, handle: Handler) -> StreamingQuery:
+        """Like `start`. Of checked rows, `handle` gets the usable ones and `reject` the rest."""
 
         def route(rows: DataFrame, number: int) -> None:
             with cached(rows):
                 together(
                     rows.sparkSession,
                     lambda: handle(accepted(rows), number),
-                    lambda: self.quarantine.append(rejected(rows).hint("rebalance"), number),
+                    lambda: self.reject(rejected(rows), number),
                 )
 
-        is_checked = "reason" in stream.columns
-        return self.writer(stream).foreachBatch(route if is_checked else handle).start()
+        return self.start(stream, route if "reason" in stream.columns else handle)
 
     def serve(self, stream: DataFrame, transform: Transform) -> StreamingQuery:
-        """Like `process`, appending what `transform` makes of each micro-batch to `output`."""
+        """Like `process`, emitting what `transform` makes of each micro-batch."""
+        return self.process(stream, lambda rows, number: self.emit(transform(rows, number), number))
 
-        def handle(rows: DataFrame, number: int) -> None:
-            part = self.output.part(number)
-            if not part.exists():
-                self.output.append(transform(rows, number), number)
-                if self.console:
-                    print_preview(rows.sparkSession.read.parquet(part.path))
+    def emit(self, rows: DataFrame | Iterable[DataFrame], number: int) -> None:
+        """Append the results of a micro-batch to `output`, unless an earlier attempt has."""
+        self.output.append(rows, number)
+        if self.console:
+            print_preview(self.folder.spark.read.parquet(self.output.part(number).path))
 
-        return self.process(stream, handle)
+    def reject(self, rows: DataFrame, number: int) -> None:
+        """Append the bad rows of a micro-batch to `quarantine`, in as few files as they need."""
+        self.quarantine.append(rows.hint("rebalance"), number)
 
 
 def print_preview(rows: DataFrame) -> None:
@@ -101,11 +103,11 @@ def run_until(
             query.stop()
 
 
-def ticks(interval_seconds: float, seconds: float | None = None) -> Iterator[None]:
-    """Yield whenever the clock reaches a multiple of the interval, for `seconds` or for ever."""
+def ticks(interval: float, seconds: float | None = None, delay: float = 0) -> Iterator[None]:
+    """Yield `delay` after each multiple of `interval` on the clock, for `seconds` or for ever."""
     end = math.inf if seconds is None else time.time() + seconds
     while (now := time.time()) < end:
-        time.sleep(min(interval_seconds - now % interval_seconds, end - now))
+        time.sleep(min(interval - (now - delay) % interval, end - now))
         yield
 
 

@@ -6,18 +6,19 @@ batches, or late rows of a batch that was learnt long ago. The states always end
 row had come on time.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 from typing import Protocol
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
+from streamlearn.execution import together
+from streamlearn.models import State
 from streamlearn.operators.timeline import Stretch, stretches
-from streamlearn.sources.tables import LINE_KEY
-from streamlearn.storage.states import State, StateHistory
-from streamlearn.storage.tables import AppendTable
+from streamlearn.schemas import LINE_KEY
+from streamlearn.storage.journal import Journal
+from streamlearn.storage.states import StateHistory
 from streamlearn.streaming.job import StreamJob
 
 
@@ -39,9 +40,8 @@ class Predictor(Learner, Protocol):
 class OnlineModel:
     """A learner together with what it keeps in a job's folder.
 
-    `states` holds one version per batch. `journal` holds the training rows by batch, so that a
-    pass reads only its own batch, and so that a batch can be learnt again when late rows arrive.
-    Rows are identified by `key`; one that is delivered a second time is not counted again.
+    `states` holds one version per batch. Rows are identified by `key`; one that is delivered a
+    second time is not counted again.
     """
 
     def __init__(self, learner: Learner, job: StreamJob, key: Sequence[str] = LINE_KEY):
@@ -49,42 +49,55 @@ class OnlineModel:
         self.job = job
         self.states = StateHistory(job.folder / "states", learner.state_schema)
         self.states.begin(learner.start)
-        self._journal = AppendTable(job.folder / "journal")
-        self._key = list(key)
+        self._key = key
 
     def train(self, training: DataFrame) -> StreamingQuery:
-        """Start learning from a stream of rows, checked or not, that have a `batch_id`."""
-        return self.job.process(training, self._learn)
+        """Start learning from a stream of checked rows that have a `batch_id`."""
+        stream = training.withColumn("is_training", F.lit(True))
+        return self.job.start(stream, partial(self._take_in, self._journal_of(stream)))
 
-    def train_and_predict(
-        self, stream: DataFrame, columns: Sequence[str]
-    ) -> StreamingQuery:
-        """Start learning from the rows marked `is_training` and predicting the others.
+    def train_and_predict(self, stream: DataFrame, columns: Sequence[str]) -> StreamingQuery:
+        """Like `train` for the rows marked `is_training`, while predicting the others.
 
         A row is predicted with the state after all batches up to and including its own, and its
         `columns` are appended to the job's output. A prediction is final: training rows that
         arrive in a later micro-batch change the states, but not what was predicted before.
         """
-
-        def handle(rows: DataFrame, number: int) -> Iterator[DataFrame]:
-            self._learn(rows.where("is_training").drop("is_training"), number)
-            takeovers = [(batch_id, batch_id) for batch_id in self.states.batch_ids()]
-            for stretch in stretches(rows.where("NOT is_training"), "batch_id", takeovers, load):
-                yield self.learner.predict(stretch).select(*columns)
+        journal = self._journal_of(stream)
 
         def load(batch_ids: list[int | None]) -> list[State]:
             return list(map(self.states.after, batch_ids))
 
-        return self.job.serve(stream, handle)
+        def handle(rows: DataFrame, number: int) -> None:
+            self._take_in(journal, rows, number)
+            takeovers = [(batch_id, batch_id) for batch_id in self.states.batch_ids()]
+            timeline = stretches(journal.test_rows(number), "batch_id", takeovers, load)
+            predicted = (self.learner.predict(stretch).select(*columns) for stretch in timeline)
+            self.job.emit(predicted, number)
+
+        return self.job.start(stream, handle)
+
+    def _journal_of(self, stream: DataFrame) -> Journal:
+        return Journal(self.job.folder / "journal", stream.schema, self._key)
+
+    def _take_in(self, journal: Journal, rows: DataFrame, number: int) -> None:
+        arrived = journal.add(rows, number)
+        together(
+            rows.sparkSession,
+            lambda: self._learn(journal, arrived, number),
+            lambda: self.job.reject(journal.rejected_rows(number), number),
+        )
 
-    def _learn(self, rows: DataFrame, number: int) -> None:
-        self._journal.append(rows, number, partition_by=["batch_id"])
-        schema = rows.drop("batch_id").schema
-        arrived = self._journal.part(number).numbers("batch_id")
-        changed = [batch_id for batch_id in arrived if self._brings_news(batch_id, number, schema)]
+    def _learn(self, journal: Journal, arrived: Sequence[int], number: int) -> None:
+        """Learn the earliest batch that has new rows, and every batch after it."""
+
+        def has_news(batch_id: int) -> bool:
+            earlier = [part for part in self.states.revisions(batch_id) if part < number]
+            return not earlier or journal.adds_to(batch_id, number, earlier)
+
+        changed = list(filter(has_news, arrived))
         if not changed:
             return
-
         settled = [batch_id for batch_id in self.states.batch_ids() if batch_id < changed[0]]
         due = sorted({*self.states.batch_ids()[len(settled) :], *changed})
         state = self.states.after(settled[-1] if settled else None)
@@ -93,22 +106,9 @@ class OnlineModel:
                 state = self.states.after(batch_id)
             else:
                 parts = [*self.states.revisions(batch_id), number]
-                state = self.learner.update(state, self._batch(batch_id, parts, schema))
+                state = self.learner.update(state, journal.batch(batch_id, parts))
                 self.states.commit(state, state_no, batch_id, revision=number)
 
-    def _brings_news(self, batch_id: int, number: int, schema: StructType) -> bool:
-        earlier = [part for part in self.states.revisions(batch_id) if part < number]
-        if not earlier:
-            return True
-        known = self._batch(batch_id, earlier, schema)
-        return not self._batch(batch_id, [number], schema).join(known, self._key, "anti").isEmpty()
-
-    def _batch(self, batch_id: int, parts: Sequence[int], schema: StructType) -> DataFrame:
-        folders = [self._journal.part(part) / f"batch_id={batch_id}" for part in parts]
-        paths = [folder.path for folder in folders if folder.exists()]
-        rows = self.job.folder.spark.read.schema(schema).parquet(*paths)
-        return rows if len(paths) == 1 else rows.dropDuplicates(self._key)
-
 
 def training_and_test(training: DataFrame, test: DataFrame) -> DataFrame:
     """Two streams as one, for `train_and_predict`.
@@ -116,8 +116,9 @@ def training_and_test(training: DataFrame, test: DataFrame) -> DataFrame:
     They then advance together under one checkpoint, so a test row is never taken in ahead of
     the training rows that arrived before it.
     """
-    marked = training.withColumn("is_training", F.lit(True))
-    return marked.unionByName(test.withColumn("is_training", F.lit(False)), allowMissingColumns=True)
+    return training.withColumn("is_training", F.lit(True)).unionByName(
+        test.withColumn("is_training", F.lit(False)), allowMissingColumns=True
+    )
 
 
 def serve_latest_state(

@@ -8,12 +8,12 @@ from itertools import groupby
 from operator import itemgetter
 
 from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.sql import Column, DataFrame, Row
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, Row, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from streamlearn.execution import cached, for_iterating, in_parallel
 from streamlearn.functions.periods import period_of
+from streamlearn.models import BucketModel, Record
 from streamlearn.operators.classifier import STRONG_PENALTY, ClassifierSettings, as_bucket_model
 from streamlearn.operators.experiments import assess
 from streamlearn.operators.features import with_feature_vector
@@ -21,10 +21,11 @@ from streamlearn.operators.quarantine import accepted, rejected
 from streamlearn.operators.records import check_labelled_lines, check_messages
 from streamlearn.operators.scoring import score_stretch
 from streamlearn.operators.timeline import stretches
-from streamlearn.sources.messages import RECORD_KEY, Messages
-from streamlearn.storage.ledger import Ledger, Record
+from streamlearn.schemas import RECORD_KEY
+from streamlearn.sources.messages import Messages
+from streamlearn.storage.ledger import Ledger
 from streamlearn.storage.locations import Location
-from streamlearn.storage.registry import BucketModel, ModelRegistry
+from streamlearn.storage.registry import ModelRegistry
 from streamlearn.storage.tables import AppendTable
 from streamlearn.streaming.job import StreamJob
 
@@ -40,7 +41,7 @@ _ROUNDS_PER_COMMIT = 64
 
 @dataclass(frozen=True)
 class Schedule:
-    """Round n starts `n * round_seconds` after the epoch, and the topics take the rounds in turn."""
+    """Round n starts `n * round_seconds` after the epoch. The topics take the rounds in turn."""
 
     topics: Sequence[str] = ("topic-0", "topic-1")
     round_seconds: int = 30
@@ -103,7 +104,7 @@ class Retrainer:
         return self._log.read()
 
     def catch_up(self, last_round: int | None = None) -> None:
-        """Run the round after each interval in which the source has a record, up to `last_round`."""
+        """Run the round after each interval that holds a record, up to `last_round`."""
         rounds = self._source.read().select(self._first_round()).distinct()
         if last_round is not None:
             rounds = rounds.where(F.col("first_round") <= last_round)

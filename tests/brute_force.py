@@ -1,4 +1,4 @@
-"""Slow, literal, single-machine versions of what the library computes. They share no code with it."""
+"""Slow, literal versions of what the library computes. They share no code with it."""
 
 import math
 import re

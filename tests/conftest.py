@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack
 from functools import cache
 from pathlib import Path
@@ -6,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from streamlearn.cli.ready_made import ready_made_jobs
 from streamlearn.storage.locations import Location
 from tests.dataset import Dataset
 from tests.made_up_tables import write_made_up_tables
@@ -14,6 +16,7 @@ MADE_UP = "made_up"
 # The jobs are checked on each of these: the tables that the tests build, or a folder of
 # TEST_DATA_DIR. Set TEST_TABLES=sf0.01,sf0.1 for a longer run.
 TABLE_SETS = os.environ.get("TEST_TABLES", f"{MADE_UP},sf0.001").split(",")
+_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
@@ -23,6 +26,8 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.driver.memory", "4g")
+        # No job here runs long enough to repay the JVM's optimising compiler.
+        .config("spark.driver.extraJavaOptions", _QUICK_JVM)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -71,6 +76,13 @@ def _given_tables(name):
     return Dataset(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
-@cache
 def _result_of(job, spark, data_dir):
-    return job(spark, data_dir)
+    return _outcomes(job.__module__, spark, data_dir)[job].result()
+
+
+@cache
+def _outcomes(module, spark, data_dir):
+    """On small tables a job mostly waits, so those of one module are run side by side."""
+    jobs = [job for job in ready_made_jobs().values() if job.__module__ == module]
+    with ThreadPoolExecutor(4) as pool:
+        return {job: pool.submit(job, spark, data_dir) for job in jobs}

@@ -25,8 +25,8 @@ def spellings(alphabet, longest):
 def test_tokens_are_those_of_the_ml_tokenizer(spark):
     texts = ["".join(word) for word in spellings("aÉ \t\n\v\f\r\xa0 ", 3)]
     rows = spark.createDataFrame([(text,) for text in texts], "x string")
-    both = Tokenizer(inputCol="x", outputCol="theirs").transform(rows).withColumn("ours", tokens("x"))
-    for row in both.collect():
+    both = Tokenizer(inputCol="x", outputCol="theirs").transform(rows)
+    for row in both.withColumn("ours", tokens("x")).collect():
         assert row.ours == row.theirs == tokenize(row.x)
 
 
@@ -62,9 +62,9 @@ def test_draws_depend_on_seed_and_identity_only(spark):
 
 
 def test_periods_round_down_on_both_sides_of_the_epoch(spark):
-    micros = spark.createDataFrame([(-5_000_001,), (-1,), (0,), (4_999_999,), (5_000_000,)], "x long")
-    periods = micros.select(F.timestamp_micros("x").alias("at")).select(period_of("at", 5))
-    assert [row[0] for row in periods.collect()] == [-2, -1, 0, 0, 1]
+    micros = F.explode(F.lit([-5_000_001, -1, 0, 4_999_999, 5_000_000]))
+    stamps = spark.range(1).select(micros).select(F.timestamp_micros("col").alias("at"))
+    assert [row[0] for row in stamps.select(period_of("at", 5)).collect()] == [-2, -1, 0, 0, 1]
 
 
 def test_starts_reached(spark):

@@ -75,14 +75,15 @@ THEMES = [
 _FILLERS = ["the", "a", "of", "and", "very", "🚀"]
 ODD_TEXTS = ["", " ", " \t\n", " lead", "trail \r\n", "two  gaps\vhere", "no break", "ΑΣ-Α İ"]
 ODD_VECTORS = [
-    *("", " ", "[]", "# comment", "[1,2", "[1,,3]", "[1,2,3]]", "[1,2,3]\n", "[1\t,2,3]", "[1 2,3,4]"),
-    *("[NaN,1,2]", "[Infinity,1,2]", "[1e999,1,2]", "[null,1,2]", "[0x1,1,2]", "[1d,1,2]", "[.,1,2]"),
+    *("", " ", "[]", "# comment", "[1,2", "[1,,3]", "[1,2,3]]", "[1,2,3]\n", "[1\t,2,3]"),
+    *("[1 2,3,4]", "[NaN,1,2]", "[Infinity,1,2]", "[1e999,1,2]", "[null,1,2]"),
+    *("[0x1,1,2]", "[1d,1,2]", "[.,1,2]"),
     *("[1,2]", "[1,2,3,4]", f"[{','.join(['1.5'] * 5000)}]", " [ +1. , .5 , -2E+0 ] "),
     *("(3,[],[])", "( 3 , [ 0 , 2 ] , [ 1 , 2 ] )", "(003,[01],[4])", "(8,[7],[1])", "(0,[],[])"),
     *("(3,[2,0],[1,2])", "(3,[1,1],[1,2])", "(3,[3],[1])", "(3,[0],[])", "(3,[-1],[1])"),
     *("(3.0,[0],[1])", "(3,[0],[1e999])", f"({10**25},[{10**24}],[1])", f"(3,[{10**25}],[1])"),
 ]
-_ODD_LABELS = [" 1 ", "+0", "01\t", "-0", "", "x", "0.5", "-1", "7", "١", "2147483648", "-2147483648"]
+_ODD_LABELS = [" 1 ", "+0", "01\t", "-0", "", "x", "0.5", "-1", "7", "١", 2**31, -(2**31)]
 _CORNERS = [(10, 10, 10), (-10, -10, 10), (-10, 10, -10), (10, -10, -10)]
 
 
@@ -138,8 +139,8 @@ def _text(draw, theme):
 
 def _messages(draw):
     def records(entries):
-        senders = [None, b"", b"\xff", b"\xfe", "é".encode(), b"Ann", b"ann", b"bob", b"zoe", b"eve"]
-        senders += [b"hot"] * 5
+        senders = [None, b"", b"\xff", b"\xfe", "é".encode(), b"Ann", b"ann", b"bob"]
+        senders += [b"zoe", b"eve", *[b"hot"] * 5]
         return [
             (topic, n % 3, 2 * n, draw.choice(senders), value, at(second), 0)
             for n, (topic, value, second) in enumerate(entries)
@@ -174,7 +175,8 @@ def _texts(draw):
     labelled = [(n // 2 - 20, n % 2, _text(draw, n % 2)) for n in range(300)]
     labelled += [(1, label, "river") for label in (None, -1, 2)] + [(2, 1, None), (3, 0, "a;b;c")]
     labelled += [(4, 1, text) for text in ODD_TEXTS] + labelled[:5]
-    texts = [_text(draw, n % 4) for n in range(200)] + [None, "RIVER lake", "lake river", *ODD_TEXTS]
+    texts = [_text(draw, n % 4) for n in range(200)]
+    texts += [None, "RIVER lake", "lake river", *ODD_TEXTS]
     documents = [" ".join(_text(draw, n % 2) for _ in range(n % 7 + 1)) for n in range(120)]
     labels = [(n, n % 2) for n in range(80)] + [(80, None), (81, 5), (120, 1), (999, 0)]
     return {
@@ -217,11 +219,12 @@ def _lines(draw):
     points = [f"({n % 4}, {near(n % 4)})" for n in range(160)] + ["(0,[50,50,50])"] * 20
     folders = ("training", "training", "test", "other")
     early_test = [(99, 1, "0.txt", at(-7), f"(1,{[1] * 8})", "test")]
+    seconds = [0, 6, 17]
     return {
         "vector_lines": vectors,
         "point_lines": files(points + odd_points, [-3, 2, 3, 7, 12, 17, 22, 40]),
-        "regression_lines": files(labelled(lambda m: round(m, 3)), [0, 6, 17], folders) + early_test,
-        "binary_lines": files(labelled(lambda m: int(m > 0)), [0, 6, 17], folders) + early_test,
+        "regression_lines": files(labelled(lambda m: round(m, 3)), seconds, folders) + early_test,
+        "binary_lines": files(labelled(lambda m: int(m > 0)), seconds, folders) + early_test,
     }
 
 

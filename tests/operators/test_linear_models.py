@@ -25,7 +25,7 @@ def weights_after(learner, rows):
 
 @pytest.mark.parametrize("model", MODELS)
 @pytest.mark.parametrize("sample_share", [1, 0.3])
-def test_shortcuts_take_the_same_steps_as_one_pass_per_step(spark, monkeypatch, model, sample_share):
+def test_shortcuts_agree_with_one_pass_per_step(spark, monkeypatch, model, sample_share):
     rows, points, labels = batch(spark)
     learner = model(4, Descent(steps=5, penalty=0.2, sample_share=sample_share))
     short = weights_after(learner, rows)

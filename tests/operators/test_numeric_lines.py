@@ -4,9 +4,9 @@ import struct
 import numpy as np
 import pytest
 
+from streamlearn.models import small_frame
 from streamlearn.operators.numeric_lines import check_points, check_vectors
 from streamlearn.operators.point_files import export_lines, scatter, with_lines
-from streamlearn.storage.ledger import small_frame
 from tests.brute_force import parse_numeric
 from tests.compare import assert_rows
 
@@ -20,8 +20,8 @@ def damaged(lines, count):
     for _ in range(count):
         line = draw.choice(lines)
         for _ in range(draw.randint(0, 2)):
-            at = draw.randrange(len(line) + 1)
-            line = line[:at] + draw.choice(["", *"[](), .e-0139\n"]) + line[at + draw.randint(0, 1) :]
+            at, new = draw.randrange(len(line) + 1), draw.choice(["", *"[](), .e-0139\n"])
+            line = line[:at] + new + line[at + draw.randint(0, 1) :]
         yield line
 
 

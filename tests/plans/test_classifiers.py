@@ -47,7 +47,8 @@ def test_multiclass_text_classifier(run, data):
 def test_fit_save_load_score(spark, data, capsys):
     result = classifiers.fit_save_load_score(spark, data.path)
     assert "only showing top 12 rows" in capsys.readouterr().out
-    assert_rows(result.select("id", "text"), [(r.id, r.text) for r in data.rows("unlabelled_texts")])
+    texts = [(row.id, row.text) for row in data.rows("unlabelled_texts")]
+    assert_rows(result.select("id", "text"), texts)
     rows = result.withColumnRenamed("text", "words").collect()
     assert all((r.probability, r.prediction) == (None, None) for r in rows if r.words is None)
     known = [row for row in rows if row.words is not None]
@@ -62,7 +63,8 @@ def test_fit_classifier_coefficients(run, data):
     spread = counts.std(axis=0, ddof=1)
     loss = mean_log_loss(counts @ coefs + intercept, labels_of(data.examples))
     assert not coefs[spread == 0].any()
-    assert loss + 0.005 * np.sum((coefs * spread) ** 2) <= 1.02 * best_text_model(data.examples).objective
+    objective = loss + 0.005 * np.sum((coefs * spread) ** 2)
+    assert objective <= 1.02 * best_text_model(data.examples).objective
 
 
 def test_classify_long_documents(run, data):

@@ -13,6 +13,7 @@ def test_land_message_stream(run, data):
 
 
 def test_training_topic_snapshot(run, data):
+    partitions = grouped(data.records("training_messages"), lambda row: row.key[:2])
     expected = [
         (
             *partition,
@@ -24,7 +25,7 @@ def test_training_topic_snapshot(run, data):
             sum(row.label == 0 for row in rows),
             sum(row.label == 1 for row in rows),
         )
-        for partition, rows in grouped(data.records("training_messages"), lambda r: r.key[:2]).items()
+        for partition, rows in partitions.items()
     ]
     assert_rows(run(messages.training_topic_snapshot), expected)
 

@@ -33,7 +33,8 @@ def learning_curve(data, feed, **settings):
     training = data.points(feed, "training")
     history = descent_history(training, 8, steps=10, **settings)
     for batch_id, batch in grouped(training, lambda row: row.batch_id).items():
-        points, before, after = features_of(batch), as_of(history, batch_id - 1, ZEROS), history[batch_id]
+        points = features_of(batch)
+        before, after = as_of(history, batch_id - 1, ZEROS), history[batch_id]
         yield batch_id, labels_of(batch), points @ before, points @ after, after
 
 

@@ -50,7 +50,8 @@ def test_sender_scores_upsert(run, data):
     for sender, rows in grouped(signed, lambda row: row.sender).items():
         last = max(rows, key=lambda r: (r.msg_ts, r.msg_offset, r.msg_partition, r.topic.encode()))
         positives = np.sum(margins(model, rows) > 0)
-        expected.append((sender, len(rows), positives, last.msg_offset, model.scores(last.words)[0]))
+        last_p_positive, _ = model.scores(last.words)
+        expected.append((sender, len(rows), positives, last.msg_offset, last_p_positive))
     assert_rows(run(published_models.sender_scores_upsert), expected)
 
 
@@ -83,7 +84,8 @@ def test_model_ranking_quality(run, data):
         scored, labels = margins(model, lines), labels_of(lines)
         pairs = np.sign(scored[labels == 1][:, None] - scored[labels == 0])
         assert (row.positives, row.negatives) == pairs.shape
-        assert row.auc == (pytest.approx((pairs.mean() + 1) / 2, abs=0.0015) if pairs.size else None)
+        area = pytest.approx((pairs.mean() + 1) / 2, abs=0.0015) if pairs.size else None
+        assert row.auc == area
 
 
 def test_model_version_disagreement(run, data):

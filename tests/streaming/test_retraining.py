@@ -18,12 +18,13 @@ def test_predictions_flip_with_the_topic_across_a_restart(spark, folder, tmp_pat
     write_records(tmp_path, "training_messages", OPPOSED_TOPICS)
     job = StreamJob(folder / "job")
     for seconds in ([0, 30], [-500, 29, 60]):
-        write_records(tmp_path, "input_messages", [("input", "river", second) for second in seconds])
+        write_records(tmp_path, "input_messages", [("input", "river", n) for n in seconds])
         records = Tables(spark, folder.path).input_messages.stream()
         serve_by_round(records, retrainer(folder), job).awaitTermination()
+    even, odd = ("topic-0", 1), ("topic-1", 0)
     assert_rows(
         job.output.read().select("msg_offset", "train_topic", "prediction"),
-        [(0, "topic-0", 1), (1, "topic-1", 0), (2, None, None), (3, "topic-0", 1), (4, "topic-0", 1)],
+        [(0, *even), (1, *odd), (2, None, None), (3, *even), (4, *even)],
     )
     assert_rows(retrainer(folder).quarantine.read().select("reason"), [("no_separator",)])
 

@@ -2,9 +2,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from streamlearn.models import BucketModel
 from streamlearn.operators.records import decode_records
 from streamlearn.sources.tables import Tables
-from streamlearn.storage.registry import BucketModel
 from streamlearn.storage.tables import AppendTable, KeyedTable
 from streamlearn.streaming.job import StreamJob, run_until
 from streamlearn.streaming.landing import land_messages, landed_messages

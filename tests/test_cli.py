@@ -123,9 +123,12 @@ def test_logistic(command, job, tmp_path):
 def test_scattered_points_are_valid_files_for_clustering(command, job, tmp_path):
     write_table(tmp_path, "point_lines", [(0, 1, "0.txt", at(0), "(3, [10,-10,10])")])
     command(f"scatter-points {FOLDERS} --corners ~/point_lines.parquet --copies 5")
+    command(f"scatter-points {FOLDERS} --corner (0,[1,2,3]) --copies 2")
     command(f"count-files {FOLDERS} --quiet-seconds 0 --job ~/job --once")
-    accounts = file_accounts().read(job).drop("batch_id")
-    assert_rows(accounts, [("training", 1, 5, 5), ("test", 1, 5, 5)])
+    accounts = file_accounts().read(job).drop("batch_id").groupBy("folder").sum()
+    assert_rows(accounts, [("training", 2, 7, 7), ("test", 2, 7, 7)])
+    with pytest.raises(SystemExit, match="wrong_dimension"):
+        command(f"scatter-points {FOLDERS} --corner (0,[1,2])")
 
 
 def test_run_writes_the_result_of_a_ready_made_job(spark, command, folder, tmp_path):
