@@ -1,5 +1,6 @@
 """The command line. Each command turns its options into a few calls of the library."""
 
+import logging
 import sys
 from argparse import ArgumentParser
 from collections.abc import Sequence
@@ -23,6 +24,8 @@ def build_parser() -> ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. The master and all other Spark settings are those of `spark-submit`."""
     options = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger(streamlearn.__name__).setLevel(logging.INFO)
     spark = (
         SparkSession.builder.appName(f"streamlearn {options.command}")
         .config("spark.ui.enabled", options.web_ui)
@@ -32,3 +35,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
         options.run(spark, options)
     except TrainingDataError as error:
         sys.exit(f"streamlearn {options.command}: {error}")
+    except KeyboardInterrupt:
+        sys.exit(f"streamlearn {options.command}: interrupted")

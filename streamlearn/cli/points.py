@@ -5,7 +5,6 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from streamlearn.cli.options import add_command, add_job_options, stream_job
 from streamlearn.errors import TrainingDataError
@@ -20,10 +19,10 @@ from streamlearn.plans.clustering import START_WEIGHT
 from streamlearn.plans.inputs import BATCH_SECONDS, CLUSTER_DIMENSION, REGRESSION_DIMENSION
 from streamlearn.schemas import LINE_KEY, LINE_SCHEMA, TEST, TRAINING
 from streamlearn.storage.locations import Location
-from streamlearn.streaming.job import StreamJob, print_preview
-from streamlearn.streaming.online import OnlineModel, Predictor, training_and_test
+from streamlearn.streaming.job import print_preview
+from streamlearn.streaming.online import OnlineModel
 from streamlearn.streaming.summaries import file_accounts, line_verdicts
-from streamlearn.streaming.watching import watch_folders
+from streamlearn.streaming.watching import WatchedFolders
 
 Check = Callable[[DataFrame, int], DataFrame]
 
@@ -38,7 +37,8 @@ def cluster(spark: SparkSession, options: Namespace) -> None:
     else:
         forgetting = Forgetting.half_life(options.half_life, options.unit)
     learner = OnlineKMeans(_start_clusters(spark, options), forgetting)
-    _learn(spark, options, learner, check_vectors, check_points, "cluster_no", "squared_distance")
+    model = OnlineModel(learner, stream_job(spark, options))
+    _watched(spark, options, check_vectors).teach(model, ["cluster_no", "squared_distance"])
 
 
 def linear(spark: SparkSession, options: Namespace) -> None:
@@ -47,7 +47,8 @@ def linear(spark: SparkSession, options: Namespace) -> None:
     The weights are stored after every batch, and a restart goes on from them.
     """
     learner = OnlineLinearRegression(options.dimension, _descent(options))
-    _learn(spark, options, learner, check_points, check_points, "prediction")
+    model = OnlineModel(learner, stream_job(spark, options))
+    _watched(spark, options, check_points).teach(model, ["prediction"])
 
 
 def logistic(spark: SparkSession, options: Namespace) -> None:
@@ -56,20 +57,16 @@ def logistic(spark: SparkSession, options: Namespace) -> None:
     The weights are stored after every batch, and a restart goes on from them.
     """
     learner = OnlineLogisticRegression(options.dimension, _descent(options))
+    model = OnlineModel(learner, stream_job(spark, options))
     check = partial(check_points, classes=2)
-    _learn(spark, options, learner, check, check, "p_positive", "prediction")
+    _watched(spark, options, check, check).teach(model, ["p_positive", "prediction"])
 
 
 def count_files(spark: SparkSession, options: Namespace) -> None:
     """Count the files, lines and valid lines that the clustering folders get in each batch."""
     job, accounts = stream_job(spark, options), file_accounts()
-
-    def start(lines: dict[str, DataFrame]) -> StreamingQuery:
-        vectors = check_vectors(lines[TRAINING], options.dimension)
-        points = check_points(lines[TEST], options.dimension)
-        return accounts.start(line_verdicts({TRAINING: vectors, TEST: points}), job)
-
-    _watch(start, job, options)
+    folders = _watched(spark, options, check_vectors)
+    folders.feed(lambda lines: accounts.start(line_verdicts(lines), job), job)
     if accounts.table(job).version() >= 0:
         print_preview(accounts.read(job).orderBy(F.desc("batch_id"), "folder"))
 
@@ -129,29 +126,16 @@ def add_commands(commands) -> None:
     add("--seed", type=int, default=0, help="seed that the points are drawn from")
 
 
-def _learn(
-    spark: SparkSession,
-    options: Namespace,
-    learner: Predictor,
-    check_training: Check,
-    check_test: Check,
-    *predictions: str,
-) -> None:
-    model = OnlineModel(learner, stream_job(spark, options))
-
-    def start(lines: dict[str, DataFrame]) -> StreamingQuery:
-        training = check_training(lines[TRAINING], options.dimension)
-        test = check_test(lines[TEST], options.dimension)
-        columns = [*LINE_KEY, "batch_id", "label", *predictions]
-        return model.train_and_predict(training_and_test(training, test), columns)
-
-    _watch(start, model.job, options)
-
-
-def _watch(start: Callable[..., StreamingQuery], job: StreamJob, options: Namespace) -> None:
-    folders = _folders(job.folder.spark, options)
-    watch_folders(
-        folders, start, job, options.batch_seconds, options.quiet_seconds, options.run_seconds
+def _watched(
+    spark: SparkSession, options: Namespace, training: Check, test: Check = check_points
+) -> WatchedFolders:
+    checks = {TRAINING: training, TEST: test}
+    return WatchedFolders(
+        _folders(spark, options),
+        {name: partial(check, dimension=options.dimension) for name, check in checks.items()},
+        options.batch_seconds,
+        options.quiet_seconds,
+        options.run_seconds,
     )
 
 

@@ -15,11 +15,15 @@ _NUMBER = r" *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+"
 _DIGITS = r" *+[0-9]++ *+"
 _NUMBERS = rf"{_NUMBER}(?:,{_NUMBER})*+"
 _INDICES = rf"{_DIGITS}(?:,{_DIGITS})*+"
-_SPARSE = rf"\({_DIGITS}, *+\[(?:{_INDICES}| *+)\] *+, *+\[(?:{_NUMBERS}| *+)\] *+\)"
-_VECTOR = rf" *+(?:\[{_NUMBERS}\]|{_SPARSE}) *+"
 
-VECTOR_PATTERN = rf"\A{_VECTOR}\z"
-POINT_PATTERN = rf"\A *+\({_NUMBER},{_VECTOR}\) *+\z"
+# The one group of the dense pattern is its list of numbers.
+DENSE_PATTERN = rf" *+\[({_NUMBERS})\] *+"
+SPARSE_PATTERN = rf" *+\({_DIGITS}, *+\[(?:{_INDICES}| *+)\] *+, *+\[(?:{_NUMBERS}| *+)\] *+\) *+"
+
+
+def line_pattern(vector_pattern: str, labelled: bool) -> str:
+    """The pattern of a whole line: one such vector, or a labelled point with one."""
+    return rf"\A *+\({_NUMBER},{vector_pattern}\) *+\z" if labelled else rf"\A{vector_pattern}\z"
 
 
 def vector_line(vector: Column) -> Column:

@@ -55,7 +55,10 @@ def token_counts(texts: DataFrame, *by: str) -> DataFrame:
 def with_token_bucket(rows: DataFrame, buckets: int, name: str = "bucket_no") -> DataFrame:
     """Add the bucket of each row's one `token`."""
     hashed = _hash_tokens(rows.withColumn("_tokens", F.array("token")), buckets)
-    return hashed.selectExpr("* EXCEPT (_tokens, _hashed)", f"_hashed.indices[0] AS `{name}`")
+    # If the bucket could be null, a join on it would have a null check, and with it the hashing,
+    # pushed down to every single occurrence of a token.
+    bucket = F.coalesce(F.col("_hashed.indices")[0], F.lit(0))
+    return hashed.withColumn(name, bucket).drop("_tokens", "_hashed")
 
 
 def _hash_tokens(rows: DataFrame, buckets: int) -> DataFrame:

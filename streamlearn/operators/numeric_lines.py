@@ -1,25 +1,25 @@
 """Parsing lines of vectors and labelled points; `functions.vector_text` has the grammar."""
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from streamlearn.functions.algebra import is_finite_vector
-from streamlearn.functions.vector_text import POINT_PATTERN, VECTOR_PATTERN
+from streamlearn.functions.vector_text import DENSE_PATTERN, SPARSE_PATTERN, line_pattern
 from streamlearn.operators.quarantine import first_fault, outside_classes
 
 # A short sparse line can claim any dimension; one above this is not made dense.
 MAX_DIMENSION = 1 << 20
 
-# The pieces of `_text`, a line that matches the grammar and has lost its spaces. Its shape is
-# known by then, so plain searches for brackets find them.
-_LABEL = "substring(substring_index(_text, ',', 1), 2)"
-_IS_SPARSE = "contains(_text, '],[')"
-_SPARSE_SIZE = "substring_index(substring_index(_text, '(', -1), ',', 1)"
-_FIRST_LIST = "substring_index(substring_index(_text, ']', 1), '[', -1)"
-_LAST_LIST = "substring_index(substring_index(_text, '[', -1), ']', 1)"
+# The pieces of a line that matches the grammar. Its shape is known by then, so plain searches
+# find them. `_dense` is a dense line's list of numbers, and `_sparse` a sparse line without spaces.
+_LABEL = "substring_index(substring_index(line, ',', 1), '(', -1)"
+_SPARSE_SIZE = "substring_index(substring_index(_sparse, '(', -1), ',', 1)"
+_SPARSE_INDICES = "split(substring_index(substring_index(_sparse, ']', 1), '[', -1), ',')"
+_SPARSE_VALUES = "split(substring_index(substring_index(_sparse, '[', -1), ']', 1), ',')"
+_VALUES = f"IF(_dense = '', array_remove({_SPARSE_VALUES}, ''), split(_dense, ','))"
 
-# What the pattern cannot see: numbers too large for a double, and indices that do not fit.
+# What the patterns cannot see: numbers too large for a double, and indices that do not fit.
 _IS_WELL_FORMED = """
-    _text IS NOT NULL
+    _values IS NOT NULL
     AND greatest(0D, abs(_label), array_max(_values), -array_min(_values)) < double('Infinity')
     AND (_indices IS NULL
          OR size(_indices) = size(_values)
@@ -27,11 +27,14 @@ _IS_WELL_FORMED = """
             AND (array_max(_indices) >= _sparse_size) IS NOT TRUE)
 """
 _SIZE = "IF(_indices IS NULL, size(_values), try_cast(_sparse_size AS int))"
-_FEATURES = f"""CASE
+# A sparse vector is each of its values with the zeros before it, and then the zeros at its end.
+_FEATURES = """CASE
     WHEN reason IS NOT NULL THEN NULL
     WHEN _indices IS NULL THEN _values
-    ELSE transform(sequence(0, {_SIZE} - 1), index -> coalesce(
-        get(_values, int(array_position(CAST(_indices AS array<int>), index)) - 1), 0D))
+    ELSE concat(
+        flatten(transform(_values, (value, n) -> array_append(
+            array_repeat(0D, int(_indices[n]) - nvl(int(get(_indices, n - 1)), -1) - 1), value))),
+        array_repeat(0D, int(_sparse_size) - nvl(int(array_max(_indices)), -1) - 1))
     END"""
 
 
@@ -41,7 +44,7 @@ def check_vectors(lines: DataFrame, dimension: int | None = None) -> DataFrame:
     The faults are `malformed` and `wrong_dimension`. Without a `dimension`, any up to
     `MAX_DIMENSION` is right. Only a rejected row keeps its `line`.
     """
-    return _check(lines, VECTOR_PATTERN, "NULL", dimension, F.lit(False)).drop("_label")
+    return _check(lines, dimension, classes=None, labelled=False).drop("_label")
 
 
 def check_points(
@@ -51,9 +54,7 @@ def check_points(
 
     If `classes` is given, a label other than 0 to `classes - 1` is the fault `bad_label`.
     """
-    bad_label = outside_classes(F.col("_label"), classes)
-    points = _check(lines, POINT_PATTERN, _LABEL, dimension, bad_label)
-    return points.withColumnRenamed("_label", "label")
+    return _check(lines, dimension, classes, labelled=True).withColumnRenamed("_label", "label")
 
 
 def check_features(rows: DataFrame, dimension: int) -> DataFrame:
@@ -65,22 +66,29 @@ def check_features(rows: DataFrame, dimension: int) -> DataFrame:
     return rows.select("*", reason)
 
 
-def _check(
-    lines: DataFrame, pattern: str, label: str, dimension: int | None, bad_label: Column
-) -> DataFrame:
-    text = F.when(F.col("line").rlike(pattern), F.expr("replace(line, ' ')"))
-    pieces = lines.withColumn("_text", text).selectExpr(
+def _pieces(lines: DataFrame, labelled: bool) -> DataFrame:
+    dense = F.regexp_extract("line", line_pattern(DENSE_PATTERN, labelled), 1)
+    is_sparse = F.col("line").rlike(line_pattern(SPARSE_PATTERN, labelled))
+    sparse = F.when((F.col("_dense") == "") & is_sparse, F.expr("replace(line, ' ')"))
+    matched = lines.withColumn("_dense", dense).withColumn("_sparse", sparse)
+    return matched.selectExpr(
         "*",
-        f"CAST({label} AS double) AS _label",
-        f"CAST({_items(_LAST_LIST)} AS array<double>) AS _values",
-        f"IF({_IS_SPARSE}, try_cast({_items(_FIRST_LIST)} AS array<decimal(38)>), NULL) _indices",
-        f"IF({_IS_SPARSE}, try_cast({_SPARSE_SIZE} AS decimal(38)), NULL) AS _sparse_size",
+        f"try_cast({_LABEL if labelled else 'NULL'} AS double) AS _label",
+        f"CAST({_VALUES} AS array<double>) AS _values",
+        f"try_cast(array_remove({_SPARSE_INDICES}, '') AS array<decimal(38)>) AS _indices",
+        f"try_cast({_SPARSE_SIZE} AS decimal(38)) AS _sparse_size",
     )
+
+
+def _check(
+    lines: DataFrame, dimension: int | None, classes: int | None, labelled: bool
+) -> DataFrame:
+    pieces = _pieces(lines, labelled)
     fits = f"BETWEEN 1 AND {MAX_DIMENSION}" if dimension is None else f"= {dimension}"
     reason = first_fault(
         malformed=F.expr(f"({_IS_WELL_FORMED}) IS NOT TRUE"),
         wrong_dimension=F.expr(f"({_SIZE} {fits}) IS NOT TRUE"),
-        bad_label=bad_label,
+        bad_label=outside_classes(F.col("_label"), classes),
     )
     # A filter on a projected column is pushed down with a copy of its expression, which would
     # parse each line many times over. The output of a generator such as `inline` stops it.
@@ -89,7 +97,3 @@ def _check(
         f"""inline(array(struct(
             IF(reason IS NULL, NULL, line) AS line, _label, {_FEATURES} AS features, reason)))""",
     )
-
-
-def _items(listing: str) -> str:
-    return f"array_remove(split({listing}, ','), '')"

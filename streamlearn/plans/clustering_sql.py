@@ -1,4 +1,4 @@
-"""Reference SQL for those jobs in `clustering` that take one pass."""
+"""DuckDB SQL for the results of those jobs in `clustering` that take one pass."""
 
 from streamlearn.plans.inputs_sql import POINTS, VECTORS
 

@@ -1,4 +1,4 @@
-"""Reference SQL for those jobs in `fitted_models` whose fit is an aggregate."""
+"""DuckDB SQL for the results of those jobs in `fitted_models` whose fit is an aggregate."""
 
 from streamlearn.plans.inputs_sql import MESSAGES, POINTS, VECTORS, decoded
 

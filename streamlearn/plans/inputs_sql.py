@@ -1,4 +1,4 @@
-"""What the reference SQL of several jobs has in common: decoding, parsing, tokens and hashes."""
+"""What the DuckDB SQL of several jobs has in common: decoding, parsing, tokens and hashes."""
 
 # In hexadecimal: one UTF-8 character, or the longest start of one, or else one stray byte.
 _UTF8_PIECE = (

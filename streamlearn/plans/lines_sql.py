@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs in `lines`."""
+"""DuckDB SQL for the results of the jobs in `lines`."""
 
 from streamlearn.plans.inputs_sql import BINARY_POINTS, POINTS, REGRESSION_POINTS, VECTORS
 

@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs in `messages`."""
+"""DuckDB SQL for the results of the jobs in `messages`."""
 
 from streamlearn.plans.inputs_sql import LABELLED_LINES, MESSAGES
 

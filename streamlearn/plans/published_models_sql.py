@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs in `published_models`."""
+"""DuckDB SQL for the results of the jobs in `published_models`."""
 
 from streamlearn.plans.inputs_sql import LABELLED_LINES, MESSAGES, hashed, period
 

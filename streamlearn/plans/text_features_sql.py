@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs in `text_features`."""
+"""DuckDB SQL for the results of the jobs in `text_features`."""
 
 from streamlearn.plans.inputs_sql import LABELLED_LINES, MESSAGES, hashed, tokens
 

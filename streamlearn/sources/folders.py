@@ -5,6 +5,7 @@ may read a file that is still being written. The collector here knows a file by
 modification time, and copies it to a table of lines once it has settled. Jobs stream that table.
 """
 
+import logging
 import re
 import time
 from collections.abc import Iterator, Mapping
@@ -16,15 +17,19 @@ from pyspark.sql.streaming import DataStreamReader
 from streamlearn.execution import cached
 from streamlearn.functions.periods import period_of
 from streamlearn.models import Record, small_frame
+from streamlearn.operators.lookup import Lookup
 from streamlearn.schemas import FOLDER_LINE_SCHEMA
 from streamlearn.storage.locations import Location
 from streamlearn.storage.tables import AppendTable, KeyedTable
 
+# A longer backlog is copied in several parts, so only this many names are ever collected at once.
 FILES_PER_PART = 10_000
 
 _FILE_KEY = ["folder", "file_name", "written"]
 _FILE_SCHEMA = "file_id bigint, folder string, file_name string, written bigint, uri string"
 
+_log = logging.getLogger(__name__)
+
 
 class _FileChanged(Exception):
     """A file was rewritten while it was being copied."""
@@ -77,6 +82,7 @@ class FolderCollector:
                 self._lines.append(self._read_unchanged(numbered), part)
             except _FileChanged:
                 continue  # nothing was published, and the file no longer counts as settled
+            _log.info("copied %d files to %s", len(files), self._lines.part(part).path)
             taken += len(files)
             if len(files) < FILES_PER_PART:
                 break
@@ -110,21 +116,13 @@ class FolderCollector:
     def _read_unchanged(self, files: list[Record]) -> Iterator[DataFrame]:
         wanted = small_frame(self._spark, files, _FILE_SCHEMA)
         reader = self._spark.read.option("ignoreMissingFiles", True)
-        text = reader.text([_literal(file["path"]) for file in files]).select(
-            F.col("_metadata.file_path").alias("uri"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("position"),
-            F.col("value").alias("line"),
+        text = reader.text([_literal(file["path"]) for file in files]).selectExpr(
+            "concat(_metadata.file_path, ' ', _metadata.file_block_start) AS block",
+            "monotonically_increasing_id() AS position",
+            "value AS line",
         )
         with cached(text):
-            yield _with_line_numbers(text).join(wanted, "uri").select(
-                "file_id",
-                "line_no",
-                "file_name",
-                F.timestamp_micros("written").alias("file_ts"),
-                "line",
-                "folder",
-            )
+            yield _with_line_numbers(text, wanted)
         if not wanted.join(self._listing(), _FILE_KEY, "anti").isEmpty():
             raise _FileChanged
 
@@ -139,14 +137,22 @@ def _last_of_each_name(files: DataFrame) -> DataFrame:
     )
 
 
-def _with_line_numbers(text: DataFrame) -> DataFrame:
+def _with_line_numbers(text: DataFrame, files: DataFrame) -> DataFrame:
     """Number each file's lines block by block, so that a huge file is still read in parallel."""
-    blocks = text.groupBy("uri", "block").agg(
-        F.min("position").alias("first"), F.count("*").alias("lines")
+    blocks = text.groupBy("block").agg(F.min("position").alias("first"), F.count("*").alias("size"))
+    uri, start = (F.substring_index("block", " ", end) for end in (1, -1))
+    in_file_order = Window.partitionBy("uri").orderBy(start.cast("bigint"))
+    shift = F.sum("size").over(in_file_order) - F.col("size") + 1 - F.col("first")
+    placed = blocks.withColumn("uri", uri).withColumn("shift", shift).join(files, "uri")
+    lines = Lookup(placed.select("block", "shift", "file_id", *_FILE_KEY), "block").attach(text)
+    return lines.selectExpr(
+        "file_id",
+        "position + shift AS line_no",
+        "file_name",
+        "timestamp_micros(written) AS file_ts",
+        "line",
+        "folder",
     )
-    lines_before = F.sum("lines").over(Window.partitionBy("uri").orderBy("block")) - F.col("lines")
-    shifts = blocks.select("uri", "block", (lines_before + 1 - F.col("first")).alias("shift"))
-    return text.join(shifts, ["uri", "block"]).withColumn("line_no", F.expr("position + shift"))
 
 
 def _literal(path: str) -> str:

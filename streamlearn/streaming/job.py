@@ -1,5 +1,6 @@
 """What every streaming job has: a folder, a trigger, a checkpoint and exactly-once output."""
 
+import logging
 import math
 import time
 from collections.abc import Callable, Iterable, Iterator
@@ -21,6 +22,8 @@ Transform = Callable[[DataFrame, int], DataFrame | Iterable[DataFrame]]
 PREVIEW_ROWS = 12
 _POLL_SECONDS = 0.05
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -73,8 +76,10 @@ class StreamJob:
     def emit(self, rows: DataFrame | Iterable[DataFrame], number: int) -> None:
         """Append the results of a micro-batch to `output`, unless an earlier attempt has."""
         self.output.append(rows, number)
+        path = self.output.part(number).path
+        _log.info("committed %s", path)
         if self.console:
-            print_preview(self.folder.spark.read.parquet(self.output.part(number).path))
+            print_preview(self.folder.spark.read.parquet(path))
 
     def reject(self, rows: DataFrame, number: int) -> None:
         """Append the bad rows of a micro-batch to `quarantine`, in as few files as they need."""

@@ -6,6 +6,7 @@ batches, or late rows of a batch that was learnt long ago. The states always end
 row had come on time.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 from functools import partial
 from typing import Protocol
@@ -21,6 +22,8 @@ from streamlearn.storage.journal import Journal
 from streamlearn.storage.states import StateHistory
 from streamlearn.streaming.job import StreamJob
 
+_log = logging.getLogger(__name__)
+
 
 class Learner(Protocol):
     """A model whose state is a few rows with the columns of `state_schema`."""
@@ -33,6 +36,8 @@ class Learner(Protocol):
 
 
 class Predictor(Learner, Protocol):
+    """A learner that can also apply its states to rows."""
+
     def predict(self, stretch: Stretch[State]) -> DataFrame:
         """The stretch's rows with the predictions of each row's state."""
 
@@ -108,6 +113,7 @@ class OnlineModel:
                 parts = [*self.states.revisions(batch_id), number]
                 state = self.learner.update(state, journal.batch(batch_id, parts))
                 self.states.commit(state, state_no, batch_id, revision=number)
+                _log.info("learnt batch %d as state %d", batch_id, state_no)
 
 
 def training_and_test(training: DataFrame, test: DataFrame) -> DataFrame:

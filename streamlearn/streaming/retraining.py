@@ -1,5 +1,6 @@
 """Refitting the text classifier in rounds from topics that take turns, and serving the result."""
 
+import logging
 import time
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import ExitStack
@@ -38,6 +39,8 @@ FITTED, KEPT = "fitted", "kept"
 # When there is a backlog, the log is written after every so many rounds.
 _ROUNDS_PER_COMMIT = 64
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -95,13 +98,13 @@ class Retrainer:
         self._spark = folder.spark
         self._source = source
         self._settings = settings
-        self._log = Ledger(folder / "round_log.parquet", ROUND_SCHEMA)
-        entries = (entry for name in self._log.names() for entry in self._log.get(name))
+        self._entries = Ledger(folder / "round_log.parquet", ROUND_SCHEMA)
+        entries = (entry for name in self._entries.names() for entry in self._entries.get(name))
         self.logged: dict[int, Record] = {entry["round_id"]: entry for entry in entries}
 
     def log(self) -> DataFrame:
         """One row for each round that has been run."""
-        return self._log.read()
+        return self._entries.read()
 
     def catch_up(self, last_round: int | None = None) -> None:
         """Run the round after each interval that holds a record, up to `last_round`."""
@@ -158,8 +161,10 @@ class Retrainer:
         for entry in fittable:
             model, entry["log_loss"] = fits[lines_of(entry)]
             self.registry.publish(as_bucket_model(model, entry["round_id"], entry["train_topic"]))
-        self._log.put(f"round_{round_ids[0]}", entries)
+        self._entries.put(f"round_{round_ids[0]}", entries)
         self.logged |= {entry["round_id"]: entry for entry in entries}
+        for entry in entries:
+            _log.info("round %(round_id)d: %(train_topic)s, %(train_rows)d rows, %(status)s", entry)
 
     def _read(self, topics: Sequence[str], caches: ExitStack) -> dict[str, _Snapshot]:
         """Read and hash topics from their beginning, once for all the rounds that are due."""

@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns what DuckDB makes of that SQL."""
+"""Every job whose result is also stated in SQL returns what DuckDB makes of that SQL."""
 
 import pytest
 

@@ -44,9 +44,9 @@ def test_a_file_that_is_still_being_written_waits(folder, inbox):
 def test_a_file_that_changes_while_it_is_copied_is_copied_again(folder, inbox, monkeypatch):
     number_lines = folders._with_line_numbers
 
-    def finish_the_file_first(text):
+    def finish_the_file_first(*given):
         write_file(inbox / "0.txt", ["[1,2,3]"], second=1)
-        return number_lines(text)
+        return number_lines(*given)
 
     write_file(inbox / "0.txt", ["[1,2"], second=0)
     monkeypatch.setattr(folders, "_with_line_numbers", finish_the_file_first)
