@@ -142,12 +142,13 @@ def _add_retraining_options(parser: ArgumentParser) -> None:
     add, usual = parser.add_argument, Schedule()
     add("--training-topics", nargs="+", default=usual.topics, help="topics of label;text lines")
     add("--round-seconds", type=int, default=usual.round_seconds, help="how long a model serves")
+    add("--recent-rounds", type=int, help="learn from so many rounds' lines, not the whole topic")
     add_classifier_options(parser, STRONG_PENALTY)
 
 
 def _retrainer(spark: SparkSession, source: str, folder: Location, options: Namespace) -> Retrainer:
     messages = messages_at(spark, source, options)
-    schedule = Schedule(options.training_topics, options.round_seconds)
+    schedule = Schedule(options.training_topics, options.round_seconds, options.recent_rounds)
     return Retrainer(messages, folder, schedule, classifier_settings(options))
 
 

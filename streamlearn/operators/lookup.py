@@ -1,4 +1,4 @@
-"""Joining rows to a model that is itself a table, and so grows with the data."""
+"""Joining skewed rows to a table that grows with the data, such as a model with a row per user."""
 
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
@@ -19,12 +19,14 @@ class HotKeys:
     def __init__(self, rows: DataFrame, column: str):
         key = F.col(column)
         hot_keys = rows.where(key.isNotNull()).freqItems([column], _HOT_SHARE).first()[0]
-        tasks = rows.sparkSession.sparkContext.defaultParallelism
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         self._salts = F.when(key.isNull() | key.isin(hot_keys), tasks).otherwise(1)
 
     def dealt_out(self, rows: DataFrame) -> DataFrame:
         """Add `SALT`, which spreads the rows of a hot key evenly and is 0 for all others."""
-        return rows.withColumn(SALT, F.pmod(F.hash(*rows.columns), self._salts))
+        # The partition's number spreads even rows that are exact copies of each other.
+        scatter = F.hash(F.spark_partition_id(), *rows.columns)
+        return rows.withColumn(SALT, F.pmod(scatter, self._salts))
 
     def repeated(self, table: DataFrame) -> DataFrame:
         """Repeat each row for every `SALT` that `dealt_out` can give its key."""

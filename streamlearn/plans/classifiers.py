@@ -29,7 +29,10 @@ from streamlearn.streaming.serving import train_and_serve
 
 
 def train_once_score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit a classifier on the labelled texts, then score every message of the topic `hello`."""
+    """Fit a classifier on the labelled texts, then score every message of the topic `hello`.
+
+    The command `serve` does this on any source, until it is stopped, and resumes after a stop.
+    """
     tables = Tables(spark, data_dir)
     checked = check_labelled_texts(tables.read("labelled_texts"), classes=2)
     return _train_then_serve("train_once_score_stream", tables, checked, classes=2)

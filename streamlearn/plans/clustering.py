@@ -39,7 +39,10 @@ _NEAREST = ("cluster_no", "squared_distance")
 
 
 def online_kmeans_train_and_predict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Move four centres with each training batch, and assign that batch's test points to them."""
+    """Move four centres with each training batch, and assign that batch's test points to them.
+
+    The command `cluster` does this on watched folders, and resumes from the stored centres.
+    """
     return _assigned_online("online_kmeans", spark, data_dir).drop("squared_distance")
 
 
@@ -55,7 +58,10 @@ def kmeans_farthest_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def online_kmeans_random_start(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """Cluster without prior knowledge: every state that follows from four random centres."""
+    """Cluster without prior knowledge: every state that follows from four random centres.
+
+    The command `cluster` takes their number, dimension, weight and seed as settings.
+    """
     learner = OnlineKMeans(
         random_clusters(4, CLUSTER_DIMENSION, START_WEIGHT, seed), LATEST_BATCH_ONLY
     )

@@ -22,7 +22,10 @@ from streamlearn.streaming.landing import land_messages, landed_messages
 
 
 def land_message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode every input record to text and keep it in a table that is laid out by topic."""
+    """Decode every input record to text and keep it in a table that is laid out by topic.
+
+    The command `land` does this on any source, and resumes after a stop.
+    """
     job = new_job(spark, "land_message_stream")
     records = Tables(spark, data_dir, spread=False).input_messages.stream()
     land_messages(records, job).awaitTermination()
@@ -30,7 +33,10 @@ def land_message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_topic_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report, for each partition of the training topics, what a retraining would find in it."""
+    """Report, for each partition of the training topics, what a retraining would find in it.
+
+    The command `inspect-topics` does this on any source.
+    """
     return partition_summary(Tables(spark, data_dir, spread=False).training_messages.read())
 
 

@@ -23,13 +23,19 @@ from streamlearn.streaming.online import OnlineModel, Predictor, training_and_te
 
 
 def online_linear_train_and_predict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Update a linear regression with each training batch, and predict that batch's test lines."""
+    """Update a linear regression with each training batch, and predict that batch's test lines.
+
+    The command `linear` does this on watched folders, and resumes from the stored weights.
+    """
     learner = OnlineLinearRegression(REGRESSION_DIMENSION)
     return _predicted("online_linear", spark, data_dir, "regression_lines", learner, "prediction")
 
 
 def online_logistic_train_and_predict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Update a logistic regression with each training batch, and classify its test lines."""
+    """Update a logistic regression with each training batch, and classify its test lines.
+
+    The command `logistic` does this on watched folders, and resumes from the stored weights.
+    """
     learner, scores = OnlineLogisticRegression(REGRESSION_DIMENSION), ("p_positive", "prediction")
     return _predicted("online_logistic", spark, data_dir, "binary_lines", learner, *scores)
 

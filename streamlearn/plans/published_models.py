@@ -31,7 +31,10 @@ def score_by_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def serve_newest_committed_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the topic `input` while versions are committed, naming the version behind each row."""
+    """Score the topic `input` while versions are committed, naming the version behind each row.
+
+    The command `serve-published` does this live.
+    """
     tables, job = Tables(spark, data_dir), new_job(spark, "serve_newest_committed_model")
     serve_registry(tables.input_messages.stream(["input"]), tables.registry, job).awaitTermination()
     return job.output.read().drop("topic")

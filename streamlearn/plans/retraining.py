@@ -18,7 +18,10 @@ TOPICS = Schedule().topics
 
 def retrain_and_serve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the topic `input` scored while the classifier is refitted every 30 seconds, from
-    `topic-0` and `topic-1` in turn. Each record gets the model of the round it is stamped in."""
+    `topic-0` and `topic-1` in turn. Each record gets the model of the round it is stamped in.
+
+    The command `retrain-and-serve` does this live, with the topics and the times as settings.
+    """
     tables, job = Tables(spark, data_dir), new_job(spark, "retrain_and_serve")
     retrainer = Retrainer(tables.training_messages, job.folder / "models")
     serve_by_round(tables.input_messages.stream(["input"]), retrainer, job).awaitTermination()
@@ -26,7 +29,10 @@ def retrain_and_serve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retrain_round_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run retraining on its own: publish a model version for each round, and return the log."""
+    """Run retraining on its own: publish a model version for each round, and return the log.
+
+    The command `retrain` does this live, and resumes at the first round that is not logged.
+    """
     source = Tables(spark, data_dir).training_messages
     retrainer = Retrainer(source, run_folder(spark, "retrain_round_log"))
     retrainer.catch_up()

@@ -29,8 +29,8 @@ _TRIGGER_RECORDS_PER_CORE = 1_000_000
 class Messages(Protocol):
     """A set of topics. Where no topics are named, all of them are read."""
 
-    def read(self, topics: Sequence[str] = ()) -> DataFrame:
-        """The records from the first offset to the one that is last right now."""
+    def read(self, topics: Sequence[str] = (), since: int | None = None) -> DataFrame:
+        """The records that are there now: all, or those stamped from epoch second `since` on."""
 
     def stream(self, topics: Sequence[str] = ()) -> DataFrame:
         """The records from the first offset on, as a stream."""
@@ -47,8 +47,9 @@ class TableMessages:
     spread: bool = False
     throttle: bool = True
 
-    def read(self, topics: Sequence[str] = ()) -> DataFrame:
-        return _of_topics(read_parquet(self.table, RECORD_SCHEMA, self.spread), topics)
+    def read(self, topics: Sequence[str] = (), since: int | None = None) -> DataFrame:
+        records = read_parquet(self.table, RECORD_SCHEMA, self.spread)
+        return _stamped_since(_of_topics(records, topics), since)
 
     def stream(self, topics: Sequence[str] = ()) -> DataFrame:
         records = stream_parquet(self.table, RECORD_SCHEMA, self.spread, self.throttle)
@@ -80,8 +81,13 @@ class KafkaMessages:
     options: Mapping[str, str] = field(default_factory=dict)
     connector: str = "kafka"
 
-    def read(self, topics: Sequence[str] = ()) -> DataFrame:
-        return self._load(self.spark.read, topics)
+    def read(self, topics: Sequence[str] = (), since: int | None = None) -> DataFrame:
+        reader = self.spark.read
+        if since is not None:  # the broker skips ahead; stamps that are out of order remain
+            reader = reader.options(
+                startingTimestamp=since * 1000, startingOffsetsByTimestampStrategy="latest"
+            )
+        return _stamped_since(self._load(reader, topics), since)
 
     def stream(self, topics: Sequence[str] = ()) -> DataFrame:
         limit = self.spark.sparkContext.defaultParallelism * _TRIGGER_RECORDS_PER_CORE
@@ -103,3 +109,9 @@ class KafkaMessages:
 
 def _of_topics(records: DataFrame, topics: Sequence[str]) -> DataFrame:
     return records.where(F.col("topic").isin(list(topics))) if topics else records
+
+
+def _stamped_since(records: DataFrame, second: int | None) -> DataFrame:
+    if second is None:
+        return records
+    return records.where(F.col("msg_ts") >= F.timestamp_seconds(F.lit(second)))

@@ -2,11 +2,10 @@
 
 import logging
 import time
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import ExitStack
 from dataclasses import dataclass
 from itertools import groupby
-from operator import itemgetter
 
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import Column, DataFrame, Row, functions as F
@@ -36,6 +35,11 @@ ROUND_SCHEMA = (
 )
 FITTED, KEPT = "fitted", "kept"
 
+_COUNTS = {
+    "train_rows": "reason IS NULL",
+    "skipped_rows": "reason IS NOT NULL",
+    "positive_rows": "reason IS NULL AND label = 1",
+}
 # When there is a backlog, the log is written after every so many rounds.
 _ROUNDS_PER_COMMIT = 64
 
@@ -44,10 +48,15 @@ _log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Schedule:
-    """Round n starts `n * round_seconds` after the epoch. The topics take the rounds in turn."""
+    """Round n starts `n * round_seconds` after the epoch. The topics take the rounds in turn.
+
+    A round learns from all that its topic received before it. `recent_rounds` narrows that to so
+    many rounds' time, which keeps the cost of a fit from growing with the topic.
+    """
 
     topics: Sequence[str] = ("topic-0", "topic-1")
     round_seconds: int = 30
+    recent_rounds: int | None = None
 
     def topic_of(self, round_id: int) -> str:
         return self.topics[round_id % len(self.topics)]
@@ -55,30 +64,39 @@ class Schedule:
     def current_round(self) -> int:
         return int(time.time() // self.round_seconds)
 
+    def learns_since(self, round_id: int) -> int | None:
+        """The epoch second from which on a round's lines are stamped, or None for all time."""
+        if self.recent_rounds is None:
+            return None
+        return (round_id - self.recent_rounds) * self.round_seconds
+
+    def learns_from(self, round_id: int, period: int) -> bool:
+        """Whether a round learns from the lines that were stamped during the round `period`."""
+        since = self.learns_since(round_id)
+        return period < round_id and (since is None or period * self.round_seconds >= since)
+
 
 @dataclass(frozen=True)
-class _Snapshot:
-    """A topic as read at one moment: its hashed lines, and their counts by `first_round`, the
-    first round that starts after their stamp."""
+class _Lesson:
+    """What one round learns from: a topic's counts for each `period` that the round covers."""
 
     topic: str
-    lines: DataFrame
-    counts: list[Row]
+    counts: tuple[Row, ...]
 
-    def lines_before(self, round_id: int) -> DataFrame:
-        return self.lines.where(F.col("first_round") <= round_id).select("label", "features")
+    def select(self, lines: DataFrame) -> DataFrame:
+        periods = [row.period for row in self.counts]
+        in_range = F.col("period").between(min(periods), max(periods))
+        return lines.where(in_range & (F.col("topic") == self.topic)).select("label", "features")
 
-    def log_entry(self, round_id: int) -> Record:
-        """What a round finds in the topic, and whether that is enough for a fit."""
-        entry = {"round_id": round_id, "train_topic": self.topic}
-        for name in ("train_rows", "skipped_rows", "positive_rows"):
-            entry[name] = sum(row[name] for row in self.counts if row.first_round <= round_id)
-        has_both_labels = 0 < entry["positive_rows"] < entry["train_rows"]
-        return {**entry, "status": FITTED if has_both_labels else KEPT}
+    def log_entry(self) -> Record:
+        """The counts over all periods, and whether they are enough for a fit."""
+        totals = {name: sum(row[name] for row in self.counts) for name in _COUNTS}
+        has_both_labels = 0 < totals["positive_rows"] < totals["train_rows"]
+        return {**totals, "train_topic": self.topic, "status": FITTED if has_both_labels else KEPT}
 
 
 class Retrainer:
-    """Fits each round's model afresh on all lines of its topic that are stamped before it.
+    """Fits each round's model afresh on the lines of its topic that are stamped before it.
 
     A fitted model is published in `registry` with its round as the version, and only then is the
     round logged. A round whose lines lack a label is logged as `kept`: the model before it stays.
@@ -108,98 +126,86 @@ class Retrainer:
 
     def catch_up(self, last_round: int | None = None) -> None:
         """Run the round after each interval that holds a record, up to `last_round`."""
-        rounds = self._source.read().select(self._first_round()).distinct()
+        periods = self._source.read().select(self._period()).distinct()
         if last_round is not None:
-            rounds = rounds.where(F.col("first_round") <= last_round)
-        self.run(row.first_round for row in rounds.collect())
+            periods = periods.where(F.col("period") < last_round)
+        self.run(row.period + 1 for row in periods.collect())
 
     def run(self, round_ids: Iterable[int]) -> None:
-        """Run those of the given rounds that are not logged yet."""
-        with ExitStack() as caches:
-            self._run(round_ids, {}, caches)
+        """Run those of the given rounds that are not logged yet, reading their topics once."""
+        due = sorted(set(round_ids) - set(self.logged))
+        if not due:
+            return
+        with cached(self._hashed_lines(due)) as lines:
+            totals = [F.expr(f"count_if({rule}) AS {name}") for name, rule in _COUNTS.items()]
+            counts = lines.groupBy("topic", "period").agg(*totals).collect()
+            if any(row.skipped_rows for row in counts):
+                self._quarantine_new(rejected(lines))
+            size = sum(row.train_rows + row.skipped_rows for row in counts)
+            usable = for_iterating(accepted(lines), size)
+            for first in range(0, len(due), _ROUNDS_PER_COMMIT):
+                self._commit(due[first : first + _ROUNDS_PER_COMMIT], usable, counts)
 
     def versions_for(self, round_ids: Iterable[int]) -> dict[int, int | None]:
         """The version that serves each round, if any, running the rounds that this depends on.
 
-        A topic that lacks a label has always lacked it, so looking back one turn is enough.
+        A kept round falls back on the last fitted one. To find that, one turn of the topics is
+        run: a topic that lacks a label has always lacked it, unless only recent lines count.
         """
-        versions: dict[int, int | None] = dict.fromkeys(round_ids)
-        snapshots: dict[str, _Snapshot] = {}
-        with ExitStack() as caches:
-            for back in range(len(self.schedule.topics)):
-                unserved = [round_id for round_id, version in versions.items() if version is None]
-                self._run((round_id - back for round_id in unserved), snapshots, caches)
-                for round_id in unserved:
-                    if self.logged[round_id - back]["status"] == FITTED:
-                        versions[round_id] = round_id - back
-        return versions
-
-    def _run(
-        self, round_ids: Iterable[int], snapshots: dict[str, _Snapshot], caches: ExitStack
-    ) -> None:
-        due = sorted(set(round_ids) - set(self.logged))
-        unread = sorted(set(map(self.schedule.topic_of, due)) - set(snapshots))
-        if unread:
-            snapshots |= self._read(unread, caches)
-        for first in range(0, len(due), _ROUNDS_PER_COMMIT):
-            self._commit(due[first : first + _ROUNDS_PER_COMMIT], snapshots)
+        round_ids = open_rounds = set(round_ids)
+        for _ in self.schedule.topics:
+            self.run(open_rounds)
+            open_rounds = {n - 1 for n in open_rounds if self.logged[n]["status"] == KEPT}
+        fitted = sorted(n for n, entry in self.logged.items() if entry["status"] == FITTED)
+        versions = [None, *fitted]
+        return {round_id: versions[bisect_right(fitted, round_id)] for round_id in round_ids}
+
+    def _hashed_lines(self, round_ids: Sequence[int]) -> DataFrame:
+        """The checked lines that any of some ascending rounds learns from, with their features."""
+        topics = sorted(set(map(self.schedule.topic_of, round_ids)))
+        records = self._source.read(topics, self.schedule.learns_since(round_ids[0]))
+        end = F.timestamp_seconds(F.lit(round_ids[-1] * self.schedule.round_seconds))
+        checked = check_labelled_lines(records.where(F.col("msg_ts") < end), classes=2)
+        hashed = with_feature_vector(checked.fillna("", ["words"]), self._settings.buckets)
+        return hashed.select("*", self._period())
 
-    def _commit(self, round_ids: Sequence[int], snapshots: dict[str, _Snapshot]) -> None:
+    def _commit(self, round_ids: Sequence[int], lines: DataFrame, counts: Sequence[Row]) -> None:
         """Fit some rounds side by side, publish their models and then log them."""
 
-        def fit(entry: Record) -> tuple[LogisticRegressionModel, float]:
-            lines = snapshots[entry["train_topic"]].lines_before(entry["round_id"])
-            model = self._settings.regression().fit(lines)
-            return model, assess(lines, model).log_loss
-
-        entries = [snapshots[self.schedule.topic_of(n)].log_entry(n) for n in round_ids]
-        fittable = [entry for entry in entries if entry["status"] == FITTED]
-        # Rounds between which their topic got no new line share one fit.
-        lines_of = itemgetter("train_topic", "train_rows")
-        different = {lines_of(entry): entry for entry in fittable}
-        fits = dict(zip(different, in_parallel(self._spark, fit, different.values())))
-        for entry in fittable:
-            model, entry["log_loss"] = fits[lines_of(entry)]
-            self.registry.publish(as_bucket_model(model, entry["round_id"], entry["train_topic"]))
-        self._entries.put(f"round_{round_ids[0]}", entries)
-        self.logged |= {entry["round_id"]: entry for entry in entries}
-        for entry in entries:
+        def fit(lesson: _Lesson) -> tuple[LogisticRegressionModel, float]:
+            rows = lesson.select(lines)
+            model = self._settings.regression().fit(rows)
+            return model, assess(rows, model).log_loss
+
+        lessons = {round_id: self._lesson(round_id, counts) for round_id in round_ids}
+        entries = {n: {"round_id": n, **lesson.log_entry()} for n, lesson in lessons.items()}
+        fitted = [n for n in round_ids if entries[n]["status"] == FITTED]
+        # Rounds between which their topic has not changed share one fit.
+        different = list(dict.fromkeys(lessons[n] for n in fitted))
+        fits = dict(zip(different, in_parallel(self._spark, fit, different)))
+        for round_id in fitted:
+            model, entries[round_id]["log_loss"] = fits[lessons[round_id]]
+            self.registry.publish(as_bucket_model(model, round_id, lessons[round_id].topic))
+        self._entries.put(f"round_{round_ids[0]}", list(entries.values()))
+        self.logged |= entries
+        for entry in entries.values():
             _log.info("round %(round_id)d: %(train_topic)s, %(train_rows)d rows, %(status)s", entry)
 
-    def _read(self, topics: Sequence[str], caches: ExitStack) -> dict[str, _Snapshot]:
-        """Read and hash topics from their beginning, once for all the rounds that are due."""
-        checked = check_labelled_lines(self._source.read(topics), classes=2)
-        hashed = with_feature_vector(checked.fillna("", ["words"]), self._settings.buckets)
-        lines = caches.enter_context(cached(hashed.select("*", self._first_round())))
-        counts = (
-            lines.groupBy("topic", "first_round")
-            .agg(
-                F.expr("count_if(reason IS NULL) AS train_rows"),
-                F.expr("count(reason) AS skipped_rows"),
-                F.expr("count_if(reason IS NULL AND label = 1) AS positive_rows"),
-            )
-            .collect()
-        )
-        self._quarantine_new(rejected(lines).select(*RECORD_KEY, "msg_ts", "msg_value", "reason"))
-        total = sum(row.train_rows + row.skipped_rows for row in counts)
-        return {
-            topic: _Snapshot(
-                topic,
-                for_iterating(accepted(lines).where(F.col("topic") == topic), total),
-                [row for row in counts if row.topic == topic],
-            )
-            for topic in topics
-        }
+    def _lesson(self, round_id: int, counts: Sequence[Row]) -> _Lesson:
+        topic = self.schedule.topic_of(round_id)
+        covered = (row for row in counts if self.schedule.learns_from(round_id, row.period))
+        return _Lesson(topic, tuple(row for row in covered if row.topic == topic))
 
     def _quarantine_new(self, bad_lines: DataFrame) -> None:
+        bad_lines = bad_lines.select(*RECORD_KEY, "msg_ts", "msg_value", "reason")
         if self.quarantine.parts():
             bad_lines = bad_lines.join(self.quarantine.read(), list(RECORD_KEY), "anti")
             if bad_lines.isEmpty():
                 return
         self.quarantine.append(bad_lines.hint("rebalance"))
 
-    def _first_round(self) -> Column:
-        return (period_of("msg_ts", self.schedule.round_seconds) + 1).alias("first_round")
+    def _period(self) -> Column:
+        return period_of("msg_ts", self.schedule.round_seconds).alias("period")
 
 
 def serve_by_round(records: DataFrame, retrainer: Retrainer, job: StreamJob) -> StreamingQuery:

@@ -23,15 +23,16 @@ def test_a_large_table_is_joined_with_its_hot_key_dealt_out(spark, settings, no_
     settings("spark.sql.adaptive.enabled", False)
     settings("spark.sql.shuffle.partitions", 32)
     key = "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key"
-    rows = spark.range(6000).selectExpr("id", key)
+    rows = spark.range(6000, numPartitions=8).selectExpr("id", key)
     table = Lookup(spark.range(3000).selectExpr("id AS key", "-id AS value"), "key")
     joined = table.attach(rows)
 
     assert not table.is_broadcast
     values = [-7 if n % 3 == 0 else -n if n % 3 == 1 and n < 3000 else None for n in range(6000)]
     assert_rows(joined.select("id", "value"), enumerate(values))
-    loads = joined.groupBy(F.spark_partition_id()).count().collect()
-    assert max(load for _, load in loads) < 2000
+    for result in (joined, table.attach(rows.drop("id"))):  # without ids, hot rows are all alike
+        loads = result.groupBy(F.spark_partition_id()).count().collect()
+        assert max(load for _, load in loads) < 2000
 
 
 @pytest.mark.parametrize("block, tolerance", [(1000, 1e-4), (10, 1e-9)], ids=["blocks", "joins"])

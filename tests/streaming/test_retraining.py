@@ -1,17 +1,18 @@
 import pytest
+from pyspark.ml.classification import LogisticRegression
 
 from streamlearn.operators.classifier import ClassifierSettings
 from streamlearn.sources.tables import Tables
 from streamlearn.storage.registry import ModelRegistry
 from streamlearn.streaming.job import StreamJob
-from streamlearn.streaming.retraining import Retrainer, serve_by_round
+from streamlearn.streaming.retraining import Retrainer, Schedule, serve_by_round
 from tests.compare import assert_rows
 from tests.made_up_tables import FIRST_ROUND, OPPOSED_TOPICS, write_records
 
 
-def retrainer(folder):
+def retrainer(folder, schedule=Schedule()):
     source = Tables(folder.spark, folder.path).training_messages
-    return Retrainer(source, folder / "models", settings=ClassifierSettings(max_iterations=3))
+    return Retrainer(source, folder / "models", schedule, ClassifierSettings(max_iterations=3))
 
 
 def test_predictions_flip_with_the_topic_across_a_restart(spark, folder, tmp_path):
@@ -36,6 +37,25 @@ def test_a_round_without_both_labels_keeps_the_model_before_it(folder, tmp_path)
     assert versions == {FIRST_ROUND - 1: None, FIRST_ROUND + 1: FIRST_ROUND}
 
 
+def test_only_recent_lines_count_if_the_schedule_says_so(folder, tmp_path):
+    lines = [("0;river", -60.001), ("1;river", -60), ("0;engine", -0.001), ("1;lake", 0)]
+    write_records(tmp_path, "training_messages", [("topic-0", *line) for line in lines])
+    recent = retrainer(folder, Schedule(["topic-0"], recent_rounds=2))
+    rounds = [FIRST_ROUND, FIRST_ROUND + 2]
+    assert recent.versions_for(rounds) == dict.fromkeys(rounds, FIRST_ROUND)
+    assert_rows(recent.log().select("train_rows", "status"), [(2, "fitted"), (1, "kept")])
+
+
+def test_rounds_with_the_same_lines_share_a_fit(folder, tmp_path, monkeypatch):
+    fits, fit = [], LogisticRegression.fit
+    monkeypatch.setattr(LogisticRegression, "fit", lambda *given: fits.append(1) or fit(*given))
+    write_records(tmp_path, "training_messages", OPPOSED_TOPICS)
+    rounds = list(range(FIRST_ROUND, FIRST_ROUND + 6))
+    retrainer(folder).run(rounds)
+    assert retrainer(folder).registry.versions() == rounds
+    assert len(fits) == 2
+
+
 def test_retraining_resumes_at_the_first_unlogged_round(folder, tmp_path, monkeypatch):
     publish = ModelRegistry.publish
 
