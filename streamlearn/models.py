@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# The usual number of hash buckets, and so of coefficients, of a text model.
 BUCKETS = 1000
 
 # One row by column name, and the few rows that make up an online model, such as one per centre.

@@ -36,6 +36,7 @@ class ClassifierSettings:
         return cls(hashing.getNumFeatures(), regression.getMaxIter(), regression.getRegParam())
 
     def regression(self) -> LogisticRegression:
+        """The last stage alone, for rows that already have `features`."""
         return LogisticRegression(maxIter=self.max_iterations, regParam=self.penalty)
 
     def definition(self) -> Pipeline:
@@ -43,6 +44,7 @@ class ClassifierSettings:
         return Pipeline(stages=[*feature_stages(self.buckets), self.regression()])
 
 
+# The two standard settings: the one for serving on streams, and the one for batch scoring.
 STRONG_PENALTY = ClassifierSettings()
 WEAK_PENALTY = ClassifierSettings(max_iterations=10, penalty=0.001)
 

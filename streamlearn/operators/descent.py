@@ -65,6 +65,7 @@ class Descent:
 def descend_stepwise(
     weights: np.ndarray, passes: Passes, descent: Descent, logistic: bool
 ) -> np.ndarray:
+    """Take the steps one by one, each on the gradient that one pass has summed."""
     for step in range(descent.steps):
         kernel = partial(kernels.gradient, weights=weights, step=step, logistic=logistic)
         sums = passes.total(kernel, (len(weights) + 1,))
@@ -80,6 +81,7 @@ def batch_moments(passes: Passes, dimension: int, descent: Descent) -> np.ndarra
 
 @np.errstate(over="ignore", invalid="ignore")
 def descend_on_moments(weights: np.ndarray, moments: np.ndarray, descent: Descent) -> np.ndarray:
+    """Take all steps of a linear regression from `batch_moments`, without reading any row."""
     for step in range(descent.steps):
         sums = moments[step % len(moments)]
         total = sums[:-2, :-2] @ weights - sums[:-2, -2]

@@ -52,6 +52,7 @@ class Forgetting:
 
     @classmethod
     def half_life(cls, span: float, unit: Literal["batches", "points"] = "batches") -> Forgetting:
+        """The forgetting that halves old weight after every `span` batches, or points."""
         return cls(0.5, unit, span)
 
     def discount(self, points: float) -> float:

@@ -18,6 +18,8 @@ _MIN_TEXTS_PER_UPDATE = 1000
 
 @dataclass(frozen=True)
 class ThemeSettings:
+    """How many `themes` to find, and in how many `updates` of the model."""
+
     themes: int = 8
     updates: int = 20
     buckets: int = BUCKETS

@@ -32,6 +32,7 @@ from streamlearn.streaming.online import OnlineModel, serve_latest_state, traini
 from streamlearn.streaming.summaries import BatchPreview
 
 LATEST_BATCH_ONLY = Forgetting(decay=0)
+# How many points a centre stands for before it has seen any.
 START_WEIGHT = 0.5
 
 XYZ = ("centre[0] AS x", "centre[1] AS y", "centre[2] AS z")

@@ -12,6 +12,7 @@ from streamlearn.operators.records import check_labelled_lines, check_messages
 from streamlearn.sources.folders import in_batches
 from streamlearn.sources.tables import Tables
 
+# The usual length of a batch, and the number of coordinates in each kind of feed.
 BATCH_SECONDS = 5
 CLUSTER_DIMENSION = 3
 REGRESSION_DIMENSION = 8
@@ -38,6 +39,7 @@ def line_stream(
 
 
 def start_centres(tables: Tables, set_name: str) -> State:
+    """The clusters of one stored starting set."""
     return stored_clusters(tables.read("start_centres").where(F.col("set_name") == set_name))
 
 

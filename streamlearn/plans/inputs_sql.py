@@ -22,6 +22,7 @@ _WORD = 2**32
 
 
 def decoded(column: str) -> str:
+    """Bytes as text, with U+FFFD for each invalid sequence."""
     pieces = f"regexp_extract_all(hex({column}), '{_UTF8_PIECE}')"
     repaired = f"[coalesce(try(decode(unhex(piece))), chr(65533)) FOR piece IN {pieces}]"
     return f"coalesce(try(decode({column})), array_to_string({repaired}, ''))"
@@ -32,10 +33,12 @@ def _rotated(word: str, bits: int) -> str:
 
 
 def period(stamp: str, seconds: int) -> str:
+    """The number of the period that a timestamp lies in."""
     return f"CAST(floor(epoch_us({stamp}) / {seconds}e6) AS BIGINT)"
 
 
 def tokens(text: str) -> str:
+    """A text's list of lower-case tokens."""
     dotted = f"replace({text}, 'İ', 'i' || chr(775))"
     special = rf"regexp_replace({dotted}, '{_FINAL_SIGMA}', '\1ς\2', 'g')"
     return f"""

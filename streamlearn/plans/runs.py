@@ -12,6 +12,7 @@ from streamlearn.streaming.online import Learner, OnlineModel
 
 
 def new_job(spark: SparkSession, name: str) -> StreamJob:
+    """A job in a new folder that ends when it has worked off its input."""
     return StreamJob(run_folder(spark, name))
 
 

@@ -28,6 +28,7 @@ class ModelRegistry:
         self._loaded: dict[int, BucketModel] = {}
 
     def log(self) -> DataFrame:
+        """One row for each version that is ready to serve."""
         return self._log.read()
 
     def weights(self) -> DataFrame:

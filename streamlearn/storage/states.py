@@ -26,6 +26,7 @@ class StateHistory:
         self.refresh()
 
     def refresh(self) -> None:
+        """Look for the states that have been committed by now."""
         self._revisions = {}
         for name in set(self._ledger.names()) - {_START}:
             _, batch_id, _, revision = name.split("_")
@@ -36,6 +37,7 @@ class StateHistory:
         self._ledger.put(_START, [{**row, "state_no": 0} for row in start])
 
     def commit(self, state: State, state_no: int, batch_id: int, revision: int) -> None:
+        """Store the state that a batch has left. Readers see all of it or none."""
         rows = [{**row, "state_no": state_no, "batch_id": batch_id} for row in state]
         self._ledger.put(_entry_name(batch_id, revision), rows)
         self._revisions.setdefault(batch_id, []).append(revision)
@@ -45,6 +47,7 @@ class StateHistory:
         return sorted(self._revisions)
 
     def revisions(self, batch_id: int) -> list[int]:
+        """One number for each time that a batch has been learnt, ascending."""
         return sorted(self._revisions.get(batch_id, []))
 
     def after(self, batch_id: int | None) -> State:
