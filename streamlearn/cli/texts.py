@@ -48,17 +48,26 @@ def retrain_and_serve(spark: SparkSession, options: Namespace) -> None:
     training_source = options.training_source or options.source
     retrainer = _retrainer(spark, training_source, job.folder / "models", options)
     records = messages_at(spark, options.source, options).stream([options.topic])
-    seconds = options.rounds * options.round_seconds if options.rounds else options.run_seconds
+    seconds = options.run_seconds
+    if options.rounds is not None:
+        seconds = options.rounds * options.round_seconds
     run_until(serve_by_round(records, retrainer, job), seconds=seconds)
 
 
 def retrain(spark: SparkSession, options: Namespace) -> None:
-    """Refit the classifier round by round, and publish each model for serve-published."""
+    """Refit the classifier round by round, and publish each model for serve-published.
+
+    While it runs, it fits whichever round is current. With --once it works off every round in
+    the topics' history that is not logged yet.
+    """
     retrainer = _retrainer(spark, options.source, Location(spark, options.models), options)
-    retrainer.catch_up(retrainer.schedule.current_round())
-    if not options.once:
-        for _ in ticks(options.round_seconds, options.run_seconds):
-            retrainer.run([retrainer.schedule.current_round()])
+    schedule = retrainer.schedule
+    if options.once:
+        retrainer.catch_up(schedule.current_round(), schedule.topics)
+        return
+    retrainer.run([schedule.current_round()])
+    for _ in ticks(schedule.round_seconds, options.run_seconds):
+        retrainer.run([schedule.current_round()])
 
 
 def serve_published(spark: SparkSession, options: Namespace) -> None:

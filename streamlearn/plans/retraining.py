@@ -31,7 +31,7 @@ def retrain_and_serve(spark: SparkSession, data_dir: str) -> DataFrame:
 def retrain_round_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run retraining on its own: publish a model version for each round, and return the log.
 
-    The command `retrain` does this live, and resumes at the first round that is not logged.
+    The command `retrain --once` does this on any source, resuming at the first unlogged round.
     """
     source = Tables(spark, data_dir).training_messages
     retrainer = Retrainer(source, run_folder(spark, "retrain_round_log"))

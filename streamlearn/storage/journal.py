@@ -36,7 +36,7 @@ class Journal:
         return sorted(map(int, sections - {_TEST, _REJECTED}))
 
     def batch(self, batch_id: int, parts: Sequence[int]) -> DataFrame:
-        """A training batch's rows in some parts. A row that was delivered again counts once."""
+        """A training batch's rows in some parts. A row that is in several counts once."""
         paths = self._paths(batch_id, parts)
         rows = self._read(paths)
         return rows.dropDuplicates(self._key) if len(paths) > 1 else rows

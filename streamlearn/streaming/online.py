@@ -45,8 +45,8 @@ class Predictor(Learner, Protocol):
 class OnlineModel:
     """A learner together with what it keeps in a job's folder.
 
-    `states` holds one version per batch. Rows are identified by `key`; one that is delivered a
-    second time is not counted again.
+    `states` holds one version per batch. Rows are identified by `key`; one that a later
+    micro-batch delivers again is not counted twice.
     """
 
     def __init__(self, learner: Learner, job: StreamJob, key: Sequence[str] = LINE_KEY):

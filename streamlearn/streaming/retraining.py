@@ -124,9 +124,9 @@ class Retrainer:
         """One row for each round that has been run."""
         return self._entries.read()
 
-    def catch_up(self, last_round: int | None = None) -> None:
-        """Run the round after each interval that holds a record, up to `last_round`."""
-        periods = self._source.read().select(self._period()).distinct()
+    def catch_up(self, last_round: int | None = None, topics: Sequence[str] = ()) -> None:
+        """Run the round after each period that holds a record, of `topics` if any are named."""
+        periods = self._source.read(topics).select(self._period()).distinct()
         if last_round is not None:
             periods = periods.where(F.col("period") < last_round)
         self.run(row.period + 1 for row in periods.collect())

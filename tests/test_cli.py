@@ -6,9 +6,11 @@ from threading import Timer
 import numpy as np
 import pytest
 
-from streamlearn.cli import build_parser, main
+from streamlearn.cli import build_parser, main, texts
 from streamlearn.cli.options import messages_at
+from streamlearn.models import BucketModel
 from streamlearn.sources.messages import KafkaMessages
+from streamlearn.storage.registry import ModelRegistry
 from streamlearn.storage.saved_models import load_definition
 from streamlearn.streaming.job import StreamJob
 from streamlearn.streaming.landing import landed_messages
@@ -65,6 +67,26 @@ def test_models_of_retrain_are_served_by_serve_published(command, job, tmp_path)
     assert_rows(job.output.read().select("prediction"), [(1,)])
 
 
+def test_a_live_retraining_starts_at_the_current_round(command, folder, tmp_path):
+    write_records(tmp_path, "training_messages", OPPOSED_TOPICS)
+    began = time.time()
+    source = "--source ~/training_messages.parquet"
+    command(f"retrain {source} --models ~/models --max-iterations 2 --run-seconds 0")
+    (version,) = ModelRegistry(folder / "models").versions()
+    assert began // 30 <= version <= time.time() // 30
+
+
+def test_score_socket_on_a_stand_in_for_the_socket(command, job, folder, tmp_path, monkeypatch):
+    def lines_of_a_folder(spark, host, port):
+        return spark.readStream.text(f"{tmp_path}/{host}-{port}").toDF("words")
+
+    monkeypatch.setattr(texts, "socket_lines", lines_of_a_folder)
+    write_file(tmp_path / "localhost-7" / "0.txt", ["one", "two words"], second=0)
+    ModelRegistry(folder / "models", buckets=1).publish(BucketModel(-1.5, [1.0], version=3))
+    command("score-socket --port 7 --models ~/models --buckets 1 --job ~/job --once")
+    assert_rows(job.output.read().drop("p_positive"), [("one", 3, 0), ("two words", 3, 1)])
+
+
 def test_fit_and_score(command, job, folder, tmp_path):
     write_table(tmp_path, "labelled_texts", EXAMPLES)
     write_table(tmp_path, "unlabelled_texts", [(1, "lake"), (2, "wheel"), (3, None)])
