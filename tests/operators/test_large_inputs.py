@@ -8,9 +8,10 @@ from streamlearn.operators import factors, lookup, monitoring, timeline
 from streamlearn.operators.factors import FactorSettings, fit_factors
 from streamlearn.operators.lookup import Lookup
 from streamlearn.operators.ranking import numbered
-from streamlearn.plans import published_models, published_models_sql
+from streamlearn.plans import clustering, published_models, published_models_sql
 from tests.brute_force import grouped
 from tests.compare import assert_matches_sql, assert_rows
+from tests.plans.test_clustering import assigned_online
 
 
 @pytest.fixture
@@ -19,6 +20,13 @@ def no_broadcasts(settings, monkeypatch):
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
 
 
+@pytest.fixture
+def three_models_per_plan(monkeypatch):
+    monkeypatch.setattr(timeline, "_FEW_MODELS", 1)
+    for module in (timeline, monitoring):
+        monkeypatch.setattr(module, "MODELS_PER_PASS", 3)
+
+
 def test_a_large_table_is_joined_with_its_hot_key_dealt_out(spark, settings, no_broadcasts):
     settings("spark.sql.adaptive.enabled", False)
     settings("spark.sql.shuffle.partitions", 32)
@@ -73,8 +81,10 @@ def test_rows_are_numbered_across_ranges(spark, settings):
     ],
     ids=["disagreement", "confusion", "serving"],
 )
-def test_more_models_than_one_plan_carries(spark, made_up, monkeypatch, job, sql):
-    monkeypatch.setattr(timeline, "_FEW_MODELS", 1)
-    for module in (timeline, monitoring):
-        monkeypatch.setattr(module, "MODELS_PER_PASS", 3)
+def test_more_models_than_one_plan_carries(spark, made_up, three_models_per_plan, job, sql):
     assert_matches_sql(job(spark, made_up.path), sql, made_up.path)
+
+
+def test_more_online_states_than_one_plan_carries(spark, made_up, three_models_per_plan):
+    expected = [(*row.key, row.batch_id, row.label, n) for row, n, _ in assigned_online(made_up)]
+    assert_rows(clustering.online_kmeans_train_and_predict(spark, made_up.path), expected)

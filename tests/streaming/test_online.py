@@ -1,11 +1,13 @@
 """Online models reach the states of an unbroken run, however the stream is cut or interrupted."""
 
+import math
 from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from streamlearn.operators.kmeans import Forgetting, OnlineKMeans, clusters_at
+from streamlearn.plans import clustering, online_regression
 from streamlearn.plans.inputs import line_stream
 from streamlearn.sources.tables import Tables
 from streamlearn.storage.states import StateHistory
@@ -14,7 +16,7 @@ from streamlearn.streaming.online import OnlineModel
 from tests.brute_force import kmeans_history
 from tests.compare import assert_rows
 from tests.dataset import Dataset
-from tests.made_up_tables import at, write_table
+from tests.made_up_tables import at, write_made_up_tables, write_table
 
 CENTRES = [[-1.0, 0.0, 0.0], [1.0, 0.0, 0.0]]
 
@@ -79,3 +81,23 @@ def test_a_crash_between_two_batches_loses_and_doubles_nothing(folder, tmp_path,
     model = train(folder)
     assert_as_if_unbroken(model, tmp_path)
     assert model.job.quarantine.read().count() == 3
+
+
+def test_numbers_that_overflow_a_model_do_not_stop_its_job(spark, tmp_path):
+    def lines(*entries):
+        return [(n, 1, "0.txt", at(5 * n), *entry) for n, entry in enumerate(entries)]
+
+    huge, plain = f"(1,{[1e300] * 8})", f"(0,{[1] * 8})"
+    points = lines((huge, "training"), (plain, "training"), (plain, "test"))
+    write_made_up_tables(
+        tmp_path,
+        vector_lines=lines(("[1e308,-1e308,0]",), ("[1,2,3]",)),
+        point_lines=lines(("(0,[1,2,3])",)),
+        regression_lines=points,
+        binary_lines=points,
+    )
+    assert clustering.online_kmeans_train_and_predict(spark, str(tmp_path)).count() == 1
+    linear = online_regression.online_linear_train_and_predict(spark, str(tmp_path))
+    assert not math.isfinite(linear.first().prediction)
+    logistic = online_regression.online_logistic_train_and_predict(spark, str(tmp_path))
+    assert logistic.first().p_positive == 1
