@@ -8,9 +8,11 @@ from streamlearn.operators import factors, lookup, monitoring, timeline
 from streamlearn.operators.factors import FactorSettings, fit_factors
 from streamlearn.operators.lookup import Lookup
 from streamlearn.operators.ranking import numbered
-from streamlearn.plans import clustering, published_models, published_models_sql
+from streamlearn.plans import clustering, fitted_models, lines, published_models, text_features
+from streamlearn.sources import parquet
 from tests.brute_force import grouped
 from tests.compare import assert_matches_sql, assert_rows
+from tests.plans.test_against_sql import SQL_OF_JOB
 from tests.plans.test_clustering import assigned_online
 
 
@@ -20,6 +22,11 @@ def no_broadcasts(settings, monkeypatch):
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
 
 
+@pytest.fixture
+def file_by_file(monkeypatch):
+    monkeypatch.setattr(parquet, "_TRIGGER_BYTES_PER_CORE", 1)
+
+
 @pytest.fixture
 def three_models_per_plan(monkeypatch):
     monkeypatch.setattr(timeline, "_FEW_MODELS", 1)
@@ -70,21 +77,39 @@ def test_rows_are_numbered_across_ranges(spark, settings):
 
 
 @pytest.mark.parametrize(
-    "job, sql",
+    "job",
     [
-        (published_models.model_version_disagreement, published_models_sql.VERSION_DISAGREEMENT),
-        (published_models.model_confusion_counts, published_models_sql.CONFUSION_COUNTS),
-        (
-            published_models.serve_newest_committed_model,
-            published_models_sql.SCORES_BY_COMMITTED_MODEL,
-        ),
+        published_models.model_version_disagreement,
+        published_models.model_confusion_counts,
+        published_models.serve_newest_committed_model,
     ],
-    ids=["disagreement", "confusion", "serving"],
 )
-def test_more_models_than_one_plan_carries(spark, made_up, three_models_per_plan, job, sql):
-    assert_matches_sql(job(spark, made_up.path), sql, made_up.path)
+def test_more_models_than_one_plan_carries(spark, made_up, three_models_per_plan, job):
+    assert_matches_sql(job(spark, made_up.path), SQL_OF_JOB[job], made_up.path)
 
 
 def test_more_online_states_than_one_plan_carries(spark, made_up, three_models_per_plan):
     expected = [(*row.key, row.batch_id, row.label, n) for row, n, _ in assigned_online(made_up)]
     assert_rows(clustering.online_kmeans_train_and_predict(spark, made_up.path), expected)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        published_models.sender_scores_upsert,
+        published_models.prediction_rate_by_round,
+        lines.directory_stream_batches,
+        clustering.preview_each_batch,
+        fitted_models.serve_one_hot_encoding,
+    ],
+)
+def test_a_backlog_in_several_micro_batches(spark, made_up, file_by_file, no_broadcasts, job):
+    assert_matches_sql(job(spark, made_up.path), SQL_OF_JOB[job], made_up.path)
+
+
+def test_sketches_of_several_micro_batches_merge(spark, made_up, request):
+    at_once = text_features.bucket_load_estimate(spark, made_up.path).collect()
+    request.getfixturevalue("file_by_file")
+    in_pieces = text_features.bucket_load_estimate(spark, made_up.path)
+    assert any("change=1" in file for file in in_pieces.inputFiles())
+    assert_rows(in_pieces, at_once)
