@@ -4,6 +4,8 @@ These are the published standard notices, the titles of the long licences and th
 short ones. A licence may have any number of templates.
 """
 
+RIGHTS_RESERVED = "LicenseRef-Proprietary"
+
 _GNU_NOTICE = """
     This program is free software: you can redistribute it and/or modify it under the terms of the
     {name} as published by the Free Software Foundation, either version {version} of the License, or
@@ -131,7 +133,7 @@ _TERMS = [
         ATTORNEY-CLIENT RELATIONSHIP.
         """,
     ),
-    ("LicenseRef-Proprietary", "All rights reserved."),
+    (RIGHTS_RESERVED, "All rights reserved."),
 ]
 
 TEMPLATES = (

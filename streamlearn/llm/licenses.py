@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from streamlearn.llm.license_templates import TEMPLATES
+from streamlearn.llm.license_templates import RIGHTS_RESERVED, TEMPLATES
 from streamlearn.llm.scratch import Scratch
 from streamlearn.operators.lookup import Lookup
 from streamlearn.storage.locations import checkpointed
@@ -140,12 +140,14 @@ def _best_matches(notices: DataFrame, weights: DataFrame, min_similarity: float)
         .join(F.broadcast(weights.select("term", "idf").distinct()), "term")
         .withColumn("share", weight / F.sqrt(F.sum(weight**2).over(Window.partitionBy(passage))))
     )
+    # Rights are reserved by default, so that phrase yields to any grant that stands beside it.
+    length = F.when(F.col("license") == RIGHTS_RESERVED, 0).otherwise(F.col("length"))
     cosines = (
         vectors.join(F.broadcast(weights.drop("idf")), "term")
         .groupBy(*passage, "template", "license", "length")
         .agg(F.round(F.sum(F.col("share") * F.col("unit")), 9).alias("similarity"))
         .where(F.col("similarity") >= min_similarity)
-        .withColumn("evidence", F.round(F.col("length") * F.col("similarity") ** 4, 6))
+        .withColumn("evidence", F.round(length * F.col("similarity") ** 4, 6))
     )
     closest = _greatest(cosines, passage, "similarity", "evidence", "license")
     return _greatest(closest, ["notice_key"], "evidence", "license", "similarity")
@@ -183,7 +185,7 @@ def _decided(rows: DataFrame) -> DataFrame:
     def either(name: str) -> Column:
         return F.when(is_own, F.col(name)).otherwise(F.col(f"inherited_{name}"))
 
-    origin = F.when(is_own, "own").when(either("license").isNotNull(), "inherited").otherwise("none")
+    origin = F.when(is_own, "own").when(either("license").isNull(), "none").otherwise("inherited")
     return rows.select(
         "doc_id",
         "path",
