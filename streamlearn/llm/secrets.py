@@ -92,7 +92,7 @@ FORMAT_RULES = (
     Rule("slack", r"\bxox[abprs]-[A-Za-z0-9-]{10,}", keywords=("xox",)),
     Rule("stripe", r"\b[rs]k_live_[A-Za-z0-9]{16,}", keywords=("rk_live_", "sk_live_")),
     Rule("google", r"\bAIza[\w-]{35}", keywords=("aiza",)),
-    Rule("url_password", r"://[^\s:/@]+:(?P<value>[^\s:/@]{4,})@", keywords=("://",)),
+    Rule("url_password", r"://[^\s:/@]+:(?P<value>[^\s:/@\[]{4,})@", keywords=("://",)),
     Rule(
         "private_key",
         r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]+-----END [A-Z ]*PRIVATE KEY-----",
