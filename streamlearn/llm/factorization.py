@@ -40,7 +40,7 @@ class SparseRows:
 
 @dataclass(frozen=True)
 class FactorizationMachine:
-    """`weights` has a row per feature: its own weight, then its factors. One more holds the bias."""
+    """`weights` has a row per feature: its own weight, then its factors; last, the bias."""
 
     weights: np.ndarray
 

@@ -26,8 +26,8 @@ class Similarity:
 
     A text's set holds its distinct runs of `shingle_words` words, cut at ASCII white space and with
     A to Z in lower case. With fewer words it holds the whole sequence, and without any it is empty.
-    Sets are linked if their Jaccard similarity is `threshold` or more. A pair right at the threshold
-    shares no band with probability `miss_rate`; closer pairs are missed far less often.
+    Sets are linked if their Jaccard similarity is `threshold` or more. A pair just at the
+    threshold shares no band with probability `miss_rate`; closer pairs are missed far less often.
     """
 
     shingle_words: int = 5
