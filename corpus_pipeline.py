@@ -36,9 +36,9 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 35 words that occurs twice. A document that loses all its words goes.
+    """Cut out every passage of 35 words that occurs twice.
 
-    Null and blank texts stay as they are.
+    A document that loses all its words goes. Null and blank texts stay as they are.
     """
     cut = remove_repeats(docs.select("doc_id", "text", F.struct("*").alias("row")))
     cut = cut.where("n_removed = 0 OR n_removed < n_words")
