@@ -12,9 +12,6 @@ from streamlearn.execution import cached
 from streamlearn.models import BUCKETS
 from streamlearn.operators.features import feature_stages
 
-# An update from fewer texts than this is mostly noise.
-_MIN_TEXTS_PER_UPDATE = 1000
-
 
 @dataclass(frozen=True)
 class ThemeSettings:
@@ -29,19 +26,17 @@ class ThemeSettings:
 def fit_themes(texts: DataFrame, settings: ThemeSettings) -> PipelineModel:
     """Fit on non-null `words` by online variational Bayes.
 
-    Each update draws a fresh share of the texts, so that all updates together amount to at
-    least one pass over them. The model is one number per theme and bucket.
+    Every update is a pass over all the texts, however many there are; Spark weighs them by a
+    fresh bootstrap draw each time. The model is one number per theme and bucket.
     """
     stages = feature_stages(settings.buckets)
     with cached(PipelineModel(stages).transform(texts).select("features")) as counts:
-        total = counts.count()
-        if total == 0:
+        if counts.isEmpty():
             raise TrainingDataError("there are no texts to learn themes from")
-        share = min(1.0, max(1 / settings.updates, _MIN_TEXTS_PER_UPDATE / total))
         allocation = LDA(
             k=settings.themes,
             maxIter=settings.updates,
-            subsamplingRate=share,
+            subsamplingRate=1.0,
             learningOffset=1.0,  # the default damps so strongly that a few updates learn little
             # A uniform prior. Under the default, a sparse one, short texts all flock to one theme.
             docConcentration=[1.0],
