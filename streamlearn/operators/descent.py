@@ -4,10 +4,12 @@ The three methods compute the same steps and differ only by rounding:
 
 - `descend_stepwise` reads the batch once per step and suits any model;
 - `descend_on_moments` needs one pass for all steps of a linear regression;
-- `descend_looking_ahead` needs about four for all steps of a narrow logistic regression.
+- `descend_looking_ahead` needs about four for all steps of a narrow logistic regression whose
+  features are of unit scale. Where the steps are too large for that, it costs what the first does.
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -22,6 +24,7 @@ from streamlearn.operators.passes import Passes
 _TANGENT_ERROR = 0.05
 _ROUNDING = 1e-15
 _MAX_STEPS_AHEAD = 64
+_PASSES_TO_CONVERGE = 5
 
 
 @dataclass(frozen=True)
@@ -59,7 +62,8 @@ class Descent:
             return batch.select(*columns)
         draws = [uniform_draw(self.seed, "_row", F.lit(step)) for step in range(self.steps)]
         sampled = F.array(*(draw < self.sample_share for draw in draws)).alias("sampled")
-        return batch.withColumn("_row", F.xxhash64(*batch.columns)).select(*columns, sampled)
+        row = F.xxhash64(*batch.drop("batch_id").columns)
+        return batch.withColumn("_row", row).select(*columns, sampled)
 
 
 def descend_stepwise(
@@ -73,22 +77,46 @@ def descend_stepwise(
     return weights
 
 
-def batch_moments(passes: Passes, dimension: int, descent: Descent) -> np.ndarray:
-    """The sums of products from which the squared error's gradient follows for any weights."""
-    samples = 1 if descent.sample_share == 1 else descent.steps
-    return passes.total(kernels.moments, (samples, dimension + 2, dimension + 2))
+def batch_moments(
+    rows: DataFrame, batch_ids: Sequence[int], dimension: int, descent: Descent
+) -> np.ndarray:
+    """For each batch, the sums of products from which the squared error follows for any weights.
+
+    They take one pass for all the batches, and those of a batch's parts add up.
+    """
+    samples = 1 if descent.sample_share == 1 else descent.steps + 1
+    shape = len(batch_ids), samples * math.comb(dimension + 3, 2)
+    kernel = partial(kernels.by_batch, kernel=kernels.moments, batch_ids=list(batch_ids))
+    return Passes(descent.inputs(rows, "features", "batch_id")).total(kernel, shape)
 
 
 @np.errstate(over="ignore", invalid="ignore")
 def descend_on_moments(weights: np.ndarray, moments: np.ndarray, descent: Descent) -> np.ndarray:
     """Take all steps of a linear regression from `batch_moments`, without reading any row."""
+    matrices = _as_matrices(moments, len(weights))
     for step in range(descent.steps):
-        sums = moments[step % len(moments)]
+        sums = matrices[step % len(matrices)]
         total = sums[:-2, :-2] @ weights - sums[:-2, -2]
         weights = descent.step(weights, step, total, sums[-1, -1])
     return weights
 
 
+@np.errstate(over="ignore", invalid="ignore")
+def mean_squared_error(weights: np.ndarray, moments: np.ndarray) -> float:
+    """Of some weights on a batch, given its `batch_moments`."""
+    residual = np.append(weights, [-1, 0])
+    total = residual @ _as_matrices(moments, len(weights))[-1] @ residual
+    return float(np.maximum(total, 0) / moments[-1])
+
+
+def _as_matrices(moments: np.ndarray, dimension: int) -> np.ndarray:
+    rows, columns = np.triu_indices(dimension + 2)
+    triangles = moments.reshape(-1, len(rows))
+    matrices = np.empty((len(triangles), dimension + 2, dimension + 2))
+    matrices[:, rows, columns] = matrices[:, columns, rows] = triangles
+    return matrices
+
+
 @np.errstate(over="ignore", invalid="ignore")
 def descend_looking_ahead(weights: np.ndarray, passes: Passes, descent: Descent) -> np.ndarray:
     """Solve for the whole path of a logistic descent at once, by Newton's method.
@@ -96,17 +124,18 @@ def descend_looking_ahead(weights: np.ndarray, passes: Passes, descent: Descent)
     One pass measures the gradient and its derivative at a guess of the weights before every
     step. The steps are then replayed on those tangents, which yields much better guesses. A
     step is accepted only once the tangent's error there is provably below rounding. The first
-    open step starts from known weights, so each pass settles at least one. See Lim et al.,
-    "Parallelizing non-linear sequential models over the sequence length", ICLR 2024.
+    open step starts from known weights, so each pass settles at least one. Once the first passes
+    have had their chance, each looks only twice as far ahead as the one before it settled. See Lim
+    et al., "Parallelizing non-linear sequential models over the sequence length", ICLR 2024.
     """
     dimension = len(weights)
     upper = np.triu_indices(dimension)
     slope = np.empty((dimension, dimension))
     guesses = np.tile(weights, (descent.steps, 1))
-    settled = 0
+    settled, passes_taken, reach = 0, 0, _MAX_STEPS_AHEAD
     while settled < descent.steps:
         guesses[settled] = weights
-        ahead = guesses[settled : settled + _MAX_STEPS_AHEAD].copy()
+        ahead = guesses[settled : settled + reach].copy()
         kernel = partial(kernels.logistic_expansions, guesses=ahead, first_step=settled)
         expansions = passes.total(kernel, (len(ahead), dimension + len(upper[0]) + 2))
 
@@ -124,4 +153,7 @@ def descend_looking_ahead(weights: np.ndarray, passes: Passes, descent: Descent)
             current = descent.step(current, step, total, points)
             if exact and step == settled:
                 weights, settled = current, step + 1
+        passes_taken += 1
+        if passes_taken >= _PASSES_TO_CONVERGE:
+            reach = min(2 * (settled - first), _MAX_STEPS_AHEAD)
     return weights

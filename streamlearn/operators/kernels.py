@@ -34,28 +34,61 @@ def pack(blocks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def cluster_totals(block: pa.RecordBatch, models: np.ndarray) -> np.ndarray:
     """For each model and centre: the sum of its nearest points, their number and their cost."""
-    coordinates = np.ascontiguousarray(_matrix(block, "features").T)
+    coordinates = _coordinates(block)
     totals = []
     for centres in models:
-        least = np.full(block.num_rows, np.inf)
-        nearest = np.zeros(block.num_rows, np.intp)
-        for position, centre in enumerate(centres):
-            # Plain differences: a split cluster's twins are too close for the dot-product form.
-            distance = np.square(coordinates - centre[:, None]).sum(axis=0)
-            nearest = np.where(distance < least, position, nearest)
-            least = np.fmin(distance, least)
+        nearest, least = _nearest(coordinates, centres)
         columns = [*coordinates, np.ones(block.num_rows), least]
         totals.append([np.bincount(nearest, column, len(centres)) for column in columns])
     return np.swapaxes(totals, 1, 2)
 
 
+def scatter(block: pa.RecordBatch, models: np.ndarray, means: np.ndarray) -> np.ndarray:
+    """For each model and centre: the summed squared distance of its points from their mean."""
+    coordinates, totals = _coordinates(block), []
+    for centres, own_means in zip(models, means):
+        nearest, _ = _nearest(coordinates, centres)
+        distances = np.square(coordinates - own_means[nearest].T).sum(axis=0)
+        totals.append(np.bincount(nearest, distances, len(centres)))
+    return np.array(totals)
+
+
+def silhouette_sums(block: pa.RecordBatch, clusterings: tuple[np.ndarray, ...]) -> np.ndarray:
+    """For each model, given its clusters' centres, means, variances and sizes."""
+    coordinates, rows, totals = _coordinates(block), np.arange(block.num_rows), []
+    for centres, means, variances, counts in zip(*clusterings):
+        own, _ = _nearest(coordinates, centres)
+        distances = np.square(coordinates - means[:, :, None]).sum(axis=1) + variances[:, None]
+        inside = distances[own, rows] * counts[own] / np.maximum(counts[own] - 1, 1)
+        distances[own, rows] = distances[counts == 0] = np.inf
+        outside = distances.min(axis=0)
+        scores = (outside - inside) / np.maximum(inside, outside)
+        totals.append(scores[(counts[own] > 1) & (inside != outside)].sum())
+    return np.array(totals)
+
+
 def moments(block: pa.RecordBatch) -> np.ndarray:
-    """The sums of all pairwise products of (features, label, 1): for each step's sample if the
-    steps are sampled, else once."""
-    terms = np.column_stack([_matrix(block, "features"), _labels(block), np.ones(block.num_rows)])
+    """The upper triangle of the summed pairwise products of (features, label, 1).
+
+    If the steps are sampled there is one for each step's sample. The last is that of all rows.
+    """
+    terms = _regression_terms(block)
+    rows, columns = np.triu_indices(terms.shape[1])
+    whole = (terms.T @ terms)[None, rows, columns]
     if "sampled" not in block.schema.names:
-        return (terms.T @ terms)[None]
-    return np.array([terms[taken].T @ terms[taken] for taken in _matrix(block, "sampled").T])
+        return whole
+    taken = _matrix(block, "sampled").T.astype(float)
+    return np.vstack([taken @ (terms[:, rows] * terms[:, columns]), whole])
+
+
+def by_batch(block: pa.RecordBatch, kernel: Kernel, batch_ids: list[int]) -> np.ndarray:
+    """A kernel's sums for each of the ascending batches to which the rows belong."""
+    places = np.searchsorted(batch_ids, block["batch_id"].to_numpy())
+    present = np.unique(places)
+    found = np.array([kernel(block.filter(places == place)) for place in present])
+    totals = np.zeros((len(batch_ids), *found.shape[1:]))
+    totals[present] = found
+    return totals
 
 
 def gradient(block: pa.RecordBatch, weights: np.ndarray, step: int, logistic: bool) -> np.ndarray:
@@ -97,24 +130,67 @@ def losses(block: pa.RecordBatch, models: np.ndarray, logistic: bool) -> np.ndar
     return np.array(totals)
 
 
+def moments_by_key(blocks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each run of rows with one `key`, the bytes of its `moments`."""
+    for block in filter(len, blocks):
+        terms = np.ascontiguousarray(_regression_terms(block).T)
+        rows, columns = np.triu_indices(len(terms))
+        keys, starts = np.unique(block["key"].to_numpy(), return_index=True)
+        sums = np.add.reduceat(terms[rows] * terms[columns], starts, axis=1).T
+        content = [None, pa.py_buffer(sums.tobytes())]
+        packed = pa.Array.from_buffers(pa.binary(8 * len(rows)), len(keys), content)
+        yield pa.record_batch({"key": keys, "sums": packed.cast(pa.binary())})
+
+
 def ridge_solutions(
     blocks: Iterable[pa.RecordBatch], dimension: int, penalty: float
 ) -> Iterator[pa.RecordBatch]:
-    """Solve one small regression per row, returning its key and its weights.
-
-    A row holds the key, the upper triangle of the `sums` of all pairwise products of (features,
-    label), and the number of `rows` behind them.
-    """
-    rows, columns = np.triu_indices(dimension + 1)
-    for block in filter(len, blocks):
-        means = np.empty((block.num_rows, dimension + 1, dimension + 1))
-        triangles = _matrix(block, "sums") / block["rows"].to_numpy()[:, None]
-        means[:, rows, columns] = means[:, columns, rows] = triangles
-        penalised = means[:, :-1, :-1] + penalty * np.eye(dimension)
-        weights = np.linalg.solve(penalised, means[:, :-1, -1:])
+    """Solve one small regression for each key, given rows of `moments_by_key` in key order."""
+    rows, columns = np.triu_indices(dimension + 2)
+    for keys, sums in _summed_by_key(blocks):
+        means = np.empty((len(keys), dimension + 2, dimension + 2))
+        means[:, rows, columns] = means[:, columns, rows] = sums / sums[:, -1:]
+        penalised = means[:, :-2, :-2] + penalty * np.eye(dimension)
+        weights = np.linalg.solve(penalised, means[:, :-2, -2:-1])
         offsets = np.arange(0, weights.size + 1, dimension, dtype=np.int32)
         lists = pa.ListArray.from_arrays(offsets, weights.ravel())
-        yield pa.record_batch({"key": block[0].cast(pa.int64()), "weights": lists})
+        yield pa.record_batch({"key": keys, "weights": lists})
+
+
+def _summed_by_key(blocks: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """A block's last key is held back, since its rows may go on in the next."""
+    held = None
+    for block in filter(len, blocks):
+        keys = block["key"].to_numpy()
+        sums = np.frombuffer(b"".join(block["sums"].to_pylist())).reshape(len(keys), -1)
+        if held is not None:
+            keys, sums = map(np.concatenate, zip(held, (keys, sums)))
+        keys, starts = np.unique(keys, return_index=True)
+        sums = np.add.reduceat(sums, starts)
+        held = keys[-1:], sums[-1:]
+        yield keys[:-1], sums[:-1]
+    if held is not None:
+        yield held
+
+
+def _coordinates(block: pa.RecordBatch) -> np.ndarray:
+    return np.ascontiguousarray(_matrix(block, "features").T)
+
+
+def _nearest(coordinates: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each point's nearest centre, the first of several, and its squared distance."""
+    least = np.full(coordinates.shape[1], np.inf)
+    nearest = np.zeros(len(least), np.intp)
+    for position, centre in enumerate(centres):
+        # Plain differences: a split cluster's twins are too close for the dot-product form.
+        distance = np.square(coordinates - centre[:, None]).sum(axis=0)
+        nearest = np.where(distance < least, position, nearest)
+        least = np.fmin(distance, least)
+    return nearest, least
+
+
+def _regression_terms(block: pa.RecordBatch) -> np.ndarray:
+    return np.column_stack([_matrix(block, "features"), _labels(block), np.ones(block.num_rows)])
 
 
 def _unpack(blocks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -21,6 +21,7 @@ from streamlearn.operators.descent import (
     descend_looking_ahead,
     descend_on_moments,
     descend_stepwise,
+    mean_squared_error,
 )
 from streamlearn.operators.passes import Passes, repeated_passes
 from streamlearn.operators.scoring import counts_dot, with_scores
@@ -34,7 +35,7 @@ MAX_LOOK_AHEAD_DIMENSION = 24
 @dataclass(frozen=True)
 class _OnlineLinearModel:
     """With `measured`, each state also tells how the weights did on the batch before and after
-    learning from it, at the cost of one more pass."""
+    learning from it."""
 
     dimension: int
     descent: Descent = Descent()
@@ -77,22 +78,31 @@ class _OnlineLinearModel:
 class OnlineLinearRegression(_OnlineLinearModel):
     """Predicts a real `label` from `features`; its loss is the squared error."""
 
+    state_schema = f"{_OnlineLinearModel.state_schema}, sums array<double>"
+
+    @property
+    def learns_from_sums(self) -> bool:
+        return self.dimension <= MAX_MOMENTS_DIMENSION
+
     def predict(self, stretch: Stretch[State]) -> DataFrame:
         return stretch.rows.withColumn("prediction", dot(F.col("features"), self._weights(stretch)))
 
-    @contextmanager
-    def _passes(self, batch: DataFrame) -> Iterator[Passes]:
-        if self.dimension <= MAX_MOMENTS_DIMENSION:
-            yield Passes(self.descent.inputs(batch, "features"))
-        else:
-            with super()._passes(batch) as passes:
-                yield passes
+    def update(self, state: State, batch: DataFrame) -> State:
+        if self.learns_from_sums:
+            return _update_by_sums(self, state, batch)
+        return super().update(state, batch)
 
-    def _descend(self, weights: np.ndarray, passes: Passes) -> np.ndarray:
-        if self.dimension > MAX_MOMENTS_DIMENSION:
-            return super()._descend(weights, passes)
-        moments = batch_moments(passes, self.dimension, self.descent)
-        return descend_on_moments(weights, moments, self.descent)
+    def sums_by_batch(self, rows: DataFrame, batch_ids: Sequence[int]) -> np.ndarray:
+        return batch_moments(rows, batch_ids, self.dimension, self.descent)
+
+    def update_on_sums(self, state: State, sums: np.ndarray) -> State:
+        before = np.array(state[0]["weights"])
+        after = descend_on_moments(before, sums, self.descent)
+        row = {"weights": after.tolist(), "sums": sums.tolist()}
+        if self.measured:
+            old, new = (mean_squared_error(weights, sums) for weights in (before, after))
+            row |= {"points": int(sums[-1]), "loss_before": old, "loss_after": new}
+        return [row]
 
 
 class OnlineLogisticRegression(_OnlineLinearModel):
@@ -129,23 +139,35 @@ class StepSizeComparison:
     step_sizes: Sequence[float]
     steps: int
 
-    state_schema = "step_size double, weights array<double>"
+    state_schema = "step_size double, weights array<double>, sums array<double>"
+    learns_from_sums = True
 
     @property
     def start(self) -> State:
         return [{"step_size": size, "weights": [0.0] * self.dimension} for size in self.step_sizes]
 
     def update(self, state: State, batch: DataFrame) -> State:
-        whole = Descent(self.steps)
-        moments = batch_moments(Passes(whole.inputs(batch, "features")), self.dimension, whole)
+        return _update_by_sums(self, state, batch)
+
+    def sums_by_batch(self, rows: DataFrame, batch_ids: Sequence[int]) -> np.ndarray:
+        return batch_moments(rows, batch_ids, self.dimension, Descent(self.steps))
+
+    def update_on_sums(self, state: State, sums: np.ndarray) -> State:
         models = []
         for model in state:
-            descent = Descent(self.steps, model["step_size"])
-            weights = descend_on_moments(np.array(model["weights"]), moments, descent)
-            models.append({"step_size": model["step_size"], "weights": weights.tolist()})
+            size, before = model["step_size"], np.array(model["weights"])
+            weights = descend_on_moments(before, sums, Descent(self.steps, size))
+            models.append({"step_size": size, "weights": weights.tolist(), "sums": sums.tolist()})
         return models
 
 
+def _update_by_sums(
+    learner: OnlineLinearRegression | StepSizeComparison, state: State, batch: DataFrame
+) -> State:
+    (sums,) = learner.sums_by_batch(batch.withColumn("batch_id", F.lit(0)), [0])
+    return learner.update_on_sums(state, sums)
+
+
 @dataclass(frozen=True)
 class Fit:
     """How weights do on some points: their mean `loss`, None without points, and their hits."""

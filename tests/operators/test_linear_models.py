@@ -60,3 +60,16 @@ def test_an_empty_sample_leaves_the_weights(spark):
 def test_impossible_steps_are_refused(settings):
     with pytest.raises(ValueError):
         Descent(**settings)
+
+
+def test_looking_ahead_stops_where_it_does_not_pay(spark, monkeypatch):
+    guesses, total = [], Passes.total
+
+    def noting_the_guesses(passes, kernel, shape):
+        guesses.append(shape[0])
+        return total(passes, kernel, shape)
+
+    monkeypatch.setattr(Passes, "total", noting_the_guesses)
+    weights_after(OnlineLogisticRegression(4, Descent(steps=30)), batch(spark, scale=30)[0])
+    assert len(guesses) <= 30
+    assert sum(guesses) <= 7 * 30
