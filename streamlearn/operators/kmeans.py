@@ -162,24 +162,48 @@ class ForgettingComparison:
         ]
 
 
-def fit_clusters(points: DataFrame, start: State, iterations: int) -> State:
-    """Lloyd's algorithm from given centres; a centre without points stays where it is.
+def fit_clusters(points: DataFrame, starts: Sequence[State], iterations: int) -> list[State]:
+    """Lloyd's algorithm from each of some sets of centres, all of which share their passes.
 
-    Each returned cluster has its number of `points`, also as its `weight`, and their `cost`.
+    A centre without points stays where it is. Each returned cluster has its number of `points`,
+    also as its `weight`, their `mean` and their `cost`.
     """
-    clusters = start
+    models = list(starts)
     with repeated_passes(points.select("features")) as passes:
-        (totals,) = _totals(passes, [clusters])
+        totals = _totals(passes, models)
         for _ in range(iterations):
-            old = _centres_of(clusters)
-            centres = _means(totals.sums, totals.counts, where=totals.counts > 0, otherwise=old)
-            if np.array_equal(centres, old):  # every further iteration would be the same
+            moved = [
+                [{**row, "centre": mean} for row, mean in zip(model, total.means(model).tolist())]
+                for model, total in zip(models, totals)
+            ]
+            if moved == models:  # every further iteration would be the same
                 break
-            clusters = [{**row, "centre": c} for row, c in zip(clusters, centres.tolist())]
-            (totals,) = _totals(passes, [clusters])
+            models, totals = moved, _totals(passes, moved)
     return [
-        {**row, "weight": count, "points": int(count), "cost": cost}
-        for row, count, cost in zip(clusters, totals.counts.tolist(), totals.costs.tolist())
+        [
+            {**row, "weight": count, "points": int(count), "mean": mean, "cost": cost}
+            for row, count, mean, cost in zip(
+                model, total.counts.tolist(), total.means(model).tolist(), total.costs.tolist()
+            )
+        ]
+        for model, total in zip(models, totals)
+    ]
+
+
+def silhouettes(points: DataFrame, models: Sequence[State]) -> list[float | None]:
+    """The mean silhouette, by squared distances, of each result of `fit_clusters` on its points.
+
+    It is None with fewer than two clusters that have points. No two points are compared: a point's
+    mean distance to a cluster is that to the cluster's mean, plus the cluster's variance.
+    """
+    passes, centres = Passes(points.select("features")), _stacked(models, "centre", np.inf)
+    counts, means = _stacked(models, "points", 0), _stacked(models, "mean", np.inf)
+    scatter = passes.total(partial(kernels.scatter, models=centres, means=means), counts.shape)
+    variances = scatter / np.maximum(counts, 1)
+    kernel = partial(kernels.silhouette_sums, clusterings=(centres, means, variances, counts))
+    return [
+        total / sizes.sum() if np.count_nonzero(sizes) > 1 else None
+        for total, sizes in zip(passes.total(kernel, (len(models),)), counts)
     ]
 
 
@@ -195,12 +219,26 @@ class _Totals:
     def mean_cost(self) -> float:
         return float(self.costs.sum() / self.counts.sum())
 
+    def means(self, clusters: State) -> np.ndarray:
+        """Each cluster's mean, or its centre if it has no points."""
+        return _means(self.sums, self.counts, self.counts > 0, otherwise=_centres_of(clusters))
+
+
+def _stacked(models: Sequence[State], field: str, filler: float) -> np.ndarray:
+    """A field by model and cluster. Models with fewer clusters than others are filled up."""
+    shape = len(models), max(map(len, models)), *np.shape(models[0][0][field])
+    values = np.full(shape, filler, float)
+    for row, model in zip(values, models):
+        row[: len(model)] = [cluster[field] for cluster in model]
+    return values
+
 
 def _totals(passes: Passes, models: Sequence[State]) -> list[_Totals]:
-    centres = np.array([_centres_of(model) for model in models])
+    centres = _stacked(models, "centre", np.inf)
     shape = (*centres.shape[:2], centres.shape[2] + 2)
     totals = passes.total(partial(kernels.cluster_totals, models=centres), shape)
-    return [_Totals(model[:, :-2], model[:, -2], model[:, -1]) for model in totals]
+    totals = [total[: len(model)] for total, model in zip(totals, models)]
+    return [_Totals(total[:, :-2], total[:, -2], total[:, -1]) for total in totals]
 
 
 def _moved(clusters: State, totals: _Totals, forgetting: Forgetting) -> State:

@@ -36,7 +36,19 @@ class Stretch(Generic[Model]):
         return constant(values, f"array<{data_type}>")[self.position]
 
 
-def in_force(rows: DataFrame, moment: str, takeovers: Takeovers) -> Takeovers:
+def in_passes(items: Sequence[int]) -> Iterator[Sequence[int]]:
+    """Cut a list of batches or rounds into as many as one pass can carry models for."""
+    return (items[low : low + MODELS_PER_PASS] for low in range(0, len(items), MODELS_PER_PASS))
+
+
+def stretch_of(
+    rows: DataFrame, moment: str, starts: Sequence[int], models: Sequence[Model | None]
+) -> Stretch[Model]:
+    """The stretch in which each model but the first takes over at one of the ascending `starts`."""
+    return Stretch(rows, models, starts_reached(moment, starts))
+
+
+def _in_force(rows: DataFrame, moment: str, takeovers: Takeovers) -> Takeovers:
     """Leave out, if there are many, the takeovers that apply before or after all of the rows."""
     if len(takeovers) <= _FEW_MODELS:
         return takeovers
@@ -57,7 +69,7 @@ def stretches(
 
     `load` turns a stretch's versions into models when it is reached.
     """
-    takeovers = in_force(rows, moment, takeovers)
+    takeovers = _in_force(rows, moment, takeovers)
     starts = [start for start, _ in takeovers]
     versions = [None, *(version for _, version in takeovers)]
     for low in range(0, len(versions), MODELS_PER_PASS):
@@ -67,5 +79,4 @@ def stretches(
             within = within.where(F.col(moment) >= starts[low - 1])
         if high < len(versions):
             within = within.where(F.col(moment) < starts[high - 1])
-        position = starts_reached(moment, starts[low : high - 1])
-        yield Stretch(within, load(versions[low:high]), position)
+        yield stretch_of(within, moment, starts[low : high - 1], load(versions[low:high]))

@@ -1,7 +1,10 @@
 """K-means on the vectors of `vector_lines`, tested on the labelled points of `point_lines`."""
 
+from concurrent.futures import ThreadPoolExecutor, wait
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from streamlearn.execution import cached
 from streamlearn.models import State, small_frame
 from streamlearn.operators.cluster_reports import (
     farthest_points,
@@ -16,6 +19,7 @@ from streamlearn.operators.kmeans import (
     clusters_at,
     fit_clusters,
     random_clusters,
+    silhouettes,
     with_nearest,
 )
 from streamlearn.operators.numeric_lines import check_features
@@ -66,7 +70,7 @@ def online_kmeans_random_start(spark: SparkSession, data_dir: str, seed: int = 0
     learner = OnlineKMeans(
         random_clusters(4, CLUSTER_DIMENSION, START_WEIGHT, seed), LATEST_BATCH_ONLY
     )
-    vectors = line_stream(Tables(spark, data_dir, throttle=False), "vector_lines")
+    vectors = line_stream(Tables(spark, data_dir), "vector_lines")
     states = trained("online_kmeans_random_start", vectors, learner).read(with_start=True)
     return states.selectExpr("state_no", "cluster_no", *XYZ, "weight")
 
@@ -89,7 +93,7 @@ def kmeans_half_life_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kmeans_decay_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run three rates of forgetting side by side, and see how well each fits the next batch."""
-    tables, pcts = Tables(spark, data_dir, throttle=False), [0, 50, 100]
+    tables, pcts = Tables(spark, data_dir), [0, 50, 100]
     rates = [Forgetting(pct / 100) for pct in pcts]
     learner = ForgettingComparison(start_centres(tables, "near"), rates)
     states = trained("kmeans_decay_comparison", line_stream(tables, "vector_lines"), learner).read()
@@ -106,7 +110,7 @@ def kmeans_score_against_live_state(spark: SparkSession, data_dir: str) -> DataF
     Scoring joins in as soon as there is a first update, so it never serves untrained centres
     while training data is waiting. Which state a line then meets is a matter of timing.
     """
-    tables = Tables(spark, data_dir, throttle=False)
+    tables = Tables(spark, data_dir)
     learner = OnlineKMeans(start_centres(tables, "near"), LATEST_BATCH_ONLY)
     model = OnlineModel(learner, new_job(spark, "kmeans_live_training"))
     scoring_job = new_job(spark, "kmeans_live_scoring")
@@ -116,10 +120,12 @@ def kmeans_score_against_live_state(spark: SparkSession, data_dir: str) -> DataF
     def assign(rows: DataFrame, clusters: State) -> DataFrame:
         return with_nearest(rows, clusters).select(*LINE_KEY, "label", "state_no", *_NEAREST)
 
-    training = model.train(line_stream(tables, "vector_lines"))
-    while not committed.batch_ids() and not training.awaitTermination(0.05):
-        committed.refresh()
-    run_until(training, serve_latest_state(points, committed, assign, scoring_job))
+    with ThreadPoolExecutor(1) as thread:
+        training = thread.submit(model.train, line_stream(tables, "vector_lines"))
+        while not committed.batch_ids() and wait([training], timeout=0.05).not_done:
+            committed.refresh()
+        run_until(serve_latest_state(points, committed, assign, scoring_job))
+        training.result()
     return scoring_job.output.read()
 
 
@@ -128,7 +134,7 @@ def kmeans_embedding_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Embeddings have no timestamps, so their ids deal them out to four batches.
     """
-    tables, clusters, dimension, batches = Tables(spark, data_dir, throttle=False), 4, 64, 4
+    tables, clusters, dimension, batches = Tables(spark, data_dir), 4, 64, 4
 
     def checked(embeddings: DataFrame) -> DataFrame:
         features = F.col("embedding").cast("array<double>").alias("features")
@@ -141,7 +147,7 @@ def kmeans_embedding_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         start = clusters_at([row.features for row in first], START_WEIGHT)
         learner = OnlineKMeans(start, Forgetting(0.5))
         vectors = checked(tables.stream("embeddings"))
-        final = trained("kmeans_embedding_stream", vectors, learner, key=["vec_id"]).read_latest()
+        final = trained("kmeans_embedding_stream", vectors, learner, key=()).read_latest()
     coordinates = F.posexplode("centre").alias("dim_no", "coordinate")
     return final.select("cluster_no", coordinates, "weight")
 
@@ -159,13 +165,35 @@ def kmeans_batch_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit 32 centres on all vectors, and store them as a starting set for online clustering."""
     tables, folder = Tables(spark, data_dir), run_folder(spark, "kmeans_batch_fit")
     vectors = valid_lines(tables, "vector_lines")
-    fitted = fit_clusters(vectors, start_centres(tables, "wide"), iterations=20)
+    (fitted,) = fit_clusters(vectors, [start_centres(tables, "wide")], iterations=20)
     sets = Ledger(folder / "start_centres.parquet", SCHEMAS["start_centres"])
     sets.put("fitted", [{**cluster, "set_name": "fitted"} for cluster in fitted])
     clusters = small_frame(spark, fitted, f"{CLUSTER_SCHEMA}, cost double")
     return clusters.selectExpr("cluster_no", *XYZ, "points", "cost")
 
 
+def choose_cluster_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster all vectors into 2 to 8 clusters, and mark the count with the best silhouette."""
+    tables, counts = Tables(spark, data_dir), range(2, 9)
+    wide = start_centres(tables, "wide")
+    starts = [[row for row in wide if row["cluster_no"] < count] for count in counts]
+    with cached(valid_lines(tables, "vector_lines").select("features")) as vectors:
+        models = fit_clusters(vectors, starts, iterations=20)
+        ratings = dict(zip(counts, silhouettes(vectors, models)))
+    rated = [count for count in counts if ratings[count] is not None]
+    best = max(rated, key=lambda count: round(ratings[count], 10), default=None)
+    records = [
+        {
+            "k": count,
+            "cost": sum(cluster["cost"] for cluster in model),
+            "silhouette": ratings[count],
+            "is_best": count == best,
+        }
+        for count, model in zip(counts, models)
+    ]
+    return small_frame(spark, records, "k int, cost double, silhouette double, is_best boolean")
+
+
 def kmeans_assign_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign a stream of labelled points to the nearest of 32 fixed centres."""
     tables = Tables(spark, data_dir)
@@ -194,18 +222,18 @@ def preview_each_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _assigned_online(name: str, spark: SparkSession, data_dir: str) -> DataFrame:
-    tables, job = Tables(spark, data_dir, throttle=False), new_job(spark, name)
+    tables, job = Tables(spark, data_dir), new_job(spark, name)
     model = OnlineModel(OnlineKMeans(start_centres(tables, "near"), LATEST_BATCH_ONLY), job)
     vectors, points = line_stream(tables, "vector_lines"), line_stream(tables, "point_lines")
     both = training_and_test(vectors, points)
-    model.train_and_predict(both, [*LINE_KEY, "batch_id", "label", *_NEAREST]).awaitTermination()
+    model.train_and_predict(both, [*LINE_KEY, "batch_id", "label", *_NEAREST])
     return job.output.read()
 
 
 def _centre_history(
     name: str, spark: SparkSession, data_dir: str, forgetting: Forgetting
 ) -> DataFrame:
-    tables = Tables(spark, data_dir, throttle=False)
+    tables = Tables(spark, data_dir)
     learner = OnlineKMeans(start_centres(tables, "near"), forgetting)
     states = trained(name, line_stream(tables, "vector_lines"), learner).read()
     return states.selectExpr("batch_id", "cluster_no", *XYZ, "weight", "points")

@@ -89,7 +89,7 @@ def sampled_gradient_regression(
 
 def online_text_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update a text classifier from `topic-0` each minute, never refitting, and score `input`."""
-    tables, job = Tables(spark, data_dir, throttle=False), new_job(spark, "online_text_classifier")
+    tables, job = Tables(spark, data_dir), new_job(spark, "online_text_classifier")
     both = training_and_test(
         check_labelled_lines(tables.training_messages.stream(["topic-0"]), classes=2),
         check_messages(tables.input_messages.stream(["input"])),
@@ -97,12 +97,12 @@ def online_text_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     counted = with_bucket_counts(both).withColumn("batch_id", period_of("msg_ts", 60)).drop("words")
     model = OnlineModel(OnlineTextClassifier(BUCKETS, Descent(steps=10)), job, key=RECORD_KEY)
     columns = ["msg_partition", "msg_offset", "batch_id", "p_positive", "prediction"]
-    model.train_and_predict(counted, columns).awaitTermination()
+    model.train_and_predict(counted, columns)
     return job.output.read().withColumnRenamed("batch_id", "minute_id")
 
 
 def _training_stream(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
-    return line_stream(Tables(spark, data_dir, throttle=False), feed, TRAINING)
+    return line_stream(Tables(spark, data_dir), feed, TRAINING)
 
 
 def _predicted(
@@ -110,8 +110,8 @@ def _predicted(
 ) -> DataFrame:
     job = new_job(spark, name)
     # Both folders lie in one table, so one scan of it yields both streams.
-    lines = line_stream(Tables(spark, data_dir, throttle=False), feed, TRAINING, TEST)
+    lines = line_stream(Tables(spark, data_dir), feed, TRAINING, TEST)
     both = lines.withColumn("is_training", F.col("folder") == TRAINING)
     columns = [*LINE_KEY, "batch_id", "label", *scores]
-    OnlineModel(learner, job).train_and_predict(both, columns).awaitTermination()
+    OnlineModel(learner, job).train_and_predict(both, columns)
     return job.output.read()

@@ -28,5 +28,5 @@ def trained(
 ) -> StateHistory:
     """Let a new online model learn from a stream, and return the states that it went through."""
     model = OnlineModel(learner, new_job(training.sparkSession, name), key)
-    model.train(training).awaitTermination()
+    model.train(training)
     return model.states

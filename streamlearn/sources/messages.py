@@ -1,16 +1,20 @@
 """Message topics. Jobs see the same record columns whether a broker or a table holds them."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Protocol
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession, functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from streamlearn.models import Record, small_frame
 from streamlearn.schemas import RECORD_SCHEMA
 from streamlearn.sources.parquet import read_parquet, stream_parquet
+from streamlearn.storage.ledger import Ledger
 from streamlearn.storage.locations import Location
 
+OFFSET_SCHEMA = "topic string, msg_partition int, last_offset bigint"
+
 # The record columns, under the names that Spark's Kafka connector gives them.
 _KAFKA_COLUMNS = {
     "topic": "topic",
@@ -22,6 +26,7 @@ _KAFKA_COLUMNS = {
     "timestampType": "ts_type",
 }
 _STAMPED_BY_SENDER = 0
+_PARTITION = ["topic", "msg_partition"]
 # A stream takes in this many records per core and micro-batch, so a backlog is committed in pieces.
 _TRIGGER_RECORDS_PER_CORE = 1_000_000
 
@@ -29,32 +34,40 @@ _TRIGGER_RECORDS_PER_CORE = 1_000_000
 class Messages(Protocol):
     """A set of topics. Where no topics are named, all of them are read."""
 
-    def read(self, topics: Sequence[str] = (), since: int | None = None) -> DataFrame:
-        """The records that are there now: all, or those stamped from epoch second `since` on."""
+    def read(self, topics: Sequence[str] = ()) -> DataFrame:
+        """The records that are there now, from the first offset on."""
 
     def stream(self, topics: Sequence[str] = ()) -> DataFrame:
         """The records from the first offset on, as a stream."""
 
+    def stream_new(self, topics: Sequence[str], job_folder: Location) -> DataFrame:
+        """The records that arrive after a job's first start, also while it is down, as a stream."""
+
     def publish(self, records: DataFrame, topic: str) -> None:
         """Append rows of `msg_key` and `msg_value` to a topic."""
 
 
 @dataclass(frozen=True)
 class TableMessages:
-    """Topics held as a Parquet table of records. See `stream_parquet` for the two switches."""
+    """Topics held as a Parquet table of records. `spread` is that of `read_parquet`."""
 
     table: Location
     spread: bool = False
-    throttle: bool = True
 
-    def read(self, topics: Sequence[str] = (), since: int | None = None) -> DataFrame:
+    def read(self, topics: Sequence[str] = ()) -> DataFrame:
         records = read_parquet(self.table, RECORD_SCHEMA, self.spread)
-        return _stamped_since(_of_topics(records, topics), since)
+        return _of_topics(records, topics)
 
     def stream(self, topics: Sequence[str] = ()) -> DataFrame:
-        records = stream_parquet(self.table, RECORD_SCHEMA, self.spread, self.throttle)
+        records = stream_parquet(self.table, RECORD_SCHEMA, self.spread)
         return _of_topics(records, topics)
 
+    def stream_new(self, topics: Sequence[str], job_folder: Location) -> DataFrame:
+        starts = Ledger(job_folder / "start", OFFSET_SCHEMA)
+        if "offsets" not in starts:
+            starts.put("offsets", last_offsets(self.read(topics)))
+        return beyond(self.stream(topics), starts.get("offsets"))
+
     def publish(self, records: DataFrame, topic: str) -> None:
         """New records get offsets above all earlier ones. A topic has one writer at a time."""
         self.table.make_folder()
@@ -81,18 +94,19 @@ class KafkaMessages:
     options: Mapping[str, str] = field(default_factory=dict)
     connector: str = "kafka"
 
-    def read(self, topics: Sequence[str] = (), since: int | None = None) -> DataFrame:
-        reader = self.spark.read
-        if since is not None:  # the broker skips ahead; stamps that are out of order remain
-            reader = reader.options(
-                startingTimestamp=since * 1000, startingOffsetsByTimestampStrategy="latest"
-            )
-        return _stamped_since(self._load(reader, topics), since)
+    def read(self, topics: Sequence[str] = ()) -> DataFrame:
+        # Where a stream is to start has no bearing on a read.
+        options = {k: v for k, v in self.options.items() if not k.lower().startswith("starting")}
+        return replace(self, options=options)._load(self.spark.read, topics)
 
     def stream(self, topics: Sequence[str] = ()) -> DataFrame:
         limit = self.spark.sparkContext.defaultParallelism * _TRIGGER_RECORDS_PER_CORE
         return self._load(self.spark.readStream.option("maxOffsetsPerTrigger", limit), topics)
 
+    def stream_new(self, topics: Sequence[str], job_folder: Location) -> DataFrame:
+        """The connector notes the first offsets in the job's checkpoint."""
+        return replace(self, options={**self.options, "startingOffsets": "latest"}).stream(topics)
+
     def publish(self, records: DataFrame, topic: str) -> None:
         rows = records.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
         rows.write.save(format=self.connector, mode="append", **self._options(topic=topic))
@@ -107,11 +121,21 @@ class KafkaMessages:
         return {"kafka.bootstrap.servers": self.servers, **defaults, **self.options}
 
 
-def _of_topics(records: DataFrame, topics: Sequence[str]) -> DataFrame:
-    return records.where(F.col("topic").isin(list(topics))) if topics else records
+def last_offsets(records: DataFrame, earlier: Sequence[Record] = ()) -> list[Record]:
+    """The `last_offset` of each topic's partitions; that of `earlier` for one without records."""
+    found = records.groupBy(_PARTITION).agg(F.max("msg_offset").alias("last_offset")).collect()
+    ends = [*earlier, *(row.asDict() for row in found)]
+    return list({(end["topic"], end["msg_partition"]): end for end in ends}.values())
 
 
-def _stamped_since(records: DataFrame, second: int | None) -> DataFrame:
-    if second is None:
+def beyond(records: DataFrame, offsets: Sequence[Record]) -> DataFrame:
+    """The records that come after `last_offsets`, which has one row for each partition."""
+    if not offsets:
         return records
-    return records.where(F.col("msg_ts") >= F.timestamp_seconds(F.lit(second)))
+    ends = F.broadcast(small_frame(records.sparkSession, offsets, OFFSET_SCHEMA))
+    is_new = "last_offset IS NULL OR msg_offset > last_offset"
+    return records.join(ends, _PARTITION, "left").where(is_new).select(records.columns)
+
+
+def _of_topics(records: DataFrame, topics: Sequence[str]) -> DataFrame:
+    return records.where(F.col("topic").isin(list(topics))) if topics else records

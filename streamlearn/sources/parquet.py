@@ -2,7 +2,8 @@
 
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from streamlearn.storage.locations import Location, java_class
@@ -19,17 +20,15 @@ def read_parquet(table: Location, schema: StructType | str, spread: bool = False
     return _spread(rows, table) if spread else rows
 
 
-def stream_parquet(
-    table: Location, schema: StructType | str, spread: bool = False, throttle: bool = True
-) -> DataFrame:
-    """Read a table's present and future files as a stream.
+def throttled(spark: SparkSession) -> DataStreamReader:
+    """A reader of files whose micro-batches have a bounded size."""
+    cores = spark.sparkContext.defaultParallelism
+    return spark.readStream.option("maxBytesPerTrigger", cores * _TRIGGER_BYTES_PER_CORE)
 
-    Without `throttle`, all files that are waiting go into one micro-batch.
-    """
-    reader = table.spark.readStream.schema(schema)
-    if throttle:
-        cores = table.spark.sparkContext.defaultParallelism
-        reader = reader.option("maxBytesPerTrigger", cores * _TRIGGER_BYTES_PER_CORE)
+
+def stream_parquet(table: Location, schema: StructType | str, spread: bool = False) -> DataFrame:
+    """Read a table's present and future files as a stream."""
+    reader = throttled(table.spark).schema(schema)
     # A file stream accepts folders and patterns only, so one file is given as a pattern.
     path = re.sub(r"([^/]+)$", r"{\1}", table.path) if table.is_file() else table.path
     rows = reader.parquet(path)

@@ -31,29 +31,28 @@ SCHEMAS = {
 class Tables:
     """A folder that holds each table as `<name>.parquet`, a file or a folder of files.
 
-    `spread` and `throttle` are those of `stream_parquet`.
+    `spread` is that of `read_parquet`.
     """
 
     spark: SparkSession
     folder: str
     spread: bool = True
-    throttle: bool = True
 
     def read(self, name: str) -> DataFrame:
         return read_parquet(self._location(name), SCHEMAS[name], self.spread)
 
     def stream(self, name: str) -> DataFrame:
-        return stream_parquet(self._location(name), SCHEMAS[name], self.spread, self.throttle)
+        return stream_parquet(self._location(name), SCHEMAS[name], self.spread)
 
     @property
     def input_messages(self) -> TableMessages:
         """The topics with texts to score."""
-        return TableMessages(self._location("input_messages"), self.spread, self.throttle)
+        return TableMessages(self._location("input_messages"), self.spread)
 
     @property
     def training_messages(self) -> TableMessages:
         """The topics with `label;text` lines."""
-        return TableMessages(self._location("training_messages"), self.spread, self.throttle)
+        return TableMessages(self._location("training_messages"), self.spread)
 
     @property
     def registry(self) -> ModelRegistry:

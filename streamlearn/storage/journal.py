@@ -1,6 +1,6 @@
 """The rows that an online model has been given, parsed once and laid out for their readers."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import StructType
@@ -8,53 +8,77 @@ from pyspark.sql.types import StructType
 from streamlearn.storage.locations import Location
 from streamlearn.storage.tables import AppendTable
 
-_TEST, _REJECTED = "test", "rejected"
+_TRAINING, _TEST, _REJECTED = "training", "test", "rejected"
 
 
 class Journal:
-    """One part per micro-batch, with a folder for each training batch in it, one for the rows to
-    predict and one for the rejects.
+    """One part per micro-batch, with a folder for each training batch in it, one for each batch
+    of rows to predict and one for the rejects.
 
     A pass therefore reads only the rows that it needs, no executor has to hold a backlog of any
-    size, and a batch can be learnt again when late rows arrive. Rows are identified by `key`.
+    size, and a batch can be learnt again when late rows arrive. A row that is in several parts
+    counts once if there is a `key` to know it by.
     """
 
     def __init__(self, folder: Location, schema: StructType, key: Sequence[str]):
         self._table = AppendTable(folder)
         self._schema = schema
         self._key = list(key)
+        self._parts_of: dict[int, list[int]] = {}
+        self.last_part = -1
+        for part in self._table.parts():
+            self._take_note_of(part)
 
-    def add(self, rows: DataFrame, part: int) -> list[int]:
-        """Store checked rows with `is_training` and `batch_id`; return their training batches."""
-        section = (
-            F.when(F.isnotnull("reason"), _REJECTED)
-            .when(F.col("is_training"), F.col("batch_id").cast("string"))
-            .otherwise(_TEST)
-        )
-        self._table.append(rows.withColumn("section", section), part, partition_by=["section"])
-        sections = {name.removeprefix("section=") for name in self._table.part(part).names()}
-        return sorted(map(int, sections - {_TEST, _REJECTED}))
+    def add(self, rows: DataFrame, part: int) -> None:
+        """Store checked rows that have `is_training` and `batch_id`, unless the part exists."""
+        kind = F.when(F.col("is_training"), _TRAINING).otherwise(_TEST)
+        batch = F.concat_ws("_", kind, "batch_id")
+        section = F.when(F.isnull("reason"), batch).otherwise(_REJECTED)
+        # Without the rebalance, every task would write a file for every batch.
+        sectioned = rows.withColumn("section", section).hint("rebalance", "section")
+        self._table.append(sectioned, part, partition_by=["section"])
+        if part > self.last_part:
+            self._take_note_of(part)
+
+    def training_batches(self) -> dict[int, int]:
+        """The training batches, ascending, each with the last part that has rows of it."""
+        return {batch_id: self._parts_of[batch_id][-1] for batch_id in sorted(self._parts_of)}
 
-    def batch(self, batch_id: int, parts: Sequence[int]) -> DataFrame:
-        """A training batch's rows in some parts. A row that is in several counts once."""
-        paths = self._paths(batch_id, parts)
-        rows = self._read(paths)
-        return rows.dropDuplicates(self._key) if len(paths) > 1 else rows
+    def training_rows(self, since: Mapping[int, int]) -> DataFrame:
+        """The rows of some batches that came, for each, after the given part; -1 gives all."""
+        places = [(batch_id, part) for batch_id in since for part in self._parts_of[batch_id]]
+        new = [(batch_id, part) for batch_id, part in places if part > since[batch_id]]
+        rows = self._read(_TRAINING, new)
+        if self._key and len(new) > len(since):
+            rows = rows.dropDuplicates(self._key)
+        if self._key and (old := set(places) - set(new)):
+            rows = rows.join(self._read(_TRAINING, old), self._key, "anti").select(rows.columns)
+        return rows
 
-    def adds_to(self, batch_id: int, part: int, earlier: Sequence[int]) -> bool:
-        """Whether a part has a row of a batch that the `earlier` parts do not have."""
-        known = self._read(self._paths(batch_id, earlier))
-        return not self.batch(batch_id, [part]).join(known, self._key, "anti").isEmpty()
+    def test_batches(self, part: int) -> list[int]:
+        return self._batches(_TEST, part)
 
-    def test_rows(self, part: int) -> DataFrame:
-        return self._read(self._paths(_TEST, [part]))
+    def test_rows(self, batch_ids: Iterable[int], part: int) -> DataFrame:
+        return self._read(_TEST, [(batch_id, part) for batch_id in batch_ids])
 
     def rejected_rows(self, part: int) -> DataFrame:
-        return self._read(self._paths(_REJECTED, [part]))
+        folder = self._table.part(part) / f"section={_REJECTED}"
+        return self._read_folders([folder] if folder.exists() else [])
+
+    def _take_note_of(self, part: int) -> None:
+        for batch_id in self._batches(_TRAINING, part):
+            self._parts_of.setdefault(batch_id, []).append(part)
+        self.last_part = part
 
-    def _paths(self, section: int | str, parts: Sequence[int]) -> list[str]:
-        folders = [self._table.part(part) / f"section={section}" for part in parts]
-        return [folder.path for folder in folders if folder.exists()]
+    def _batches(self, kind: str, part: int) -> list[int]:
+        names = (name.partition("_") for name in self._table.part(part).names())
+        return sorted(int(batch_id) for head, _, batch_id in names if head == f"section={kind}")
+
+    def _read(self, kind: str, places: Iterable[tuple[int, int]]) -> DataFrame:
+        return self._read_folders(
+            self._table.part(part) / f"section={kind}_{batch_id}" for batch_id, part in places
+        )
 
-    def _read(self, paths: Sequence[str]) -> DataFrame:
-        return self._table.folder.spark.read.schema(self._schema).parquet(*paths)
+    def _read_folders(self, folders: Iterable[Location]) -> DataFrame:
+        reader = self._table.folder.spark.read.schema(self._schema)
+        return reader.parquet(*(folder.path for folder in folders))

@@ -46,9 +46,9 @@ class StateHistory:
         """The batches that have been learnt, ascending."""
         return sorted(self._revisions)
 
-    def revisions(self, batch_id: int) -> list[int]:
-        """One number for each time that a batch has been learnt, ascending."""
-        return sorted(self._revisions.get(batch_id, []))
+    def revision(self, batch_id: int) -> int:
+        """The highest revision of a batch's state, or -1 if it has not been learnt."""
+        return max(self._revisions.get(batch_id, [-1]))
 
     def after(self, batch_id: int | None) -> State:
         """The state that a learnt batch left, or the starting state for None."""

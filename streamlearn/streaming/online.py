@@ -2,21 +2,26 @@
 
 A *batch* is the rows with one `batch_id`, a period of their own timestamps. It has nothing to do
 with the micro-batches in which Spark happens to deliver them: one micro-batch may hold a day of
-batches, or late rows of a batch that was learnt long ago. The states always end up as if every
-row had come on time.
+batches, a part of one, or late rows of one that was learnt long ago. The states always end up as
+if every row had come on time.
+
+A model *works off* what is waiting in its source, in micro-batches of bounded size, and only then
+predicts. So no result depends on where those were cut. A live job does this again and again.
 """
 
 import logging
-from collections.abc import Callable, Sequence
-from functools import partial
+from bisect import bisect_right
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import replace
 from typing import Protocol
 
+import numpy as np
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from streamlearn.execution import together
 from streamlearn.models import State
-from streamlearn.operators.timeline import Stretch, stretches
+from streamlearn.operators.timeline import Stretch, in_passes, stretch_of
 from streamlearn.schemas import LINE_KEY
 from streamlearn.storage.journal import Journal
 from streamlearn.storage.states import StateHistory
@@ -42,11 +47,27 @@ class Predictor(Learner, Protocol):
         """The stretch's rows with the predictions of each row's state."""
 
 
+class SummingLearner(Learner, Protocol):
+    """A learner that, if `learns_from_sums`, needs only sums that do not depend on its state.
+
+    One pass then serves many batches. Each state keeps its batch's `sums`, so late rows are just
+    added to them, and the batches after theirs are learnt again without reading a row.
+    """
+
+    learns_from_sums: bool
+
+    def sums_by_batch(self, rows: DataFrame, batch_ids: Sequence[int]) -> np.ndarray:
+        """A row of sums for each of the ascending batches."""
+
+    def update_on_sums(self, state: State, sums: np.ndarray) -> State:
+        """Like `update`, given the batch's sums."""
+
+
 class OnlineModel:
     """A learner together with what it keeps in a job's folder.
 
     `states` holds one version per batch. Rows are identified by `key`; one that a later
-    micro-batch delivers again is not counted twice.
+    micro-batch delivers again is not counted twice. With an empty key, every row counts.
     """
 
     def __init__(self, learner: Learner, job: StreamJob, key: Sequence[str] = LINE_KEY):
@@ -55,73 +76,104 @@ class OnlineModel:
         self.states = StateHistory(job.folder / "states", learner.state_schema)
         self.states.begin(learner.start)
         self._key = key
+        self._learns_from_sums = getattr(learner, "learns_from_sums", False)
+        self._journal: Journal | None = None
 
-    def train(self, training: DataFrame) -> StreamingQuery:
-        """Start learning from a stream of checked rows that have a `batch_id`."""
-        stream = training.withColumn("is_training", F.lit(True))
-        return self.job.start(stream, partial(self._take_in, self._journal_of(stream)))
+    def train(self, training: DataFrame) -> None:
+        """Learn from all that is waiting in a stream of checked rows that have a `batch_id`."""
+        self._work_off(training.withColumn("is_training", F.lit(True)))
 
-    def train_and_predict(self, stream: DataFrame, columns: Sequence[str]) -> StreamingQuery:
-        """Like `train` for the rows marked `is_training`, while predicting the others.
+    def train_and_predict(self, stream: DataFrame, columns: Sequence[str]) -> None:
+        """Like `train` for the rows marked `is_training`; then predict the others.
 
         A row is predicted with the state after all batches up to and including its own, and its
         `columns` are appended to the job's output. A prediction is final: training rows that
-        arrive in a later micro-batch change the states, but not what was predicted before.
+        arrive after this call change the states, but not what was predicted.
         """
-        journal = self._journal_of(stream)
-
-        def load(batch_ids: list[int | None]) -> list[State]:
-            return list(map(self.states.after, batch_ids))
-
-        def handle(rows: DataFrame, number: int) -> None:
-            self._take_in(journal, rows, number)
-            takeovers = [(batch_id, batch_id) for batch_id in self.states.batch_ids()]
-            timeline = stretches(journal.test_rows(number), "batch_id", takeovers, load)
-            predicted = (self.learner.predict(stretch).select(*columns) for stretch in timeline)
-            self.job.emit(predicted, number)
-
-        return self.job.start(stream, handle)
-
-    def _journal_of(self, stream: DataFrame) -> Journal:
-        return Journal(self.job.folder / "journal", stream.schema, self._key)
-
-    def _take_in(self, journal: Journal, rows: DataFrame, number: int) -> None:
-        arrived = journal.add(rows, number)
+        self._work_off(stream)
+        for part in range(self.job.output.next_part(), self._journal.last_part + 1):
+            self.job.emit((rows.select(*columns) for rows in self._predictions(part)), part)
+
+    def _work_off(self, stream: DataFrame) -> None:
+        if self._journal is None:
+            self._journal = Journal(self.job.folder / "journal", stream.schema, self._key)
+        query = replace(self.job, interval_seconds=None).start(stream, self._take_in)
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+        self._learn(self._outdated())
+
+    def _take_in(self, rows: DataFrame, number: int) -> None:
+        self._journal.add(rows, number)
         together(
             rows.sparkSession,
-            lambda: self._learn(journal, arrived, number),
-            lambda: self.job.reject(journal.rejected_rows(number), number),
+            lambda: self._learn(self._worth_learning_now()),
+            lambda: self.job.reject(self._journal.rejected_rows(number), number),
         )
 
-    def _learn(self, journal: Journal, arrived: Sequence[int], number: int) -> None:
-        """Learn the earliest batch that has new rows, and every batch after it."""
+    def _worth_learning_now(self) -> list[int]:
+        """What to learn while more may be waiting in the source.
 
-        def has_news(batch_id: int) -> bool:
-            earlier = [part for part in self.states.revisions(batch_id) if part < number]
-            return not earlier or journal.adds_to(batch_id, number, earlier)
-
-        changed = list(filter(has_news, arrived))
-        if not changed:
+        Sums are never wasted. Any other learner leaves the last batch, which may go on, and all
+        corrections for the end. Otherwise it would learn a backlog that is out of order all over
+        again for each micro-batch.
+        """
+        due = self._outdated()
+        if self._learns_from_sums:
+            return due
+        return [] if any(self.states.revision(batch_id) >= 0 for batch_id in due) else due[:-1]
+
+    def _outdated(self) -> list[int]:
+        """The batches whose state lacks rows of their own or of an earlier batch."""
+        outdated, needed = [], -1
+        for batch_id, last_part in self._journal.training_batches().items():
+            needed = max(needed, last_part)
+            if self.states.revision(batch_id) < needed:
+                outdated.append(batch_id)
+        return outdated
+
+    def _learn(self, due: Sequence[int]) -> None:
+        """Learn consecutive batches. A state's revision is the journal's last part by then."""
+        if not due:
             return
-        settled = [batch_id for batch_id in self.states.batch_ids() if batch_id < changed[0]]
-        due = sorted({*self.states.batch_ids()[len(settled) :], *changed})
-        state = self.states.after(settled[-1] if settled else None)
-        for state_no, batch_id in enumerate(due, len(settled) + 1):
-            if number in self.states.revisions(batch_id):  # committed just before a crash
-                state = self.states.after(batch_id)
-            else:
-                parts = [*self.states.revisions(batch_id), number]
-                state = self.learner.update(state, journal.batch(batch_id, parts))
-                self.states.commit(state, state_no, batch_id, revision=number)
-                _log.info("learnt batch %d as state %d", batch_id, state_no)
+        settled = [batch_id for batch_id in self.states.batch_ids() if batch_id < due[0]]
+        before = self.states.after(settled[-1] if settled else None)
+        updates = (self._updates_on_sums if self._learns_from_sums else self._updates)(before, due)
+        for state_no, (batch_id, state) in enumerate(zip(due, updates), len(settled) + 1):
+            self.states.commit(state, state_no, batch_id, revision=self._journal.last_part)
+            _log.info("learnt batch %d as state %d", batch_id, state_no)
+
+    def _updates(self, state: State, due: Sequence[int]) -> Iterator[State]:
+        for batch_id in due:
+            state = self.learner.update(state, self._journal.training_rows({batch_id: -1}))
+            yield state
+
+    def _updates_on_sums(self, state: State, due: Sequence[int]) -> Iterator[State]:
+        last_parts = self._journal.training_batches()
+        for batch_ids in in_passes(due):
+            known = {batch_id: self.states.revision(batch_id) for batch_id in batch_ids}
+            since = {n: part for n, part in known.items() if part < last_parts[n]}
+            rows = self._journal.training_rows(since)
+            added = dict(zip(since, self.learner.sums_by_batch(rows, list(since))))
+            for batch_id, part in known.items():
+                stored = self.states.after(batch_id)[0]["sums"] if part >= 0 else 0
+                state = self.learner.update_on_sums(state, np.add(stored, added.get(batch_id, 0)))
+                yield state
+
+    def _predictions(self, part: int) -> Iterator[DataFrame]:
+        learnt = self.states.batch_ids()
+        in_force = [None, *learnt]
+        # A part without test rows still gives the output its columns.
+        for batch_ids in list(in_passes(self._journal.test_batches(part))) or [[]]:
+            states = [self.states.after(in_force[bisect_right(learnt, n)]) for n in batch_ids]
+            rows = self._journal.test_rows(batch_ids, part)
+            stretch = stretch_of(rows, "batch_id", batch_ids[1:], states or [self.learner.start])
+            yield self.learner.predict(stretch)
 
 
 def training_and_test(training: DataFrame, test: DataFrame) -> DataFrame:
-    """Two streams as one, for `train_and_predict`.
-
-    They then advance together under one checkpoint, so a test row is never taken in ahead of
-    the training rows that arrived before it.
-    """
+    """Two streams as one, for `train_and_predict`. They then advance under one checkpoint."""
     return training.withColumn("is_training", F.lit(True)).unionByName(
         test.withColumn("is_training", F.lit(False)), allowMissingColumns=True
     )

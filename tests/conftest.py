@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from streamlearn.cli.ready_made import ready_made_jobs
+from streamlearn.sources import parquet
 from streamlearn.storage.locations import Location
 from tests.dataset import Dataset
 from tests.made_up_tables import write_made_up_tables
@@ -53,6 +54,12 @@ def settings(spark):
         yield change
 
 
+@pytest.fixture
+def file_by_file(monkeypatch):
+    """Makes every stream take one file per micro-batch."""
+    monkeypatch.setattr(parquet, "_TRIGGER_BYTES_PER_CORE", 1)
+
+
 @pytest.fixture(scope="session")
 def made_up(tmp_path_factory):
     return Dataset(write_made_up_tables(tmp_path_factory.mktemp(MADE_UP)))
@@ -73,6 +80,8 @@ def run(spark, data):
 
 @cache
 def _given_tables(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the table set {name}", False)
     return Dataset(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 

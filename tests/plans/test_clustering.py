@@ -169,3 +169,23 @@ def test_preview_each_batch(spark, data, capsys):
         f"batch {batch_id}: " + " ".join(f"({row[4]}, {row[5]})" for row in rows)
         for batch_id, rows in grouped(expected, lambda row: row[0]).items()
     ]
+
+
+def test_choose_cluster_count(run, data):
+    points, expected = features_of(data.points("vector_lines")), []
+    between = distances_to(points, points)
+    for k in range(2, 9):
+        centres = data.centres("wide")[0][:k]
+        for _ in range(20):
+            own = distances_to(centres, points).argmin(axis=1)
+            centres = [points[own == n].mean(axis=0) if n in own else centres[n] for n in range(k)]
+        own, scores = distances_to(centres, points).argmin(axis=1), []
+        for cluster, distances in zip(own, between):
+            mates = np.sum(own == cluster) - 1
+            inside = distances[own == cluster].sum() / max(mates, 1)
+            outside = min((distances[own == n].mean() for n in set(own) - {cluster}), default=0)
+            scores.append((outside - inside) / max(inside, outside) if mates else 0)
+        cost = distances_to(centres, points).min(axis=1).sum()
+        expected.append((k, cost, np.mean(scores) if len(set(own)) > 1 else None))
+    best = max((row for row in expected if row[2] is not None), key=lambda row: round(row[2], 9))
+    assert_rows(run(clustering.choose_cluster_count), [(*row, row is best) for row in expected])

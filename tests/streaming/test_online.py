@@ -7,13 +7,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from streamlearn.operators.kmeans import Forgetting, OnlineKMeans, clusters_at
+from streamlearn.operators.linear_models import OnlineLinearRegression
 from streamlearn.plans import clustering, online_regression
 from streamlearn.plans.inputs import line_stream
 from streamlearn.sources.tables import Tables
+from streamlearn.storage.journal import Journal
 from streamlearn.storage.states import StateHistory
 from streamlearn.streaming.job import StreamJob
-from streamlearn.streaming.online import OnlineModel
-from tests.brute_force import kmeans_history
+from streamlearn.streaming.online import OnlineModel, serve_latest_state
+from tests.brute_force import as_of, descent_history, kmeans_history
 from tests.compare import assert_rows
 from tests.dataset import Dataset
 from tests.made_up_tables import at, write_made_up_tables, write_table
@@ -34,7 +36,7 @@ def deliver(tmp_path, *files):
 def train(folder):
     learner = OnlineKMeans(clusters_at(CENTRES, weight=1), Forgetting(0.5))
     model = OnlineModel(learner, StreamJob(folder / "job"))
-    model.train(line_stream(Tables(folder.spark, folder.path), "vector_lines")).awaitTermination()
+    model.train(line_stream(Tables(folder.spark, folder.path), "vector_lines"))
     return model
 
 
@@ -76,13 +78,87 @@ def test_a_crash_between_two_batches_loses_and_doubles_nothing(folder, tmp_path,
     deliver(tmp_path, (1, 5))
     train(folder)
     deliver(tmp_path, (2, 0), (3, 10))
-    with pytest.raises(StreamingQueryException):
+    with pytest.raises(ConnectionError):
         train(folder)
     model = train(folder)
     assert_as_if_unbroken(model, tmp_path)
     assert model.job.quarantine.read().count() == 3
 
 
+def test_a_scoring_job_takes_up_each_new_state(folder, tmp_path):
+    deliver(tmp_path, (1, 0))
+    states, job = train(folder).states, StreamJob(folder / "scoring", interval_seconds=0.1)
+    write_table(tmp_path, "point_lines", [(1, 1, "0.txt", at(0), "(0,[1,2,3])")], files=1)
+    points = line_stream(Tables(folder.spark, folder.path), "point_lines")
+    query = serve_latest_state(points, states, lambda rows, _: rows, job)
+    try:
+        query.processAllAvailable()
+        deliver(tmp_path, (2, 5))
+        train(folder)
+        write_table(tmp_path, "point_lines", [(2, 1, "0.txt", at(0), "(0,[1,2,3])")], files=1)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(job.output.read().select("file_id", "state_no"), [(1, 1), (2, 2)])
+
+
+def deliver_points(tmp_path, *files):
+    """Add files, given as (file_id, second, folder), each with one point and on its own."""
+    for n, second, name in files:
+        line = n, 1, "0.txt", at(second), f"({n},{[1, n / 8] * 4})", name
+        write_table(tmp_path, "regression_lines", [line], files=1)
+
+
+def regress(folder):
+    lines = line_stream(Tables(folder.spark, folder.path), "regression_lines")
+    model = OnlineModel(OnlineLinearRegression(8), StreamJob(folder / "job"))
+    both = lines.withColumn("is_training", lines.folder == "training")
+    model.train_and_predict(both, ["file_id", "prediction"])
+    return model
+
+
+def weight_history(tmp_path):
+    points = {row.key: row for row in Dataset(tmp_path).points("regression_lines", "training")}
+    return descent_history(points.values(), 8, steps=50)
+
+
+def test_a_stop_in_the_middle_of_a_batch_changes_no_prediction(
+    folder, tmp_path, file_by_file, monkeypatch
+):
+    add = Journal.add
+
+    def fail_the_third(journal, rows, part):
+        if part == 2:
+            raise ConnectionError
+        add(journal, rows, part)
+
+    deliver_points(tmp_path, (1, 0, "test"), (2, 1, "training"), (3, 2, "training"), (4, 5, "test"))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Journal, "add", fail_the_third)
+        regress(folder)
+    expected = [
+        (row.file_id, as_of(weight_history(tmp_path), row.batch_id, None) @ row.features)
+        for row in Dataset(tmp_path).points("regression_lines", "test")
+    ]
+    assert_rows(regress(folder).job.output.read(), expected)
+
+
+def test_a_linear_model_sums_each_row_once(folder, tmp_path, monkeypatch):
+    passes, sums_by_batch = [], OnlineLinearRegression.sums_by_batch
+
+    def noting_the_rows(learner, rows, batch_ids):
+        passes.append(sorted(row.file_id for row in rows.collect()))
+        return sums_by_batch(learner, rows, batch_ids)
+
+    monkeypatch.setattr(OnlineLinearRegression, "sums_by_batch", noting_the_rows)
+    deliver_points(tmp_path, *((n, 5 * n, "training") for n in range(1, 5)))
+    regress(folder)
+    deliver_points(tmp_path, (1, 5, "training"), (5, 6, "training"))
+    states = regress(folder).states.read().select("batch_id", "weights")
+    assert passes == [[1, 2, 3, 4], [5]]
+    assert_rows(states, weight_history(tmp_path).items())
+
+
 def test_numbers_that_overflow_a_model_do_not_stop_its_job(spark, tmp_path):
     def lines(*entries):
         return [(n, 1, "0.txt", at(5 * n), *entry) for n, entry in enumerate(entries)]
