@@ -15,7 +15,7 @@ from streamlearn.execution import cached, for_iterating, together
 from streamlearn.functions.algebra import constant, sigmoid, sparse_dot
 from streamlearn.models import BUCKETS, BucketModel
 from streamlearn.operators.estimators import require_training_rows
-from streamlearn.operators.features import feature_stages
+from streamlearn.operators.features import feature_stages, text_column_of
 from streamlearn.operators.quarantine import accepted, rejected
 from streamlearn.operators.scoring import from_coefficient_table
 from streamlearn.storage.tables import AppendTable
@@ -28,20 +28,22 @@ class ClassifierSettings:
     buckets: int = BUCKETS
     max_iterations: int = 15
     penalty: float = 0.01
+    text_column: str = "words"
 
     @classmethod
     def of(cls, definition: Pipeline) -> ClassifierSettings:
         """The settings found in a definition."""
         *_, hashing, regression = definition.getStages()
-        return cls(hashing.getNumFeatures(), regression.getMaxIter(), regression.getRegParam())
+        numbers = hashing.getNumFeatures(), regression.getMaxIter(), regression.getRegParam()
+        return cls(*numbers, text_column_of([hashing]))
 
     def regression(self) -> LogisticRegression:
         """The last stage alone, for rows that already have `features`."""
         return LogisticRegression(maxIter=self.max_iterations, regParam=self.penalty)
 
     def definition(self) -> Pipeline:
-        """The unfitted classifier. It reads the columns `words` and `label`."""
-        return Pipeline(stages=[*feature_stages(self.buckets), self.regression()])
+        """The unfitted classifier. It reads the text column and `label`."""
+        return Pipeline(stages=[*feature_stages(self.buckets, self.text_column), self.regression()])
 
 
 # The two standard settings: the one for serving on streams, and the one for batch scoring.
@@ -85,23 +87,20 @@ def train_classifier(
 
 
 def classify(texts: DataFrame, model: PipelineModel | None) -> DataFrame:
-    """Add each class's `probability` and the `prediction` to a table or stream of `words`.
+    """Add each class's `probability` and the `prediction` to a table or stream of texts.
 
-    Both are null for null words, and for all rows if there is no model.
+    The model knows its text column. Both are null for a null text, and for all without a model.
     """
     if model is None:
         return texts.selectExpr(
             "*", "CAST(NULL AS array<double>) AS probability", "double(NULL) AS prediction"
         )
-    filled = texts.withColumns({"_known": F.isnotnull("words"), "words": F.expr("nvl(words, '')")})
-    results = {
-        "words": F.col("words"),
-        "probability": vector_to_array(F.col("probability")),
-        "prediction": F.col("prediction"),
-    }
-    masked = {name: F.when(F.col("_known"), value) for name, value in results.items()}
-    scored = model.transform(filled).withColumns(masked)
-    return scored.select(*texts.columns, "probability", "prediction")
+    has_text = F.isnotnull(text_column_of(model.stages))
+    return model.transform(texts).select(
+        *texts.columns,
+        F.when(has_text, vector_to_array(F.col("probability"))).alias("probability"),
+        F.when(has_text, F.col("prediction")).alias("prediction"),
+    )
 
 
 def as_bucket_model(

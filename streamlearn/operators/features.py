@@ -4,25 +4,38 @@ A token's bucket is its 32-bit MurmurHash3 modulo the number of buckets, as comp
 `HashingTF`. SQL's own `hash` treats the last bytes differently and cannot stand in for it.
 """
 
+from collections.abc import Sequence
+
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import HashingTF, SQLTransformer
+from pyspark.ml.param import Params
 from pyspark.sql import DataFrame, functions as F
 
 from streamlearn.functions.text import tokens, tokens_sql
 from streamlearn.models import BUCKETS
 
+# A pipeline's tokens are named after its text column, by which a loaded one tells that column.
+_TOKENS = "_tokens"
+
 
-def feature_stages(buckets: int = BUCKETS) -> list[Transformer]:
-    """Pipeline stages that turn non-null `words` into the sparse vector `features`."""
+def feature_stages(buckets: int = BUCKETS, text_column: str = "words") -> list[Transformer]:
+    """Pipeline stages that turn a text into the sparse vector `features`. Null has no tokens."""
+    name, cut = text_column + _TOKENS, f"coalesce({tokens_sql(text_column)}, array())"
     return [
-        SQLTransformer(statement=f"SELECT *, {tokens_sql('words')} AS tokens FROM __THIS__"),
-        HashingTF(inputCol="tokens", outputCol="features", numFeatures=buckets),
+        SQLTransformer(statement=f"SELECT *, {cut} AS `{name}` FROM __THIS__"),
+        HashingTF(inputCol=name, outputCol="features", numFeatures=buckets),
     ]
 
 
+def text_column_of(stages: Sequence[Params]) -> str:
+    """The column that a pipeline with `feature_stages` reads."""
+    (hashing,) = (stage for stage in stages if isinstance(stage, HashingTF))
+    return hashing.getInputCol().removesuffix(_TOKENS)
+
+
 def with_feature_vector(texts: DataFrame, buckets: int = BUCKETS) -> DataFrame:
-    """Replace non-null `words` by the `features` that `pyspark.ml` estimators take."""
-    return PipelineModel(feature_stages(buckets)).transform(texts).drop("words", "tokens")
+    """Replace `words` by the `features` that `pyspark.ml` estimators take."""
+    return PipelineModel(feature_stages(buckets)).transform(texts).drop("words", "words" + _TOKENS)
 
 
 def with_bucket_counts(texts: DataFrame, buckets: int = BUCKETS) -> DataFrame:

@@ -1,5 +1,7 @@
 """Fitting the text classifier once, and using it."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from streamlearn.errors import TrainingDataError
@@ -63,24 +65,53 @@ def score_with_saved_model(
     model_folder: Location,
     definition_folder: Location,
     quarantine: AppendTable,
-    settings: ClassifierSettings = WEAK_PENALTY,
+    settings: ClassifierSettings = replace(WEAK_PENALTY, text_column="text"),
 ) -> DataFrame:
     """`fit_save_load_score` on any rows, such as `inline_examples` and `inline_texts`.
 
-    The model and its unfitted definition replace what the two folders held. The first scored
-    rows are printed.
+    `texts` has the text column that `settings` names. The first scored rows are printed.
     """
-    definition = settings.definition()
     checked = check_labelled_texts(examples, classes=2)
+    release(checked, settings, model_folder, definition_folder, quarantine)
+    scored = classify(texts, load_model(model_folder))
+    print_preview(scored)
+    return scored
+
+
+def release(
+    checked: DataFrame,
+    settings: ClassifierSettings,
+    model_folder: Location,
+    definition_folder: Location,
+    quarantine: AppendTable,
+) -> None:
+    """Fit on checked `label` and `words`, then replace the saved model and its definition.
+
+    Raises `TrainingDataError` unless both labels occur, and the earlier saves then stay.
+    """
+    examples = checked.withColumn(settings.text_column, checked["words"])
+    model = train_classifier(examples, settings.definition(), quarantine)
     together(
-        examples.sparkSession,
-        lambda: save_pipeline(train_classifier(checked, definition, quarantine), model_folder),
+        checked.sparkSession,
+        lambda: save_pipeline(model, model_folder),
         lambda: save_pipeline(settings.definition(), definition_folder),
     )
-    scored = classify(texts.withColumnRenamed("text", "words"), load_model(model_folder))
-    scored = scored.withColumnRenamed("words", "text")
-    print_preview(scored)
-    return scored
+
+
+def redeploy_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Release a classifier for each of two topics to one folder, and score with what it then holds.
+
+    The consumer knows only that folder, and scores its own column `text` as it is.
+    """
+    tables, folder = Tables(spark, data_dir), run_folder(spark, "redeploy_saved_model")
+    quarantine, scores = AppendTable(folder / "training_quarantine"), AppendTable(folder / "output")
+    settings = replace(STRONG_PENALTY, text_column="text")
+    for release_no, topic in enumerate(["topic-0", "topic-1"], 1):
+        checked = check_labelled_lines(tables.training_messages.read([topic]), classes=2)
+        release(checked, settings, folder / "model", folder / "definition", quarantine)
+        scored = classify(tables.read("unlabelled_texts"), load_model(folder / "model"))
+        scores.append(scored.selectExpr(f"{release_no} AS release_no", "*"))
+    return scores.read()
 
 
 def fit_classifier_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,11 +139,11 @@ def classify_long_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = tables.read("labels").where("quality IN (0, 1)").withColumnRenamed("quality", "label")
 
     def with_text(documents: DataFrame) -> DataFrame:
-        return documents.where("text IS NOT NULL").withColumnRenamed("text", "words")
+        return documents.where("text IS NOT NULL")
 
     try:
         examples = with_text(tables.read("documents")).join(labels, "doc_id")
-        model = fit_classifier(examples, STRONG_PENALTY.definition())
+        model = fit_classifier(examples, replace(STRONG_PENALTY, text_column="text").definition())
     except TrainingDataError:
         model = None
 

@@ -39,14 +39,17 @@ class ModelRegistry:
         """The numbers of the logged versions, ascending."""
         return sorted(row.model_version for row in self.log().select("model_version").collect())
 
-    def succession(self) -> list[tuple[int, int]]:
-        """When (in epoch microseconds) which version became the highest committed one.
+    def succession(self, earliest: int, latest: int) -> list[tuple[int, int]]:
+        """When, between two epoch microseconds, which version was the highest committed one.
 
-        A version that commits after a higher one never takes over and is left out.
+        A version that commits after a higher one never takes over and is left out. Of all the
+        commits before `earliest`, only the one that is in force then is collected.
         """
-        commits = self.log().select(F.unix_micros("committed_at"), "model_version").collect()
+        stamp = F.unix_micros("committed_at")
+        by_moment = self.log().where(stamp <= latest).groupBy(F.greatest(stamp, F.lit(earliest)))
+        commits = by_moment.max("model_version").collect()
         takeovers: list[tuple[int, int]] = []
-        for moment, version in sorted(commits, key=lambda commit: (commit[0], -commit[1])):
+        for moment, version in sorted(commits):
             if not takeovers or version > takeovers[-1][1]:
                 takeovers.append((moment, version))
         return takeovers

@@ -1,8 +1,4 @@
-"""Saving and loading `pyspark.ml` pipelines, fitted or not.
-
-A save replaces the one before it by becoming the folder's newest version. Unlike an overwrite,
-this never leaves a moment in which a serving job would find no model or half of one.
-"""
+"""Saving and loading `pyspark.ml` pipelines, fitted or not, as ordinary saves."""
 
 from pyspark.ml import Pipeline, PipelineModel
 
@@ -10,24 +6,36 @@ from streamlearn.storage.locations import Location
 
 
 def save_pipeline(pipeline: Pipeline | PipelineModel, folder: Location) -> None:
-    """Save all stages as one unit, replacing the folder's earlier save for every later load."""
-    version = max(folder.numbers("version"), default=0) + 1
-    (folder / f"version={version}").publish(lambda draft: pipeline.save(draft.path))
+    """Save all stages as one unit, in place of the folder's earlier save.
+
+    The new save is complete before it takes the folder's name, so a failure leaves the earlier one
+    in service. That one is then kept beside the folder as `_replaced-*`, to roll back to. A folder
+    that holds anything but a save is refused.
+    """
+    if folder.names() and not _holds_a_save(folder):
+        raise FileExistsError(f"{folder.path} holds something other than a saved pipeline")
+    draft = folder.hidden_sibling("draft")
+    pipeline.save(draft.path)
+    if folder.exists():
+        folder.rename_to(folder.hidden_sibling("replaced"))
+    draft.rename_to(folder)
 
 
 def load_model(folder: Location) -> PipelineModel:
     """Load the fitted pipeline that was last saved to a folder."""
-    return PipelineModel.load(_newest_save(folder).path)
+    return PipelineModel.load(_path_of_save(folder))
 
 
 def load_definition(folder: Location) -> Pipeline:
     """Load the unfitted pipeline that was last saved to a folder."""
-    return Pipeline.load(_newest_save(folder).path)
+    return Pipeline.load(_path_of_save(folder))
+
+
+def _holds_a_save(folder: Location) -> bool:
+    return (folder / "metadata").exists() and (folder / "stages").exists()
 
 
-def _newest_save(folder: Location) -> Location:
-    if versions := folder.numbers("version"):
-        return folder / f"version={versions[-1]}"
-    if (folder / "metadata").exists():  # written by a plain `pipeline.save`
-        return folder
-    raise FileNotFoundError(f"no pipeline has been saved to {folder.path}")
+def _path_of_save(folder: Location) -> str:
+    if not _holds_a_save(folder):
+        raise FileNotFoundError(f"no pipeline has been saved to {folder.path}")
+    return folder.path

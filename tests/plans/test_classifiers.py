@@ -91,3 +91,15 @@ def test_compare_classifier_settings(run, data):
         margins = best_text_model(training, penalty)(count_matrix(test))
         assert (row.penalty, row.train_rows, row.test_rows) == (penalty, len(training), len(test))
         assert abs(row.accuracy - np.mean((margins > 0) == labels_of(test))) <= tolerance
+
+
+def test_redeploy_saved_model(run, data):
+    result = run(classifiers.redeploy_saved_model)
+    expected = [(n, row.id, row.text) for n in (1, 2) for row in data.rows("unlabelled_texts")]
+    assert_rows(result.select("release_no", "id", "text"), expected)
+    rows = result.collect()
+    assert all(row[3:] == (None, None) for row in rows if row.text is None)
+    for release_no, topic in enumerate(["topic-0", "topic-1"], 1):
+        scored = [row for row in rows if row.release_no == release_no and row.text is not None]
+        texts = [SimpleNamespace(words=row.text) for row in scored]
+        assert_scores_like(best_text_model(data.labelled_lines(topic)), texts, scored, 0.04)
