@@ -1,8 +1,10 @@
 """Commands that fit and serve the text classifier."""
 
 from argparse import ArgumentParser, Namespace
+from contextlib import nullcontext
+from dataclasses import replace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from streamlearn.cli.options import (
     SOURCE_HELP,
@@ -24,7 +26,7 @@ from streamlearn.storage.locations import Location
 from streamlearn.storage.registry import ModelRegistry
 from streamlearn.storage.tables import AppendTable
 from streamlearn.streaming.job import run_until, ticks
-from streamlearn.streaming.retraining import Retrainer, Schedule, serve_by_round
+from streamlearn.streaming.retraining import BackgroundFits, Retrainer, Schedule, serve_by_round
 from streamlearn.streaming.serving import serve_lines, serve_registry, train_and_serve
 
 _TRAINING_HELP = "a Parquet table with the columns label and words"
@@ -36,7 +38,7 @@ def serve(spark: SparkSession, options: Namespace) -> None:
     The model is saved in the job's folder, so a restart serves the same one.
     """
     checked = check_labelled_texts(spark.read.parquet(options.training), options.classes)
-    records = messages_at(spark, options.source, options).stream([options.topic])
+    records = _input_stream(spark, options)
     job, settings = stream_job(spark, options), classifier_settings(options)
     query = train_and_serve(checked, records, job, settings, options.classes)
     run_until(query, seconds=options.run_seconds)
@@ -47,11 +49,12 @@ def retrain_and_serve(spark: SparkSession, options: Namespace) -> None:
     job = stream_job(spark, options)
     training_source = options.training_source or options.source
     retrainer = _retrainer(spark, training_source, job.folder / "models", options)
-    records = messages_at(spark, options.source, options).stream([options.topic])
+    records = _input_stream(spark, options)
     seconds = options.run_seconds
     if options.rounds is not None:
         seconds = options.rounds * options.round_seconds
-    run_until(serve_by_round(records, retrainer, job), seconds=seconds)
+    with BackgroundFits(retrainer) if options.fit_in_background else nullcontext() as fits:
+        run_until(serve_by_round(records, retrainer, job, fits), seconds=seconds)
 
 
 def retrain(spark: SparkSession, options: Namespace) -> None:
@@ -72,7 +75,7 @@ def retrain(spark: SparkSession, options: Namespace) -> None:
 
 def serve_published(spark: SparkSession, options: Namespace) -> None:
     """Score a topic with published models, taking up each new version without a stop."""
-    records = messages_at(spark, options.source, options).stream([options.topic])
+    records = _input_stream(spark, options)
     query = serve_registry(records, _registry(spark, options), stream_job(spark, options))
     run_until(query, seconds=options.run_seconds)
 
@@ -96,7 +99,7 @@ def fit_and_score(spark: SparkSession, options: Namespace) -> None:
         model_folder=Location(spark, options.model_folder),
         definition_folder=Location(spark, options.definition_folder),
         quarantine=AppendTable(folder / "training_quarantine"),
-        settings=classifier_settings(options),
+        settings=replace(classifier_settings(options), text_column=options.text_column),
     )
     AppendTable(folder / "output").append(scored)
 
@@ -112,6 +115,11 @@ def add_commands(commands) -> None:
     parser = add_command(commands, retrain_and_serve)
     _add_input_options(parser, topic="input")
     parser.add_argument("--training-source", help=f"if not that of --source: {SOURCE_HELP}")
+    parser.add_argument(
+        "--fit-in-background",
+        action="store_true",
+        help="never wait for a fit: serve the model before it until it is ready",
+    )
     _add_retraining_options(parser)
     add_job_options(parser).add_argument("--rounds", type=int, help="stop after this many rounds")
 
@@ -135,7 +143,8 @@ def add_commands(commands) -> None:
     parser = add_command(commands, fit_and_score)
     add = parser.add_argument
     add("--training", required=True, help=_TRAINING_HELP)
-    add("--texts", required=True, help="a Parquet table with the column text")
+    add("--texts", required=True, help="a Parquet table of the texts to score")
+    add("--text-column", default="text", help="their column; it is saved with the model")
     add("--model-folder", required=True, help="where to save the fitted model")
     add("--definition-folder", required=True, help="where to save the unfitted definition")
     add("--job", required=True, help="folder for the scored and the quarantined rows")
@@ -145,6 +154,19 @@ def add_commands(commands) -> None:
 def _add_input_options(parser: ArgumentParser, topic: str) -> None:
     add_source_options(parser)
     parser.add_argument("--topic", default=topic, help="the topic to score")
+    parser.add_argument(
+        "--start",
+        choices=["earliest", "latest"],
+        default="earliest",
+        help="where scoring begins at the job's first start; training always reads all history",
+    )
+
+
+def _input_stream(spark: SparkSession, options: Namespace) -> DataFrame:
+    source = messages_at(spark, options.source, options)
+    if options.start == "latest":
+        return source.stream_new([options.topic], Location(spark, options.job))
+    return source.stream([options.topic])
 
 
 def _add_retraining_options(parser: ArgumentParser) -> None:

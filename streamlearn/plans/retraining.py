@@ -11,6 +11,7 @@ from streamlearn.plans.runs import new_job
 from streamlearn.sources.tables import Tables
 from streamlearn.storage.locations import run_folder
 from streamlearn.storage.saved_models import load_definition, save_pipeline
+from streamlearn.streaming.backtest import backtest
 from streamlearn.streaming.retraining import Retrainer, Schedule, serve_by_round
 
 TOPICS = Schedule().topics
@@ -39,6 +40,13 @@ def retrain_round_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return retrainer.log()
 
 
+def backtest_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test each round's fresh classifier, and one that is never updated, on lines new to both."""
+    tables = Tables(spark, data_dir)
+    retrainer = Retrainer(tables.training_messages, run_folder(spark, "backtest_retraining"))
+    return backtest(two_class_lines(tables, *TOPICS), retrainer)
+
+
 def refit_saved_definition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the agreed, unfitted definition, then load it and fit and save it for each topic."""
     folder = run_folder(spark, "refit_saved_definition")

@@ -2,31 +2,29 @@
 
 import logging
 import time
-from bisect import bisect_right
 from collections.abc import Iterable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
-from itertools import groupby
 
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import Column, DataFrame, Row, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from streamlearn.execution import cached, for_iterating, in_parallel
-from streamlearn.functions.periods import period_of
+from streamlearn.functions.periods import period_of, starts_reached
 from streamlearn.models import BucketModel, Record
 from streamlearn.operators.classifier import STRONG_PENALTY, ClassifierSettings, as_bucket_model
 from streamlearn.operators.experiments import assess
-from streamlearn.operators.features import with_feature_vector
-from streamlearn.operators.quarantine import accepted, rejected
-from streamlearn.operators.records import check_labelled_lines, check_messages
+from streamlearn.operators.quarantine import accepted
+from streamlearn.operators.records import check_messages
 from streamlearn.operators.scoring import score_stretch
-from streamlearn.operators.timeline import stretches
+from streamlearn.operators.timeline import in_passes, stretches
 from streamlearn.schemas import RECORD_KEY
 from streamlearn.sources.messages import Messages
+from streamlearn.storage.hashed_lines import HashedLines
 from streamlearn.storage.ledger import Ledger
 from streamlearn.storage.locations import Location
 from streamlearn.storage.registry import ModelRegistry
-from streamlearn.storage.tables import AppendTable
 from streamlearn.streaming.job import StreamJob
 
 ROUND_SCHEMA = (
@@ -40,8 +38,6 @@ _COUNTS = {
     "skipped_rows": "reason IS NOT NULL",
     "positive_rows": "reason IS NULL AND label = 1",
 }
-# When there is a backlog, the log is written after every so many rounds.
-_ROUNDS_PER_COMMIT = 64
 
 _log = logging.getLogger(__name__)
 
@@ -64,29 +60,30 @@ class Schedule:
     def current_round(self) -> int:
         return int(time.time() // self.round_seconds)
 
-    def learns_since(self, round_id: int) -> int | None:
-        """The epoch second from which on a round's lines are stamped, or None for all time."""
-        if self.recent_rounds is None:
-            return None
-        return (round_id - self.recent_rounds) * self.round_seconds
+    def round_of_record(self) -> Column:
+        return period_of("msg_ts", self.round_seconds)
+
+    def first_period(self, round_id: int) -> int | None:
+        """The first round whose lines a round learns from, or None for all time."""
+        return None if self.recent_rounds is None else round_id - self.recent_rounds
 
     def learns_from(self, round_id: int, period: int) -> bool:
         """Whether a round learns from the lines that were stamped during the round `period`."""
-        since = self.learns_since(round_id)
-        return period < round_id and (since is None or period * self.round_seconds >= since)
+        first = self.first_period(round_id)
+        return period < round_id and (first is None or period >= first)
 
 
 @dataclass(frozen=True)
 class _Lesson:
-    """What one round learns from: a topic's counts for each `period` that the round covers."""
+    """What one round learns from: a topic's counts for stretches of periods, `first` to `last`."""
 
     topic: str
     counts: tuple[Row, ...]
 
     def select(self, lines: DataFrame) -> DataFrame:
-        periods = [row.period for row in self.counts]
-        in_range = F.col("period").between(min(periods), max(periods))
-        return lines.where(in_range & (F.col("topic") == self.topic)).select("label", "features")
+        first, last = min(row.first for row in self.counts), max(row.last for row in self.counts)
+        is_wanted = F.col("period").between(first, last) & (F.col("topic") == self.topic)
+        return lines.where(is_wanted).select("label", "features")
 
     def log_entry(self) -> Record:
         """The counts over all periods, and whether they are enough for a fit."""
@@ -112,39 +109,43 @@ class Retrainer:
     ):
         self.schedule = schedule
         self.registry = ModelRegistry(folder, settings.buckets)
-        self.quarantine = AppendTable(folder / "training_quarantine")
+        self._lines = HashedLines(source, schedule.topics, folder, settings.buckets)
+        self.quarantine = self._lines.quarantine
         self._spark = folder.spark
         self._source = source
         self._settings = settings
         self._entries = Ledger(folder / "round_log.parquet", ROUND_SCHEMA)
-        entries = (entry for name in self._entries.names() for entry in self._entries.get(name))
-        self.logged: dict[int, Record] = {entry["round_id"]: entry for entry in entries}
 
     def log(self) -> DataFrame:
         """One row for each round that has been run."""
         return self._entries.read()
 
+    def entry(self, round_id: int) -> Record | None:
+        """A round's row of the log, if it has been run."""
+        name = f"round_{round_id}"
+        return self._entries.get(name)[0] if name in self._entries else None
+
     def catch_up(self, last_round: int | None = None, topics: Sequence[str] = ()) -> None:
         """Run the round after each period that holds a record, of `topics` if any are named."""
-        periods = self._source.read(topics).select(self._period()).distinct()
+        following = (self.schedule.round_of_record() + 1).alias("round_id")
+        rounds = self._source.read(topics).select(following).distinct()
         if last_round is not None:
-            periods = periods.where(F.col("period") < last_round)
-        self.run(row.period + 1 for row in periods.collect())
+            rounds = rounds.where(F.col("round_id") <= last_round)
+        self.run(row.round_id for row in rounds.join(self.log(), "round_id", "anti").collect())
 
     def run(self, round_ids: Iterable[int]) -> None:
-        """Run those of the given rounds that are not logged yet, reading their topics once."""
-        due = sorted(set(round_ids) - set(self.logged))
+        """Run those of the given rounds that are not logged yet. Only new records are hashed."""
+        due = sorted(n for n in set(round_ids) if self.entry(n) is None)
         if not due:
             return
-        with cached(self._hashed_lines(due)) as lines:
-            totals = [F.expr(f"count_if({rule}) AS {name}") for name, rule in _COUNTS.items()]
-            counts = lines.groupBy("topic", "period").agg(*totals).collect()
-            if any(row.skipped_rows for row in counts):
-                self._quarantine_new(rejected(lines))
-            size = sum(row.train_rows + row.skipped_rows for row in counts)
-            usable = for_iterating(accepted(lines), size)
-            for first in range(0, len(due), _ROUNDS_PER_COMMIT):
-                self._commit(due[first : first + _ROUNDS_PER_COMMIT], usable, counts)
+        lines = self._lines.refreshed().withColumn("period", self.schedule.round_of_record())
+        lines = lines.where(F.col("topic").isin(*set(map(self.schedule.topic_of, due))))
+        if (first := self.schedule.first_period(due[0])) is not None:
+            start = F.timestamp_seconds(F.lit(first * self.schedule.round_seconds))
+            lines = lines.where(F.col("msg_ts") >= start)
+        with cached(lines.select("topic", "period", "reason", "label", "features")) as lines:
+            for round_ids in in_passes(due):
+                self._commit(round_ids, lines)
 
     def versions_for(self, round_ids: Iterable[int]) -> dict[int, int | None]:
         """The version that serves each round, if any, running the rounds that this depends on.
@@ -155,75 +156,97 @@ class Retrainer:
         round_ids = open_rounds = set(round_ids)
         for _ in self.schedule.topics:
             self.run(open_rounds)
-            open_rounds = {n - 1 for n in open_rounds if self.logged[n]["status"] == KEPT}
-        fitted = sorted(n for n, entry in self.logged.items() if entry["status"] == FITTED)
-        versions = [None, *fitted]
-        return {round_id: versions[bisect_right(fitted, round_id)] for round_id in round_ids}
-
-    def _hashed_lines(self, round_ids: Sequence[int]) -> DataFrame:
-        """The checked lines that any of some ascending rounds learns from, with their features."""
-        topics = sorted(set(map(self.schedule.topic_of, round_ids)))
-        records = self._source.read(topics, self.schedule.learns_since(round_ids[0]))
-        end = F.timestamp_seconds(F.lit(round_ids[-1] * self.schedule.round_seconds))
-        checked = check_labelled_lines(records.where(F.col("msg_ts") < end), classes=2)
-        hashed = with_feature_vector(checked.fillna("", ["words"]), self._settings.buckets)
-        return hashed.select("*", self._period())
-
-    def _commit(self, round_ids: Sequence[int], lines: DataFrame, counts: Sequence[Row]) -> None:
+            open_rounds = {n - 1 for n in open_rounds if self.entry(n)["status"] == KEPT}
+        return self.last_fitted(round_ids)
+
+    def last_fitted(self, round_ids: Iterable[int]) -> dict[int, int | None]:
+        """For each round, the last one up to it that has been fitted by now, if any."""
+        entries = {n: self.entry(n) for n in round_ids}
+        versions = {n: n for n, entry in entries.items() if entry and entry["status"] == FITTED}
+        fitted = self.log().where(F.col("status") == FITTED)
+        for others in in_passes(sorted(entries.keys() - versions.keys())):
+            lasts = (f"max(IF(round_id <= {n}, round_id, NULL))" for n in others)
+            versions |= zip(others, fitted.selectExpr(*lasts).first())
+        return versions
+
+    def _counts(self, round_ids: Sequence[int], lines: DataFrame) -> list[Row]:
+        """Each topic's counts between the periods at which one of the rounds starts or stops."""
+        bounds = sorted({*round_ids, *map(self.schedule.first_period, round_ids)} - {None})
+        totals = [F.expr(f"count_if({rule}) AS {name}") for name, rule in _COUNTS.items()]
+        ends = F.min("period").alias("first"), F.max("period").alias("last")
+        stretch = starts_reached("period", bounds).alias("stretch")
+        return lines.groupBy("topic", stretch).agg(*ends, *totals).collect()
+
+    def _commit(self, round_ids: Sequence[int], lines: DataFrame) -> None:
         """Fit some rounds side by side, publish their models and then log them."""
+        counts = self._counts(round_ids, lines)
+        usable = for_iterating(accepted(lines), sum(row.train_rows for row in counts))
 
         def fit(lesson: _Lesson) -> tuple[LogisticRegressionModel, float]:
-            rows = lesson.select(lines)
+            rows = lesson.select(usable)
             model = self._settings.regression().fit(rows)
             return model, assess(rows, model).log_loss
 
         lessons = {round_id: self._lesson(round_id, counts) for round_id in round_ids}
         entries = {n: {"round_id": n, **lesson.log_entry()} for n, lesson in lessons.items()}
-        fitted = [n for n in round_ids if entries[n]["status"] == FITTED]
         # Rounds between which their topic has not changed share one fit.
-        different = list(dict.fromkeys(lessons[n] for n in fitted))
+        different = {lessons[n] for n in round_ids if entries[n]["status"] == FITTED}
         fits = dict(zip(different, in_parallel(self._spark, fit, different)))
-        for round_id in fitted:
-            model, entries[round_id]["log_loss"] = fits[lessons[round_id]]
-            self.registry.publish(as_bucket_model(model, round_id, lessons[round_id].topic))
-        self._entries.put(f"round_{round_ids[0]}", list(entries.values()))
-        self.logged |= entries
-        for entry in entries.values():
+        for round_id, entry in entries.items():
+            if entry["status"] == FITTED:
+                model, entry["log_loss"] = fits[lessons[round_id]]
+                self.registry.publish(as_bucket_model(model, round_id, entry["train_topic"]))
+            self._entries.put(f"round_{round_id}", [entry])
             _log.info("round %(round_id)d: %(train_topic)s, %(train_rows)d rows, %(status)s", entry)
 
     def _lesson(self, round_id: int, counts: Sequence[Row]) -> _Lesson:
         topic = self.schedule.topic_of(round_id)
-        covered = (row for row in counts if self.schedule.learns_from(round_id, row.period))
+        covered = (row for row in counts if self.schedule.learns_from(round_id, row.first))
         return _Lesson(topic, tuple(row for row in covered if row.topic == topic))
 
-    def _quarantine_new(self, bad_lines: DataFrame) -> None:
-        bad_lines = bad_lines.select(*RECORD_KEY, "msg_ts", "msg_value", "reason")
-        if self.quarantine.parts():
-            bad_lines = bad_lines.join(self.quarantine.read(), list(RECORD_KEY), "anti")
-            if bad_lines.isEmpty():
-                return
-        self.quarantine.append(bad_lines.hint("rebalance"))
 
-    def _period(self) -> Column:
-        return period_of("msg_ts", self.schedule.round_seconds).alias("period")
+class BackgroundFits:
+    """Runs a retrainer's rounds one at a time beside a stream, until the block ends."""
+
+    def __init__(self, retrainer: Retrainer):
+        self._retrainer = retrainer
+        self._thread = ThreadPoolExecutor(1)
+        self._last: Future = self._thread.submit(lambda: None)
+
+    def __enter__(self) -> "BackgroundFits":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._thread.shutdown()
+        self._last.result()
+
+    def versions_for(self, round_ids: Iterable[int]) -> dict[int, int | None]:
+        """The versions that are ready now. Unless a fit is under way, the newest round's starts."""
+        versions = self._retrainer.last_fitted(round_ids)
+        if versions and self._last.done():
+            self._last.result()
+            self._last = self._thread.submit(self._retrainer.versions_for, [max(versions)])
+        return versions
 
 
-def serve_by_round(records: DataFrame, retrainer: Retrainer, job: StreamJob) -> StreamingQuery:
+def serve_by_round(
+    records: DataFrame, retrainer: Retrainer, job: StreamJob, fits: BackgroundFits | None = None
+) -> StreamingQuery:
     """Score every record with the model of the round that its stamp falls into.
 
-    One query runs through all rounds, so no record is lost between them: the first record of a
-    new round has that round fitted, and waits in the source meanwhile. While the job runs live,
-    a stamp from the future gets the current model, because its own cannot be fitted yet.
+    One query runs through all rounds, so no record is lost between them. The first record of a new
+    round has that round fitted, and waits in the source meanwhile. With `fits` it does not wait,
+    and gets the last earlier model until its own is ready. While the job runs live, a stamp from
+    the future gets the current model, because its own cannot be fitted yet.
     """
     schedule, registry = retrainer.schedule, retrainer.registry
 
     def score(texts: DataFrame, _number: int) -> Iterator[DataFrame]:
-        texts = texts.withColumn("round_id", period_of("msg_ts", schedule.round_seconds))
+        texts = texts.withColumn("round_id", schedule.round_of_record())
         rounds = {row.round_id for row in texts.select("round_id").distinct().collect()}
         if job.interval_seconds is not None:
             rounds = {min(round_id, schedule.current_round()) for round_id in rounds}
-        versions = sorted(retrainer.versions_for(rounds).items())
-        takeovers = [next(run) for _, run in groupby(versions, key=lambda served: served[1])]
+        takeovers = sorted((fits or retrainer).versions_for(rounds).items())
         for stretch in stretches(texts, "round_id", takeovers, registry.load):
             yield score_stretch(stretch, registry.buckets).select(
                 *RECORD_KEY,
@@ -235,6 +258,6 @@ def serve_by_round(records: DataFrame, retrainer: Retrainer, job: StreamJob) ->
             )
 
     def train_rows(model: BucketModel) -> int:
-        return retrainer.logged[model.version]["train_rows"]
+        return retrainer.entry(model.version)["train_rows"]
 
     return job.serve(check_messages(records), score)

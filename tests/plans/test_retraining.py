@@ -5,7 +5,14 @@ import numpy as np
 import pytest
 
 from streamlearn.plans import retraining
-from tests.brute_force import best_text_model, count_matrix, grouped, labels_of, mean_log_loss
+from tests.brute_force import (
+    best_text_model,
+    count_matrix,
+    grouped,
+    labels_of,
+    mean_log_loss,
+    sigmoid,
+)
 from tests.compare import in_order_of, keyed
 from tests.dataset import SECOND
 from tests.plans.test_classifiers import assert_scores_like
@@ -91,3 +98,19 @@ def test_prediction_flip_between_topics(run, data):
     rows = in_order_of(product((0, 1), repeat=2), result, "prediction_0", "prediction_1")
     assert sum(row.records for row in rows) == len(live)
     assert all(abs(row.records - pairs[row[:2]]) <= 0.04 * len(live) for row in rows)
+
+
+def test_backtest_retraining(run, data):
+    result, expected = keyed(run(retraining.backtest_retraining), "round_id"), {}
+    for turn, topic in enumerate(TOPICS):
+        models = {}
+        for n, tests in grouped(data.labelled_lines(topic), lambda r: r.msg_ts // ROUND).items():
+            if n % 2 == turn and has_both_labels(lines := lines_before(data, n)):
+                models[n], slack = best_text_model(lines), 0.005 + 0.1 / len(tests) ** 0.5
+                chances = (sigmoid(models[m](count_matrix(tests))) for m in (n, min(models)))
+                errors = (np.mean((p - labels_of(tests)) ** 2) for p in chances)
+                close = (pytest.approx(error, abs=slack) for error in errors)
+                expected[(n,)] = (n, topic, len(lines), len(tests), min(models), *close)
+    assert {key: tuple(row) for key, row in result.items()} == expected
+    frozen = [row for row in result.values() if row.round_id == row.frozen_round]
+    assert frozen and all(row.fresh_error == row.frozen_error for row in frozen)

@@ -1,3 +1,5 @@
+from threading import Event
+
 import pytest
 from pyspark.ml.classification import LogisticRegression
 
@@ -5,7 +7,7 @@ from streamlearn.operators.classifier import ClassifierSettings
 from streamlearn.sources.tables import Tables
 from streamlearn.storage.registry import ModelRegistry
 from streamlearn.streaming.job import StreamJob
-from streamlearn.streaming.retraining import Retrainer, Schedule, serve_by_round
+from streamlearn.streaming.retraining import BackgroundFits, Retrainer, Schedule, serve_by_round
 from tests.compare import assert_rows
 from tests.made_up_tables import FIRST_ROUND, OPPOSED_TOPICS, write_records
 
@@ -74,3 +76,31 @@ def test_retraining_resumes_at_the_first_unlogged_round(folder, tmp_path, monkey
     log = retrainer(folder).log().select("round_id", "train_rows", "skipped_rows", "status")
     assert_rows(log, [(FIRST_ROUND, 2, 1, "fitted"), (FIRST_ROUND + 1, 3, 0, "fitted")])
     assert retrainer(folder).registry.versions() == [FIRST_ROUND, FIRST_ROUND + 1]
+
+
+def test_a_round_hashes_only_new_records_but_learns_from_all(spark, folder, tmp_path):
+    write_records(tmp_path, "training_messages", OPPOSED_TOPICS)
+    retrainer(folder).run([FIRST_ROUND])
+    write_records(tmp_path, "training_messages", [("topic-0", "1;lake", -99), ("topic-0", "x", 5)])
+    for round_id in (FIRST_ROUND + 2, FIRST_ROUND + 4):
+        retrainer(folder).run([round_id])
+    hashed = spark.read.parquet((folder / "models" / "hashed_lines").path)
+    assert_rows(hashed.groupBy("part").count(), [(0, 5), (1, 2)])
+    assert_rows(retrainer(folder).log().select("train_rows"), [(2,), (3,), (3,)])
+    assert retrainer(folder).quarantine.read().count() == 2
+
+
+def test_a_fit_in_the_background_does_not_hold_up_serving(spark, folder, tmp_path, monkeypatch):
+    may_fit, fit = Event(), LogisticRegression.fit
+    write_records(tmp_path, "training_messages", OPPOSED_TOPICS)
+    rounds, job = retrainer(folder), StreamJob(folder / "job")
+    rounds.run([FIRST_ROUND])
+    monkeypatch.setattr(LogisticRegression, "fit", lambda *given: may_fit.wait(90) and fit(*given))
+    for _ in ("during the fit", "after it"):
+        write_records(tmp_path, "input_messages", [("input", "river", 30)])
+        with BackgroundFits(rounds) as fits:
+            records = Tables(spark, folder.path).input_messages.stream()
+            serve_by_round(records, rounds, job, fits).awaitTermination()
+            may_fit.set()
+    served = job.output.read().select("msg_offset", "train_topic")
+    assert_rows(served, [(0, "topic-0"), (1, "topic-1")])

@@ -44,6 +44,14 @@ def test_serve_keeps_its_first_model_after_a_restart(command, job, tmp_path):
     assert_rows(job.output.read().select("msg_offset", "prediction"), [(0, 1), (2, 0)])
 
 
+def test_serve_can_start_after_the_history(command, job, tmp_path):
+    write_table(tmp_path, "labelled_texts", EXAMPLES)
+    for second in (0, -99):
+        write_records(tmp_path, "input_messages", [("hello", "river", second)])
+        command(f"serve {INPUT} --training ~/labelled_texts.parquet --start latest --once")
+    assert_rows(job.output.read().select("msg_offset"), [(1,)])
+
+
 def test_serve_explains_a_missing_label(command, tmp_path):
     write_table(tmp_path, "labelled_texts", EXAMPLES[1:])
     write_records(tmp_path, "input_messages", [("hello", "river", 0)])
