@@ -18,10 +18,11 @@ from streamlearn.operators.quarantine import accepted, rejected
 from streamlearn.plans.clustering import START_WEIGHT
 from streamlearn.plans.inputs import BATCH_SECONDS, CLUSTER_DIMENSION, REGRESSION_DIMENSION
 from streamlearn.schemas import LINE_KEY, LINE_SCHEMA, TEST, TRAINING
+from streamlearn.sources.folders import RENAMING_WRITERS, Writers
 from streamlearn.storage.locations import Location
 from streamlearn.streaming.job import print_preview
 from streamlearn.streaming.online import OnlineModel
-from streamlearn.streaming.summaries import file_accounts, line_verdicts
+from streamlearn.streaming.summaries import file_accounts
 from streamlearn.streaming.watching import WatchedFolders
 
 Check = Callable[[DataFrame, int], DataFrame]
@@ -65,8 +66,7 @@ def logistic(spark: SparkSession, options: Namespace) -> None:
 def count_files(spark: SparkSession, options: Namespace) -> None:
     """Count the files, lines and valid lines that the clustering folders get in each batch."""
     job, accounts = stream_job(spark, options), file_accounts()
-    folders = _watched(spark, options, check_vectors)
-    folders.feed(lambda lines: accounts.start(line_verdicts(lines), job), job)
+    _watched(spark, options, check_vectors).count_files(job)
     if accounts.table(job).version() >= 0:
         print_preview(accounts.read(job).orderBy(F.desc("batch_id"), "folder"))
 
@@ -130,11 +130,12 @@ def _watched(
     spark: SparkSession, options: Namespace, training: Check, test: Check = check_points
 ) -> WatchedFolders:
     checks = {TRAINING: training, TEST: test}
+    in_place = Writers(True, options.quiet_seconds, options.patience_seconds)
     return WatchedFolders(
         _folders(spark, options),
         {name: partial(check, dimension=options.dimension) for name, check in checks.items()},
         options.batch_seconds,
-        options.quiet_seconds,
+        RENAMING_WRITERS if options.renamed_in else in_place,
         options.run_seconds,
     )
 
@@ -161,9 +162,16 @@ def _add_folder_options(parser: ArgumentParser, dimension: int) -> None:
 
 def _add_watching_options(parser: ArgumentParser, dimension: int) -> None:
     _add_folder_options(parser, dimension)
-    add = parser.add_argument
+    add, usual = parser.add_argument, Writers()
     add("--batch-seconds", type=int, default=BATCH_SECONDS, help="length of a batch")
-    add("--quiet-seconds", type=float, default=2, help="how long a complete file is unchanged")
+    add("--quiet-seconds", type=float, default=usual.quiet_seconds, help="wait after any change")
+    add(
+        "--patience-seconds",
+        type=float,
+        default=usual.patience_seconds,
+        help="wait for a file that lacks its last line break",
+    )
+    add("--renamed-in", action="store_true", help="files are moved in complete: wait for nothing")
 
 
 def _folders(spark: SparkSession, options: Namespace) -> dict[str, Location]:

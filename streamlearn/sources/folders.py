@@ -1,14 +1,15 @@
 """Watched folders of text files whose writers reuse file names and write in place.
 
 Spark's file stream knows a file by its path alone: it never reads a reused name again, and it
-may read a file that is still being written. The collector here knows a file by its name and its
-modification time, and copies it to a table of lines once it has settled. Jobs stream that table.
+may read a file that is still being written. The collector here notices every change of a file's
+time or length, and copies the file to a table of lines once it is complete. Jobs stream that table.
 """
 
 import logging
 import re
 import time
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, DataFrameReader, Window, functions as F
@@ -19,14 +20,19 @@ from streamlearn.functions.periods import period_of
 from streamlearn.models import Record, small_frame
 from streamlearn.operators.lookup import Lookup
 from streamlearn.schemas import FOLDER_LINE_SCHEMA
+from streamlearn.sources.parquet import throttled
+from streamlearn.storage.ledger import Ledger
 from streamlearn.storage.locations import Location
 from streamlearn.storage.tables import AppendTable, KeyedTable
 
 # A longer backlog is copied in several parts, so only this many names are ever collected at once.
 FILES_PER_PART = 10_000
 
-_FILE_KEY = ["folder", "file_name", "written"]
-_FILE_SCHEMA = "file_id bigint, folder string, file_name string, written bigint, uri string"
+_NAME = ["folder", "file_name"]
+_VERSION = [*_NAME, "written", "length"]
+_VERSION_SCHEMA = "folder string, file_name string, written bigint, length bigint"
+# What has been copied of a file: its id, its time then, its number of lines and a hash of them.
+_COPY_SCHEMA = "struct<file_id: bigint, stamp: bigint, lines: bigint, checksum: bigint>"
 
 _log = logging.getLogger(__name__)
 
@@ -35,28 +41,46 @@ class _FileChanged(Exception):
     """A file was rewritten while it was being copied."""
 
 
+@dataclass(frozen=True)
+class Writers:
+    """How the files of a watched folder come to be.
+
+    A file that is written `in_place` is complete once it ends in a line break and has not changed
+    for `quiet_seconds`. Without that line break it is given `patience_seconds`. If it grows later
+    on, the new lines are added to the same file; any other change makes it a new file.
+    """
+
+    in_place: bool = True
+    quiet_seconds: float = 2
+    patience_seconds: float = 600
+
+
+# Writers that move complete files in. Nothing is waited for, and every change is a new file.
+RENAMING_WRITERS = Writers(in_place=False, quiet_seconds=0, patience_seconds=0)
+
+
 def in_batches(lines: DataFrame, seconds: int) -> DataFrame:
     """Replace each line's file name and time by `batch_id`, the period in which it was written."""
     return lines.withColumn("batch_id", period_of("file_ts", seconds)).drop("file_name", "file_ts")
 
 
 class FolderCollector:
-    """Copies the files of named folders to the table `lines` in `target`, each exactly once.
+    """Copies the files in and below named folders to the table `lines` in `target`, each line once.
 
-    A file is taken when it has not changed for `quiet_seconds`. With `batch_seconds` it also
-    waits for the end of its batch, so that the files of one batch reach a job together.
+    With `batch_seconds` a file also waits for the end of its batch, so that the files of one batch
+    reach a job together. Lines end in LF or CR LF.
     """
 
     def __init__(
         self,
         folders: Mapping[str, Location],
         target: Location,
-        quiet_seconds: float = 2,
+        writers: Writers = Writers(),
         batch_seconds: int | None = None,
     ):
         self._spark = target.spark
         self._folders = folders
-        self._quiet_seconds = quiet_seconds
+        self._writers = writers
         self._batch_seconds = batch_seconds
         self._lines = AppendTable((target / "lines").make_folder())
         self._copied = KeyedTable(target / "copied", _last_of_each_name)
@@ -67,91 +91,143 @@ class FolderCollector:
 
     def stream(self) -> DataFrame:
         """All lines, collected so far or later, as a stream."""
-        return _lines_in(self._lines.folder, self._spark.readStream)
+        return _lines_in(self._lines.folder, throttled(self._spark))
 
     def poll(self) -> int:
-        """Copy every settled file that has not been copied yet, and return how many there were."""
-        settled = time.time() - self._quiet_seconds
+        """Copy every complete file that is new or has grown, and return how many there were."""
+        settled = time.time() - self._writers.quiet_seconds
         if self._batch_seconds is not None:
             settled -= settled % self._batch_seconds
         taken = 0
-        while files := self._new_files(before=int(settled * 1e6)):
-            part = self._lines.next_part()
-            numbered = [{**f, "file_id": part * FILES_PER_PART + n} for n, f in enumerate(files)]
+        while files := self._changed_files(before=int(settled * 1e6)):
             try:
-                self._lines.append(self._read_unchanged(numbered), part)
+                copied = self._copy(files, self._lines.next_part())
             except _FileChanged:
                 continue  # nothing was published, and the file no longer counts as settled
-            _log.info("copied %d files to %s", len(files), self._lines.part(part).path)
-            taken += len(files)
-            if len(files) < FILES_PER_PART:
+            taken += copied
+            if len(files) < FILES_PER_PART or not copied:
                 break
         return taken
 
-    def _new_files(self, before: int) -> list[Record]:
-        # The list of copied files follows from the lines, so a crash cannot make the two disagree.
+    def _changed_files(self, before: int) -> list[Record]:
+        """The oldest files that are not as they were copied, each with that earlier `copy`."""
+        # Each part lists its own files, so a crash cannot make the lines and the list disagree.
         for part in range(self._copied.version() + 1, self._lines.next_part()):
-            lines = _lines_in(self._lines.part(part), self._spark.read)
-            files = lines.withColumn("written", F.unix_micros("file_ts"))
-            self._copied.upsert(_last_of_each_name(files), part)
-        new = self._listing().where(F.col("written") < before)
+            self._copied.upsert(_contents_of(self._lines.part(part)).read(["files"]), part)
+        files = self._listing().where(F.col("written") < before)
         if self._copied.version() >= 0:
-            new = new.join(self._copied.read(), _FILE_KEY, "anti")
-        oldest = new.orderBy("written", "folder", "file_name").take(FILES_PER_PART)
-        return [row.asDict() for row in oldest]
+            seen = self._copied.read().selectExpr(*_NAME, "struct(written, length) AS seen", "copy")
+            files = files.join(seen, _NAME, "left").where("NOT seen <=> struct(written, length)")
+        oldest = files.orderBy("written", *_NAME).take(FILES_PER_PART)
+        return [row.asDict(recursive=True) for row in oldest]
 
     def _listing(self) -> DataFrame:
-        listings = [
-            self._spark.read.load(_literal(folder.make_folder().path), format="binaryFile").select(
+        def files_below(name: str, folder: Location) -> DataFrame:
+            reader = self._spark.read.format("binaryFile").option("recursiveFileLookup", True)
+            root = folder.file_system.makeQualified(folder.hadoop_path).toString()
+            return reader.load(_literal(folder.make_folder().path)).select(
                 F.lit(name).alias("folder"),
-                F.substring_index("path", "/", -1).alias("file_name"),
+                F.substr("path", F.lit(len(root) + 2)).alias("file_name"),
                 F.unix_micros("modificationTime").alias("written"),
+                "length",
                 F.col("_metadata.file_path").alias("uri"),
                 "path",
             )
-            for name, folder in self._folders.items()
-        ]
-        return reduce(DataFrame.union, listings)
 
-    def _read_unchanged(self, files: list[Record]) -> Iterator[DataFrame]:
-        wanted = small_frame(self._spark, files, _FILE_SCHEMA)
+        return reduce(DataFrame.union, (files_below(*named) for named in self._folders.items()))
+
+    def _copy(self, files: list[Record], part: int) -> int:
         reader = self._spark.read.option("ignoreMissingFiles", True)
-        text = reader.text([_literal(file["path"]) for file in files]).selectExpr(
+        text = reader.text([_literal(file["path"]) for file in files], lineSep="\n").selectExpr(
             "concat(_metadata.file_path, ' ', _metadata.file_block_start) AS block",
             "monotonically_increasing_id() AS position",
             "value AS line",
         )
-        with cached(text):
-            yield _with_line_numbers(text, wanted)
-        if not wanted.join(self._listing(), _FILE_KEY, "anti").isEmpty():
+        listed = small_frame(self._spark, files, f"uri string, copy {_COPY_SCHEMA}")
+        with cached(text), cached(_placed_blocks(text).join(listed, "uri")) as blocks:
+            lines = _with_line_numbers(text, blocks)
+            measures = {row.uri: row.asDict() for row in _measures(lines).collect()}
+            complete = [
+                self._identified(file, measures[file["uri"]], part * FILES_PER_PART + n)
+                for n, file in enumerate(files)
+                if file["uri"] in measures and self._is_complete(file, measures[file["uri"]])
+            ]
+            if complete:
+                self._lines.part(part).publish(lambda draft: self._write(lines, complete, draft))
+                _log.info("copied %d files to %s", len(complete), self._lines.part(part).path)
+        return len(complete)
+
+    def _is_complete(self, file: Record, measures: Record) -> bool:
+        # The reader drops a byte-order mark, of three bytes.
+        lacks_line_break = measures["bytes"] - file["length"] in (1, 1 - 3)
+        age = time.time() - file["written"] / 1e6
+        return not lacks_line_break or age >= self._writers.patience_seconds
+
+    def _identified(self, file: Record, measures: Record, new_id: int) -> Record:
+        """The file with its new `copy`, and the number of its lines that are `done` already."""
+        earlier = file.get("copy")
+        content = {name: measures[name] for name in ("lines", "checksum")}
+        has_only_grown = (
+            self._writers.in_place
+            and earlier is not None
+            and earlier["lines"] < measures["lines"]
+            and earlier["checksum"] == measures["checksum_of_start"]
+        )
+        if has_only_grown:
+            return file | {"done": earlier["lines"], "copy": earlier | content}
+        return file | {"done": 0, "copy": {"file_id": new_id, "stamp": file["written"]} | content}
+
+    def _write(self, lines: DataFrame, files: list[Record], draft: Location) -> None:
+        schema = f"uri string, done bigint, copy {_COPY_SCHEMA}, {_VERSION_SCHEMA}"
+        wanted = F.broadcast(small_frame(self._spark, files, schema))
+        lines.drop("copy").join(wanted, "uri").where("line_no > done").selectExpr(
+            "copy.file_id",
+            "line_no",
+            "file_name",
+            "timestamp_micros(copy.stamp) AS file_ts",
+            r"IF(endswith(line, '\r'), left(line, length(line) - 1), line) AS line",
+            "folder",
+        ).write.parquet(draft.path)
+        if self._listing().join(wanted, _VERSION, "semi").count() < len(files):
             raise _FileChanged
+        _contents_of(draft).put("files", files)
 
 
 def _lines_in(folder: Location, reader: DataFrameReader | DataStreamReader) -> DataFrame:
     return reader.schema(FOLDER_LINE_SCHEMA).parquet(folder.path, recursiveFileLookup=True)
 
 
+def _contents_of(part: Location) -> Ledger:
+    return Ledger(part / "_contents", f"{_VERSION_SCHEMA}, copy {_COPY_SCHEMA}")
+
+
 def _last_of_each_name(files: DataFrame) -> DataFrame:
-    return files.groupBy("folder", "file_name").agg(
-        F.max("file_id").alias("file_id"), F.max_by("written", "file_id").alias("written")
-    )
+    last = F.max(F.struct("copy", "written", "length")).alias("last")
+    return files.groupBy(_NAME).agg(last).select(*_NAME, "last.*")
 
 
-def _with_line_numbers(text: DataFrame, files: DataFrame) -> DataFrame:
-    """Number each file's lines block by block, so that a huge file is still read in parallel."""
+def _placed_blocks(text: DataFrame) -> DataFrame:
+    """For each block of a file, the `shift` from its rows' positions to their line numbers."""
     blocks = text.groupBy("block").agg(F.min("position").alias("first"), F.count("*").alias("size"))
     uri, start = (F.substring_index("block", " ", end) for end in (1, -1))
-    in_file_order = Window.partitionBy("uri").orderBy(start.cast("bigint"))
+    in_file_order = Window.partitionBy(uri).orderBy(start.cast("bigint"))
     shift = F.sum("size").over(in_file_order) - F.col("size") + 1 - F.col("first")
-    placed = blocks.withColumn("uri", uri).withColumn("shift", shift).join(files, "uri")
-    lines = Lookup(placed.select("block", "shift", "file_id", *_FILE_KEY), "block").attach(text)
-    return lines.selectExpr(
-        "file_id",
-        "position + shift AS line_no",
-        "file_name",
-        "timestamp_micros(written) AS file_ts",
-        "line",
-        "folder",
+    return blocks.select("block", uri.alias("uri"), shift.alias("shift"))
+
+
+def _with_line_numbers(text: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Number each file's lines block by block, so that a huge file is still read in parallel."""
+    return Lookup(blocks, "block").attach(text).withColumn("line_no", F.expr("position + shift"))
+
+
+def _measures(lines: DataFrame) -> DataFrame:
+    """Per file: its lines, its bytes if all end in a line break, and hashes of its content."""
+    hashed = F.xxhash64("line_no", "line")
+    return lines.groupBy("uri").agg(
+        F.count("*").alias("lines"),
+        F.sum(F.octet_length("line") + 1).alias("bytes"),
+        F.bit_xor(hashed).alias("checksum"),
+        F.bit_xor(F.when(F.expr("line_no <= copy.lines"), hashed)).alias("checksum_of_start"),
     )
 
 

@@ -24,7 +24,7 @@ SQL_OF_JOB = {
     messages.parse_labelled_lines: messages_sql.PARSED_LABELLED_LINES,
     messages.reject_labelled_lines: messages_sql.REJECTED_LABELLED_LINES,
     messages.publish_labelled_lines: messages_sql.PUBLISHED_LINES,
-    lines.directory_stream_batches: lines_sql.FILES_BY_BATCH,
+    lines.count_collected_files: lines_sql.FILES_BY_BATCH,
     lines.parse_vector_lines: lines_sql.PARSED_VECTORS,
     lines.parse_labelled_points: lines_sql.PARSED_POINTS,
     lines.reject_numeric_lines: lines_sql.REJECTED_NUMERIC_LINES,

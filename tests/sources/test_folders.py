@@ -3,7 +3,7 @@ import time
 import pytest
 
 from streamlearn.sources import folders
-from streamlearn.sources.folders import FolderCollector
+from streamlearn.sources.folders import RENAMING_WRITERS, FolderCollector, Writers
 from tests.compare import assert_rows
 from tests.made_up_tables import START, write_file
 
@@ -38,7 +38,30 @@ def test_a_reused_name_is_a_new_file_also_after_a_restart(folder, inbox):
 
 def test_a_file_that_is_still_being_written_waits(folder, inbox):
     write_file(inbox / "0.txt", ["[1,2"], second=time.time() - START)
-    assert collector(folder, quiet_seconds=3600).poll() == 0
+    assert collector(folder, writers=Writers(quiet_seconds=3600)).poll() == 0
+
+
+def test_a_writer_that_pauses_for_longer_than_the_quiet_time(folder, inbox):
+    files = collector(folder, writers=Writers(quiet_seconds=0))
+    inbox.mkdir()
+    with open(inbox / "0.txt", "wb", buffering=0) as writer:
+        for written, copied in [(b"[1,1]\n[2,", 0), (b"2]\n", 1), (b"[3,", 0), (b"3]\r\n\n", 1)]:
+            writer.write(written)
+            assert files.poll() == copied
+    lines = enumerate(["[1,1]", "[2,2]", "[3,3]", ""], 1)
+    assert_rows(files.read().select("file_id", "line_no", "line"), [(0, *line) for line in lines])
+    assert files.read().select("file_ts").distinct().count() == 1
+
+
+def test_files_that_are_moved_in_are_not_waited_for(folder, inbox):
+    files = collector(folder, writers=RENAMING_WRITERS)
+    (inbox / "feed").mkdir(parents=True)
+    for content in ("a\n", "a\nb"):
+        (inbox / ".draft").write_text(content)
+        (inbox / ".draft").rename(inbox / "feed" / "0.txt")
+        assert files.poll() == 1
+    assert files.read().select("file_id").distinct().count() == 2
+    assert_rows(files.read().select("file_name", "line"), [("feed/0.txt", line) for line in "aab"])
 
 
 def test_a_file_that_changes_while_it_is_copied_is_copied_again(folder, inbox, monkeypatch):
