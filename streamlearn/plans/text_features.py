@@ -11,6 +11,8 @@ from streamlearn.plans.inputs import message_texts
 from streamlearn.plans.runs import new_job, served
 from streamlearn.schemas import RECORD_KEY
 from streamlearn.sources.tables import Tables
+from streamlearn.streaming.drift import feature_drift
+from streamlearn.streaming.retraining import Schedule
 from streamlearn.streaming.summaries import bucket_loads
 
 
@@ -52,3 +54,12 @@ def bucket_load_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     texts = accepted(check_messages(Tables(spark, data_dir).input_messages.stream()))
     loads.start(texts.select("topic", "words"), job).awaitTermination()
     return loads.read(job)
+
+
+def live_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure in each round how far the live tokens have moved from those of the labelled texts."""
+    tables, job = Tables(spark, data_dir), new_job(spark, "live_feature_drift")
+    training = accepted(check_labelled_texts(tables.read("labelled_texts"), classes=2))
+    drift = feature_drift(training, job.folder / "baseline", Schedule().round_seconds)
+    drift.start(accepted(check_messages(tables.input_messages.stream())), job).awaitTermination()
+    return drift.read(job)

@@ -8,10 +8,11 @@ from streamlearn.operators import factors, lookup, monitoring, timeline
 from streamlearn.operators.factors import FactorSettings, fit_factors
 from streamlearn.operators.lookup import Lookup
 from streamlearn.operators.ranking import numbered
+from streamlearn.operators.themes import ThemeSettings, fit_themes
 from streamlearn.plans import clustering, fitted_models, lines, published_models, text_features
-from streamlearn.sources import parquet
 from tests.brute_force import grouped
 from tests.compare import assert_matches_sql, assert_rows
+from tests.plans import test_clustering, test_online_regression, test_text_features
 from tests.plans.test_against_sql import SQL_OF_JOB
 from tests.plans.test_clustering import assigned_online
 
@@ -22,11 +23,6 @@ def no_broadcasts(settings, monkeypatch):
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
 
 
-@pytest.fixture
-def file_by_file(monkeypatch):
-    monkeypatch.setattr(parquet, "_TRIGGER_BYTES_PER_CORE", 1)
-
-
 @pytest.fixture
 def three_models_per_plan(monkeypatch):
     monkeypatch.setattr(timeline, "_FEW_MODELS", 1)
@@ -50,23 +46,48 @@ def test_a_large_table_is_joined_with_its_hot_key_dealt_out(spark, settings, no_
         assert max(load for _, load in loads) < 2000
 
 
-@pytest.mark.parametrize("block, tolerance", [(1000, 1e-4), (10, 1e-9)], ids=["blocks", "joins"])
-def test_factors_solve_the_penalised_least_squares(
-    spark, monkeypatch, no_broadcasts, block, tolerance
-):
-    monkeypatch.setattr(factors, "RATINGS_PER_BLOCK", block)
+def made_up_ratings():
     draw = np.random.default_rng(0)
     pairs = [(0, item) for item in range(20)] + [(1 + n % 7, n // 2) for n in range(40)]
-    ratings = [(user, item, float(draw.integers(1, 6))) for user, item in pairs]
+    return [(user, item, float(draw.integers(1, 6))) for user, item in pairs]
+
+
+def factors_of(spark, ratings):
     frame = spark.createDataFrame(ratings, "user bigint, item bigint, rating double").coalesce(2)
     tables = fit_factors(frame, FactorSettings(factors=3, penalty=0.1, iterations=2))
-    users, items = (dict(tables[side].collect()) for side in factors.SIDES)
+    return [dict(tables[side].collect()) for side in factors.SIDES]
+
+
+def test_one_rating_with_a_64_bit_key_hardly_moves_the_other_predictions(spark):
+    ratings, predictions = made_up_ratings(), []
+    for added in ([], [(2**40, 3, 3.0)]):
+        users, items = factors_of(spark, ratings + added)
+        others = [(user, item) for user, item, _ in ratings if item != 3]
+        predictions.append([np.dot(users[user], items[item]) for user, item in others])
+    assert np.abs(np.subtract(*predictions)).mean() < 0.1
+
+
+def test_every_text_of_a_large_table_enters_the_theme_fit(spark):
+    texts = spark.range(21_000, numPartitions=4).selectExpr("string(id) AS words")
+    model = fit_themes(texts, ThemeSettings(themes=2, buckets=1 << 17))
+    used = model.transform(texts).select(F.unwrap_udt("features")["indices"][0]).toArrow()[0]
+    masses = model.stages[-1].topicsMatrix().toArray().sum(axis=1)
+    assert masses[used.to_numpy()].min() > np.delete(masses, used.to_numpy()).max()
+
+
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_factors_solve_the_penalised_least_squares(spark, request, settings, broadcast):
+    if not broadcast:
+        request.getfixturevalue("no_broadcasts")
+    settings("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    ratings = made_up_ratings()
+    users, items = factors_of(spark, ratings)
 
     for user, rated in grouped(ratings, lambda rating: rating[0]).items():
         design = np.array([items[item] for _, item, _ in rated])
         penalised = design.T @ design + 0.1 * len(rated) * np.eye(3)
         best = np.linalg.solve(penalised, design.T @ [rating for *_, rating in rated])
-        assert users[user] == pytest.approx(best, abs=tolerance)
+        assert users[user] == pytest.approx(best, abs=1e-9)
 
 
 def test_rows_are_numbered_across_ranges(spark, settings):
@@ -98,7 +119,7 @@ def test_more_online_states_than_one_plan_carries(spark, made_up, three_models_p
     [
         published_models.sender_scores_upsert,
         published_models.prediction_rate_by_round,
-        lines.directory_stream_batches,
+        lines.count_collected_files,
         clustering.preview_each_batch,
         fitted_models.serve_one_hot_encoding,
     ],
@@ -107,6 +128,26 @@ def test_a_backlog_in_several_micro_batches(spark, made_up, file_by_file, no_bro
     assert_matches_sql(job(spark, made_up.path), SQL_OF_JOB[job], made_up.path)
 
 
+@pytest.mark.parametrize(
+    "check",
+    [
+        test_clustering.test_online_kmeans_train_and_predict,
+        test_clustering.test_kmeans_label_by_cluster,
+        test_clustering.test_kmeans_farthest_points,
+        test_clustering.test_kmeans_embedding_stream,
+        test_online_regression.test_online_linear_train_and_predict,
+        test_online_regression.test_online_linear_test_then_train,
+        test_online_regression.test_online_logistic_train_and_predict,
+        test_online_regression.test_online_text_classifier,
+        test_text_features.test_live_feature_drift,
+    ],
+)
+def test_online_results_do_not_depend_on_where_the_stream_is_cut(
+    spark, made_up, file_by_file, check
+):
+    check(lambda job: job(spark, made_up.path), made_up)
+
+
 def test_sketches_of_several_micro_batches_merge(spark, made_up, request):
     at_once = text_features.bucket_load_estimate(spark, made_up.path).collect()
     request.getfixturevalue("file_by_file")

@@ -59,3 +59,17 @@ def test_bucket_load_estimate(run, data):
         assert 1 <= row.distinct_estimate <= row.occurrences == len(tokens)
         misses += abs(row.distinct_estimate - len(set(tokens))) > max(2, len(set(tokens)) / 10)
     assert misses <= len(buckets) / 100
+
+
+def test_live_feature_drift(run, data):
+    def shares(rows):
+        counts = count_matrix(rows).sum(axis=0)
+        return counts / counts.sum()
+
+    known, expected = {token for row in data.examples for token in tokenize(row.words)}, []
+    usual = shares(data.examples)
+    for key, rows in grouped(data.messages(), lambda r: (r.topic, r.msg_ts // 30_000_000)).items():
+        if tokens := [token for row in rows for token in tokenize(row.words)]:
+            unseen = sum(token not in known for token in tokens)
+            expected.append((*key, len(tokens), unseen, abs(shares(rows) - usual).sum() / 2))
+    assert_rows(run(text_features.live_feature_drift), expected)

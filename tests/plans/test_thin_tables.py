@@ -15,6 +15,7 @@ NEED_TRAINING_ROWS = {
     "train_once_score_stream",
     "multiclass_text_classifier",
     "fit_save_load_score",
+    "redeploy_saved_model",
     "serve_one_vs_rest",
     "serve_generalized_linear",
     "serve_decision_tree",
@@ -31,6 +32,7 @@ FIXED_ROWS = {
     "model_ranking_quality": 5,
     "online_kmeans_random_start": 4,
     "kmeans_batch_fit": 32,
+    "choose_cluster_count": 7,
     "online_linear_step_size_comparison": 3,
     "sampled_gradient_regression": 8,
 }
