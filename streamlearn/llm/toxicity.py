@@ -1,7 +1,7 @@
 """Toxicity scores from a factorization machine over hashed terms.
 
-Terms are words and their first five letters, which stand for their other forms. A first pass over
-all labelled texts picks the terms that tell the classes apart, and the most common ones, whose
+Terms are words and their first four to eight bytes, which stand for their other forms. A first pass
+over all labelled texts picks the terms that tell the classes apart, and the most common ones, whose
 meaning may lie in their company. The machine then learns from all those texts by iterative
 parameter mixing: shards of bounded size train side by side, and their weights are averaged.
 """
@@ -25,11 +25,15 @@ from streamlearn.llm.texts import Texts
 from streamlearn.operators.lookup import Lookup
 
 _TERM_BITS = 40
-_STEM_BYTES = 5
+_STEM_BYTES = np.arange(4, 9)
 # Letters, digits and all that is not ASCII.
 _IN_WORD = np.array([chr(byte).isalnum() or byte >= 0x80 for byte in range(256)])
 # What a term counts for that tells nothing on its own, against 1 for one that surely does.
 _LEAST_SCALE = 0.2
+# By how much a term raises the labels' log-likelihood when it begins to tell, and when it is sure.
+_TELLING_GAIN, _SURE_GAIN = 3, 15
+# A term that shifts the log-odds by less than this counts for less, however sure that shift is.
+_STRONG_LEANING = 3
 
 
 @dataclass(frozen=True)
@@ -131,8 +135,8 @@ def _term_counts(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     valid = pa.array(texts.strings(), pa.string())
     lowered = Texts.of(pc.utf8_lower(valid))
     words = lowered.words(_IN_WORD.take(lowered.data))
-    long = np.flatnonzero(words.ends - words.starts > _STEM_BYTES)
-    stems = hash_bytes(words.data, words.starts[long], words.starts[long] + _STEM_BYTES)
+    size, long = np.nonzero(words.ends - words.starts > _STEM_BYTES[:, None])
+    stems = hash_bytes(words.data, words.starts[long], words.starts[long] + _STEM_BYTES[size])
     row = owners(words.counts)
     terms = (np.concatenate([words.hashes(), stems]) >> 64 - _TERM_BITS).view(np.int64)
     keys, counts = np.unique(np.append(row, row[long]) << _TERM_BITS | terms, return_counts=True)
@@ -155,7 +159,8 @@ def _choose_features(
     whole = _log_likelihood(F.lit(toxic), F.lit(rows))
     gain = _log_likelihood(hits, n) + _log_likelihood(toxic - hits, rows - n) - whole
     counts = counts.where(n > 1).withColumn("gain", gain)
-    telling = counts.where("gain > 3").orderBy(F.desc("gain"), "term").limit(settings.telling_terms)
+    telling = counts.where(F.col("gain") > _TELLING_GAIN).orderBy(F.desc("gain"), "term")
+    telling = telling.limit(settings.telling_terms)
     common = counts.orderBy(F.desc("n"), "term").limit(settings.common_terms)
     chosen = telling.union(common).toArrow().to_pandas().drop_duplicates("term").sort_values("term")
     return _weighed(chosen, rows, toxic)
@@ -165,8 +170,8 @@ def _weighed(chosen: pd.DataFrame, rows: int, toxic: int) -> tuple[Features, np.
     share = (toxic + 1) / (rows + 2)
     odds = (chosen["toxic"] + share) / (chosen["n"] - chosen["toxic"] + 1 - share)
     leaning = np.log(odds * (1 - share) / share).to_numpy()
-    sureness = np.clip((chosen["gain"].to_numpy() - 3) / 12, 0, 1)
-    sureness *= np.minimum(np.abs(leaning) / 3, 1)
+    sureness = np.interp(chosen["gain"], [_TELLING_GAIN, _SURE_GAIN], [0, 1])
+    sureness *= np.minimum(np.abs(leaning) / _STRONG_LEANING, 1)
     features = Features(chosen["term"].to_numpy(), np.maximum(sureness, _LEAST_SCALE))
     return features, sureness * leaning
 
