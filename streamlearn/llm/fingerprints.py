@@ -23,6 +23,7 @@ BUCKETS = 256
 MAX_DIFFERENCE = 2 * BUCKETS
 
 _WINDOW = 5
+_STEP_BYTES = 64 << 10
 _LENGTH_STEP = 1.2
 _HEADER_DIGITS = 6
 _WORD_DIGITS = 8
@@ -33,7 +34,7 @@ _FACTORS = mix(np.arange(24, dtype=np.uint64)).astype(np.uint32).reshape(6, 4) |
 
 def fingerprint(text: Column | str) -> Column:
     """The digest of a whole text, however short. Null has that of the empty text, all zeros."""
-    return F.lower(F.hex(per_text(_digests, text, "binary", chunk_bytes=64 << 10)))
+    return F.lower(F.hex(per_text(_digests, text, "binary", chunk_bytes=_STEP_BYTES)))
 
 
 def with_fingerprints(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -91,17 +92,20 @@ def _code_distance(one: Column, other: Column) -> Column:
 def _bucket_counts(texts: Texts) -> np.ndarray:
     """A row of counts per text. Zero bytes stand before each text, so that every byte counts."""
     lead = _WINDOW - 1
-    data = np.insert(texts.data, np.repeat(texts.offsets[:-1], lead), 0).astype(np.uint32)
-    back = [data[lead - age : len(data) - age] for age in range(_WINDOW)]
+    data = np.insert(texts.data, np.repeat(texts.offsets[:-1], lead), 0)
     # Windows that end in the zero bytes are counted in one more row, which is then dropped.
     rows = np.column_stack([np.full(len(texts), len(texts)), np.arange(len(texts))])
     sizes = np.column_stack([np.full(len(texts), lead), texts.lengths])
-    first_cell = np.repeat(rows.ravel() * BUCKETS, sizes.ravel())[lead:]
+    first_cells = np.repeat(rows.ravel().astype(np.uint32) * BUCKETS, sizes.ravel())
     counts = np.zeros((len(texts) + 1) * BUCKETS, np.int64)
-    for (near, far), (a, b, c, mixer) in zip(combinations(back[1:], 2), _FACTORS):
-        hashed = back[0] * a + near * b + far * c
-        hashed ^= hashed >> 15
-        counts += np.bincount(first_cell + (hashed * mixer >> 24), minlength=len(counts))
+    for start in range(lead, len(data), _STEP_BYTES):
+        end = min(start + _STEP_BYTES, len(data))
+        newest, *older = (data[start - age : end - age].astype(np.uint32) for age in range(_WINDOW))
+        for (near, far), (a, b, c, mixer) in zip(combinations(older, 2), _FACTORS):
+            hashed = newest * a + near * b + far * c
+            hashed ^= hashed >> 15
+            cells = first_cells[start:end] + (hashed * mixer >> 24)
+            counts += np.bincount(cells, minlength=len(counts))
     return counts.reshape(-1, BUCKETS)[:-1]
 
 
