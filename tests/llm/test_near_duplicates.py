@@ -7,11 +7,12 @@ import pytest
 
 from streamlearn.llm.components import smallest_reachable
 from streamlearn.llm.jobs import near_duplicate_classes
+from streamlearn.llm.jobs_sql import NEAR_DUPLICATE_CLASSES
 from streamlearn.llm.minmax_hash import Similarity
 from streamlearn.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from streamlearn.llm.scratch import Scratch
 from streamlearn.llm.texts import Texts
-from tests.compare import assert_rows
+from tests.compare import assert_matches_sql, assert_rows
 from tests.llm.corpus import (
     ODD_TEXTS,
     edited,
@@ -116,4 +117,6 @@ def test_dropping_keeps_one_row_of_each_group_with_its_columns(spark):
 def test_near_duplicate_classes(spark):
     expected = brute_force(given_rows("documents", "doc_id", "text"), 3, 85)
     assert not all(kept for *_, kept in expected)
-    assert_rows(near_duplicate_classes(spark, given_folder()), expected)
+    result = near_duplicate_classes(spark, given_folder())
+    assert_rows(result, expected)
+    assert_matches_sql(result, NEAR_DUPLICATE_CLASSES, given_folder())

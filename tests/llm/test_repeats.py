@@ -6,9 +6,10 @@ import pytest
 
 from streamlearn.llm.arrays import mix, run_offsets
 from streamlearn.llm.jobs import repeated_passages
+from streamlearn.llm.jobs_sql import REPEATED_PASSAGES
 from streamlearn.llm.recompression import window_anchors
 from streamlearn.llm.repeats import remove_repeats
-from tests.compare import assert_rows
+from tests.compare import assert_matches_sql, assert_rows
 from tests.llm.corpus import (
     ODD_TEXTS,
     edited,
@@ -95,4 +96,6 @@ def test_the_rest_keeps_its_layout_and_its_columns(spark):
 def test_repeated_passages(spark):
     expected = brute_force(given_rows("documents", "doc_id", "text"), 35)
     digests = [(*counts, sha256(" ".join(kept))) for *counts, kept in expected]
-    assert_rows(repeated_passages(spark, given_folder()), digests)
+    result = repeated_passages(spark, given_folder())
+    assert_rows(result, digests)
+    assert_matches_sql(result, REPEATED_PASSAGES, given_folder())

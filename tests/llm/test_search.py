@@ -4,9 +4,10 @@ import numpy as np
 import pytest
 
 from streamlearn.llm.jobs import nearest_embeddings
+from streamlearn.llm.jobs_sql import NEAREST_EMBEDDINGS
 from streamlearn.llm.mtree import NO_CHILD, MTree, Search
 from streamlearn.llm.search import VectorIndex
-from tests.compare import assert_rows
+from tests.compare import assert_matches_sql, assert_rows
 from tests.llm.corpus import frame, given_folder, given_rows
 
 
@@ -81,4 +82,6 @@ def test_nearest_embeddings(spark):
     embeddings = given_rows("embeddings", "vec_id", "embedding")
     rows = [(n, [math.floor(64 * x) for x in vector]) for n, vector in embeddings]
     expected = brute_force(rows, [row for row in rows if row[0] % 20 == 0], 20)
-    assert_rows(nearest_embeddings(spark, given_folder()), expected)
+    result = nearest_embeddings(spark, given_folder())
+    assert_rows(result, expected)
+    assert_matches_sql(result, NEAREST_EMBEDDINGS, given_folder())
