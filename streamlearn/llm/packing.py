@@ -5,6 +5,7 @@ documents and none needs padding. Sequences of one length form a bucket, and a t
 a fixed number of tokens from one bucket. All of this happens as the texts are read: no shuffle.
 """
 
+import re
 import zlib
 from collections.abc import Iterator
 from functools import cached_property, partial
@@ -28,9 +29,13 @@ _PIECES = """
 
 
 class TextTokenizer:
-    """A local file of the `tokenizers` library. Strings of special tokens are ordinary text."""
+    """A local file of the `tokenizers` library. No special token is added to a text.
 
-    def __init__(self, path: str | Path):
+    As in that library, the string of one in a text becomes that token, unless `specials_as_text`.
+    """
+
+    def __init__(self, path: str | Path, specials_as_text: bool = False):
+        self._specials_as_text = specials_as_text
         self._definition = Path(path).read_text(encoding="utf-8")
 
     def encode(self, texts: Texts) -> Encoded:
@@ -47,7 +52,7 @@ class TextTokenizer:
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.encode_special_tokens = True
+        tokenizer.encode_special_tokens = self._specials_as_text
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer
@@ -56,6 +61,7 @@ class TextTokenizer:
     def _splits_at_spaces(self) -> bool:
         """Whether this is a plain byte-level BPE, whose texts may be cut into segments."""
         tokenizer, splitter = self._tokenizer, self._tokenizer.pre_tokenizer
+        added = tokenizer.get_added_tokens_decoder().values()
         return (
             tokenizer.normalizer is None
             and isinstance(tokenizer.model, models.BPE)
@@ -65,7 +71,7 @@ class TextTokenizer:
             and splitter.use_regex
             and not splitter.add_prefix_space
             and all(tokenizer.token_to_id(byte) is not None for byte in splitter.alphabet())
-            and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
+            and all(re.fullmatch("<[!-~]+", token.content) and not token.rstrip for token in added)
         )
 
     @cached_property

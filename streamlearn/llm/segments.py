@@ -20,8 +20,8 @@ MEMORY_BYTES = 12 << 20
 # Ids laid end to end, and where those of each text start, followed by their number.
 Encoded = tuple[np.ndarray, np.ndarray]
 
-# The first bytes of all white-space characters in UTF-8.
-_MAY_BE_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+# The first bytes of all white-space characters in UTF-8, and that of special tokens.
+_BINDS_A_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3, ord("<")])
 
 
 class SegmentEncoder:
@@ -49,5 +49,5 @@ def _segments(texts: Texts) -> Texts:
     is_cut = np.zeros(len(texts.data) + 1, bool)
     is_cut[texts.offsets] = True
     spaces = np.flatnonzero(texts.data[:-1] == ord(" "))
-    is_cut[spaces[~_MAY_BE_SPACE[texts.data[spaces + 1]] & ~is_cut[spaces + 1]]] = True
+    is_cut[spaces[~_BINDS_A_SPACE[texts.data[spaces + 1]] & ~is_cut[spaces + 1]]] = True
     return Texts(texts.data, np.flatnonzero(is_cut))

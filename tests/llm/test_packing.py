@@ -14,9 +14,9 @@ from tests.llm.test_bpe import jumbled
 PIECE = "doc_id", "start", "length", "ids_crc32", "doc_tokens"
 
 
-def brute_force(docs, file, max_length):
+def brute_force(docs, file, max_length, specials_as_text=False):
     tokenizer = Tokenizer.from_file(str(tokenizer_path(file)))
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = specials_as_text
     for doc_id, text in docs:
         ids, start = tokenizer.encode(text or "", add_special_tokens=False).ids + [0], 0
         while start < len(ids):
@@ -27,13 +27,15 @@ def brute_force(docs, file, max_length):
             start += length
 
 
-@pytest.mark.parametrize("file", [TOKENIZER_FILE, "word_bpe_49k.json"])
-def test_every_id_lies_in_exactly_one_piece(spark, file):
+@pytest.mark.parametrize(
+    "file, as_text", [(TOKENIZER_FILE, False), (TOKENIZER_FILE, True), ("word_bpe_49k.json", False)]
+)
+def test_every_id_lies_in_exactly_one_piece(spark, file, as_text):
     texts = [*ODD_TEXTS, *jumbled(500), prose(0, 50_000), *(" a" * n for n in (62, 63, 64, 127))]
-    docs = [*enumerate(texts), (3, "one"), (None, "no id")]
+    docs = [*enumerate(texts), (3, "one"), (None, "no id \n\n <|endoftext|>  <b> a<|endoftext|> ")]
     table = frame(spark, docs).selectExpr("*", "1 AS ids", "2 AS start")
-    pieces = pack(table, TextTokenizer(tokenizer_path(file)), max_length=64)
-    assert_rows(pieces.select(*PIECE, "ids"), brute_force(docs, file, 64))
+    pieces = pack(table, TextTokenizer(tokenizer_path(file), as_text), max_length=64)
+    assert_rows(pieces.select(*PIECE, "ids"), brute_force(docs, file, 64, as_text))
 
 
 def test_batches_hold_equal_lengths_and_are_full_but_for_the_last(spark, tmp_path):
