@@ -10,12 +10,13 @@ aggregate itself. A passage in a third of all documents is thus reduced to a row
 the shuffle, and nothing is ever joined on it.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from streamlearn.llm.arrays import (
     MIXERS,
@@ -59,6 +60,21 @@ def remove_repeats(
 
     A text of fewer than `width` words stays whole. A null text has no words and stays null.
     """
+    cut = unused_name()
+    return with_fields(_with_cut(docs, cut, width, doc_id, text), F.col(cut)).drop(cut)
+
+
+def strip_repeats(
+    docs: DataFrame, width: int = 35, doc_id: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """The rows with what `remove_repeats` keeps as their text, but those that lose all words."""
+    cut = unused_name()
+    rows = _with_cut(docs, cut, width, doc_id, text)
+    rows = rows.where(f"{cut}.n_removed = 0 OR {cut}.n_removed < {cut}.n_words")
+    return rows.withColumn(text, F.col(cut)["kept_text"]).drop(cut)
+
+
+def _with_cut(docs: DataFrame, name: str, width: int, doc_id: str, text: str) -> DataFrame:
     if width < 1:
         raise ValueError("a window needs at least one word")
     content = F.col(text).cast("string")
@@ -70,7 +86,7 @@ def remove_repeats(
 
     found = unused_name()
     cut = _cutter(width)(content, F.col(found)["firsts"], F.col(found)["ends"])
-    return with_fields(with_match(docs, repeated, found, **key), cut).drop(found)
+    return with_match(docs, repeated, found, **key).withColumn(name, cut).drop(found)
 
 
 def _occurring_once(rows: DataFrame, *by: str) -> DataFrame:
@@ -164,11 +180,12 @@ def _windows(chunk: pa.RecordBatch, passages: Texts, width: int) -> pa.RecordBat
     return _keyed(chunk, owner, hash=one.view(np.int64), check=other.astype(np.int32), place=place)
 
 
-def _cutter(width: int):
+def _cutter(width: int) -> Callable[..., Column]:
     def cut(text: pa.Array, firsts: pa.Array, ends: pa.Array) -> pa.Array:
         parts = chunk_slices(text)
         return pa.concat_arrays([_cut(text[at], firsts[at], ends[at], width) for at in parts])
 
+    # The mark keeps the optimizer from cutting once more for a filter on the result.
     return F.arrow_udf(cut, _CUT_SCHEMA).asNondeterministic()
 
 
