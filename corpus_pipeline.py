@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from streamlearn.llm.jobs import fit_toxicity, pack_documents
 from streamlearn.llm.near_duplicates import drop_near_duplicates
 from streamlearn.llm.packing import write_buckets
-from streamlearn.llm.repeats import remove_repeats
+from streamlearn.llm.repeats import strip_repeats
 from streamlearn.llm.secrets import redact_secrets
 from streamlearn.llm.tables import read_labels
 from streamlearn.storage.locations import run_folder
@@ -40,10 +40,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A document that loses all its words goes. Null and blank texts stay as they are.
     """
-    cut = remove_repeats(docs.select("doc_id", "text", F.struct("*").alias("row")))
-    cut = cut.where("n_removed = 0 OR n_removed < n_words")
-    rows = cut.select(F.col("row").withField("text", F.col("kept_text")).alias("row"))
-    return _recounted(rows.select("row.*"))
+    return _recounted(strip_repeats(docs))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
