@@ -26,7 +26,6 @@ _WINDOW = 5
 _STEP_BYTES = 64 << 10
 _LENGTH_STEP = 1.2
 _HEADER_DIGITS = 6
-_WORD_DIGITS = 8
 _LOW_BITS = 0x55555555
 # For each triplet, an odd factor for each of its bytes and one that mixes their sum.
 _FACTORS = mix(np.arange(24, dtype=np.uint64)).astype(np.uint32).reshape(6, 4) | 1
@@ -49,20 +48,16 @@ def difference(one: Column | str, other: Column | str) -> Column:
     counts 1. Length and quartile ratios count 1 for one step and 12 for each further one.
     """
 
-    def numbers(start: Column | int, digits: int) -> list[Column]:
-        return [F.conv(F.substring(d, start, digits), 16, 10).cast("long") for d in (one, other)]
-
     def gap(start: int, digits: int) -> Column:
-        first, second = numbers(start, digits)
+        first, second = (_number(F.substring(digest, start, digits)) for digest in (one, other))
         return F.abs(first - second)
 
     steps = [gap(3, 2), gap(5, 1), gap(6, 1)]
     header = F.least(gap(1, 2), F.lit(1)) + sum(F.greatest(step, 12 * step - 11) for step in steps)
-    starts = F.lit(list(range(_HEADER_DIGITS + 1, _HEADER_DIGITS + BUCKETS // 2, _WORD_DIGITS)))
     return F.aggregate(
-        starts,
+        F.zip_with(_bucket_words(one), _bucket_words(other), _code_distance),
         header,
-        lambda total, start: total + _code_distance(*numbers(start, _WORD_DIGITS)),
+        lambda total, distance: total + distance,
         lambda total: F.when(total > MAX_DIFFERENCE, MAX_DIFFERENCE).otherwise(total),
     )
 
@@ -72,6 +67,16 @@ def likeness(one: Column | str, other: Column | str) -> Column:
     return 1 - difference(one, other) / MAX_DIFFERENCE
 
 
+def _number(hex_digits: Column) -> Column:
+    return F.conv(hex_digits, 16, 10).cast("long")
+
+
+def _bucket_words(digest: Column | str) -> Column:
+    """A digest's buckets as numbers of 32 bits."""
+    body = F.substring(digest, _HEADER_DIGITS + 1, BUCKETS // 2)
+    return F.transform(F.regexp_extract_all(body, F.lit(".{8}"), 0), _number)
+
+
 def _code_distance(one: Column, other: Column) -> Column:
     """The summed distances of the two-bit codes in two numbers."""
 
