@@ -122,7 +122,7 @@ def kmeans_score_against_live_state(spark: SparkSession, data_dir: str) -> DataF
 
     with ThreadPoolExecutor(1) as thread:
         training = thread.submit(model.train, line_stream(tables, "vector_lines"))
-        while not committed.batch_ids() and wait([training], timeout=0.05).not_done:
+        while committed.last_batch() is None and wait([training], timeout=0.05).not_done:
             committed.refresh()
         run_until(serve_latest_state(points, committed, assign, scoring_job))
         training.result()

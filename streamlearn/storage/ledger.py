@@ -27,9 +27,6 @@ class Ledger:
     def __contains__(self, name: str) -> bool:
         return self._file(name).exists()
 
-    def names(self) -> list[str]:
-        return [name.removesuffix(_SUFFIX) for name in self.folder.names()]
-
     def put(self, name: str, records: Sequence[Record]) -> None:
         """Add an entry as a whole. If the name is taken, the first entry stays."""
         content = pa.BufferOutputStream()
@@ -50,8 +47,11 @@ class Ledger:
         if names is None:
             paths = [self.folder.path] if self.folder.exists() else []
         else:
-            paths = [self._file(name).path for name in names]
+            paths = list(map(self.path_of, names))
         return self.folder.spark.read.schema(self.schema).parquet(*paths)
 
+    def path_of(self, name: str) -> str:
+        return self._file(name).path
+
     def _file(self, name: str) -> Location:
         return self.folder / f"{name}{_SUFFIX}"

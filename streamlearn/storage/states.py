@@ -6,6 +6,9 @@ from streamlearn.models import State
 from streamlearn.storage.ledger import Ledger
 from streamlearn.storage.locations import Location
 
+# States lie in folders of so many batches, so finding the newest never lists more than that.
+BATCHES_PER_PAGE = 1024
+
 _START = "start"
 
 
@@ -22,15 +25,13 @@ class StateHistory:
     def __init__(self, folder: Location, state_schema: str):
         self.folder = folder
         self._ledger = Ledger(folder, f"state_no int, batch_id bigint, {state_schema}")
-        self._revisions: dict[int, list[int]] = {}
+        # For each page, its batches' revisions; None until they are needed.
+        self._pages: dict[int, dict[int, list[int]] | None] = {}
         self.refresh()
 
     def refresh(self) -> None:
         """Look for the states that have been committed by now."""
-        self._revisions = {}
-        for name in set(self._ledger.names()) - {_START}:
-            _, batch_id, _, revision = name.split("_")
-            self._revisions.setdefault(int(batch_id), []).append(int(revision))
+        self._pages = dict.fromkeys(self.folder.numbers("page"))
 
     def begin(self, start: State) -> None:
         """Store the starting state. If an earlier run has stored one, that one stays."""
@@ -38,36 +39,55 @@ class StateHistory:
 
     def commit(self, state: State, state_no: int, batch_id: int, revision: int) -> None:
         """Store the state that a batch has left. Readers see all of it or none."""
+        revisions = self._page(batch_id // BATCHES_PER_PAGE)
         rows = [{**row, "state_no": state_no, "batch_id": batch_id} for row in state]
         self._ledger.put(_entry_name(batch_id, revision), rows)
-        self._revisions.setdefault(batch_id, []).append(revision)
+        revisions.setdefault(batch_id, []).append(revision)
 
-    def batch_ids(self) -> list[int]:
-        """The batches that have been learnt, ascending."""
-        return sorted(self._revisions)
+    def last_batch(self, up_to: float = float("inf")) -> int | None:
+        """The last batch that has been learnt, of all or of those `up_to` one."""
+        for page in sorted((n for n in self._pages if n * BATCHES_PER_PAGE <= up_to), reverse=True):
+            if learnt := [batch_id for batch_id in self._page(page) if batch_id <= up_to]:
+                return max(learnt)
+        return None
 
     def revision(self, batch_id: int) -> int:
         """The highest revision of a batch's state, or -1 if it has not been learnt."""
-        return max(self._revisions.get(batch_id, [-1]))
+        return max(self._page(batch_id // BATCHES_PER_PAGE).get(batch_id, [-1]))
 
     def after(self, batch_id: int | None) -> State:
         """The state that a learnt batch left, or the starting state for None."""
         return self._ledger.get(self._name(batch_id))
 
     def latest(self) -> State:
-        return self.after(max(self._revisions, default=None))
+        return self.after(self.last_batch())
 
     def read(self, with_start: bool = False) -> DataFrame:
-        """The states after all batches as one table."""
-        batch_ids = [None, *self.batch_ids()] if with_start else self.batch_ids()
-        return self._ledger.read(map(self._name, batch_ids))
+        """The states after all batches as one table. Only a revised page is read file by file."""
+        paths = [self._ledger.path_of(_START)] if with_start else []
+        for page in self._pages:
+            batches = self._page(page)
+            if any(len(revisions) > 1 for revisions in batches.values()):
+                paths += [self._ledger.path_of(self._name(batch_id)) for batch_id in batches]
+            elif batches:
+                paths.append((self.folder / f"page={page}").path)
+        reader = self.folder.spark.read.schema(self._ledger.schema)
+        return reader.parquet(*paths, recursiveFileLookup=True)
 
     def read_latest(self) -> DataFrame:
-        return self._ledger.read([self._name(max(self._revisions, default=None))])
+        return self._ledger.read([self._name(self.last_batch())])
+
+    def _page(self, page: int) -> dict[int, list[int]]:
+        if self._pages.get(page) is None:
+            self._pages[page] = {}
+            for name in (self.folder / f"page={page}").names():
+                _, batch_id, _, revision = name.partition(".")[0].split("_")
+                self._pages[page].setdefault(int(batch_id), []).append(int(revision))
+        return self._pages[page]
 
     def _name(self, batch_id: int | None) -> str:
-        return _START if batch_id is None else _entry_name(batch_id, max(self._revisions[batch_id]))
+        return _START if batch_id is None else _entry_name(batch_id, self.revision(batch_id))
 
 
 def _entry_name(batch_id: int, revision: int) -> str:
-    return f"batch_{batch_id}_revision_{revision}"
+    return f"page={batch_id // BATCHES_PER_PAGE}/batch_{batch_id}_revision_{revision}"

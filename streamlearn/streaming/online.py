@@ -10,7 +10,6 @@ predicts. So no result depends on where those were cut. A live job does this aga
 """
 
 import logging
-from bisect import bisect_right
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import replace
 from typing import Protocol
@@ -70,7 +69,9 @@ class OnlineModel:
     micro-batch delivers again is not counted twice. With an empty key, every row counts.
     """
 
-    def __init__(self, learner: Learner, job: StreamJob, key: Sequence[str] = LINE_KEY):
+    def __init__(
+        self, learner: Learner | SummingLearner, job: StreamJob, key: Sequence[str] = LINE_KEY
+    ):
         self.learner = learner
         self.job = job
         self.states = StateHistory(job.folder / "states", learner.state_schema)
@@ -137,10 +138,9 @@ class OnlineModel:
         """Learn consecutive batches. A state's revision is the journal's last part by then."""
         if not due:
             return
-        settled = [batch_id for batch_id in self.states.batch_ids() if batch_id < due[0]]
-        before = self.states.after(settled[-1] if settled else None)
+        before = self.states.after(self.states.last_batch(up_to=due[0] - 1))
         updates = (self._updates_on_sums if self._learns_from_sums else self._updates)(before, due)
-        for state_no, (batch_id, state) in enumerate(zip(due, updates), len(settled) + 1):
+        for state_no, (batch_id, state) in enumerate(zip(due, updates), before[0]["state_no"] + 1):
             self.states.commit(state, state_no, batch_id, revision=self._journal.last_part)
             _log.info("learnt batch %d as state %d", batch_id, state_no)
 
@@ -162,11 +162,9 @@ class OnlineModel:
                 yield state
 
     def _predictions(self, part: int) -> Iterator[DataFrame]:
-        learnt = self.states.batch_ids()
-        in_force = [None, *learnt]
         # A part without test rows still gives the output its columns.
         for batch_ids in list(in_passes(self._journal.test_batches(part))) or [[]]:
-            states = [self.states.after(in_force[bisect_right(learnt, n)]) for n in batch_ids]
+            states = [self.states.after(self.states.last_batch(up_to=n)) for n in batch_ids]
             rows = self._journal.test_rows(batch_ids, part)
             stretch = stretch_of(rows, "batch_id", batch_ids[1:], states or [self.learner.start])
             yield self.learner.predict(stretch)
