@@ -84,6 +84,8 @@ class FolderCollector:
         self._batch_seconds = batch_seconds
         self._lines = AppendTable((target / "lines").make_folder())
         self._copied = KeyedTable(target / "copied", _last_of_each_name)
+        # A file without rows, so that a job writes its tables even if the folders stay empty.
+        Ledger(self._lines.folder, FOLDER_LINE_SCHEMA).put("empty", [])
 
     def read(self) -> DataFrame:
         """The lines collected so far, with the columns of `FOLDER_LINE_SCHEMA`."""
