@@ -20,11 +20,15 @@ _GNU_TITLE = """
     not allowed.
 """
 _GNU_LICENSES = {
+    "GPL-1.0": ("GNU General Public License", "1", "February 1989"),
     "GPL-2.0": ("GNU General Public License", "2", "June 1991"),
     "GPL-3.0": ("GNU General Public License", "3", "29 June 2007"),
+    "LGPL-2.0": ("GNU Library General Public License", "2", "June 1991"),
     "LGPL-2.1": ("GNU Lesser General Public License", "2.1", "February 1999"),
     "LGPL-3.0": ("GNU Lesser General Public License", "3", "29 June 2007"),
     "AGPL-3.0": ("GNU Affero General Public License", "3", "19 November 2007"),
+    "GFDL-1.2": ("GNU Free Documentation License", "1.2", "November 2002"),
+    "GFDL-1.3": ("GNU Free Documentation License", "1.3", "3 November 2008"),
 }
 
 _CREATIVE_COMMONS = {
@@ -36,6 +40,20 @@ _CREATIVE_COMMONS = {
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
 
+_MIT_GRANT = """
+    Permission is hereby granted, free of charge, to any person obtaining a copy of this software
+    and associated documentation files (the "Software"), to deal in the Software without
+    restriction, including without limitation the rights to use, copy, modify, merge, publish,
+    distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the
+    Software is furnished to do so, subject to the following conditions:
+"""
+_MIT_CONDITIONS = """
+    The above copyright notice and this permission notice shall be included in all copies or
+    substantial portions of the Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY
+    KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+    FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT.
+"""
+
 _BSD_TERMS = """
     Redistribution and use in source and binary forms, with or without modification, are permitted
     provided that the following conditions are met: Redistributions of source code must retain the
@@ -48,6 +66,17 @@ _BSD_THIRD_CLAUSE = """
     endorse or promote products derived from this software without specific prior written
     permission.
 """
+_BSD_DISCLAIMER = """
+    THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR
+    IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND
+    FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR
+    CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR
+    CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR
+    SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY
+    THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR
+    OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE
+    POSSIBILITY OF SUCH DAMAGE.
+"""
 
 # How a one-line notice names each licence.
 _NAMES = [
@@ -56,6 +85,7 @@ _NAMES = [
     ("BSD-2-Clause", "the BSD 2-Clause License"),
     ("BSD-3-Clause", "the BSD 3-Clause License"),
     ("ISC", "the ISC License"),
+    ("MPL-1.1", "the Mozilla Public License, Version 1.1"),
     ("MPL-2.0", "the Mozilla Public License, Version 2.0"),
     ("EPL-2.0", "the Eclipse Public License, Version 2.0"),
     ("CC0-1.0", "Creative Commons CC0 1.0 Universal"),
@@ -68,16 +98,8 @@ _NAMES = [
 ]
 
 _TERMS = [
-    (
-        "MIT",
-        """
-        Permission is hereby granted, free of charge, to any person obtaining a copy of this
-        software and associated documentation files (the "Software"), to deal in the Software
-        without restriction, including without limitation the rights to use, copy, modify, merge,
-        publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons
-        to whom the Software is furnished to do so, subject to the following conditions:
-        """,
-    ),
+    ("MIT", _MIT_GRANT),
+    ("MIT", _MIT_GRANT + _MIT_CONDITIONS),
     (
         "Apache-2.0",
         """
@@ -99,7 +121,9 @@ _TERMS = [
         """,
     ),
     ("BSD-2-Clause", _BSD_TERMS),
+    ("BSD-2-Clause", _BSD_TERMS + _BSD_DISCLAIMER),
     ("BSD-3-Clause", _BSD_TERMS + _BSD_THIRD_CLAUSE),
+    ("BSD-3-Clause", _BSD_TERMS + _BSD_THIRD_CLAUSE + _BSD_DISCLAIMER),
     (
         "ISC",
         """
