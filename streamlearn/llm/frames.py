@@ -21,7 +21,7 @@ def per_text(
         parts = chunk_slices(column, chunk_bytes)
         return pa.concat_arrays([kernel(Texts.of(column[part])) for part in parts])
 
-    # The mark keeps the optimizer from running the kernel once more for a filter on its result.
+    # The mark keeps the optimizer from running the kernel again for each use of its result.
     function = F.arrow_udf(apply, data_type).asNondeterministic()
     return function((F.col(text) if isinstance(text, str) else text).cast("string"))
 

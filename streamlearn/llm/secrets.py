@@ -13,6 +13,7 @@ import zlib
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain, permutations
 
 import ahocorasick
 import pyarrow as pa
@@ -40,6 +41,12 @@ class Rule:
     shapes: tuple[str, ...] = ()
     accepts: Callable[[str], bool] = bool
 
+    def __post_init__(self):
+        """Refuse what would bring a rule's hits out of order."""
+        words = [word.lower() for word in self.keywords + self.shapes]
+        if (self.keywords and self.shapes) or any(a in b for a, b in permutations(words, 2)):
+            raise ValueError(f"{self.kind} needs keywords or shapes, none of them inside another")
+
 
 def ends_in_own_crc32(token: str) -> bool:
     """Whether the last six characters are, in base 62, the CRC-32 of those after the prefix."""
@@ -134,16 +141,16 @@ class _Scanner:
         self._shapes = _automaton([rule.shapes for rule in rules])
 
     def spans(self, texts: Texts) -> pa.Array:
-        found = [
-            [(self._rules[rule].kind, *match.span()) for rule, match in self._matches(text)]
-            for text in texts.strings()
-        ]
-        return pa.array(found, _SPANS)
+        return pa.array(list(map(self._spans_of, texts.strings())), _SPANS)
 
     def redacted(self, texts: Texts, mark: str) -> pa.Array:
         """Null for a text without secrets, which then need not be sent back."""
         return pa.array([self._redact(text, mark) for text in texts.strings()], pa.string())
 
+    def _spans_of(self, text: str) -> list[tuple[str, int, int]]:
+        found = sorted((match.start(), rule, match.end()) for rule, match in self._matches(text))
+        return [(self._rules[rule].kind, start, end) for start, rule, end in found]
+
     def _redact(self, text: str, mark: str) -> str | None:
         kept, done = [], 0
         for start, end in sorted(_secret_span(match) for _, match in self._matches(text)):
@@ -153,11 +160,12 @@ class _Scanner:
         return mark.join([*kept, text[done:]]) if kept else None
 
     def _matches(self, text: str) -> Iterator[tuple[int, re.Match]]:
+        """Hits are taken as they come, since a long run of digits has one at every place."""
         # One byte per code point, so that places in all three views are those in the text.
         narrow = text.encode("ascii", errors="replace")
-        hits = _hits(self._keywords, narrow.lower()) + _hits(self._shapes, narrow.translate(_SHAPE))
+        hits = _hits(self._keywords, narrow.lower()), _hits(self._shapes, narrow.translate(_SHAPE))
         plain, free_from = narrow.decode(), [0] * len(self._rules)
-        for start, rule in sorted(hits):
+        for start, rule in chain(*hits):
             if start >= free_from[rule] and (match := self._patterns[rule].match(plain, start)):
                 free_from[rule] = match.end()
                 if self._rules[rule].accepts(plain[slice(*_secret_span(match))]):
@@ -180,7 +188,7 @@ def _automaton(keywords_by_rule: Sequence[Sequence[str]]) -> ahocorasick.Automat
     return automaton
 
 
-def _hits(automaton: ahocorasick.Automaton, view: bytes) -> list[tuple[int, int]]:
+def _hits(automaton: ahocorasick.Automaton, view: bytes) -> Iterator[tuple[int, int]]:
     """Where a keyword starts, and the rule that it belongs to."""
     found = automaton.iter(view.decode()) if len(automaton) else ()
-    return [(last + 1 - length, rule) for last, (length, rules) in found for rule in rules]
+    return ((last + 1 - length, rule) for last, (length, rules) in found for rule in rules)
