@@ -70,7 +70,8 @@ def scan_licenses(
         stated = Lookup(matches, "notice_key").attach(notices.drop("notice"))
         unknown = F.when(F.col("is_license_file"), UNKNOWN)
         stated = stated.withColumn("license", F.coalesce("license", unknown))
-        nearest = scratch.table(_nearest_license_files(notices.select("directory"), stated))
+        license_files = Lookup(scratch.table(_license_files(stated)), "ancestor")
+        nearest = scratch.table(_nearest(scratch.table(_ancestors(notices)), license_files))
         return checkpointed(_decided(Lookup(nearest, "directory").attach(stated)))
 
 
@@ -127,11 +128,13 @@ def _best_matches(notices: DataFrame, weights: DataFrame, min_similarity: float)
     shares a term with them. Terms that no template has, such as authors' names, are ignored.
     """
     whole = _terms(F.col("notice"))
-    sentences = F.transform(F.split("notice", _SENTENCE_END), _terms)
+    sentences = F.transform(F.array_distinct(F.split("notice", _SENTENCE_END)), _terms)
     title = F.slice(whole, 1, _TITLE_TERMS)
-    passages = F.array_distinct(F.concat(F.array(whole, title), sentences))
-    # One shuffle by notice serves all the groupings below.
-    rows = notices.repartition("notice_key")
+    passages = F.concat(F.array_distinct(F.array(whole, title)), sentences)
+    # One shuffle serves all the groupings below. Its partitions are small but much work, so
+    # their number is stated, which keeps Spark from merging them.
+    tasks = int(notices.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = notices.repartition(tasks, "notice_key")
     rows = rows.select("notice_key", F.posexplode(passages).alias("passage", "terms"))
     passage, weight = ["notice_key", "passage"], F.col("tf") * F.col("idf")
     # The weights come from the templates in the caller's memory, not from the data.
@@ -158,9 +161,9 @@ def _greatest(rows: DataFrame, key: list[str], *columns: str) -> DataFrame:
     return best.select(*key, "best.*")
 
 
-def _nearest_license_files(directories: DataFrame, stated: DataFrame) -> DataFrame:
-    """For each directory, the licence file in it or else in its nearest ancestor that has one."""
-    license_files = _greatest(
+def _license_files(stated: DataFrame) -> DataFrame:
+    """For each directory that has licence files, the one that holds."""
+    return _greatest(
         stated.where("is_license_file"), ["directory"], "evidence", "license", "similarity", "path"
     ).selectExpr(
         "directory AS ancestor",
@@ -168,15 +171,25 @@ def _nearest_license_files(directories: DataFrame, stated: DataFrame) -> DataFra
         "similarity AS inherited_similarity",
         "path AS inherited_path",
     )
+
+
+def _ancestors(files: DataFrame) -> DataFrame:
+    """Each distinct directory with itself and with every one above it."""
     depths = F.sequence(F.lit(0), F.size(F.split("directory", "/")))
-    ancestors = (
-        directories.dropna()
+    return (
+        files.select("directory")
+        .dropna()
         .distinct()
         .withColumn("depth", F.explode(depths))
         .withColumn("ancestor", F.expr("substring_index(directory, '/', depth)"))
     )
-    found = ancestors.join(license_files, "ancestor")
-    return _greatest(found, ["directory"], "depth", *license_files.columns[1:]).drop("depth")
+
+
+def _nearest(ancestors: DataFrame, license_files: Lookup) -> DataFrame:
+    """For each directory, the licence file in it or else in its nearest ancestor that has one."""
+    found = license_files.attach(ancestors).where("inherited_license IS NOT NULL")
+    inherited = [name for name in found.columns if name.startswith("inherited_")]
+    return _greatest(found, ["directory"], "depth", *inherited).drop("depth")
 
 
 def _decided(rows: DataFrame) -> DataFrame:
