@@ -2,12 +2,13 @@
 
 Pieces of about the same length form one padded matrix. In each round, every row merges its
 leftmost pair of least rank, closes the gap and looks up the two new pairs in a hash table. Rows
-that have nothing left to merge leave the matrix. The ids are those that `tiktoken` gives.
+that have nothing left to merge leave the matrix. The ids are those that `tiktoken` gives, but for
+letters so new to Unicode that only one of it and the `regex` package knows them.
 """
 
 import base64
 import heapq
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cached_property
 from itertools import chain
 from pathlib import Path
@@ -16,12 +17,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
-from streamlearn.llm.arrays import GOLDEN, lists_of, offsets_of, ranges
-from streamlearn.llm.frames import per_text
-from streamlearn.llm.segments import CHUNK_BYTES, Encoded, SegmentEncoder
-from streamlearn.llm.texts import Texts
+from streamlearn.llm.arrays import GOLDEN, lists_of, offsets_of, ranges, struct_of
+from streamlearn.llm.frames import with_fields
+from streamlearn.llm.segments import CHUNK_BYTES, Encoded, SegmentMemory
+from streamlearn.llm.texts import Texts, chunk_slices
 
 # The pattern by which GPT-2 and its descendants cut a text into pieces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -29,6 +30,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # A row's work grows with the square of its width, so longer pieces are merged with a heap.
 MATRIX_WIDTHS = (4, 8, 12, 16, 24, 32, 64, 128, 256, 512)
 
+_DECODED_ROWS = 256
 # Both the padding of a row and the rank of a pair that is no token.
 _NONE = np.iinfo(np.int32).max
 
@@ -42,6 +44,7 @@ class Vocabulary:
         self._ranks = ranks
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         self._pairs = _PairTable(ranks)
+        self._memory = SegmentMemory()
 
     @classmethod
     def read(cls, path: str | Path) -> "Vocabulary":
@@ -54,12 +57,8 @@ class Vocabulary:
         by_id = {rank: token for token, rank in self._ranks.items()}
         return pa.array([by_id.get(number) for number in range(max(by_id) + 1)], pa.binary())
 
-    @cached_property
-    def _segments(self) -> SegmentEncoder:
-        return SegmentEncoder(self._encode_segments)
-
     def encode(self, texts: Texts) -> pa.ListArray:
-        return lists_of(*self._segments.encode(texts))
+        return lists_of(*self._memory.encode(texts, self._encode_segments))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         numbers = ids.flatten().fill_null(-1).to_numpy()
@@ -187,8 +186,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataF
 
     There are no special tokens: their strings are ordinary text.
     """
-    ids = per_text(vocabulary.encode, text, "array<int>", CHUNK_BYTES)
-    return docs.withColumn("ids", ids)
+    return docs.withColumn("ids", _chunk_by_chunk(vocabulary.encode, text, "array<int>"))
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary, ids: str = "ids") -> DataFrame:
@@ -197,8 +195,31 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, ids: str = "ids") -> DataFra
     It is null if the list is null or holds a null or an unknown id.
     """
 
-    def apply(column: pa.Array) -> pa.Array:
-        parts = (column[start : start + 256] for start in range(0, len(column), 256))
-        return pa.concat_arrays([vocabulary.decode(part) for part in parts])
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for start in range(0, len(batch), _DECODED_ROWS):
+                yield vocabulary.decode(batch[start : start + _DECODED_ROWS])
 
     return rows.withColumn("decoded", F.arrow_udf(apply, "binary")(ids))
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
+    """The same as `encode` and then `decode`, but in one Python worker for each task."""
+
+    def there_and_back(texts: Texts) -> pa.StructArray:
+        ids = vocabulary.encode(texts)
+        return struct_of(ids=ids, decoded=vocabulary.decode(ids))
+
+    schema = "ids array<int>, decoded binary"
+    return with_fields(docs, _chunk_by_chunk(there_and_back, text, schema))
+
+
+def _chunk_by_chunk(kernel: Callable[[Texts], pa.Array], text: str, data_type: str) -> Column:
+    """Ids outweigh their texts, so those of each chunk are handed on at once."""
+
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for part in chunk_slices(batch, CHUNK_BYTES):
+                yield kernel(Texts.of(batch[part]))
+
+    return F.arrow_udf(apply, data_type).asNondeterministic()(F.col(text).cast("string"))

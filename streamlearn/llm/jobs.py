@@ -90,8 +90,7 @@ def bpe_round_trip(
 ) -> DataFrame:
     """Encode each document with a multilingual vocabulary, and decode its ids again."""
     vocabulary = bpe.Vocabulary.read(tokenizer_path(RANK_FILE, tokenizer_dir))
-    encoded = bpe.encode(read_documents(spark, data_dir), vocabulary).drop("text")
-    return bpe.decode(encoded, vocabulary).select(
+    return bpe.round_trip(read_documents(spark, data_dir), vocabulary).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         _sha256(F.btrim(F.to_json("ids"), F.lit("[]"))).alias("ids_sha256"),

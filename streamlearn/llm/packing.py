@@ -19,7 +19,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 
 from streamlearn.llm.arrays import lists_of, offsets_of, owners
 from streamlearn.llm.frames import text_chunks
-from streamlearn.llm.segments import CHUNK_BYTES, Encoded, SegmentEncoder
+from streamlearn.llm.segments import CHUNK_BYTES, Encoded, SegmentMemory
 from streamlearn.llm.texts import Texts, chunk_slices
 
 _PIECES = """
@@ -36,19 +36,16 @@ class TextTokenizer:
 
     def __init__(self, path: str | Path, specials_as_text: bool = False):
         self._specials_as_text = specials_as_text
+        self._memory = SegmentMemory()
         self._definition = Path(path).read_text(encoding="utf-8")
 
     def encode(self, texts: Texts) -> Encoded:
         if self._splits_at_spaces:
-            return self._segments.encode(texts)
+            return self._memory.encode(texts, self._encode_segments)
         found = [self._ids(text) for text in texts.strings()]
         counts = np.fromiter(map(len, found), np.int64)
         return np.fromiter(chain.from_iterable(found), np.int32), offsets_of(counts)
 
-    @cached_property
-    def _segments(self) -> SegmentEncoder:
-        return SegmentEncoder(self._encode_segments)
-
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self._definition)

@@ -13,7 +13,7 @@ import pyarrow as pa
 from streamlearn.llm.texts import Texts
 
 # Large enough to repay indexing the known segments anew for each chunk.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 # A task remembers this much; segments that it meets later are encoded once per chunk.
 MEMORY_BYTES = 12 << 20
 
@@ -24,19 +24,19 @@ Encoded = tuple[np.ndarray, np.ndarray]
 _BINDS_A_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3, ord("<")])
 
 
-class SegmentEncoder:
-    """Gives the same ids as the function `encode`, but calls it for new segments only."""
+class SegmentMemory:
+    """The ids of the segments that one tokenizer has met in a task."""
 
-    def __init__(self, encode: Callable[[Texts], Encoded]):
-        self._encode = encode
+    def __init__(self):
         self._known = pa.array([], pa.binary())
         self._known_ids = pa.array([], pa.large_list(pa.int32()))
 
-    def encode(self, texts: Texts) -> Encoded:
+    def encode(self, texts: Texts, encode_new: Callable[[Texts], Encoded]) -> Encoded:
+        """The same as `encode_new(texts)`, which is given only the new segments instead."""
         segments = _segments(texts)
         # A dictionary lists its values as they first appear, so the known ones come first.
         coded = pa.concat_arrays([self._known, segments.to_arrow(pa.binary())]).dictionary_encode()
-        new_ids, offsets = self._encode(Texts.of(coded.dictionary[len(self._known) :]))
+        new_ids, offsets = encode_new(Texts.of(coded.dictionary[len(self._known) :]))
         ids = pa.concat_arrays([self._known_ids, pa.LargeListArray.from_arrays(offsets, new_ids)])
         rows = ids.take(coded.indices[len(self._known) :])
         if coded.dictionary.nbytes <= MEMORY_BYTES:

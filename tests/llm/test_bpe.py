@@ -50,7 +50,9 @@ def test_ids_that_stand_for_nothing_decode_to_null(spark):
 
 def test_other_columns_stay_and_clashing_ones_are_replaced(spark):
     table = frame(spark, [(1, "hi"), (2, None)]).selectExpr("*", "'old' AS ids")
-    assert_rows(encode(table, Vocabulary(BYTES)), [(1, "hi", [104, 105]), (2, None, [])])
+    encoded = encode(table, Vocabulary(BYTES))
+    assert_rows(encoded, [(1, "hi", [104, 105]), (2, None, [])])
+    assert_rows(decode(encoded, Vocabulary(BYTES)).select("decoded"), [(b"hi",), (b"",)])
 
 
 def test_bpe_round_trip(spark, tmp_path):
