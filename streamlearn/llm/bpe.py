@@ -8,6 +8,7 @@ letters so new to Unicode that only one of it and the `regex` package knows them
 
 import base64
 import heapq
+from array import array
 from collections.abc import Callable, Iterator
 from functools import cached_property
 from itertools import chain
@@ -92,7 +93,7 @@ class Vocabulary:
                 ids[ranges(places, filled.sum(axis=1))] = merged[filled]
         for row in np.flatnonzero(buckets == len(MATRIX_WIDTHS)):
             piece = slice(starts[row], starts[row] + lengths[row])
-            ids[piece] = self._merge_by_heap(whole[row], byte_ids[piece].tolist())
+            ids[piece] = self._merge_by_heap(whole[row], array("i", byte_ids[piece].tobytes()))
         kept = np.flatnonzero(ids != _NONE)
         return ids[kept], np.searchsorted(kept, pieces.offsets)
 
@@ -115,24 +116,28 @@ class Vocabulary:
             before = inner, column[inner] - 1
             ranks[before] = self._pairs.ranks(ids[before], best[inner])
 
-    def _merge_by_heap(self, piece: bytes, ids: list[int]) -> list[int]:
+    def _merge_by_heap(self, piece: bytes, ids: array) -> array:
         """The same merges for one long piece. Each token's id stands at its first byte."""
         size = len(piece)
-        after, before = list(range(1, size + 2)), list(range(-1, size))
-        heap: list[tuple[int, int, int]] = []
+        after, before = array("i", range(1, size + 2)), array("i", range(-1, size))
+        heap: list[int] = []
 
-        def offer(start: int) -> None:
+        def rank_at(start: int) -> int | None:
             end = after[after[start]]
-            if end <= size and (rank := self._ranks.get(piece[start:end])) is not None:
-                heapq.heappush(heap, (rank, start, end))
+            return self._ranks.get(piece[start:end]) if end <= size else None
+
+        def offer(start: int) -> None:
+            if (rank := rank_at(start)) is not None:
+                heapq.heappush(heap, rank * size + start)
 
         for start in range(size):
             offer(start)
         while heap:
-            rank, start, end = heapq.heappop(heap)
-            if ids[start] != _NONE and after[after[start]] == end:
+            rank, start = divmod(heapq.heappop(heap), size)
+            if ids[start] != _NONE and rank_at(start) == rank:
                 ids[start], ids[after[start]] = rank, _NONE
-                after[start], before[end] = end, start
+                after[start] = after[after[start]]
+                before[after[start]] = start
                 offer(start)
                 if start:
                     offer(before[start])
