@@ -1,7 +1,8 @@
 """Connected components by large-star and small-star rounds (Kiveris and others, 2014).
 
-A round is aggregates and joins only, so no node's neighbours are ever gathered in one place.
-The number of rounds grows with the logarithm of the longest chain.
+A round is aggregates and joins only, so no node's neighbours are ever gathered in one place. Each
+join is between written tables, which lets Spark split it at a hub. The number of rounds grows with
+the logarithm of the longest chain.
 """
 
 from pyspark.sql import DataFrame, functions as F
@@ -16,7 +17,7 @@ def smallest_reachable(links: DataFrame, scratch: Scratch) -> DataFrame:
     """
     links = scratch.table(links.distinct())
     while not _are_stars(links):
-        links = scratch.table(_small_star(scratch.table(_large_star(links))))
+        links = _small_star(_large_star(links, scratch), scratch)
     return links
 
 
@@ -27,14 +28,15 @@ def _are_stars(links: DataFrame) -> bool:
     return nodes.where("least < node AND n > 1").count() == 0
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, scratch: Scratch) -> DataFrame:
     """Each node hands its greater neighbours to the least of itself and its neighbours."""
     least = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("least"))
-    return links.join(least, "root", "left").selectExpr("node", "coalesce(least, root) AS root")
+    handed = links.join(scratch.table(least), "root", "left")
+    return scratch.table(handed.selectExpr("node", "coalesce(least, root) AS root"))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, scratch: Scratch) -> DataFrame:
     """Each node hands itself and its smaller neighbours to the least of those."""
-    least = links.groupBy("node").agg(F.min("root").alias("least"))
+    least = scratch.table(links.groupBy("node").agg(F.min("root").alias("least")))
     handed = links.join(least, "node").selectExpr("if(root = least, node, root)", "least")
-    return handed.toDF("node", "root").distinct()
+    return scratch.table(handed.toDF("node", "root").distinct())

@@ -10,6 +10,9 @@ exact comparison, which returns a spanning forest: fewer links than the tile has
    the blocks of the members outside its main component meet all its blocks, two to a tile.
 
 So every two documents that share a bucket are either compared or known to be connected.
+
+An aggregate is written to a table before its rows are joined back to it. Spark splits the hot keys
+of a join only if both sides come straight from a shuffle.
 """
 
 from collections.abc import Iterator
@@ -57,8 +60,10 @@ def find_near_duplicates(
     with Scratch(docs.sparkSession, "near-duplicates") as scratch:
         sketches = scratch.table(map_chunks(texts, partial(_sketches, similarity), schema))
         linkable = sketches.where("node IS NOT NULL AND n_shingles > 0")
-        firsts = linkable.groupBy(_DIGEST).agg(F.min("node").alias("root"))
-        by_set = linkable.join(firsts, _DIGEST)
+        firsts = scratch.table(linkable.groupBy(_DIGEST).agg(F.min("node").alias("root")))
+        buckets = F.expr("IF(node = root, buckets, NULL) AS buckets")
+        by_set = linkable.join(firsts, _DIGEST).select("node", "root", "n_shingles", buckets)
+        by_set = scratch.table(by_set)
         copies = by_set.where("node > root").select("node", "root")
 
         linker = _Linker(by_set.where("node = root"), texts, similarity, block_shingles, scratch)
@@ -109,11 +114,10 @@ class _Linker:
     ):
         self._similarity, self._block_shingles, self._scratch = similarity, block_shingles, scratch
         weight = F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)).alias("weight")
-        sketches = scratch.table(sketches.select("node", weight, "buckets"))
-        members = sketches.select("node", "weight", F.explode("buckets").alias("bucket"))
+        members = sketches.select("node", weight, F.explode("buckets").alias("bucket"))
         extremes = F.min("node").alias("first"), F.max("node").alias("last")
         shared = members.groupBy("bucket").agg(*extremes).where("first < last").drop("last")
-        self._members = scratch.table(members.join(shared, "bucket"))
+        self._members = scratch.table(members.join(scratch.table(shared), "bucket"))
         self._candidates = scratch.table(
             self._members.groupBy("node").agg(
                 F.min("first").alias("first"), F.max("weight").alias("weight")
@@ -135,14 +139,14 @@ class _Linker:
             F.max(F.struct("count", "component"))["component"].alias("main"),
             F.count("*").alias("components"),
         )
+        mixed = self._scratch.table(mixed.where("components > 1"))
         members = self._scratch.table(
-            members.join(mixed.where("components > 1"), "bucket").selectExpr(
+            members.join(mixed, "bucket").selectExpr(
                 "bucket", "node", "block", "component != main AS is_stray"
             )
         )
-        blocks = members.groupBy("bucket", F.col("block").alias("other")).agg(
-            F.max("is_stray").alias("has_stray")
-        )
+        by_block = members.groupBy("bucket", F.col("block").alias("other"))
+        blocks = self._scratch.table(by_block.agg(F.max("is_stray").alias("has_stray")))
         visits = members.where("is_stray").join(blocks, "bucket")
         hosts = members.where("NOT is_stray").join(blocks.where("has_stray"), "bucket")
         tile = F.xxhash64(F.least("block", "other"), F.greatest("block", "other"))
@@ -164,7 +168,7 @@ class _Linker:
 
     def _with_block_counts(self, rows: DataFrame) -> DataFrame:
         blocks = F.ceil(F.sum("weight") / self._block_shingles).alias("blocks")
-        return rows.join(rows.groupBy("group").agg(blocks), "group")
+        return rows.join(self._scratch.table(rows.groupBy("group").agg(blocks)), "group")
 
     def _confirmed(self, tiles: DataFrame) -> DataFrame:
         rows = self._texts.join(tiles, "node").repartition("tile").sortWithinPartitions("tile")
