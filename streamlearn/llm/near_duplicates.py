@@ -36,6 +36,8 @@ from streamlearn.storage.locations import checkpointed
 BLOCK_SHINGLES = 1 << 19
 # A document counts as at least this many, which bounds the documents of a block too.
 _LEAST_WEIGHT = 512
+# However long they are, about this many share a block; with fewer, blocks would link too little.
+_LEAST_DOCUMENTS = 4
 
 _DIGEST = ["digest", "check"]
 
@@ -91,7 +93,7 @@ def drop_near_duplicates(
     """
     classes = find_near_duplicates(docs, similarity, doc_id, text)
     kept = classes.where("kept").groupBy("doc_id").agg(F.count("doc_id").alias("n"))
-    match, row = unused_name(), unused_name()
+    kept, match, row = checkpointed(kept), unused_name(), unused_name()
     rows = with_match(docs, kept, match, doc_id=F.col(doc_id).cast("long"))
     alone = rows.where(F.col(match)["n"] <= 1).drop(match)
     if kept.where("n > 1").count() == 0:
@@ -113,7 +115,8 @@ class _Linker:
         scratch: Scratch,
     ):
         self._similarity, self._block_shingles, self._scratch = similarity, block_shingles, scratch
-        weight = F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)).alias("weight")
+        capped = F.least("n_shingles", F.lit(block_shingles // _LEAST_DOCUMENTS))
+        weight = F.greatest(capped, F.lit(_LEAST_WEIGHT)).alias("weight")
         members = sketches.select("node", weight, F.explode("buckets").alias("bucket"))
         extremes = F.min("node").alias("first"), F.max("node").alias("last")
         shared = members.groupBy("bucket").agg(*extremes).where("first < last").drop("last")
