@@ -14,7 +14,7 @@ is a true probability, and does not depend on which other texts the same task re
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -41,6 +41,10 @@ _PRIOR_COUNT = 0.4
 _MAP_SIDE = 48
 _MAP_STEP = 0.25
 _MAP_PRIOR_COUNT = 256
+# Counts travel in compressed strips of this many cells.
+_STRIP_CELLS = 1 << 18
+_STRIPS = "strip long, counts binary"
+_CREW_TASKS = 1024
 _IN_WORD = np.array([chr(byte).isalpha() or byte >= 0x80 for byte in range(256)], np.float32)
 
 
@@ -78,13 +82,15 @@ class ContextMixer:
     ) -> "ContextMixer":
         """Count over all whole texts, null as empty. Without rows, each bit has even odds."""
         texts = docs.select(F.col(text).cast("string").alias("text"))
-        cells = texts.mapInArrow(partial(_count_cells, predictors), "cell int, n long")
-        totals = cells.groupBy("cell").agg(F.sum("n").cast("float").alias("n")).toArrow()
-        counts = np.zeros(_first_cells(predictors)[-1], np.float32)
-        counts[totals["cell"].to_numpy()] = totals["n"].to_numpy()
-        slots = np.array_split(counts.reshape(-1, 16), 64)
-        log_odds = np.concatenate([_log_odds(part) for part in slots])
-        return cls(predictors, docs.sparkSession.sparkContext.broadcast(log_odds))
+        by_task = texts.mapInArrow(partial(_count_cells, predictors), _STRIPS)
+        # Two levels of sums, so that no task has to add up what all the others have counted.
+        crews = by_task.withColumn("crew", F.expr(f"spark_partition_id() div {_CREW_TASKS}"))
+        by_crew = crews.groupBy("strip", "crew").applyInArrow(_added, _STRIPS)
+        totals = by_crew.groupBy("strip").applyInArrow(_added, _STRIPS)
+        log_odds = np.zeros((_strip_count(predictors), _STRIP_CELLS), np.int32)
+        for strip, counts in totals.collect():
+            log_odds[strip] = _log_odds(_unpacked(counts).astype(np.float32).reshape(-1, 16))
+        return cls(predictors, docs.sparkSession.sparkContext.broadcast(log_odds.ravel()))
 
     def score(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """Add or replace `score`, the text's log10 probability, and `bits_per_byte`.
@@ -197,23 +203,35 @@ def _count_cells(
     predictors: tuple[Predictor, ...], rows: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """A task's counts, handed on whenever one of them might come near to overflowing."""
-    counts, pending = np.zeros(_first_cells(predictors)[-1], np.uint32), 0
-
-    def drained() -> pa.RecordBatch:
-        cells = np.flatnonzero(counts).astype(np.int32)
-        batch = pa.record_batch({"cell": cells, "n": counts[cells].astype(np.int64)})
-        counts[cells] = 0
-        return batch
-
+    counts, pending = np.zeros((_strip_count(predictors), _STRIP_CELLS), np.uint32), 0
     for _, texts in text_chunks(rows):
         histories, starts = _histories(texts)
         places = ranges(starts, texts.lengths + 1)
         for part in np.array_split(places, 1 + len(places) // (_TEXTS_IN_STEP * _BLOCK_BYTES)):
-            np.add.at(counts, _cells(predictors, histories[part]).ravel(), np.uint32(1))
+            np.add.at(counts.ravel(), _cells(predictors, histories[part]).ravel(), np.uint32(1))
         if (pending := pending + len(places)) > 1 << 29:
-            yield drained()
-            pending = 0
-    yield drained()
+            yield _packed(range(len(counts)), counts)
+            counts[:] = pending = 0
+    if pending:
+        yield _packed(range(len(counts)), counts)
+
+
+def _strip_count(predictors: tuple[Predictor, ...]) -> int:
+    return math.ceil(_first_cells(predictors)[-1] / _STRIP_CELLS)
+
+
+def _packed(strips: Iterable[int], counts: Iterable[np.ndarray]) -> pa.RecordBatch:
+    packed = [pa.compress(row.astype("<i8"), "zstd", asbytes=True) for row in counts]
+    return pa.record_batch({"strip": list(strips), "counts": packed})
+
+
+def _unpacked(counts: bytes) -> np.ndarray:
+    return np.frombuffer(pa.decompress(counts, 8 * _STRIP_CELLS, "zstd"), "<i8")
+
+
+def _added(key: tuple[pa.Scalar, ...], rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = sum(_unpacked(counts) for batch in rows for counts in batch["counts"].to_pylist())
+    yield _packed([key[0].as_py()], [total])
 
 
 def _log_odds(counts: np.ndarray) -> np.ndarray:

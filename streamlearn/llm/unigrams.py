@@ -23,8 +23,9 @@ from streamlearn.storage.locations import checkpointed
 
 # Added to the count of every token, and of one more that stands for all unknown ones.
 SMOOTHING = 0.5
-# How many words are broadcast, at 16 bytes each. The results do not depend on it.
-FREQUENT_WORDS = 1 << 19
+# A word is frequent if it is more than one in so many tokens. There are thus fewer frequent words
+# than this, at 16 bytes each. The results do not depend on it.
+FREQUENT_WORDS = 1 << 21
 
 # Stands for the token that ends each text.
 _END = 0
@@ -53,7 +54,7 @@ class UnigramModel:
         - `n_tokens`, `n_known`: its tokens, and how many of them the model has seen;
         - `base_score`: the sum of their log10 probabilities.
         """
-        frequent = self.counts.orderBy(F.desc("n"), "token").limit(FREQUENT_WORDS).toArrow()
+        frequent = self.counts.where(F.col("n") > self.tokens // FREQUENT_WORDS).toArrow()
         columns = [column.to_numpy() for column in frequent.columns]
         head = _FrequentTokens(docs.sparkSession.sparkContext.broadcast(columns))
 

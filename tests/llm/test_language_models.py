@@ -81,7 +81,7 @@ def test_without_training_every_byte_costs_eight_bits(spark):
 
 @pytest.mark.parametrize("training", [[], [*ODD_TEXTS, "one ONE two", prose(0, 3000)]])
 def test_word_counts_are_exact_beyond_the_broadcast_words(spark, monkeypatch, training):
-    monkeypatch.setattr(unigrams, "FREQUENT_WORDS", 5)
+    monkeypatch.setattr(unigrams, "FREQUENT_WORDS", 1200)
     docs = [*enumerate([*ODD_TEXTS, prose(1, 50_000)]), (3, "one"), (None, "unknown")]
     model = UnigramModel.fit(frame(spark, enumerate(training)))
     result = model.score(frame(spark, docs).selectExpr("*", "1 AS n_tokens", "2 AS token"))
