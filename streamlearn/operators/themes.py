@@ -30,7 +30,10 @@ def fit_themes(texts: DataFrame, settings: ThemeSettings) -> PipelineModel:
     fresh bootstrap draw each time. The model is one number per theme and bucket.
     """
     stages = feature_stages(settings.buckets)
-    with cached(PipelineModel(stages).transform(texts).select("features")) as counts:
+    counts = PipelineModel(stages).transform(texts).select("features")
+    # Inference costs far more than reading, so even a few small files are worth all cores.
+    tasks = max(texts.sparkSession.sparkContext.defaultParallelism, counts.rdd.getNumPartitions())
+    with cached(counts.repartition(tasks)) as counts:
         if counts.isEmpty():
             raise TrainingDataError("there are no texts to learn themes from")
         allocation = LDA(
