@@ -97,6 +97,8 @@ _NAMES = [
     ),
 ]
 
+_BEFORE_AN_IDENTIFIER = ("Licensed under", "License:", "SPDX-License-Identifier:")
+
 _TERMS = [
     ("MIT", _MIT_GRANT),
     ("MIT", _MIT_GRANT + _MIT_CONDITIONS),
@@ -132,6 +134,21 @@ _TERMS = [
         notice appear in all copies.
         """,
     ),
+    (
+        "Artistic-1.0",
+        """
+        The "Artistic License" Preamble The intent of this document is to state the conditions under
+        which a Package may be copied, such that the Copyright Holder maintains some semblance of
+        artistic control over the development of the package
+        """,
+    ),
+    (
+        "MPL-1.1",
+        """
+        The contents of this file are subject to the Mozilla Public License Version 1.1 (the
+        "License"); you may not use this file except in compliance with the License.
+        """,
+    ),
     (
         "MPL-2.0",
         """
@@ -163,8 +180,7 @@ _TERMS = [
 TEMPLATES = (
     *_TERMS,
     *((spdx, f"{verb} under {name}") for spdx, name in _NAMES for verb in ("Licensed", "Released")),
-    *((spdx, f"Licensed under {spdx}") for spdx, _ in _NAMES),
-    *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx, _ in _NAMES),
+    *((spdx, f"{lead} {spdx}") for spdx, _ in _NAMES for lead in _BEFORE_AN_IDENTIFIER),
     *(
         (spdx, form.format(name=name, version=version, date=date))
         for spdx, (name, version, date) in _GNU_LICENSES.items()

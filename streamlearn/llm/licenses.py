@@ -23,11 +23,13 @@ _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][\w-]+(\.\d)?)?(\.(txt|
 # A text has a notice if it has one of the first words; its lines with any of these are the notice.
 _RIGHTS = ("licens", "licenc", "copyright", "rights reserved", "public domain", "redistribut")
 _TERMS_OF_USE = ("permi", "warrant", "distribut", "software", "conditions", "version", "endorse")
-# A term is a word or a version number.
-_TERM = r"\p{L}[\p{L}\d]*|\d+(?:\.\d+)?"
+# A passage must share one of these with its template. A name alone may stand for anything.
+_GRANTING = "licens|rights|released|permi|distribut|domain|commons"
+# A version number counts as a word.
+_WORD = r"\p{L}[\p{L}\d]*|\d+(?:\.\d+)?"
 _SENTENCE_END = r"\n|\.\s"
-# The title of a licence file lies within this many terms.
-_TITLE_TERMS = 45
+# The title of a licence file lies within this many words.
+_TITLE_WORDS = 45
 
 
 def scan_licenses(
@@ -48,6 +50,7 @@ def scan_licenses(
       in the nearest directory that has one, from the file's own upwards, and otherwise `none`;
     - `license_path`: the file that states it.
 
+    A text matches a template only if both have some word of granting, such as "licensed".
     A licence file that matches no template gives `UNKNOWN`, and does not let the licence of a
     higher directory through. Of several licences in a text or directory, the longest close match
     holds, then the greatest name. A null text is empty; a file without a path inherits nothing.
@@ -88,15 +91,22 @@ def _lines_on_rights(text: Column) -> Column:
     return F.when(text.rlike("(?i)" + "|".join(_RIGHTS)), F.array_join(lines, "\n"))
 
 
-def _terms(text: Column) -> Column:
+def _words(text: Column) -> Column:
     one_spelling = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
-    return F.regexp_extract_all(one_spelling, F.lit(_TERM), 0)
+    return F.regexp_extract_all(one_spelling, F.lit(_WORD), 0)
 
 
-def _term_frequencies(rows: DataFrame, *key: str) -> DataFrame:
-    """From lists of `terms` to a row for each `term`, with its logarithmic count `tf`."""
-    terms = rows.select(*key, F.explode("terms").alias("term"))
-    return terms.groupBy(*key, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
+def _terms(rows: DataFrame) -> DataFrame:
+    """In place of each list of `words`, a `term` for every word and every two neighbours."""
+    following = F.slice("words", 2, F.size("words"))
+    pairs = F.zip_with("words", following, lambda word, after: F.concat(word, F.lit(" "), after))
+    terms = F.concat("words", F.array_compact(pairs))
+    return rows.withColumn("term", F.explode(terms)).drop("words")
+
+
+def _frequencies(terms: DataFrame) -> DataFrame:
+    """Each distinct row with its logarithmic count `tf`."""
+    return terms.groupBy(terms.columns).agg((1 + F.log(F.count("*"))).alias("tf"))
 
 
 def _template_weights(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
@@ -108,15 +118,16 @@ def _template_weights(spark: SparkSession, templates: Sequence[tuple[str, str]])
         )
     )
     rows = spark.range(1, numPartitions=1).select(F.posexplode(listed).alias("template", "pair"))
-    rows = rows.select("template", "pair.license", _terms(F.col("pair.wording")).alias("terms"))
+    rows = rows.select("template", "pair.license", _words(F.col("pair.wording")).alias("words"))
     licenses = len({name for name, _ in templates})
     users = F.size(F.collect_set("license").over(Window.partitionBy("term")))
     weight = F.col("tf") * F.col("idf")
     return (
-        _term_frequencies(rows, "template", "license")
+        _frequencies(_terms(rows))
         .withColumn("idf", F.log(1 + licenses / users))
         .withColumn("length", F.sqrt(F.sum(weight**2).over(Window.partitionBy("template"))))
         .withColumn("unit", weight / F.col("length"))
+        .withColumn("grants", F.col("term").rlike(_GRANTING))
         .drop("tf")
     )
 
@@ -125,31 +136,33 @@ def _best_matches(notices: DataFrame, weights: DataFrame, min_similarity: float)
     """Per notice: `license`, `similarity` and the `evidence` that ranks it among other matches.
 
     The whole notice, its title and each of its sentences are compared with every template that
-    shares a term with them. Terms that no template has, such as authors' names, are ignored.
+    shares a term with them. Terms that no template has, such as authors' names, are ignored. Pairs
+    of words are terms too, so a licence's name counts for little outside its usual wording.
     """
-    whole = _terms(F.col("notice"))
-    sentences = F.transform(F.array_distinct(F.split("notice", _SENTENCE_END)), _terms)
-    title = F.slice(whole, 1, _TITLE_TERMS)
+    whole = _words(F.col("notice"))
+    sentences = F.transform(F.array_distinct(F.split("notice", _SENTENCE_END)), _words)
+    title = F.slice(whole, 1, _TITLE_WORDS)
     passages = F.concat(F.array_distinct(F.array(whole, title)), sentences)
     # One shuffle serves all the groupings below. Its partitions are small but much work, so
     # their number is stated, which keeps Spark from merging them.
     tasks = int(notices.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = notices.repartition(tasks, "notice_key")
-    rows = rows.select("notice_key", F.posexplode(passages).alias("passage", "terms"))
+    rows = rows.select("notice_key", F.posexplode(passages).alias("passage", "words"))
     passage, weight = ["notice_key", "passage"], F.col("tf") * F.col("idf")
     # The weights come from the templates in the caller's memory, not from the data.
-    vectors = (
-        _term_frequencies(rows, *passage)
-        .join(F.broadcast(weights.select("term", "idf").distinct()), "term")
-        .withColumn("share", weight / F.sqrt(F.sum(weight**2).over(Window.partitionBy(passage))))
-    )
+    known = _terms(rows).join(F.broadcast(weights.select("term", "idf").distinct()), "term")
+    norm = F.sqrt(F.sum(weight**2).over(Window.partitionBy(passage)))
+    vectors = _frequencies(known).withColumn("share", weight / norm)
     # Rights are reserved by default, so that phrase yields to any grant that stands beside it.
     length = F.when(F.col("license") == RIGHTS_RESERVED, 0).otherwise(F.col("length"))
     cosines = (
         vectors.join(F.broadcast(weights.drop("idf")), "term")
         .groupBy(*passage, "template", "license", "length")
-        .agg(F.round(F.sum(F.col("share") * F.col("unit")), 9).alias("similarity"))
-        .where(F.col("similarity") >= min_similarity)
+        .agg(
+            F.round(F.sum(F.col("share") * F.col("unit")), 9).alias("similarity"),
+            F.bool_or("grants").alias("grants"),
+        )
+        .where(F.col("grants") & (F.col("similarity") >= min_similarity))
         .withColumn("evidence", F.round(length * F.col("similarity") ** 4, 6))
     )
     closest = _greatest(cosines, passage, "similarity", "evidence", "license")

@@ -1,6 +1,7 @@
 import math
 import re
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 
@@ -31,6 +32,7 @@ def test_notices_are_found_anywhere_and_told_apart(spark):
     expected |= {
         as_comment(wording("LGPL-2.1")): "LGPL-2.1",
         as_comment(wording("AGPL-3.0")): "AGPL-3.0",
+        as_comment(wording("MPL-1.1")): "MPL-1.1",
         prose(0, 100_000) + "\nReleased under the MIT License.": "MIT",
         prose(1, 50) + " released!! under!! the!! MIT!! licence.!! " + prose(2, 50): "MIT",
         "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
@@ -39,6 +41,14 @@ def test_notices_are_found_anywhere_and_told_apart(spark):
         "# SPDX-License-Identifier: MPL-2.0": "MPL-2.0",
         "(c) Wug Ltd. All rights reserved.": "LicenseRef-Proprietary",
         "All rights reserved. Licensed under the MIT License.": "MIT",
+        "License: Apache-2.0": "Apache-2.0",
+        "MIT License": "MIT",
+        "All rights reserved. Nur mit Erlaubnis.": "LicenseRef-Proprietary",
+        "Copyright Wug Ltd. Erstellt mit Liebe.": None,
+        "Copyright 2031 MIT": None,
+        "Copyright Wug Ltd. Needs Apache 2.0 to run.": None,
+        "Copyright Wug Ltd.\nSoftware version 2.1": None,
+        "Licensed under section 2.1": None,
         "They lost a driving license under the bridge and could not find it.": None,
     } | dict.fromkeys(ODD_TEXTS)
     files = frame(spark, [(n, f"{n}.c", text) for n, text in enumerate(expected)], FILES)
@@ -72,17 +82,23 @@ def test_the_nearest_licence_file_is_inherited(spark):
 def test_the_similarity_is_the_cosine_of_tf_idf_vectors(spark):
     templates = [("A", "license red red green"), ("B", "license blue"), ("C", "license blue")]
 
+    def terms(text):
+        return [*text.split(), *pairwise(text.split())]
+
     def vector(text):
-        users = Counter(term for _, template in templates for term in set(template.split()))
-        counts = Counter(term for term in text.split() if term in users)
+        users = Counter(term for _, template in templates for term in set(terms(template)))
+        counts = Counter(term for term in terms(text) if term in users)
         weights = {t: (1 + math.log(n)) * math.log(1 + 3 / users[t]) for t, n in counts.items()}
         return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
 
-    text = "license green green green red blue unheard"
-    cosine = sum(vector(text)[term] * weight for term, weight in vector(templates[0][1]).items())
-    files = frame(spark, [(1, "a", text), (2, "b", "blue license")], FILES)
+    def cosine(text, template):
+        return sum(vector(text).get(term, 0) * unit for term, unit in vector(template).items())
+
+    texts = ["license red green green green blue unheard", "blue license", "license blue"]
+    files = frame(spark, [(n, "a", text) for n, text in enumerate(texts)], FILES)
     result = scan_licenses(files, templates).select("doc_id", "license", "similarity")
-    assert_rows(result, [(1, "A", cosine), (2, "C", 1.0)])
+    expected = [(n, name, cosine(texts[n], dict(templates)[name])) for n, name in enumerate("AC")]
+    assert_rows(result, [*expected, (2, "C", 1.0)])
 
 
 @pytest.mark.parametrize("rows", [[], [(1, "LICENSE", "text")]])
