@@ -15,6 +15,8 @@ import numpy as np
 from streamlearn.llm.arrays import GOLDEN, MIXERS, mix, run_offsets
 
 ROUNDS = 5
+# Symbols take some 200 bytes a word, so a very long text is parsed in strips of so many windows.
+STRIP_WINDOWS = 1 << 16
 
 # An anchor's priority holds, from the top, its capped length, bits of its name and its place.
 _PLACE_BITS = 34
@@ -35,13 +37,24 @@ class Symbols(NamedTuple):
         return Symbols(*(column.take(places) for column in self))
 
 
-def window_anchors(words: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+def window_anchors(
+    words: np.ndarray, width: int, strip_windows: int = STRIP_WINDOWS
+) -> tuple[np.ndarray, np.ndarray]:
     """The name and first word of the anchor of the `width` words from each place on.
 
     `words` are word hashes. The anchor is a symbol of a sixth of the window or more, or else the
     longest; among those the name decides, so that neighbouring windows mostly agree. Texts may be
-    laid end to end, since a window never sees a context that reaches beyond it.
+    laid end to end or cut into strips, since a window never sees a context that reaches beyond it.
     """
+    names, places = np.empty_like(words), np.empty(len(words), np.int64)
+    for start in range(0, len(words), strip_windows):
+        end = start + strip_windows
+        name, place = _anchors(words[start : end + width - 1], width)
+        names[start:end], places[start:end] = name[:strip_windows], start + place[:strip_windows]
+    return names, places
+
+
+def _anchors(words: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     symbols = _all_symbols(words)
     symbols = symbols.take(np.flatnonzero(symbols.high - symbols.low <= width))
     enough = min(max(2, round(width / 6)), _MAX_LENGTH)
@@ -59,7 +72,7 @@ def _all_symbols(words: np.ndarray) -> Symbols:
     places = np.arange(len(words), dtype=np.int32)
     level = Symbols(words, places, places + 1, places, places + 1)
     formed = [level]
-    for salt in mix(np.arange(ROUNDS, dtype=np.uint64)) if len(words) else ():
+    for salt in mix(np.arange(ROUNDS, dtype=np.uint64)):
         level, runs = _compress_runs(level, words)
         level, pairs = _compress_pairs(level, salt)
         formed += [runs, pairs]

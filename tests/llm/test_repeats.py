@@ -49,6 +49,14 @@ def test_equal_windows_choose_the_same_anchor(letters, width):
         assert chosen.setdefault(words[start : start + width].tobytes(), anchor) == anchor
 
 
+@pytest.mark.parametrize("letters", [1, 3, 900])
+@pytest.mark.parametrize("strip_windows", [7, 500])
+def test_strips_change_no_anchor(letters, strip_windows):
+    words = mix(np.random.default_rng(0).integers(0, letters, 2000).astype(np.uint64))
+    for whole, cut in zip(window_anchors(words, 35), window_anchors(words, 35, strip_windows)):
+        assert whole[:-34].tolist() == cut[:-34].tolist()
+
+
 def test_many_windows_share_an_anchor():
     _, places = window_anchors(mix(np.arange(50_000, dtype=np.uint64)), 35)
     assert len(run_offsets(places)) < 50_000 / 9
