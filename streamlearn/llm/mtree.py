@@ -65,11 +65,20 @@ class Search:
     """A best-first search for a block of queries, each for its `k` best vectors of another id.
 
     The queue holds pages by the least distance at which a waiting query may find a vector there.
+    A query wants no score below its entry in `floors`, which prunes from the first page on.
     `computed` counts the inner products that the stored bounds could not save.
     """
 
-    def __init__(self, tree: MTree, query_ids: np.ndarray, queries: np.ndarray, k: int):
+    def __init__(
+        self,
+        tree: MTree,
+        query_ids: np.ndarray,
+        queries: np.ndarray,
+        k: int,
+        floors: np.ndarray | None = None,
+    ):
         self._tree, self._query_ids, self._queries = tree, query_ids, queries
+        self._floors = np.full(len(queries), -np.inf) if floors is None else floors
         length_squared = _squared_lengths(tree.vector).max()
         self._squares = _squared_lengths(queries) + length_squared
         self._rounding = _ROUNDING * np.sqrt(self._squares)
@@ -78,8 +87,8 @@ class Search:
         self._ids = np.zeros((len(queries), k), np.int64)
         self._scores = np.zeros((len(queries), k), self._number)
         self._found = np.zeros(len(queries), np.int64)
-        # The distance of each query's k-th best so far. Nothing beyond it can matter.
-        self._reach = np.full(len(queries), np.inf)
+        # The distance of each query's floor, then of its k-th best. Nothing beyond it can matter.
+        self._reach = self._distance(np.arange(len(queries)), self._floors) + self._rounding
         self._queue: list[tuple] = []
         self._order = count()
         self.computed = 0
@@ -128,6 +137,7 @@ class Search:
         """Merge a leaf's scores into the queries' best, ties to the smaller id."""
         k = self._ids.shape[1]
         good = (scores >= self._scores[queries, -1:]) | (self._found[queries, None] < k)
+        good &= scores >= self._floors[queries, None]
         rows, columns = np.nonzero(good & (ids != self._query_ids[queries, None]))
         touched = np.unique(queries[rows])
         filled = np.arange(k) < self._found[touched, None]

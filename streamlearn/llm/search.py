@@ -2,11 +2,17 @@
 
 The vectors are dealt into shards of bounded size, and each shard's tree is stored as a table of
 page entries. Queries meet the trees in blocks, one task for each tree and block, so no task grows
-with the data. Only the k best of each such meeting go on to the final ranking.
+with the data.
+
+The trees are searched in *waves* of growing size. A query takes its k-th best score so far into the
+next wave as a *floor*. That prunes the trees there, and keeps the matches that have to be ranked
+to a few times k per wave instead of k per tree.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass, fields
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,12 +23,17 @@ from streamlearn.llm.arrays import flattened, lists_of
 from streamlearn.llm.mtree import MTree, Search
 from streamlearn.storage.locations import checkpointed
 
-# How many coordinates a shard and a block of queries hold: 32,768 and 1,024 vectors of 64.
-SHARD_NUMBERS = 1 << 21
-BLOCK_NUMBERS = 1 << 16
+# How many coordinates a shard and a block of queries hold: 32,768 vectors of 64. Each is sent to
+# all of the others, which costs least if they are equally large.
+SHARD_NUMBERS = BLOCK_NUMBERS = 1 << 21
 
+# So many queries of a block walk through a tree together.
+_WALKING_TOGETHER = 1024
+# After each wave, this many times as many trees have been searched as before it.
+_WAVE_GROWTH = 8
 # Below these squared lengths, no inner product overflows.
 _MAX_SQUARE = {"long": 2.0**63, "double": 1e300}
+_NO_FLOOR = {"long": -(2**63), "double": -math.inf}
 
 
 @dataclass(frozen=True)
@@ -83,25 +94,50 @@ class VectorIndex:
             raise ValueError("an index of integer vectors needs integer queries")
         usable = _usable(queries, vec_id, vector, self.number_type)
         queries, blocks = _dealt(usable, "block", block_numbers)
+        no_floor = F.lit(_NO_FLOOR[self.number_type])
+        first, *later = _waves(self.shards)
+        best = _ranked(self._matches(queries.withColumn("floor", no_floor), blocks, first, k), k)
+        for shards in later:
+            best = checkpointed(best)
+            floors = best.where(F.col("rank") == k).selectExpr("query_id AS id", "score AS floor")
+            asked = queries.join(floors, "id", "left")
+            asked = asked.withColumn("floor", F.coalesce("floor", no_floor))
+            best = _ranked(best.drop("rank").union(self._matches(asked, blocks, shards, k)), k)
+        return best
+
+    def _matches(self, queries: DataFrame, blocks: int, shards: range, k: int) -> DataFrame:
+        """From each of some trees, each query's `k` best that reach its `floor`."""
+        entries = self.entries.where(F.col("shard").between(shards[0], shards[-1]))
+        count = len(shards) * blocks
+        trees = _meetings(entries.withColumn("block", _each_of(range(blocks))), count)
+        asked = _meetings(queries.withColumn("shard", _each_of(shards)), count)
+        schema = f"query_id long, vec_id long, score {self.number_type}"
+        return trees.cogroup(asked).applyInArrow(partial(_search, k), schema)
 
-        def search(entries: pa.Table, block: pa.Table) -> pa.Table:
-            found = [np.empty(0, np.int64)] * 2 + [pa.array([], block["vector"].type.value_type)]
-            if len(entries) and len(block):
-                tree = _tree(entries)
-                matrix = _matrix(block["vector"], tree.vector.shape[1])
-                found = Search(tree, block["id"].to_numpy(), matrix, k).run()
-            return pa.table(list(found), names=["query_id", "vec_id", "score"])
 
-        trees = _meetings(self.entries.withColumn("block", _each_of(blocks)), self.shards * blocks)
-        asked = _meetings(queries.withColumn("shard", _each_of(self.shards)), self.shards * blocks)
-        schema = f"query_id long, vec_id long, score {self.number_type}"
-        best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-        return (
-            trees.cogroup(asked)
-            .applyInArrow(search, schema)
-            .select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
-            .where(F.col("rank") <= k)
-        )
+def _waves(shards: int) -> Iterator[range]:
+    start, end = 0, _WAVE_GROWTH
+    while start < shards:
+        yield range(start, min(end, shards))
+        start, end = end, end * _WAVE_GROWTH
+
+
+def _search(k: int, entries: pa.Table, block: pa.Table) -> pa.Table:
+    ids, floors = block["id"].to_numpy(), block["floor"].to_numpy()
+    found = [(ids[:0], ids[:0], floors[:0])]
+    if len(entries) and len(block):
+        tree = _tree(entries)
+        for start in range(0, len(block), _WALKING_TOGETHER):
+            part = slice(start, start + _WALKING_TOGETHER)
+            matrix = _matrix(block["vector"][part], tree.vector.shape[1])
+            found.append(Search(tree, ids[part], matrix, k, floors[part]).run())
+    return pa.table(list(map(np.concatenate, zip(*found))), names=["query_id", "vec_id", "score"])
+
+
+def _ranked(matches: DataFrame, k: int) -> DataFrame:
+    best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    rank = F.row_number().over(best_first).alias("rank")
+    return matches.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
 
 
 def _number_type(rows: DataFrame, vector: str) -> str:
@@ -127,8 +163,8 @@ def _dealt(vectors: DataFrame, name: str, numbers_each: int) -> tuple[DataFrame,
     return vectors.withColumn(name, F.pmod(scatter, F.lit(parts)).cast("int")), parts
 
 
-def _each_of(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+def _each_of(numbers: range) -> Column:
+    return F.explode(F.sequence(F.lit(numbers[0]), F.lit(numbers[-1])))
 
 
 def _meetings(rows: DataFrame, count: int) -> GroupedData:

@@ -43,6 +43,18 @@ def test_the_stored_bounds_save_most_products_on_clustered_vectors():
     assert search.computed < 0.1 * 100 * 6000
 
 
+def test_a_floor_saves_products_and_loses_no_score_that_reaches_it():
+    vectors, ids = clustered(6000, 2000), np.arange(6000)
+    tree = MTree.build(ids, vectors, 32)
+    plain = Search(tree, ids[:100], vectors[:100], 50)
+    matches = np.column_stack(plain.run())
+    floors = matches[2::50, 2]
+    floored = Search(tree, ids[:100], vectors[:100], 50, floors)
+    expected = matches[matches[:, 2] >= floors[matches[:, 0]]]
+    assert np.column_stack(floored.run()).tolist() == expected.tolist()
+    assert floored.computed < plain.computed
+
+
 def test_pages_are_bounded_and_hold_each_vector_once():
     vectors = np.concatenate([clustered(300, 20), np.ones((900, 6), np.int64)])
     tree = MTree.build(np.arange(1200), vectors, 8)
@@ -63,6 +75,15 @@ def test_shards_and_blocks_do_not_change_the_result(spark, number):
     assert_rows(result, brute_force(rows, [row for row in rows if row[0] > 180], 9))
 
 
+@pytest.mark.parametrize("number, k", [("long", 5), ("double", 70)])
+def test_later_waves_keep_ties_and_queries_that_have_no_floor_yet(spark, number, k):
+    rows = list(enumerate(clustered(480, 0).astype(number).tolist()))
+    table = frame(spark, rows, f"vec_id long, embedding array<{number}>")
+    index = VectorIndex.build(table, page_size=4, shard_numbers=48)
+    assert index.shards == 70
+    assert_rows(index.top_k(table.where("vec_id < 30"), k), brute_force(rows, rows[:30], k))
+
+
 def test_integer_scores_are_exact_beyond_floating_point(spark):
     rows = [(0, [2**30, 1]), (1, [2**30, 2]), (2, [2**30, 3])]
     table = frame(spark, [*rows, (3, [2**40, 0])], "vec_id long, embedding array<long>")
