@@ -30,6 +30,7 @@ from streamlearn.llm.frames import map_chunks, text_chunks, unused_name, with_ma
 from streamlearn.llm.minmax_hash import Similarity
 from streamlearn.llm.scratch import Scratch
 from streamlearn.llm.texts import Texts
+from streamlearn.operators.lookup import Lookup
 from streamlearn.storage.locations import checkpointed
 
 # A block holds about this many shingles. The results do not depend on it.
@@ -87,20 +88,36 @@ def drop_near_duplicates(
     doc_id: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
-    """The rows that `find_near_duplicates` keeps, with all their columns.
+    """Of each group of linked rows, one with the least id, with all its columns.
 
-    If a kept id has several rows, one stays: that with the least text. Rows without an id all stay.
+    Rows that share an id are judged each by its own text, and count as one if they share that too.
+    Any other row without words stays, and so does every row without an id.
     """
-    classes = find_near_duplicates(docs, similarity, doc_id, text)
-    kept = classes.where("kept").groupBy("doc_id").agg(F.count("doc_id").alias("n"))
-    kept, match, row = checkpointed(kept), unused_name(), unused_name()
-    rows = with_match(docs, kept, match, doc_id=F.col(doc_id).cast("long"))
-    alone = rows.where(F.col(match)["n"] <= 1).drop(match)
-    if kept.where("n > 1").count() == 0:
-        return alone
-    repeated = rows.where(F.col(match)["n"] > 1).drop(match).withColumn(row, F.struct("*"))
-    chosen = F.min_by(row, F.struct(F.col(text).isNull(), text))
-    return alone.union(repeated.groupBy(doc_id).agg(chosen.alias(row)).select(f"{row}.*"))
+    key, count, node = unused_name(), unused_name(), unused_name()
+    rows = docs.withColumn(key, F.col(doc_id).cast("long"))
+    counts = rows.groupBy(key).agg(F.count(key).alias(count))
+    shared_ids = Lookup(checkpointed(counts.where(F.col(count) > 1)), key)
+    if shared_ids.count == 0:
+        dropped = find_near_duplicates(rows, similarity, key, text).where("NOT kept")
+        return rows.join(dropped.select(F.col("doc_id").alias(key)), key, "anti").drop(key)
+
+    # A shared id would tie unrelated texts together, so a hash of id and text stands in for it.
+    is_shared = F.col(count).isNotNull()
+    rows = shared_ids.attach(rows)
+    rows = rows.withColumn(node, F.when(is_shared, F.xxhash64(key, text)).otherwise(F.col(key)))
+    classes = find_near_duplicates(rows, similarity, node, text)
+    dropped = _all_but_least_id(classes, rows.select(node, key).toDF("node", "id"))
+    rows = rows.join(dropped.toDF(node), node, "anti")
+    once_each = rows.where(is_shared).dropDuplicates([node])
+    return rows.where(~is_shared).union(once_each).drop(key, count, node)
+
+
+def _all_but_least_id(classes: DataFrame, ids: DataFrame) -> DataFrame:
+    """The nodes of each component but one, given the `id` that each `node` stands for."""
+    members = classes.selectExpr("doc_id AS node", "component_id").distinct()
+    members = members.join(ids.distinct(), "node")
+    kept = members.groupBy("component_id").agg(F.expr("min_by(node, (id, node)) AS node"))
+    return checkpointed(members.join(kept, "node", "anti").select("node"))
 
 
 class _Linker:

@@ -114,6 +114,17 @@ def test_dropping_keeps_one_row_of_each_group_with_its_columns(spark):
     assert_rows(result, [(1, text, 2), (3, None, 4), (4, None, 5), (None, text, None)])
 
 
+@pytest.mark.parametrize("shared", [[], [5]])
+def test_dropping_loses_no_text_to_a_shared_id(spark, shared):
+    one, other, third = (prose(n, 200) for n in range(3))
+    kept = [(3, one), (4, other), (6, ""), (None, one), (None, one), *((n, third) for n in shared)]
+    copies = [(n, text) for n in shared for text in (one, edited(other, 0, 1), third)]
+    table = frame(spark, [*kept, *copies, (9, other)]).selectExpr("*", "map(1, 2) AS `a.node`")
+    result = drop_near_duplicates(table)
+    assert result.dtypes == table.dtypes
+    assert_rows(result.select("doc_id", "text"), kept)
+
+
 def test_near_duplicate_classes(spark):
     expected = brute_force(given_rows("documents", "doc_id", "text"), 3, 85)
     assert not all(kept for *_, kept in expected)
