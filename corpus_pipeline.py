@@ -30,7 +30,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each group that five-word shingles link at a similarity of 0.8.
 
-    Of rows that share an id, one stays. Rows without words or without an id are in no group.
+    Rows that share an id are judged by their own texts; of a repeated row, one stays. Rows without
+    words or without an id are in no group.
     """
     return drop_near_duplicates(docs)
 
