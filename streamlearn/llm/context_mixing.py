@@ -2,8 +2,8 @@
 
 A text is predicted bit by bit, in three layers:
 
-1. **Predictors.** Each hashes the last few bytes to a slot, which holds how often each half-byte
-   came next in the training texts. These counts are sums, gathered over all of them in one pass.
+1. **Predictors.** Each knows exactly how often each byte followed the last few bytes in the
+   training texts. A context that they do not have gives even odds.
 2. **Mixer.** The predictors' log-odds are added with weights that a gate selects: by the bit's
    place in its byte, and by whether a word is under way. They follow the gradient of the loss.
 3. **Refinement.** An adaptive probability map replaces the mixed log-odds by how often such a
@@ -14,67 +14,69 @@ is a true probability, and does not depend on which other texts the same task re
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, functions as F
-
-from streamlearn.llm.arrays import GOLDEN, eight_bytes, offsets_of, ranges, struct_of
-from streamlearn.llm.frames import per_text, text_chunks, with_fields
+from pyspark.sql.types import StructType
+
+from streamlearn.llm.arrays import offsets_of, ranges
+from streamlearn.llm.context_counts import (
+    BUNDLE_BYTES,
+    ODDS_STEP,
+    ContextCounts,
+    FrequentGrams,
+    grams_of,
+    histories_of,
+    shortened,
+)
+from streamlearn.llm.frames import unused_name, with_fields
 from streamlearn.llm.texts import Texts
+from streamlearn.storage.locations import checkpointed
 
-# No UTF-8 text holds this byte, so it can mark the end of each.
-_END = 0xFF
-_HISTORY = 7
 _BLOCK_BYTES = 256
 _TEXTS_IN_STEP = 32
 _GATES = 2
 _LEARNING_RATE = 0.0012
-# Log-odds are stored in a byte each, in steps of this size.
-_ODDS_STEP = 1 / 12
-_PRIOR_COUNT = 0.4
 # The probability map has this many cells on either side of even odds, of this width in log-odds.
 _MAP_SIDE = 48
 _MAP_STEP = 0.25
 _MAP_PRIOR_COUNT = 256
-# Counts travel in compressed strips of this many cells.
-_STRIP_CELLS = 1 << 18
-_STRIPS = "strip long, counts binary"
-_CREW_TASKS = 1024
+# What a row counts for on top of its text, so that a bundle of empty texts is bounded too.
+_ROW_BYTES = 64
 _IN_WORD = np.array([chr(byte).isalpha() or byte >= 0x80 for byte in range(256)], np.float32)
 
 
 @dataclass(frozen=True)
 class Predictor:
-    """Hashes the last `order` bytes, at most 7, to one of `2 ** slot_bits` slots of 64 bytes.
+    """Predicts a byte from the last `order` bytes, at most 7.
 
     `weight` is what the mixer gives it at the start of a text.
     """
 
     order: int
-    slot_bits: int
     weight: float
 
 
 PREDICTORS = (
-    Predictor(order=1, slot_bits=13, weight=0.05),
-    Predictor(order=2, slot_bits=16, weight=0.15),
-    Predictor(order=3, slot_bits=17, weight=0.3),
-    Predictor(order=4, slot_bits=18, weight=0.35),
-    Predictor(order=6, slot_bits=18, weight=0.2),
+    Predictor(order=1, weight=0.05),
+    Predictor(order=2, weight=0.15),
+    Predictor(order=3, weight=0.3),
+    Predictor(order=4, weight=0.35),
+    Predictor(order=6, weight=0.2),
 )
 
 
 @dataclass(frozen=True)
 class ContextMixer:
-    """A fitted model. Its size depends on the predictors alone: 47 MB for the default ones."""
+    """A fitted model. Its counts are a table that grows with the training texts."""
 
     predictors: tuple[Predictor, ...]
-    log_odds: Broadcast
+    counts: ContextCounts
 
     @classmethod
     def fit(
@@ -82,15 +84,8 @@ class ContextMixer:
     ) -> "ContextMixer":
         """Count over all whole texts, null as empty. Without rows, each bit has even odds."""
         texts = docs.select(F.col(text).cast("string").alias("text"))
-        by_task = texts.mapInArrow(partial(_count_cells, predictors), _STRIPS)
-        # Two levels of sums, so that no task has to add up what all the others have counted.
-        crews = by_task.withColumn("crew", F.expr(f"spark_partition_id() div {_CREW_TASKS}"))
-        by_crew = crews.groupBy("strip", "crew").applyInArrow(_added, _STRIPS)
-        totals = by_crew.groupBy("strip").applyInArrow(_added, _STRIPS)
-        log_odds = np.zeros((_strip_count(predictors), _STRIP_CELLS), np.int32)
-        for strip, counts in totals.collect():
-            log_odds[strip] = _log_odds(_unpacked(counts).astype(np.float32).reshape(-1, 16))
-        return cls(predictors, docs.sparkSession.sparkContext.broadcast(log_odds.ravel()))
+        orders = sorted({predictor.order for predictor in predictors})
+        return cls(predictors, ContextCounts.of(texts, orders))
 
     def score(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """Add or replace `score`, the text's log10 probability, and `bits_per_byte`.
@@ -98,30 +93,54 @@ class ContextMixer:
         Both are for the text with A to Z in lower case and an end mark, which counts as a byte.
         A null text is the empty text.
         """
-        scores = per_text(self._scores, text, "score double, bits_per_byte double", 8 << 20)
-        return with_fields(docs, scores)
-
-    def _scores(self, texts: Texts) -> pa.StructArray:
-        histories, starts = _histories(texts)
-        lengths, bits = texts.lengths + 1, np.empty(len(texts))
-        longest_first = np.argsort(-lengths)
-        for first in range(0, len(texts), _TEXTS_IN_STEP):
-            group = longest_first[first : first + _TEXTS_IN_STEP]
-            bits[group] = self._code_lengths(histories, starts[group], lengths[group])
-        return struct_of(score=-bits * math.log10(2), bits_per_byte=bits / lengths)
-
-    def _code_lengths(
-        self, histories: np.ndarray, starts: np.ndarray, lengths: np.ndarray
-    ) -> np.ndarray:
+        body, found = unused_name(), unused_name()
+        if (text, "string") not in docs.dtypes:
+            return self.score(docs.withColumn(body, F.col(text).cast("string")), body).drop(body)
+        size = F.zeroifnull(F.octet_length(text)).cast("long") + _ROW_BYTES
+        before = F.arrow_udf(_bytes_before, "long").asNondeterministic()(size)
+        task = F.shiftleft(F.spark_partition_id().cast("long"), 32)
+        bundle = task + F.floor(before / BUNDLE_BYTES)
+        # The rows are read twice, to ask for rare grams and to be scored, in the same bundles.
+        rows = checkpointed(docs.select(bundle.alias("bundle"), F.struct("*").alias("row")))
+        answers = self.counts.rare_odds(rows.select("bundle", F.col("row")[text].alias("text")))
+        schema = StructType([rows.schema["row"]])
+        schema.add("score", "double").add("bits_per_byte", "double")
+        predictors, frequent = self.predictors, self.counts.frequent
+
+        def score_bundle(rows: pa.Table, answers: pa.Table) -> pa.Table:
+            return _scored(predictors, frequent, text, rows, answers)
+
+        bundles = rows.groupBy("bundle").cogroup(answers.groupBy("bundle"))
+        scores = F.struct("score", "bits_per_byte").alias(found)
+        scored = bundles.applyInArrow(score_bundle, schema).select("row.*", scores)
+        return with_fields(scored, F.col(found)).drop(found)
+
+
+class _Reader:
+    """Predicts the bytes of `histories`. `odds_of` gives the odds of some grams of an order."""
+
+    def __init__(
+        self,
+        predictors: tuple[Predictor, ...],
+        histories: np.ndarray,
+        odds_of: Callable[[int, np.ndarray], np.ndarray],
+    ):
+        self._predictors, self._histories = predictors, histories
+        longest = max(predictor.order for predictor in predictors)
+        self._codes, distinct = pd.factorize(shortened(histories, longest))
+        odds = [odds_of(each.order, grams_of(distinct, each.order)) for each in predictors]
+        self._odds = np.stack(odds, axis=1)
+
+    def code_lengths(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The bits that some texts take, longest first. They are read in step, block by block."""
-        mixer, probability_map = _Mixer(self.predictors, len(starts)), _ProbabilityMap(len(starts))
+        mixer, probability_map = _Mixer(self._predictors, len(starts)), _ProbabilityMap(len(starts))
         bits = np.zeros(len(starts))
         for done in range(0, lengths[0], _BLOCK_BYTES):
             active = np.count_nonzero(lengths > done)
             places = np.arange(done, done + _BLOCK_BYTES)
             in_text = places < lengths[:active, None]
-            block = histories[starts[:active, None] + places * in_text]
-            in_word = _IN_WORD.take(block.view(np.uint8)[:, 6::8])
+            block = starts[:active, None] + places * in_text
+            in_word = _IN_WORD.take(self._histories[block].view(np.uint8)[:, 6::8])
             gates = np.stack([in_word, 1 - in_word], axis=1) * in_text[:, None]
             mixed = mixer.mix_and_learn(self._inputs(block), gates)
             bits[:active] += probability_map.code_and_learn(mixed, 8 * in_text.sum(axis=1))
@@ -129,23 +148,23 @@ class ContextMixer:
 
     def _inputs(self, block: np.ndarray) -> np.ndarray:
         """By text, bit, predictor and byte: the stored log-odds in favour of the bit that came."""
-        found = self.log_odds.value.take(_cells(self.predictors, block))
-        odds = found.view(np.int8).reshape(*found.shape, 4).transpose(2, 1, 4, 0, 3)
-        return odds.astype(np.float32, order="C").reshape(len(block), 8, -1, _BLOCK_BYTES)
+        found = self._odds.take(self._codes[block], axis=0)
+        odds = found.view(np.int8).reshape(*found.shape, 8).transpose(0, 3, 2, 1)
+        return odds.astype(np.float32, order="C")
 
 
 class _Mixer:
     """For each text, a set of weights per bit of a byte and per gate."""
 
     def __init__(self, predictors: tuple[Predictor, ...], texts: int):
-        start = np.float32([predictor.weight * _ODDS_STEP for predictor in predictors])
+        start = np.float32([predictor.weight * ODDS_STEP for predictor in predictors])
         self._weights = np.tile(start, (texts, 8, _GATES, 1))
 
     def mix_and_learn(self, inputs: np.ndarray, gates: np.ndarray) -> np.ndarray:
         weights, gates = self._weights[: len(inputs)], gates[:, None]
         limit = _MAP_SIDE * _MAP_STEP
         mixed = (weights @ inputs * gates).sum(axis=2).clip(-limit, limit)
-        steps = _LEARNING_RATE * _ODDS_STEP**2 / (1 + np.exp(mixed))
+        steps = _LEARNING_RATE * ODDS_STEP**2 / (1 + np.exp(mixed))
         weights += steps[:, :, None] * gates @ inputs.mT
         return mixed
 
@@ -171,76 +190,30 @@ class _ProbabilityMap:
         return bits
 
 
-def _histories(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """Each byte on top of the seven before it, as one number; and where each text starts."""
-    gap = np.uint8([_END] + [0] * _HISTORY)
-    places, gaps = np.repeat(texts.offsets, len(gap)), np.tile(gap, len(texts.offsets))
-    data = np.insert(texts.lowered().data, places, gaps)[1:]
-    return eight_bytes(data), texts.offsets[:-1] + len(gap) * np.arange(len(texts))
-
-
-def _first_cells(predictors: tuple[Predictor, ...]) -> np.ndarray:
-    return offsets_of([16 << predictor.slot_bits for predictor in predictors])
-
-
-def _cells(predictors: tuple[Predictor, ...], histories: np.ndarray) -> np.ndarray:
-    """By predictor and half-byte, the cell of that half-byte's value in its context's slot."""
-    byte = (histories >> 56).view(np.int64)
-    high = byte >> 4
-    # The second half has the first in its context, which moves it to another slot.
-    low = (high + 1) * (0x9E3779B1 << 4) | byte & 15
-    before = histories << 8
-    cells = np.empty((len(predictors), 2, *histories.shape), np.int64)
-    for (upper, lower), predictor, first in zip(cells, predictors, _first_cells(predictors)):
-        context = before >> 64 - 8 * predictor.order
-        slot = (context * GOLDEN >> 64 - predictor.slot_bits << 4).view(np.int64)
-        np.add(slot | high, first, out=upper)
-        np.add(slot + low & (16 << predictor.slot_bits) - 1, first, out=lower)
-    return cells
-
-
-def _count_cells(
-    predictors: tuple[Predictor, ...], rows: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """A task's counts, handed on whenever one of them might come near to overflowing."""
-    counts, pending = np.zeros((_strip_count(predictors), _STRIP_CELLS), np.uint32), 0
-    for _, texts in text_chunks(rows):
-        histories, starts = _histories(texts)
-        places = ranges(starts, texts.lengths + 1)
-        for part in np.array_split(places, 1 + len(places) // (_TEXTS_IN_STEP * _BLOCK_BYTES)):
-            np.add.at(counts.ravel(), _cells(predictors, histories[part]).ravel(), np.uint32(1))
-        if (pending := pending + len(places)) > 1 << 29:
-            yield _packed(range(len(counts)), counts)
-            counts[:] = pending = 0
-    if pending:
-        yield _packed(range(len(counts)), counts)
-
-
-def _strip_count(predictors: tuple[Predictor, ...]) -> int:
-    return math.ceil(_first_cells(predictors)[-1] / _STRIP_CELLS)
-
-
-def _packed(strips: Iterable[int], counts: Iterable[np.ndarray]) -> pa.RecordBatch:
-    packed = [pa.compress(row.astype("<i8"), "zstd", asbytes=True) for row in counts]
-    return pa.record_batch({"strip": list(strips), "counts": packed})
-
-
-def _unpacked(counts: bytes) -> np.ndarray:
-    return np.frombuffer(pa.decompress(counts, 8 * _STRIP_CELLS, "zstd"), "<i8")
-
-
-def _added(key: tuple[pa.Scalar, ...], rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = sum(_unpacked(counts) for batch in rows for counts in batch["counts"].to_pylist())
-    yield _packed([key[0].as_py()], [total])
-
-
-def _log_odds(counts: np.ndarray) -> np.ndarray:
-    """For each slot and half-byte, the log-odds in favour of each of its four bits, in 32 bits."""
-    odds = np.empty((*counts.shape, 4), np.int8)
-    for bit in reversed(range(4)):
-        logs = np.log(counts + np.float32(_PRIOR_COUNT))
-        of_zero = np.rint((logs[:, ::2] - logs[:, 1::2]) / _ODDS_STEP).clip(-127, 127)
-        of_either = np.stack([of_zero, -of_zero], axis=2).reshape(counts.shape).astype(np.int8)
-        odds[:, :, bit] = np.repeat(of_either, 8 >> bit, axis=1)
-        counts = counts[:, ::2] + counts[:, 1::2]
-    return odds.view(np.int32).ravel()
+def _bytes_before(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """For each row, the sum of the sizes of the rows before it in its task."""
+    total = 0
+    for sizes in batches:
+        offsets = total + offsets_of(sizes.to_numpy())
+        total = offsets[-1]
+        yield pa.array(offsets[:-1])
+
+
+def _scored(
+    predictors: tuple[Predictor, ...],
+    frequent: FrequentGrams,
+    text: str,
+    rows: pa.Table,
+    answers: pa.Table,
+) -> pa.Table:
+    texts = Texts.of(rows["row"].combine_chunks().field(text))
+    histories, starts = histories_of(texts)
+    lengths, bits = texts.lengths + 1, np.empty(len(texts))
+    histories, starts = histories[ranges(starts, lengths)], offsets_of(lengths)
+    reader = _Reader(predictors, histories, partial(frequent.odds, answers))
+    longest_first = np.argsort(-lengths)
+    for first in range(0, len(texts), _TEXTS_IN_STEP):
+        group = longest_first[first : first + _TEXTS_IN_STEP]
+        bits[group] = reader.code_lengths(starts[group], lengths[group])
+    scores = {"score": -bits * math.log10(2), "bits_per_byte": bits / lengths}
+    return pa.table({"row": rows["row"]} | scores)

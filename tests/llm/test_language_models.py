@@ -7,7 +7,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from streamlearn.llm import context_mixing, unigrams
+from streamlearn.llm import context_counts, context_mixing, unigrams
+from streamlearn.llm.arrays import offsets_of
 from streamlearn.llm.context_mixing import ContextMixer
 from streamlearn.llm.jobs import language_model_scores
 from streamlearn.llm.texts import Texts
@@ -53,13 +54,40 @@ def test_held_out_text_costs_little_more_than_its_entropy(spark, mixer):
 def test_the_probabilities_of_all_next_bytes_add_up_to_one(mixer):
     start = prose("unseen", 130).encode()
     texts = Texts.of(pa.array([start + b"?"] * 256))
-    histories, starts = context_mixing._histories(texts)
+    histories, starts = context_counts.histories_of(texts)
     histories.base[starts + len(start) + 7] = np.arange(256)
-    before = mixer._code_lengths(histories, starts[:1], np.array([len(start)]))
-    after = mixer._code_lengths(histories, starts, texts.lengths)
+    shards = {row.order: row for row in mixer.counts.table.collect()}
+
+    def odds_of(order, grams):
+        shard = shards[order]
+        return context_counts._log_odds(np.array(shard.grams), offsets_of(shard.counts), grams)
+
+    reader = context_mixing._Reader(mixer.predictors, histories, odds_of)
+    before = reader.code_lengths(starts[:1], np.array([len(start)]))
+    after = reader.code_lengths(starts, texts.lengths)
     assert np.exp2(before - after).sum() == pytest.approx(1)
 
 
+def test_a_context_never_gets_the_counts_of_another(spark):
+    # Random digits, made up for the test: very many contexts, none of which the letters have.
+    digits = "".join(random.Random(0).choices("0123456789", k=300_000))
+    models = [ContextMixer.fit(frame(spark, [(0, text)])) for text in (digits[:1], digits)]
+    few, many = (scores(spark, model, [prose(0, 200)]) for model in models)
+    assert few == many
+
+
+def test_scores_are_the_same_beyond_the_broadcast_grams(spark, mixer, monkeypatch):
+    texts = [*ODD_TEXTS, *(prose(n, 100) for n in range(190, 210))]
+    expected = scores(spark, mixer, texts)
+    monkeypatch.setattr(context_counts, "FREQUENT_GRAMS", 500)
+    monkeypatch.setattr(context_counts, "_SHARD_BYTES", 10_000)
+    monkeypatch.setattr(context_mixing, "BUNDLE_BYTES", 1500)
+    model = ContextMixer.fit(frame(spark, [(n, prose(n, 300)) for n in range(200)] + [(0, None)]))
+    broadcast = model.counts.frequent._broadcast.value
+    assert 0 < sum(len(grams) for grams, _ in broadcast.values()) <= 500
+    assert_rows(model.score(frame(spark, enumerate(texts))).drop("text"), expected)
+
+
 def test_the_model_adapts_within_a_text(spark, mixer):
     short, long = scores(spark, mixer, ["abakada " * 30, "abakada " * 3000])
     assert long.bits_per_byte < 0.8 * short.bits_per_byte
