@@ -97,7 +97,7 @@ _NAMES = [
     ),
 ]
 
-_BEFORE_AN_IDENTIFIER = ("Licensed under", "License:", "SPDX-License-Identifier:")
+_BEFORE_AN_IDENTIFIER = ("Licensed under", "Released under", "License:", "SPDX-License-Identifier:")
 
 _TERMS = [
     ("MIT", _MIT_GRANT),

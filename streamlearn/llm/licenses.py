@@ -2,9 +2,10 @@
 
 Everything here is a DataFrame function: no Python runs on the executors.
 
-The texts are read once, for their *notices*: all of a licence file, and the lines of any other file
-that speak of rights, wherever they stand. Each distinct notice is scored once. Directories are
-resolved once each too, so a repository with a third of all files is one row until the last join.
+The texts are read once, for their *notices*: all of a licence file, and each whole paragraph and
+comment of any file that has a word of granting, without which nothing matches a template. Each
+distinct notice is scored once. Directories are resolved once each too, so a repository with a third
+of all files is one row until the last join.
 """
 
 from collections.abc import Sequence
@@ -20,14 +21,15 @@ from streamlearn.storage.locations import checkpointed
 UNKNOWN = "NOASSERTION"
 
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][\w-]+(\.\d)?)?(\.(txt|md|rst|lesser))?$"
-# A text has a notice if it has one of the first words; its lines with any of these are the notice.
-_RIGHTS = ("licens", "licenc", "copyright", "rights reserved", "public domain", "redistribut")
-_TERMS_OF_USE = ("permi", "warrant", "distribut", "software", "conditions", "version", "endorse")
 # A passage must share one of these with its template. A name alone may stand for anything.
 _GRANTING = "licens|rights|released|permi|distribut|domain|commons"
 # A version number counts as a word.
 _WORD = r"\p{L}[\p{L}\d]*|\d+(?:\.\d+)?"
-_SENTENCE_END = r"\n|\.\s"
+_SENTENCE_END = r"\.\s"
+# Lines without a word, such as a comment's bare margin, lie between paragraphs.
+_PARAGRAPH_END = r"\n[^\p{L}\d]*\n"
+_LINE_OF_CODE = r"(?m)^(?![ \t]*(?://|--|[#*;%!])).*\R?"
+_ENCLOSED_COMMENT = r"(?s)/\*.*?(?:\*/|\z)|<!--.*?(?:-->|\z)|(\"{3}|'{3}).*?(?:\1|\z)"
 # The title of a licence file lies within this many words.
 _TITLE_WORDS = 45
 
@@ -56,14 +58,14 @@ def scan_licenses(
     holds, then the greatest name. A null text is empty; a file without a path inherits nothing.
     """
     is_license_file = F.coalesce(F.col(path).rlike(_LICENSE_FILE), F.lit(False))
-    notice = F.when(is_license_file, F.col(text)).otherwise(_lines_on_rights(F.col(text)))
+    notice = F.when(_grants(F.col(text)), _blocks(F.col(text), is_license_file))
     notices = files.select(
         F.col(doc_id).alias("doc_id"),
         F.col(path).alias("path"),
         _directory(F.col(path)).alias("directory"),
         is_license_file.alias("is_license_file"),
         notice.alias("notice"),
-    ).withColumn("notice_key", F.unhex(F.md5("notice")))
+    ).withColumn("notice_key", F.unhex(F.md5(F.to_json("notice"))))
 
     with Scratch(files.sparkSession, "licenses") as scratch:
         notices = scratch.table(notices)
@@ -85,22 +87,54 @@ def _directory(path: Column) -> Column:
     return F.array_join(folders, "/")
 
 
-def _lines_on_rights(text: Column) -> Column:
-    cues = "(?i)" + "|".join(_RIGHTS + _TERMS_OF_USE)
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(cues))
-    return F.when(text.rlike("(?i)" + "|".join(_RIGHTS)), F.array_join(lines, "\n"))
+def _blocks(text: Column, is_license_file: Column) -> Column:
+    """The stretches of a text that could match a template, none of them cut within a paragraph.
+
+    A notice may span paragraphs. So each counts alone and with the next, a comment counts as a
+    whole, and so do all granting paragraphs together, or all of a licence file.
+    """
+    paragraphs = F.split(text, _PARAGRAPH_END)
+    granting = F.array_join(F.filter(paragraphs, _grants), "\n")
+    blocks = F.concat(
+        F.array(F.when(is_license_file, text).otherwise(granting)),
+        paragraphs,
+        _neighbours(paragraphs, "\n"),
+        F.split(text, _LINE_OF_CODE),
+        F.regexp_extract_all(text, F.lit(_ENCLOSED_COMMENT), 0),
+    )
+    return F.array_distinct(F.filter(blocks, _grants))
+
+
+def _passages(block: Column) -> Column:
+    """The words of a block, of its title, and of its sentences, both across and within lines."""
+    sentences = F.concat(F.split(block, _SENTENCE_END), F.split(block, rf"\n|{_SENTENCE_END}"))
+    sentences = F.filter(F.array_distinct(sentences), _grants)
+    whole = _words(block)
+    return F.concat(F.array(whole, F.slice(whole, 1, _TITLE_WORDS)), F.transform(sentences, _words))
+
+
+def _grants(text: Column) -> Column:
+    return _one_spelling(text).rlike(_GRANTING)
+
+
+def _one_spelling(text: Column) -> Column:
+    return F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
 
 
 def _words(text: Column) -> Column:
-    one_spelling = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
-    return F.regexp_extract_all(one_spelling, F.lit(_WORD), 0)
+    return F.regexp_extract_all(_one_spelling(text), F.lit(_WORD), 0)
+
+
+def _neighbours(parts: Column, gap: str) -> Column:
+    """Each of the parts joined to the next."""
+    following = F.slice(parts, 2, F.size(parts))
+    pairs = F.zip_with(parts, following, lambda part, after: F.concat(part, F.lit(gap), after))
+    return F.array_compact(pairs)
 
 
 def _terms(rows: DataFrame) -> DataFrame:
     """In place of each list of `words`, a `term` for every word and every two neighbours."""
-    following = F.slice("words", 2, F.size("words"))
-    pairs = F.zip_with("words", following, lambda word, after: F.concat(word, F.lit(" "), after))
-    terms = F.concat("words", F.array_compact(pairs))
+    terms = F.concat("words", _neighbours(F.col("words"), " "))
     return rows.withColumn("term", F.explode(terms)).drop("words")
 
 
@@ -135,14 +169,11 @@ def _template_weights(spark: SparkSession, templates: Sequence[tuple[str, str]])
 def _best_matches(notices: DataFrame, weights: DataFrame, min_similarity: float) -> DataFrame:
     """Per notice: `license`, `similarity` and the `evidence` that ranks it among other matches.
 
-    The whole notice, its title and each of its sentences are compared with every template that
-    shares a term with them. Terms that no template has, such as authors' names, are ignored. Pairs
-    of words are terms too, so a licence's name counts for little outside its usual wording.
+    Each passage of each of its blocks is compared with every template that shares a term with it.
+    Terms that no template has, such as authors' names, are ignored. Pairs of words are terms too,
+    so a licence's name counts for little outside its usual wording.
     """
-    whole = _words(F.col("notice"))
-    sentences = F.transform(F.array_distinct(F.split("notice", _SENTENCE_END)), _words)
-    title = F.slice(whole, 1, _TITLE_WORDS)
-    passages = F.concat(F.array_distinct(F.array(whole, title)), sentences)
+    passages = F.array_distinct(F.flatten(F.transform("notice", _passages)))
     # One shuffle serves all the groupings below. Its partitions are small but much work, so
     # their number is stated, which keeps Spark from merging them.
     tasks = int(notices.sparkSession.conf.get("spark.sql.shuffle.partitions"))

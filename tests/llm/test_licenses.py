@@ -1,5 +1,6 @@
 import math
 import re
+import textwrap
 from collections import Counter
 from itertools import pairwise
 
@@ -56,6 +57,35 @@ def test_notices_are_found_anywhere_and_told_apart(spark):
     assert found == dict(enumerate(expected.values()))
 
 
+def test_every_template_is_found_in_a_header_however_it_is_wrapped(spark):
+    def header(text, width, margin):
+        lines = textwrap.wrap(" ".join(text.split()), width, break_long_words=False)
+        return "".join(f"{margin}{line}\n" for line in lines) + ("" if margin else "\n")
+
+    code = "if (source and not binary) return copy(data, name) or use(any, version);\n"
+    headers = [
+        (name, header(text, width, margin) + code)
+        for name, text in TEMPLATES
+        for width, margin in [(16, "// "), (30, ""), (50, "# "), (80, " * ")]
+    ]
+    files = frame(spark, [(n, f"{n}.c", text) for n, (_, text) in enumerate(headers)], FILES)
+    result = scan_licenses(files).select("doc_id", "license", "similarity")
+    assert_rows(result, [(n, name, 1.0) for n, (name, _) in enumerate(headers)])
+
+
+def test_a_notice_keeps_the_lines_that_grant_nothing_themselves(spark):
+    expected = {
+        "Released under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+        "This work is licensed under\nCC BY-NC 4.0.": "CC-BY-NC-4.0",
+        "This work is licenced under\r\n\r\nCC BY-NC 4.0.": "CC-BY-NC-4.0",
+        f"{prose(0, 50)}. Released under\nCC BY-SA\n4.0. {prose(1, 50)}": "CC-BY-SA-4.0",
+        "/*\nLicensed under\nthe ISC\nLicense\n*/\nif (a or not any) use(this, data);": "ISC",
+        "The birds were released\non the commons.\n\nThey have a wide domain.": None,
+    }
+    files = frame(spark, [(n, f"{n}.c", text) for n, text in enumerate(expected)], FILES)
+    assert_rows(scan_licenses(files).select("doc_id", "license"), enumerate(expected.values()))
+
+
 def test_the_nearest_licence_file_is_inherited(spark):
     mit, gpl, bsd = "r/LICENSE", "r/vendor/COPYING.txt", "/LICENSE.md"
     files = {
