@@ -2,8 +2,9 @@
 
 Terms are words and their first four to eight bytes, which stand for their other forms. A first pass
 over all labelled texts picks the terms that tell the classes apart, and the most common ones, whose
-meaning may lie in their company. The machine then learns from all those texts by iterative
-parameter mixing: shards of bounded size train side by side, and their weights are averaged.
+meaning may lie in their company. Each of these is a feature; all other terms are hashed into shared
+buckets, which have weights and factors too. The machine then learns from all those texts by
+iterative parameter mixing: shards of bounded size train side by side, and are then averaged.
 """
 
 import math
@@ -34,6 +35,9 @@ _LEAST_SCALE = 0.2
 _TELLING_GAIN, _SURE_GAIN = 3, 15
 # A term that shifts the log-odds by less than this counts for less, however sure that shift is.
 _STRONG_LEANING = 3
+# A bucket counts for half when one of its terms is in so many texts. Terms of very few texts would
+# otherwise let the machine learn those texts by heart.
+_HALF_SCALE_TEXTS = 32
 
 
 @dataclass(frozen=True)
@@ -46,26 +50,33 @@ class ToxicitySettings:
     shard_rows: int = 4096
     mixings: int = 3
     epochs: int = 3
+    shared_buckets: int = 1 << 15
 
 
 @dataclass(frozen=True)
 class Features:
-    """The hashed terms that the machine knows, and what each counts for."""
+    """The chosen terms, then the buckets that all others share, and what each counts for."""
 
     terms: np.ndarray
     scales: np.ndarray
+    buckets: int
 
     @cached_property
     def _index(self) -> pd.Index:
         return pd.Index(self.terms)
 
     def of(self, texts: Texts) -> SparseRows:
-        """Values grow slowly with a term's count, and each row's length is below 1."""
+        """Values grow slowly with a term's count.
+
+        A row's chosen terms have a length below 1, and so have its buckets. They are scaled apart,
+        so that the many rare words of a long text do not drown one that tells.
+        """
         row, terms, counts = _term_counts(texts)
         features = self._index.get_indexer(terms).astype(np.int32)
-        row, counts, features = (column[features >= 0] for column in (row, counts, features))
-        values = self.scales[features] * (2 - 1 / counts)
-        values /= np.sqrt(1 + np.bincount(row, values**2))[row]
+        shared = features < 0
+        features[shared] = len(self.terms) + terms[shared] % self.buckets
+        values, part = self.scales[features] * (2 - 1 / counts), 2 * row + shared
+        values /= np.sqrt(1 + np.bincount(part, values**2))[part]
         return SparseRows(features, values, np.bincount(row, minlength=len(texts)))
 
 
@@ -92,7 +103,7 @@ class ToxicityModel:
         with Scratch(examples.sparkSession, "toxicity") as scratch:
             examples = scratch.table(examples.distinct())
             rows, toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-            features, leanings = _choose_features(examples, rows, toxic, settings)
+            features, leanings = _choose_features(examples, rows, toxic, settings, scratch)
             prior = math.log((toxic + 0.1) / (rows - toxic + 0.9))
             machine = FactorizationMachine.untrained(leanings, prior, settings.factors)
             if rows:
@@ -105,7 +116,7 @@ class ToxicityModel:
     def score(self, docs: DataFrame, threshold: float = 0.3, text: str = "text") -> DataFrame:
         """Add or replace `score`, from 0 to 1, and `predicted`, which is 1 from `threshold` on.
 
-        A text that is null or has no known term gets the score of the bias alone.
+        A text that is null or has no word gets the score of the bias alone.
         """
         scored = docs.withColumn("score", self._score_of(text))
         return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
@@ -150,7 +161,7 @@ def _texts_by_term(chunk: pa.RecordBatch, texts: Texts) -> pa.RecordBatch:
 
 
 def _choose_features(
-    examples: DataFrame, rows: int, toxic: int, settings: ToxicitySettings
+    examples: DataFrame, rows: int, toxic: int, settings: ToxicitySettings, scratch: Scratch
 ) -> tuple[Features, np.ndarray]:
     """The features, and the weight that each starts from: its log-odds, as far as they are sure."""
     counts = map_chunks(examples, _texts_by_term, "term long, n long, toxic long", 2 << 20)
@@ -158,22 +169,35 @@ def _choose_features(
     n, hits = F.col("n"), F.col("toxic")
     whole = _log_likelihood(F.lit(toxic), F.lit(rows))
     gain = _log_likelihood(hits, n) + _log_likelihood(toxic - hits, rows - n) - whole
-    counts = counts.where(n > 1).withColumn("gain", gain)
+    counts = scratch.table(counts.where(n > 1)).withColumn("gain", gain)
     telling = counts.where(F.col("gain") > _TELLING_GAIN).orderBy(F.desc("gain"), "term")
     telling = telling.limit(settings.telling_terms)
     common = counts.orderBy(F.desc("n"), "term").limit(settings.common_terms)
     chosen = telling.union(common).toArrow().to_pandas().drop_duplicates("term").sort_values("term")
-    return _weighed(chosen, rows, toxic)
+    return _weighed(chosen, _bucket_scales(counts, chosen, settings.shared_buckets), rows, toxic)
+
 
+def _bucket_scales(counts: DataFrame, chosen: pd.DataFrame, buckets: int) -> np.ndarray:
+    """What each bucket counts for, by the number of texts that its commonest term is in."""
+    own = counts.sparkSession.createDataFrame(pa.table({"term": chosen["term"].to_numpy()}))
+    others = counts.join(F.broadcast(own), "term", "anti")
+    most = others.groupBy((F.col("term") % buckets).alias("bucket")).agg(F.max("n").alias("n"))
+    most, texts = most.toArrow(), np.ones(buckets)
+    texts[most["bucket"].to_numpy()] = most["n"].to_numpy()
+    return texts / (texts + _HALF_SCALE_TEXTS)
 
-def _weighed(chosen: pd.DataFrame, rows: int, toxic: int) -> tuple[Features, np.ndarray]:
+
+def _weighed(
+    chosen: pd.DataFrame, bucket_scales: np.ndarray, rows: int, toxic: int
+) -> tuple[Features, np.ndarray]:
     share = (toxic + 1) / (rows + 2)
     odds = (chosen["toxic"] + share) / (chosen["n"] - chosen["toxic"] + 1 - share)
     leaning = np.log(odds * (1 - share) / share).to_numpy()
     sureness = np.interp(chosen["gain"], [_TELLING_GAIN, _SURE_GAIN], [0, 1])
     sureness *= np.minimum(np.abs(leaning) / _STRONG_LEANING, 1)
-    features = Features(chosen["term"].to_numpy(), np.maximum(sureness, _LEAST_SCALE))
-    return features, sureness * leaning
+    scales = np.append(np.maximum(sureness, _LEAST_SCALE), bucket_scales)
+    features = Features(chosen["term"].to_numpy(), scales, len(bucket_scales))
+    return features, np.append(sureness * leaning, np.zeros_like(bucket_scales))
 
 
 def _log_likelihood(toxic: Column, rows: Column) -> Column:

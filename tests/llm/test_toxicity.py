@@ -51,6 +51,24 @@ def test_pairs_are_learnt_that_no_additive_model_can_tell(spark):
     assert np.mean([row.predicted == row.toxic for row in scored]) > 0.97
 
 
+def test_pairs_of_rare_words_are_learnt_too(spark):
+    draw, usual = random.Random(0), [f"w{n}" for n in range(530)]
+
+    def text(*words):
+        return " ".join([*draw.sample(usual, 20), *words])
+
+    def rare_pairs(count):
+        for n in range(count):
+            insult, group = n % 2, n // 2 % 2
+            yield n, text(["zorp", "quux"][insult], ["wugs", "yips"][group]), int(insult == group)
+
+    # Each of the four words is in 1% of the texts, and half of those are toxic, as of all texts.
+    others = [(n, text(["nice", "grok"][n % 2]), n % 2) for n in range(7840)]
+    model = ToxicityModel.fit(frame(spark, [*others, *rare_pairs(160)], EXAMPLES))
+    scored = model.score(frame(spark, rare_pairs(200), EXAMPLES)).collect()
+    assert np.mean([row.predicted == row.toxic for row in scored]) > 0.97
+
+
 def test_odd_rows_in_training_and_in_scoring(spark):
     odd = [(None, text, 0) for text in ODD_TEXTS] + [(1, "zorp", None), (2, "quux", 7)]
     model = ToxicityModel.fit(frame(spark, 2 * insulting(200) + odd, EXAMPLES))
