@@ -76,13 +76,14 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity. A quarter is held out of training, to measure the model by."""
     docs = read_documents(spark, data_dir)
-    scored = fit_toxicity(docs, read_labels(spark, data_dir)).score(docs)
+    training = read_labels(spark, data_dir).where(~_toxicity_held_out())
+    scored = fit_toxicity(docs, training).score(docs)
     return scored.select("doc_id", _toxicity_held_out().alias("held_out"), "score", "predicted")
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """The model of the labelled documents that are not held out."""
-    return ToxicityModel.fit(labelled_texts(docs, labels.where(~_toxicity_held_out())))
+    """The model of all the labelled documents."""
+    return ToxicityModel.fit(labelled_texts(docs, labels))
 
 
 def bpe_round_trip(

@@ -1,5 +1,7 @@
 """The insults and the token in this corpus are made up for the tests."""
 
+import zlib
+
 import pytest
 
 import corpus_pipeline
@@ -43,6 +45,16 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert_rows(pieces.select(*PIECE, "ids"), brute_force(docs.items(), jobs.TOKENIZER_FILE, 1024))
 
 
+def test_the_toxicity_stage_learns_from_every_label(spark, tmp_path):
+    # Only the quarter that `toxicity_scores` holds out has the insult.
+    toxic = {n for n in range(200) if zlib.crc32(str(n).encode()) % 4 == 2}
+    docs = [(n, prose(n, 40) + " zorp quux" * (n in toxic)) for n in range(200)]
+    folder = write_corpus(tmp_path, docs, [(n, int(n in toxic)) for n in range(160)])
+    table = spark.read.parquet(f"{folder}/documents.parquet")
+    kept = corpus_pipeline.drop_toxic(spark, table, folder).select("doc_id")
+    assert_rows(kept, [(n,) for n in range(200) if n not in toxic])
+
+
 @pytest.mark.parametrize(
     "job", [corpus_pipeline.run, jobs.secret_spans, jobs.bpe_round_trip, jobs.language_model_scores]
 )
