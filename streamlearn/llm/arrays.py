@@ -1,5 +1,7 @@
 """Hashing and ragged-array arithmetic that the operators share inside their tasks."""
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 
@@ -100,5 +102,27 @@ def flattened(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     return lists.flatten().to_numpy(), lengths
 
 
+def compressed_lists(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    """Like `lists_of` for 64-bit numbers, with each list as its length and compressed bytes."""
+    codec, digits = pa.Codec("zstd", 1), values.view(np.uint8).reshape(-1, 8)
+    # Bytes of the same significance are much alike, so they are put side by side.
+    lists = [
+        (end - start).to_bytes(4, "little") + codec.compress(digits[start:end].T.tobytes(), True)
+        for start, end in pairwise(offsets.tolist())
+    ]
+    return pa.array(lists, pa.binary())
+
+
+def decompressed(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """Like `flattened`, for a column of `compressed_lists`."""
+    codec, contents = pa.Codec("zstd"), lists.to_pylist()
+    lengths = np.array([int.from_bytes(content[:4], "little") for content in contents], np.int64)
+    digits = np.empty((lengths.sum(), 8), np.uint8)
+    for content, (start, end) in zip(contents, pairwise(offsets_of(lengths).tolist())):
+        plain = codec.decompress(content[4:], 8 * (end - start), True)
+        digits[start:end] = np.frombuffer(plain, np.uint8).reshape(8, -1).T
+    return digits.view(np.int64).ravel(), lengths
+
+
 def struct_of(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.record_batch(fields).to_struct_array()

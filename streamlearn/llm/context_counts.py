@@ -3,31 +3,33 @@
 A *gram* is a context of `order` bytes and the byte after it, as one number; nothing is hashed away.
 The grams grow with the corpus, so they stay a table, dealt into shards by their context. Only the
 most frequent ones are broadcast. All others are looked up in their shards.
+
+Lists of grams, counts and odds are stored and shuffled compressed, and a task unpacks only a few
+at a time.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cached_property, partial
-from itertools import pairwise
+from functools import partial
+from itertools import groupby, pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, functions as F
 
 from streamlearn.llm.arrays import (
+    compressed_lists,
+    decompressed,
     eight_bytes,
-    flattened,
     lists_of,
     mix,
     offsets_of,
-    ranges,
     run_offsets,
 )
 from streamlearn.llm.frames import text_chunks
 from streamlearn.llm.scratch import Scratch
-from streamlearn.llm.texts import Texts
+from streamlearn.llm.texts import Texts, chunk_slices
 from streamlearn.storage.locations import checkpointed
 
 # Log-odds are stored in a byte each, in steps of this size.
@@ -41,73 +43,92 @@ BUNDLE_BYTES = 4 << 20
 _END = 0xFF
 _HISTORY = 7
 _PRIOR_COUNT = 0.4
-# Each order has a shard for every so many bytes of training text.
+# Each order has a shard for every so many bytes of training text, or possible grams if fewer.
 _SHARD_BYTES = 4 << 20
-_COUNTS = "order long, shard long, grams array<long>, counts array<long>"
-_ANSWERS = "bundle long, order long, grams array<long>, odds array<long>"
+# So many numbers stay in a core's cache.
+_STRIP = 1 << 15
+_COUNTS = "order long, shard long, grams binary, counts binary"
+_ANSWERS = "bundle long, order long, shard long, odds binary"
+
+# The number of shards of each order.
+Shards = dict[int, int]
 
 
 @dataclass(frozen=True)
 class ContextCounts:
-    """`table` has a row per order and shard, with its sorted `grams` and their `counts`."""
+    """`stored` is `table` with its lists compressed."""
 
-    table: DataFrame
-    shards: int
+    stored: DataFrame
+    shards: Shards
     frequent: "FrequentGrams"
 
     @classmethod
     def of(cls, texts: DataFrame, orders: list[int]) -> "ContextCounts":
-        """Count every gram of these orders in the column `text`."""
+        """Count every gram of these orders in the column `text`.
+
+        Only the longest grams are counted in the texts. The others are sums of their totals.
+        """
         size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-        shards = 1 + size // _SHARD_BYTES
-        by_task = texts.mapInArrow(partial(_count_grams, orders, shards), _COUNTS)
+        shards = {order: 1 + min(size, 256 ** (order + 1)) // _SHARD_BYTES for order in orders}
         with Scratch(texts.sparkSession, "contexts") as scratch:
-            totals = by_task.groupBy("order", "shard").applyInArrow(_added, _COUNTS)
-            table = checkpointed(scratch.table(totals))
-        return cls(table, shards, FrequentGrams(_broadcast_frequent(table, orders)))
+            longest = scratch.table(_totals(texts, partial(_count_longest, shards)))
+            shorter = scratch.table(_totals(longest, partial(_count_shorter, shards)))
+            stored = checkpointed(longest.union(shorter))
+        return cls(stored, shards, FrequentGrams(_broadcast_frequent(stored, orders), shards))
+
+    @property
+    def table(self) -> DataFrame:
+        """A row per order and shard, with its sorted `grams` and their `counts`."""
+        return self.stored.mapInArrow(_as_lists, _COUNTS.replace("binary", "array<long>"))
 
     def rare_odds(self, texts: DataFrame) -> DataFrame:
-        """Lists of `grams` and `odds`, by `bundle` of texts and `order`, of all not broadcast.
+        """The `odds` of all grams that are not broadcast, by `bundle` of texts, order and shard.
 
-        A chunk of texts asks for a gram once, however often it has it.
+        A bundle asks for a gram once, however often it has it. Its rows must be neighbours.
         """
-        schema = "bundle long, order long, shard long, grams array<long>"
+        schema = "bundle long, order long, shard long, grams binary"
         asked = texts.mapInArrow(partial(_ask, self.frequent, self.shards), schema)
         # Each shard comes right before the questions to it, so it is not copied to every one.
-        both = self.table.unionByName(asked, allowMissingColumns=True).repartition("order", "shard")
-        in_turn = both.sortWithinPartitions("order", "shard", F.asc_nulls_first("bundle"))
+        both = self.stored.unionByName(asked, allowMissingColumns=True)
+        in_turn = both.repartition("order", "shard").sortWithinPartitions(
+            "order", "shard", F.asc_nulls_first("bundle")
+        )
         return in_turn.mapInArrow(_answer, _ANSWERS)
 
 
 class FrequentGrams:
     """The broadcast grams. A gram's odds are eight bytes, in favour of each bit of its last."""
 
-    def __init__(self, grams_and_odds: Broadcast):
+    def __init__(self, grams_and_odds: Broadcast, shards: Shards):
         self._broadcast = grams_and_odds
-
-    @cached_property
-    def _tables(self) -> dict[int, tuple[pd.Index, np.ndarray]]:
-        return {order: (pd.Index(g), odds) for order, (g, odds) in self._broadcast.value.items()}
-
-    @property
-    def orders(self) -> list[int]:
-        return list(self._broadcast.value)
+        self._shards = shards
 
     def lacks(self, order: int, grams: np.ndarray) -> np.ndarray:
-        return self._tables[order][0].get_indexer(grams) < 0
+        return self._places(order, grams) < 0
 
     def odds(self, answers: pa.Table, order: int, grams: np.ndarray) -> np.ndarray:
-        """The odds of a bundle's grams, given its rows of `rare_odds`."""
-        index, known = self._tables[order]
-        places, odds = index.get_indexer(grams), np.empty(len(grams), np.int64)
+        """The odds of all the grams of a bundle, given its rows of `rare_odds`."""
+        places, odds = self._places(order, grams), np.empty(len(grams), np.int64)
         rare = places < 0
-        odds[~rare] = known[places[~rare]]
+        odds[~rare] = self._broadcast.value[order][1][places[~rare]]
         if rare.any():
-            own = answers.filter(answers["order"].to_numpy() == order)
-            asked, given = (flattened(own[name].combine_chunks())[0] for name in ("grams", "odds"))
-            odds[rare] = pd.Series(given, asked).loc[grams[rare]]
+            # The answers do not repeat the grams: they come in the order of the questions.
+            own = answers.filter(answers["order"].to_numpy() == order).sort_by("shard")
+            asked, _ = _counted(grams[rare])
+            given = np.empty(len(asked), np.int64)
+            given[_by_shard(asked, self._shards[order])[0]] = decompressed(own["odds"])[0]
+            odds[rare] = given[np.searchsorted(asked, grams[rare])]
         return odds
 
+    def _places(self, order: int, grams: np.ndarray) -> np.ndarray:
+        """Where the grams are among the broadcast ones, or -1. Fastest if they are about sorted."""
+        known, _ = self._broadcast.value[order]
+        if not len(known):
+            return np.full(len(grams), -1)
+        places = np.searchsorted(known, grams)
+        places[known.take(places, mode="clip") != grams] = -1
+        return places
+
 
 def histories_of(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     """Each byte on top of the seven before it, as one number; and where each text starts."""
@@ -117,10 +138,11 @@ def histories_of(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return eight_bytes(data), texts.offsets[:-1] + len(gap) * np.arange(len(texts))
 
 
-def shortened(histories: np.ndarray, order: int) -> np.ndarray:
-    """The histories without the bytes that no context of this order reaches."""
-    unused = 8 * (_HISTORY - order)
-    return histories >> unused << unused
+def joined_histories(texts: Texts) -> np.ndarray:
+    """The histories of all bytes and end marks, with nothing between two texts."""
+    lengths = np.column_stack([texts.lengths + 1, np.full(len(texts), _HISTORY)])
+    in_text = np.repeat(np.tile([True, False], len(texts)), lengths.ravel())
+    return histories_of(texts)[0][: len(in_text)][in_text]
 
 
 def grams_of(histories: np.ndarray, order: int) -> np.ndarray:
@@ -128,85 +150,144 @@ def grams_of(histories: np.ndarray, order: int) -> np.ndarray:
     return (histories << 8 >> 64 - 8 * order << 8 | histories >> 56).view(np.int64)
 
 
-def _distinct_histories(texts: Texts, order: int) -> tuple[np.ndarray, np.ndarray]:
-    histories, starts = histories_of(texts)
-    within = histories[ranges(starts, texts.lengths + 1)]
-    return np.unique(shortened(within, order), return_counts=True)
+def distinct_grams(histories: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted grams of some histories, and how often each occurs."""
+    grams = np.empty(len(histories), np.int64)
+    for start in range(0, len(grams), _STRIP):
+        grams[start : start + _STRIP] = grams_of(histories[start : start + _STRIP], order)
+    return _counted(grams)
+
+
+def shortened(grams: np.ndarray, by: int) -> np.ndarray:
+    """The grams without so many of the oldest bytes of their contexts."""
+    return (grams.view(np.uint64) >> 8 * (by + 1) << 8).view(np.int64) | grams & 255
+
 
+def _counted(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Like `np.unique` with counts, but it sorts the given array instead of a copy."""
+    grams.sort()
+    offsets = run_offsets(grams)
+    return grams[offsets[:-1]], np.diff(offsets)
 
-def _summed(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    rising = np.argsort(grams)
+
+def _summed(*parts: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    grams, counts = map(np.concatenate, zip(*parts))
+    rising = np.argsort(grams, kind="stable")
     grams = grams[rising]
     firsts = run_offsets(grams)[:-1]
     return grams[firsts], np.add.reduceat(counts[rising], firsts)
 
 
-def _dealt(order: int, shards: int, **columns: np.ndarray) -> dict[str, np.ndarray | pa.Array]:
-    """A row for each shard that has any of the `grams`, with its part of every column."""
-    shard = mix((columns["grams"] >> 8).view(np.uint64)) % shards
+def _by_shard(grams: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the grams in the order of their shards, and those shards."""
+    shard = mix((grams >> 8).view(np.uint64)) % shards
     places = np.argsort(shard.astype(np.min_scalar_type(shards)), kind="stable")
-    shard = shard[places].view(np.int64)
+    return places, shard[places].view(np.int64)
+
+
+def _dealt(order: int, shards: Shards, **columns: np.ndarray) -> dict[str, np.ndarray | pa.Array]:
+    """A row for each shard that has any of the `grams`, with its part of every column."""
+    places, shard = _by_shard(columns["grams"], shards[order])
     offsets = run_offsets(shard)
     keys = {"order": np.full(len(offsets) - 1, order), "shard": shard[offsets[:-1]]}
-    return keys | {name: lists_of(values[places], offsets) for name, values in columns.items()}
+    return keys | {name: compressed_lists(each[places], offsets) for name, each in columns.items()}
 
 
-def _count_grams(
-    orders: list[int], shards: int, rows: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _grams_and_counts(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    return decompressed(rows["grams"])[0], decompressed(rows["counts"])[0]
+
+
+def _count_longest(shards: Shards, rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for _, texts in text_chunks(rows, BUNDLE_BYTES):
-        histories, repeats = _distinct_histories(texts, max(orders))
-        for order in orders:
-            grams, counts = _summed(grams_of(histories, order), repeats)
+        grams, counts = distinct_grams(joined_histories(texts), max(shards))
+        yield pa.record_batch(_dealt(max(shards), shards, grams=grams, counts=counts))
+
+
+def _count_shorter(shards: Shards, longest: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for row in _single_rows(longest):
+        grams, counts = _grams_and_counts(row)
+        for longer, order in pairwise(sorted(shards, reverse=True)):
+            grams, counts = _summed((shortened(grams, longer - order), counts))
             yield pa.record_batch(_dealt(order, shards, grams=grams, counts=counts))
 
 
+def _totals(rows: DataFrame, count: Callable) -> DataFrame:
+    return rows.mapInArrow(count, _COUNTS).groupBy("order", "shard").applyInArrow(_added, _COUNTS)
+
+
 def _added(key: tuple[pa.Scalar, ...], rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    grams = counts = np.empty(0, np.int64)
+    parts = []
     for batch in rows:
-        grams = np.append(grams, flattened(batch["grams"])[0])
-        grams, counts = _summed(grams, np.append(counts, flattened(batch["counts"])[0]))
-    whole = offsets_of([len(grams)])
-    lists = {"grams": lists_of(grams, whole), "counts": lists_of(counts, whole)}
+        for part in chunk_slices(batch["grams"]):
+            parts.append(_grams_and_counts(batch[part]))
+            # Waiting until as much has come as is there keeps the total from being sorted often.
+            if sum(len(grams) for grams, _ in parts) >= 2 * len(parts[0][0]):
+                parts = [_summed(*parts)]
+    grams, counts = _summed(*parts)
+    lists = {"grams": _one_list(grams), "counts": _one_list(counts)}
     yield pa.record_batch({"order": [key[0].as_py()], "shard": [key[1].as_py()]} | lists)
 
 
-def _broadcast_frequent(table: DataFrame, orders: list[int]) -> Broadcast:
-    """Per order, the grams and odds from the least power of two on at which they all fit."""
-    digits = table.select(F.explode("counts").alias("n")).groupBy(F.length(F.bin("n"))).count()
+def _one_list(values: np.ndarray) -> pa.Array:
+    return compressed_lists(values, offsets_of([len(values)]))
+
+
+def _as_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for row in _single_rows(batches):
+        grams, counts = _grams_and_counts(row)
+        whole = offsets_of([len(grams)])
+        lists = {"grams": lists_of(grams, whole), "counts": lists_of(counts, whole)}
+        yield pa.record_batch({"order": row["order"], "shard": row["shard"]} | lists)
+
+
+def _broadcast_frequent(stored: DataFrame, orders: list[int]) -> Broadcast:
+    """Per order, the sorted grams and odds from the least power of two on at which they all fit."""
+    by_shard = stored.select("counts").mapInArrow(_count_digits, "digits long, grams long")
     least, kept = 1, 0
-    for length, grams in sorted(digits.collect(), reverse=True):
+    for length, grams in sorted(by_shard.groupBy("digits").sum("grams").collect(), reverse=True):
         if (kept := kept + grams) > FREQUENT_GRAMS:
             least = 1 << length
             break
-    schema = "order long, grams array<long>, odds array<long>"
-    frequent = table.mapInArrow(partial(_frequent_odds, least), schema).toArrow()
+    schema = "order long, grams binary, odds binary"
+    frequent = stored.mapInArrow(partial(_frequent_odds, least), schema).toArrow()
     by_order = {}
     for order in orders:
         own = frequent.filter(frequent["order"].to_numpy() == order)
-        by_order[order] = [flattened(own[name].combine_chunks())[0] for name in ("grams", "odds")]
-    return table.sparkSession.sparkContext.broadcast(by_order)
+        grams, odds = (decompressed(own[name])[0] for name in ("grams", "odds"))
+        rising = np.argsort(grams)
+        by_order[order] = grams[rising], odds[rising]
+    return stored.sparkSession.sparkContext.broadcast(by_order)
+
+
+def _count_digits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each shard, how many of its grams have a count of each number of binary digits."""
+    for row in _single_rows(batches):
+        grams = np.bincount(np.frexp(decompressed(row["counts"])[0])[1])
+        yield pa.record_batch({"digits": np.arange(len(grams)), "grams": grams})
 
 
 def _frequent_odds(least: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for row in (batch.slice(n, 1) for batch in batches for n in range(len(batch))):
-        grams, counts = (flattened(row[name])[0] for name in ("grams", "counts"))
+    for row in _single_rows(batches):
+        grams, counts = _grams_and_counts(row)
         frequent = grams[counts >= least]
-        odds, whole = _log_odds(grams, offsets_of(counts), frequent), offsets_of([len(frequent)])
-        lists = {"grams": lists_of(frequent, whole), "odds": lists_of(odds, whole)}
+        odds = _log_odds(grams, offsets_of(counts), frequent)
+        lists = {"grams": _one_list(frequent), "odds": _one_list(odds)}
         yield pa.record_batch({"order": row["order"]} | lists)
 
 
 def _ask(
-    frequent: FrequentGrams, shards: int, batches: Iterator[pa.RecordBatch]
+    frequent: FrequentGrams, shards: Shards, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for rows in _runs(batches, "bundle"):
-        histories, _ = _distinct_histories(Texts.of(rows["text"]), max(frequent.orders))
-        for order in frequent.orders:
-            grams = pd.unique(grams_of(histories, order))
-            asked = _dealt(order, shards, grams=np.sort(grams[frequent.lacks(order, grams)]))
-            bundle = np.full(len(asked["shard"]), rows["bundle"][0].as_py())
-            yield pa.record_batch({"bundle": bundle} | asked)
+    orders = sorted(shards, reverse=True)
+    for bundle, runs in groupby(_runs(batches, "bundle"), lambda rows: rows["bundle"][0].as_py()):
+        texts = Texts.of(pa.concat_arrays([rows["text"] for rows in runs]))
+        grams, _ = distinct_grams(joined_histories(texts), orders[0])
+        # A frequent gram stays frequent when it is shortened, so only the rare ones are followed.
+        for longer, order in pairwise([orders[0], *orders]):
+            grams, _ = _counted(shortened(grams, longer - order))
+            grams = grams[frequent.lacks(order, grams)]
+            asked = _dealt(order, shards, grams=grams)
+            yield pa.record_batch({"bundle": np.full(len(asked["shard"]), bundle)} | asked)
 
 
 def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -215,12 +296,17 @@ def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (key := (rows["order"][0].as_py(), rows["shard"][0].as_py())) != current:
             # A shard that no training text reached has no row of its own.
             shard = rows.slice(0, rows["bundle"].null_count)
-            grams, counts = (flattened(shard[name])[0] for name in ("grams", "counts"))
+            grams, counts = _grams_and_counts(shard)
             current, sums, rows = key, offsets_of(counts), rows.slice(len(shard))
-        asked, lengths = flattened(rows["grams"])
-        odds, offsets = _log_odds(grams, sums, asked), offsets_of(lengths)
-        lists = {"grams": lists_of(asked, offsets), "odds": lists_of(odds, offsets)}
-        yield pa.record_batch({"bundle": rows["bundle"], "order": rows["order"]} | lists)
+        for part in chunk_slices(rows["grams"]):
+            asked, lengths = decompressed(rows["grams"][part])
+            odds = compressed_lists(_log_odds(grams, sums, asked), offsets_of(lengths))
+            keys = {name: rows[name][part] for name in ("bundle", "order", "shard")}
+            yield pa.record_batch(keys | {"odds": odds})
+
+
+def _single_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(n, 1) for batch in batches for n in range(len(batch)))
 
 
 def _runs(batches: Iterator[pa.RecordBatch], *key: str) -> Iterator[pa.RecordBatch]:

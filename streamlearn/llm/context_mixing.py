@@ -24,14 +24,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import StructType
 
-from streamlearn.llm.arrays import offsets_of, ranges
+from streamlearn.llm.arrays import offsets_of
 from streamlearn.llm.context_counts import (
     BUNDLE_BYTES,
     ODDS_STEP,
     ContextCounts,
     FrequentGrams,
+    distinct_grams,
     grams_of,
-    histories_of,
+    joined_histories,
     shortened,
 )
 from streamlearn.llm.frames import unused_name, with_fields
@@ -126,10 +127,12 @@ class _Reader:
         odds_of: Callable[[int, np.ndarray], np.ndarray],
     ):
         self._predictors, self._histories = predictors, histories
-        longest = max(predictor.order for predictor in predictors)
-        self._codes, distinct = pd.factorize(shortened(histories, longest))
-        odds = [odds_of(each.order, grams_of(distinct, each.order)) for each in predictors]
-        self._odds = np.stack(odds, axis=1)
+        self._longest = max(predictor.order for predictor in predictors)
+        grams, _ = distinct_grams(histories, self._longest)
+        self._odds = np.empty((len(grams), len(predictors)), np.int64)
+        for n, each in enumerate(predictors):
+            self._odds[:, n] = odds_of(each.order, shortened(grams, self._longest - each.order))
+        self._index = pd.Index(grams)
 
     def code_lengths(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The bits that some texts take, longest first. They are read in step, block by block."""
@@ -139,8 +142,8 @@ class _Reader:
             active = np.count_nonzero(lengths > done)
             places = np.arange(done, done + _BLOCK_BYTES)
             in_text = places < lengths[:active, None]
-            block = starts[:active, None] + places * in_text
-            in_word = _IN_WORD.take(self._histories[block].view(np.uint8)[:, 6::8])
+            block = self._histories[starts[:active, None] + places * in_text]
+            in_word = _IN_WORD.take(block.view(np.uint8)[:, 6::8])
             gates = np.stack([in_word, 1 - in_word], axis=1) * in_text[:, None]
             mixed = mixer.mix_and_learn(self._inputs(block), gates)
             bits[:active] += probability_map.code_and_learn(mixed, 8 * in_text.sum(axis=1))
@@ -148,7 +151,8 @@ class _Reader:
 
     def _inputs(self, block: np.ndarray) -> np.ndarray:
         """By text, bit, predictor and byte: the stored log-odds in favour of the bit that came."""
-        found = self._odds.take(self._codes[block], axis=0)
+        codes = self._index.get_indexer(grams_of(block.ravel(), self._longest))
+        found = self._odds.take(codes.reshape(block.shape), axis=0)
         odds = found.view(np.int8).reshape(*found.shape, 8).transpose(0, 3, 2, 1)
         return odds.astype(np.float32, order="C")
 
@@ -207,9 +211,8 @@ def _scored(
     answers: pa.Table,
 ) -> pa.Table:
     texts = Texts.of(rows["row"].combine_chunks().field(text))
-    histories, starts = histories_of(texts)
     lengths, bits = texts.lengths + 1, np.empty(len(texts))
-    histories, starts = histories[ranges(starts, lengths)], offsets_of(lengths)
+    histories, starts = joined_histories(texts), offsets_of(lengths)
     reader = _Reader(predictors, histories, partial(frequent.odds, answers))
     longest_first = np.argsort(-lengths)
     for first in range(0, len(texts), _TEXTS_IN_STEP):

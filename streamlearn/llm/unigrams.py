@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from streamlearn.llm.arrays import lists_of, owners, struct_of
 from streamlearn.llm.frames import per_text, text_chunks, unused_name, with_fields, with_match
+from streamlearn.llm.scratch import Scratch
 from streamlearn.llm.texts import Texts
 from streamlearn.storage.locations import checkpointed
 
@@ -44,7 +45,9 @@ class UnigramModel:
         """Count the tokens of all whole texts. A null text has only its end."""
         texts = docs.select(F.col(text).cast("string").alias("text"))
         by_task = texts.mapInArrow(_count_tokens, "token long, n long")
-        counts = checkpointed(by_task.groupBy("token").agg(F.sum("n").alias("n")))
+        with Scratch(docs.sparkSession, "words") as scratch:
+            totals = by_task.groupBy("token").agg(F.sum("n").alias("n"))
+            counts = checkpointed(scratch.table(totals))
         tokens, distinct_tokens = counts.agg(F.sum("n"), F.count("*")).first()
         return cls(counts, tokens or 0, distinct_tokens)
 

@@ -2,6 +2,7 @@ import math
 import random
 import zlib
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -88,6 +89,29 @@ def test_scores_are_the_same_beyond_the_broadcast_grams(spark, mixer, monkeypatc
     assert_rows(model.score(frame(spark, enumerate(texts))).drop("text"), expected)
 
 
+def test_grams_of_every_order_are_counted_exactly(spark, monkeypatch):
+    monkeypatch.setattr(context_counts, "_SHARD_BYTES", 1000)
+    texts, orders = [None, "", "\u00e9t\u00e9 \0", prose(0, 300), prose(1, 300)], [0, 2, 7]
+    expected = Counter()
+    for data in (bytes(7) + (text or "").encode() + b"\xff" for text in texts):
+        for n, order in product(range(7, len(data)), orders):
+            gram = (data[n : n + 1] + data[n - order : n]).ljust(8, b"\0")
+            expected[order, int.from_bytes(gram, "little", signed=True)] += 1
+    counts = context_counts.ContextCounts.of(frame(spark, enumerate(texts)), orders)
+    found = counts.table.selectExpr("order", "inline(arrays_zip(grams, counts))").collect()
+    assert sorted(found) == sorted((*gram, count) for gram, count in expected.items())
+
+
+def test_a_rare_gram_is_answered_once_per_bundle_in_a_few_bytes(spark, mixer, settings):
+    settings("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
+    # Random letters, made up for the test: nearly all their longer grams are unknown.
+    noise = "".join(random.Random(0).choices("abcdefghijklmnopqrstuvwxyz", k=20_000))
+    rows = frame(spark, enumerate([noise] * 6), partitions=1).selectExpr("0L AS bundle", "text")
+    answers = mixer.counts.rare_odds(rows).toArrow()
+    assert len(answers) == len(mixer.predictors)
+    assert answers.nbytes < 8 * len(noise)
+
+
 def test_the_model_adapts_within_a_text(spark, mixer):
     short, long = scores(spark, mixer, ["abakada " * 30, "abakada " * 3000])
     assert long.bits_per_byte < 0.8 * short.bits_per_byte
