@@ -1,5 +1,7 @@
 """The ways that large or skewed inputs take, forced here on small ones."""
 
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from streamlearn.operators.lookup import Lookup
 from streamlearn.operators.ranking import numbered
 from streamlearn.operators.themes import ThemeSettings, fit_themes
 from streamlearn.plans import clustering, fitted_models, lines, published_models, text_features
+from streamlearn.storage.locations import checkpointed
 from tests.brute_force import grouped
 from tests.compare import assert_matches_sql, assert_rows
 from tests.plans import test_clustering, test_online_regression, test_text_features
@@ -90,6 +93,33 @@ def test_factors_solve_the_penalised_least_squares(spark, request, settings, bro
         assert users[user] == pytest.approx(best, abs=1e-9)
 
 
+def test_large_factor_tables_are_never_shuffled_per_rating(spark, request, monkeypatch, capsys):
+    ratings = spark.range(3000).selectExpr(
+        "IF(id % 2 = 0, 7, id % 301) AS user", "id % 997 AS item", "double(id % 5) AS rating"
+    )
+    pairs = ratings.union(spark.sql("VALUES (NULL, 1, 1), (1, NULL, 1), (-1, 2, 1), (-1, 2, 1)"))
+
+    def predictions():
+        tables = fit_factors(ratings, FactorSettings(factors=3, iterations=1))
+        return factors.predict_ratings(pairs, *(Lookup(tables[n], n) for n in factors.SIDES))
+
+    def explained(rows):
+        rows.explain("formatted")
+        return checkpointed(rows)
+
+    expected = predictions().select("user", "item", "prediction").collect()
+    request.getfixturevalue("no_broadcasts")
+    monkeypatch.setattr(factors, "checkpointed", explained)
+    result = explained(predictions())
+
+    assert_rows(result.select("user", "item", "prediction"), expected)
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out)
+    with_factors = [columns for columns in shuffled if "_factors" in columns]
+    assert with_factors and not any("rating" in columns for columns in with_factors)
+    loads = [load for _, load in result.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(loads) < 3 * 3000 / spark.sparkContext.defaultParallelism
+
+
 def test_rows_are_numbered_across_ranges(spark, settings):
     settings("spark.sql.adaptive.enabled", False)
     ranks = numbered(spark.range(1000), [F.desc("id")], "rank")
