@@ -91,3 +91,37 @@ def test_a_backlog_is_copied_in_parts(folder, inbox, monkeypatch):
         write_file(inbox / f"{n}.txt", [str(n)], second=n)
     assert collector(folder).poll() == 3
     assert_rows(collector(folder).read().select("file_id", "line"), [(n, str(n)) for n in range(3)])
+
+
+def test_a_backlog_of_several_parts_is_listed_once(folder, inbox, monkeypatch):
+    listings, listing = [], FolderCollector._listing
+    monkeypatch.setattr(FolderCollector, "_listing", lambda own: listings.append(1) or listing(own))
+    monkeypatch.setattr(folders, "FILES_PER_PART", 1)
+    for n in range(3):
+        write_file(inbox / f"{n}.txt", [str(n)], second=n)
+    assert collector(folder).poll() == 3
+    assert len(listings) == 1
+
+
+def test_small_files_share_their_tasks(spark, folder, inbox, tmp_path, settings):
+    settings("spark.sql.files.maxPartitionBytes", "4m")
+    cores, before = spark.sparkContext.defaultParallelism, spark.conf.getAll
+    for n in range(10 * cores):
+        write_file(inbox / f"{n}.txt", [str(n)], second=n)
+    assert collector(folder).poll() == 10 * cores
+    assert 0 < len(list(tmp_path.glob("collected/lines/part=0/*.parquet"))) <= 2 * cores
+    assert spark.conf.getAll == before
+
+
+def test_a_file_that_is_taken_away_while_it_is_copied_is_left_out(folder, inbox, monkeypatch):
+    write = FolderCollector._write
+
+    def take_the_file_first(*given):
+        (inbox / "0.txt").unlink(missing_ok=True)
+        write(*given)
+
+    for n in range(2):
+        write_file(inbox / f"{n}.txt", [str(n)], second=n)
+    monkeypatch.setattr(FolderCollector, "_write", take_the_file_first)
+    assert collector(folder).poll() == 1
+    assert_rows(collector(folder).read().select("line"), [("1",)])
