@@ -19,7 +19,13 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 
 from streamlearn.llm.arrays import lists_of, offsets_of, owners
 from streamlearn.llm.frames import text_chunks
-from streamlearn.llm.segments import CHUNK_BYTES, Encoded, SegmentMemory
+from streamlearn.llm.segments import (
+    CHUNK_BYTES,
+    PUNCTUATION,
+    Encoded,
+    SegmentMemory,
+    joined_at_spaces,
+)
 from streamlearn.llm.texts import Texts, chunk_slices
 
 _PIECES = """
@@ -69,6 +75,7 @@ class TextTokenizer:
             and not splitter.add_prefix_space
             and all(tokenizer.token_to_id(byte) is not None for byte in splitter.alphabet())
             and all(re.fullmatch("<[!-~]+", token.content) and not token.rstrip for token in added)
+            and not any(mark in token.content for token in added for mark in PUNCTUATION)
         )
 
     @cached_property
@@ -85,8 +92,9 @@ class TextTokenizer:
 
     def _encode_segments(self, texts: Texts) -> Encoded:
         """Many segments go into one call. The tokens' lengths then tell where each one ends."""
-        strings = texts.strings()
-        found = (self._ids(strings[part]) for part in chunk_slices(texts.to_arrow(), 64 << 10))
+        joined = joined_at_spaces(texts)
+        strings = joined.strings()
+        found = (self._ids(strings[part]) for part in chunk_slices(joined.to_arrow(), 64 << 10))
         ids = np.fromiter(chain.from_iterable(found), np.int32)
         return ids, np.searchsorted(offsets_of(self._token_bytes[ids]), texts.offsets)
 

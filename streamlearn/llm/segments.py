@@ -2,7 +2,8 @@
 
 Their split pattern always starts a new piece at a space that no white space follows, and reads
 the two sides of that place independently. So texts may be cut there into *segments*, of which few
-are distinct, without changing a single id.
+are distinct, without changing a single id. The same holds on both sides of such a line feed, and
+between a letter and a punctuation mark.
 """
 
 from collections.abc import Callable
@@ -17,6 +18,9 @@ CHUNK_BYTES = 2 << 20
 # A task remembers this much; segments that it meets later are encoded once per chunk.
 MEMORY_BYTES = 12 << 20
 
+# A word is cut from these marks, so no special token may hold one.
+PUNCTUATION = ",.:;!?"
+
 # Ids laid end to end, and where those of each text start, followed by their number.
 Encoded = tuple[np.ndarray, np.ndarray]
 
@@ -45,9 +49,22 @@ class SegmentMemory:
         return rows.values.to_numpy(), rows.offsets.to_numpy()[first_segments]
 
 
+def joined_at_spaces(segments: Texts) -> Texts:
+    """Fewer and longer texts with the same ids: a spaced word joins the segment before it."""
+    long = np.flatnonzero(segments.lengths[1:] > 1) + 1
+    first, second = (segments.data[segments.offsets[long] + n] for n in range(2))
+    joining = long[(first == ord(" ")) & ~_BINDS_A_SPACE[second]]
+    return Texts(segments.data, np.delete(segments.offsets, joining))
+
+
 def _segments(texts: Texts) -> Texts:
-    is_cut = np.zeros(len(texts.data) + 1, bool)
+    data, is_cut = texts.data, np.zeros(len(texts.data) + 1, bool)
     is_cut[texts.offsets] = True
-    spaces = np.flatnonzero(texts.data[:-1] == ord(" "))
-    is_cut[spaces[~_BINDS_A_SPACE[texts.data[spaces + 1]] & ~is_cut[spaces + 1]]] = True
-    return Texts(texts.data, np.flatnonzero(is_cut))
+    gaps = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
+    gaps = gaps[~(_BINDS_A_SPACE.take(data[1:].take(gaps)) | is_cut[1:].take(gaps))]
+    is_cut[gaps] = True
+    is_cut[gaps[data.take(gaps) == ord("\n")] + 1] = True
+    is_letter = (data[:-1] | np.uint8(32)) - np.uint8(ord("a")) < 26
+    for mark in PUNCTUATION.encode():
+        is_cut[1:-1] |= is_letter & (data[1:] == mark)
+    return Texts(data, np.flatnonzero(is_cut))

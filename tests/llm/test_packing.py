@@ -1,11 +1,15 @@
 import struct
 import zlib
+from itertools import product
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from streamlearn.llm.arrays import lists_of
 from streamlearn.llm.jobs import TOKENIZER_FILE, packed_sequences, tokenizer_path
 from streamlearn.llm.packing import TextTokenizer, pack, write_buckets
+from streamlearn.llm.texts import Texts
 from tests.brute_force import grouped
 from tests.compare import assert_rows
 from tests.llm.corpus import ODD_TEXTS, frame, given_folder, given_rows, prose
@@ -63,3 +67,21 @@ def test_packed_sequences(spark):
     result = packed_sequences(spark, given_folder())
     assert_rows(result.select(*PIECE, "offset"), [(*piece, 0) for *piece, _ in expected])
     assert result.groupBy("sequence_id").count().where("count > 1").collect() == []
+
+
+def test_a_word_is_tokenized_once_whatever_punctuation_is_next_to_it(monkeypatch):
+    tokenizer, asked = TextTokenizer(tokenizer_path(TOKENIZER_FILE)), []
+    ids_of = tokenizer._ids
+    monkeypatch.setattr(tokenizer, "_ids", lambda texts: asked.extend(texts) or ids_of(texts))
+    text = "So one two, one two.\nSo one? two! one: two; one"
+    ids, _ = tokenizer.encode(Texts.of(pa.array([text])))
+    assert ids.tolist() == ids_of(text)
+    assert asked == ["So one two", ",", ".", "\n", "?", "!", ":", ";"]
+
+
+def test_no_cut_between_short_strings_changes_an_id():
+    parts = ["a", "s", "'", "1", ".", " ", "\n", "\r", "é", " ", "<|endoftext|>"]
+    texts = ["".join(chosen) for chosen in product(parts, repeat=4)]
+    tokenizer = TextTokenizer(tokenizer_path(TOKENIZER_FILE))
+    found = lists_of(*tokenizer.encode(Texts.of(pa.array(texts))))
+    assert found.to_pylist() == [tokenizer._ids(text) for text in texts]
