@@ -91,6 +91,34 @@ def hash_sequences(
     return mix((sums[ends] - sums[starts]) * np.cumprod(np.full(len(sums), inverse))[starts])
 
 
+class Places:
+    """Finds numbers among some distinct 64-bit `keys`. Only those keys may be looked up.
+
+    A slot holds the place of the one key that is hashed to it, so no keys have to be compared.
+    Keys that share a slot go on to a smaller table with another hash.
+    """
+
+    def __init__(self, keys: np.ndarray, factor: np.uint64 = GOLDEN):
+        bits = len(keys).bit_length() + 2
+        self._factor, self._shift = factor, 64 - bits
+        self._table = np.zeros(1 << bits, np.int32)
+        slots, places = self._slots(keys), np.arange(len(keys), dtype=np.int32)
+        self._table[slots] = places
+        self._table[slots[self._table.take(slots) != places]] = -1
+        self._sharing = np.flatnonzero(self._table.take(slots) < 0).astype(np.int32)
+        if len(self._sharing):
+            self._rest = Places(keys.take(self._sharing), mix(np.array([factor]))[0] | 1)
+
+    def of(self, keys: np.ndarray) -> np.ndarray:
+        places = self._table.take(self._slots(keys), mode="clip")
+        if len(shared := np.flatnonzero(places < 0)):
+            places[shared] = self._sharing.take(self._rest.of(keys.take(shared)))
+        return places
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        return (keys.view(np.uint64) * self._factor >> self._shift).view(np.int64)
+
+
 def lists_of(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     """An Arrow column with one list for each pair of neighbouring offsets."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
@@ -107,7 +135,7 @@ def compressed_lists(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
     codec, digits = pa.Codec("zstd", 1), values.view(np.uint8).reshape(-1, 8)
     # Bytes of the same significance are much alike, so they are put side by side.
     lists = [
-        (end - start).to_bytes(4, "little") + codec.compress(digits[start:end].T.tobytes(), True)
+        (end - start).to_bytes(4, "little") + codec.compress(digits[start:end].T.ravel(), True)
         for start, end in pairwise(offsets.tolist())
     ]
     return pa.array(lists, pa.binary())

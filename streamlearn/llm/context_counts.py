@@ -52,6 +52,8 @@ _ANSWERS = "bundle long, order long, shard long, odds binary"
 
 # The number of shards of each order.
 Shards = dict[int, int]
+# The number and the texts of each bundle.
+Bundles = Iterator[tuple[int, Texts]]
 
 
 @dataclass(frozen=True)
@@ -81,13 +83,14 @@ class ContextCounts:
         """A row per order and shard, with its sorted `grams` and their `counts`."""
         return self.stored.mapInArrow(_as_lists, _COUNTS.replace("binary", "array<long>"))
 
-    def rare_odds(self, texts: DataFrame) -> DataFrame:
+    def rare_odds(self, rows: DataFrame, read: Callable[..., Bundles] | None = None) -> DataFrame:
         """The `odds` of all grams that are not broadcast, by `bundle` of texts, order and shard.
 
-        A bundle asks for a gram once, however often it has it. Its rows must be neighbours.
+        A bundle asks for a gram once, however often it has it. `read` finds the bundles in a task's
+        batches. By default each row has a `text`, and those of a `bundle` must be neighbours.
         """
         schema = "bundle long, order long, shard long, grams binary"
-        asked = texts.mapInArrow(partial(_ask, self.frequent, self.shards), schema)
+        asked = rows.mapInArrow(partial(_ask, self.frequent, self.shards, read or _bundles), schema)
         # Each shard comes right before the questions to it, so it is not copied to every one.
         both = self.stored.unionByName(asked, allowMissingColumns=True)
         in_turn = both.repartition("order", "shard").sortWithinPartitions(
@@ -107,17 +110,15 @@ class FrequentGrams:
         return self._places(order, grams) < 0
 
     def odds(self, answers: pa.Table, order: int, grams: np.ndarray) -> np.ndarray:
-        """The odds of all the grams of a bundle, given its rows of `rare_odds`."""
+        """The odds of all of a bundle's grams, sorted and distinct, by its rows of `rare_odds`."""
         places, odds = self._places(order, grams), np.empty(len(grams), np.int64)
-        rare = places < 0
-        odds[~rare] = self._broadcast.value[order][1][places[~rare]]
-        if rare.any():
+        known, rare = np.flatnonzero(places >= 0), np.flatnonzero(places < 0)
+        odds[known] = self._broadcast.value[order][1][places[known]]
+        if len(rare):
             # The answers do not repeat the grams: they come in the order of the questions.
             own = answers.filter(answers["order"].to_numpy() == order).sort_by("shard")
-            asked, _ = _counted(grams[rare])
-            given = np.empty(len(asked), np.int64)
-            given[_by_shard(asked, self._shards[order])[0]] = decompressed(own["odds"])[0]
-            odds[rare] = given[np.searchsorted(asked, grams[rare])]
+            asked, _ = _by_shard(grams[rare], self._shards[order])
+            odds[rare[asked]] = decompressed(own["odds"])[0]
         return odds
 
     def _places(self, order: int, grams: np.ndarray) -> np.ndarray:
@@ -163,6 +164,12 @@ def shortened(grams: np.ndarray, by: int) -> np.ndarray:
     return (grams.view(np.uint64) >> 8 * (by + 1) << 8).view(np.int64) | grams & 255
 
 
+def distinct(grams: np.ndarray) -> np.ndarray:
+    """The grams sorted, each once."""
+    rising = np.sort(grams)
+    return rising[run_offsets(rising)[:-1]]
+
+
 def _counted(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Like `np.unique` with counts, but it sorts the given array instead of a copy."""
     grams.sort()
@@ -275,16 +282,24 @@ def _frequent_odds(least: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         yield pa.record_batch({"order": row["order"]} | lists)
 
 
+def _bundles(batches: Iterator[pa.RecordBatch]) -> Bundles:
+    for bundle, runs in groupby(_runs(batches, "bundle"), lambda rows: rows["bundle"][0].as_py()):
+        yield bundle, Texts.of(pa.concat_arrays([rows["text"] for rows in runs]))
+
+
 def _ask(
-    frequent: FrequentGrams, shards: Shards, batches: Iterator[pa.RecordBatch]
+    frequent: FrequentGrams,
+    shards: Shards,
+    read: Callable[..., Bundles],
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     orders = sorted(shards, reverse=True)
-    for bundle, runs in groupby(_runs(batches, "bundle"), lambda rows: rows["bundle"][0].as_py()):
-        texts = Texts.of(pa.concat_arrays([rows["text"] for rows in runs]))
+    for bundle, texts in read(batches):
         grams, _ = distinct_grams(joined_histories(texts), orders[0])
         # A frequent gram stays frequent when it is shortened, so only the rare ones are followed.
         for longer, order in pairwise([orders[0], *orders]):
-            grams, _ = _counted(shortened(grams, longer - order))
+            if order < longer:
+                grams = distinct(shortened(grams, longer - order))
             grams = grams[frequent.lacks(order, grams)]
             asked = _dealt(order, shards, grams=grams)
             yield pa.record_batch({"bundle": np.full(len(asked["shard"]), bundle)} | asked)

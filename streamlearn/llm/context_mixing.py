@@ -14,22 +14,23 @@ is a true probability, and does not depend on which other texts the same task re
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import StructType
 
-from streamlearn.llm.arrays import offsets_of
+from streamlearn.llm.arrays import Places, offsets_of
+from streamlearn.llm.bundles import bundled, rows_in, texts_in
 from streamlearn.llm.context_counts import (
     BUNDLE_BYTES,
     ODDS_STEP,
     ContextCounts,
     FrequentGrams,
+    distinct,
     distinct_grams,
     grams_of,
     joined_histories,
@@ -47,8 +48,6 @@ _LEARNING_RATE = 0.0012
 _MAP_SIDE = 48
 _MAP_STEP = 0.25
 _MAP_PRIOR_COUNT = 256
-# What a row counts for on top of its text, so that a bundle of empty texts is bounded too.
-_ROW_BYTES = 64
 _IN_WORD = np.array([chr(byte).isalpha() or byte >= 0x80 for byte in range(256)], np.float32)
 
 
@@ -97,28 +96,25 @@ class ContextMixer:
         body, found = unused_name(), unused_name()
         if (text, "string") not in docs.dtypes:
             return self.score(docs.withColumn(body, F.col(text).cast("string")), body).drop(body)
-        size = F.zeroifnull(F.octet_length(text)).cast("long") + _ROW_BYTES
-        before = F.arrow_udf(_bytes_before, "long").asNondeterministic()(size)
-        task = F.shiftleft(F.spark_partition_id().cast("long"), 32)
-        bundle = task + F.floor(before / BUNDLE_BYTES)
+        rows = docs.select(F.struct("*").alias("row"))
         # The rows are read twice, to ask for rare grams and to be scored, in the same bundles.
-        rows = checkpointed(docs.select(bundle.alias("bundle"), F.struct("*").alias("row")))
-        answers = self.counts.rare_odds(rows.select("bundle", F.col("row")[text].alias("text")))
+        stored = checkpointed(bundled(rows, text, BUNDLE_BYTES))
+        answers = self.counts.rare_odds(stored, partial(texts_in, text))
         schema = StructType([rows.schema["row"]])
         schema.add("score", "double").add("bits_per_byte", "double")
         predictors, frequent = self.predictors, self.counts.frequent
 
-        def score_bundle(rows: pa.Table, answers: pa.Table) -> pa.Table:
-            return _scored(predictors, frequent, text, rows, answers)
+        def score_bundle(bundle: pa.Table, answers: pa.Table) -> pa.Table:
+            return _scored(predictors, frequent, text, rows_in(bundle["content"][0]), answers)
 
-        bundles = rows.groupBy("bundle").cogroup(answers.groupBy("bundle"))
+        bundles = stored.groupBy("bundle").cogroup(answers.groupBy("bundle"))
         scores = F.struct("score", "bits_per_byte").alias(found)
         scored = bundles.applyInArrow(score_bundle, schema).select("row.*", scores)
         return with_fields(scored, F.col(found)).drop(found)
 
 
 class _Reader:
-    """Predicts the bytes of `histories`. `odds_of` gives the odds of some grams of an order."""
+    """Predicts the bytes of `histories`. `odds_of` gives the odds of an order's sorted grams."""
 
     def __init__(
         self,
@@ -129,10 +125,22 @@ class _Reader:
         self._predictors, self._histories = predictors, histories
         self._longest = max(predictor.order for predictor in predictors)
         grams, _ = distinct_grams(histories, self._longest)
-        self._odds = np.empty((len(grams), len(predictors)), np.int64)
-        for n, each in enumerate(predictors):
-            self._odds[:, n] = odds_of(each.order, shortened(grams, self._longest - each.order))
-        self._index = pd.Index(grams)
+        self._odds = self._odds_table(grams, self._longest, odds_of)
+        self._places = Places(grams)
+
+    def _odds_table(self, grams: np.ndarray, order: int, odds_of: Callable) -> np.ndarray:
+        """By gram and predictor, for those up to this order. Each shorter gram is found once."""
+        if lower := [each.order for each in self._predictors if each.order < order]:
+            shorter = shortened(grams, order - max(lower))
+            fewer = distinct(shorter)
+            places = Places(fewer).of(shorter)
+            table = self._odds_table(fewer, max(lower), odds_of).take(places, axis=0)
+        else:
+            table = np.empty((len(grams), len(self._predictors)), np.int64)
+        for n, each in enumerate(self._predictors):
+            if each.order == order:
+                table[:, n] = odds_of(order, grams)
+        return table
 
     def code_lengths(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The bits that some texts take, longest first. They are read in step, block by block."""
@@ -144,17 +152,17 @@ class _Reader:
             in_text = places < lengths[:active, None]
             block = self._histories[starts[:active, None] + places * in_text]
             in_word = _IN_WORD.take(block.view(np.uint8)[:, 6::8])
-            gates = np.stack([in_word, 1 - in_word], axis=1) * in_text[:, None]
+            gates = np.stack([in_word, 1 - in_word]) * in_text
             mixed = mixer.mix_and_learn(self._inputs(block), gates)
             bits[:active] += probability_map.code_and_learn(mixed, 8 * in_text.sum(axis=1))
         return bits
 
     def _inputs(self, block: np.ndarray) -> np.ndarray:
         """By text, bit, predictor and byte: the stored log-odds in favour of the bit that came."""
-        codes = self._index.get_indexer(grams_of(block.ravel(), self._longest))
-        found = self._odds.take(codes.reshape(block.shape), axis=0)
-        odds = found.view(np.int8).reshape(*found.shape, 8).transpose(0, 3, 2, 1)
-        return odds.astype(np.float32, order="C")
+        places = self._places.of(grams_of(block.ravel(), self._longest))
+        found = self._odds.take(places.reshape(block.shape), axis=0, mode="clip")
+        odds = found.view(np.int8).mT.astype(np.float32, order="C")
+        return odds.reshape(len(block), -1, 8, _BLOCK_BYTES).swapaxes(1, 2)
 
 
 class _Mixer:
@@ -165,11 +173,17 @@ class _Mixer:
         self._weights = np.tile(start, (texts, 8, _GATES, 1))
 
     def mix_and_learn(self, inputs: np.ndarray, gates: np.ndarray) -> np.ndarray:
-        weights, gates = self._weights[: len(inputs)], gates[:, None]
-        limit = _MAP_SIDE * _MAP_STEP
-        mixed = (weights @ inputs * gates).sum(axis=2).clip(-limit, limit)
-        steps = _LEARNING_RATE * ODDS_STEP**2 / (1 + np.exp(mixed))
-        weights += steps[:, :, None] * gates @ inputs.mT
+        weights, gates = self._weights[: len(inputs)], gates[:, :, None]
+        by_gate = np.empty((_GATES, len(inputs), 8, _BLOCK_BYTES), np.float32)
+        by_bit, limit = by_gate.transpose(1, 2, 0, 3), np.float32(_MAP_SIDE * _MAP_STEP)
+        np.matmul(weights, inputs, out=by_bit)
+        by_gate *= gates
+        mixed = np.add(*by_gate)
+        steps = np.exp(mixed.clip(-limit, limit, out=mixed))
+        steps += 1
+        np.divide(_LEARNING_RATE * ODDS_STEP**2, steps, out=steps)
+        np.multiply(steps, gates, out=by_gate)
+        weights += by_bit @ inputs.mT
         return mixed
 
 
@@ -183,8 +197,10 @@ class _ProbabilityMap:
 
     def code_and_learn(self, mixed: np.ndarray, real_bits: np.ndarray) -> np.ndarray:
         counts = self._counts[: len(mixed)]
-        cells = np.rint(mixed * (1 / _MAP_STEP)) + self._middles[: len(mixed), None, None]
-        seen = np.bincount(cells.astype(np.intp).ravel(), minlength=counts.size)
+        cells = mixed * (1 / _MAP_STEP)
+        np.rint(cells, out=cells)
+        cells += self._middles[: len(mixed), None, None]
+        seen = np.bincount(cells.astype(np.int32).ravel(), minlength=counts.size)
         seen = seen.reshape(counts.shape)
         # What lies beyond the end of a text passed no gate, so it stands at even odds.
         seen[:, _MAP_SIDE] -= mixed[0].size - real_bits
@@ -194,23 +210,14 @@ class _ProbabilityMap:
         return bits
 
 
-def _bytes_before(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """For each row, the sum of the sizes of the rows before it in its task."""
-    total = 0
-    for sizes in batches:
-        offsets = total + offsets_of(sizes.to_numpy())
-        total = offsets[-1]
-        yield pa.array(offsets[:-1])
-
-
 def _scored(
     predictors: tuple[Predictor, ...],
     frequent: FrequentGrams,
     text: str,
-    rows: pa.Table,
+    rows: pa.StructArray,
     answers: pa.Table,
 ) -> pa.Table:
-    texts = Texts.of(rows["row"].combine_chunks().field(text))
+    texts = Texts.of(rows.field(text))
     lengths, bits = texts.lengths + 1, np.empty(len(texts))
     histories, starts = joined_histories(texts), offsets_of(lengths)
     reader = _Reader(predictors, histories, partial(frequent.odds, answers))
@@ -219,4 +226,4 @@ def _scored(
         group = longest_first[first : first + _TEXTS_IN_STEP]
         bits[group] = reader.code_lengths(starts[group], lengths[group])
     scores = {"score": -bits * math.log10(2), "bits_per_byte": bits / lengths}
-    return pa.table({"row": rows["row"]} | scores)
+    return pa.table({"row": rows} | scores)

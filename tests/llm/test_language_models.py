@@ -9,7 +9,8 @@ import pyarrow as pa
 import pytest
 
 from streamlearn.llm import context_counts, context_mixing, unigrams
-from streamlearn.llm.arrays import offsets_of
+from streamlearn.llm.arrays import Places, offsets_of
+from streamlearn.llm.bundles import bundled, rows_in
 from streamlearn.llm.context_mixing import ContextMixer
 from streamlearn.llm.jobs import language_model_scores
 from streamlearn.llm.texts import Texts
@@ -112,6 +113,39 @@ def test_a_rare_gram_is_answered_once_per_bundle_in_a_few_bytes(spark, mixer, se
     assert answers.nbytes < 8 * len(noise)
 
 
+def test_the_odds_of_a_gram_are_fetched_once_in_every_order():
+    histories, asked = context_counts.joined_histories(Texts.of(pa.array([prose(0, 500)]))), {}
+
+    def odds_of(order, grams):
+        asked[order] = grams.tolist()
+        return grams
+
+    context_mixing._Reader(context_mixing.PREDICTORS, histories, odds_of)
+    assert asked == {
+        each.order: np.unique(context_counts.grams_of(histories, each.order)).tolist()
+        for each in context_mixing.PREDICTORS
+    }
+
+
+@pytest.mark.parametrize("count", [0, 1, 50_000])
+def test_every_key_is_found_in_its_own_place(count):
+    generator = np.random.default_rng(0)
+    keys = np.unique(generator.integers(-(2**63), 2**63, count) << generator.integers(0, 64, count))
+    places = generator.permutation(len(keys)).repeat(2)
+    assert Places(keys).of(keys[places]).tolist() == places.tolist()
+
+
+def test_bundles_hold_all_rows_in_less_room_than_their_texts(spark, settings):
+    settings("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    docs = [(None, None), (0, ""), *((n, prose(n, 400)) for n in range(50))]
+    rows = frame(spark, docs, partitions=1).selectExpr("struct(*) AS row")
+    contents = bundled(rows, "text", 40_000).toArrow()["content"]
+    found = [tuple(row.values()) for content in contents for row in rows_in(content).to_pylist()]
+    assert Counter(found) == Counter(docs)
+    assert len(contents) == 3
+    assert contents.nbytes < 0.6 * sum(len(text or "") for _, text in docs)
+
+
 def test_the_model_adapts_within_a_text(spark, mixer):
     short, long = scores(spark, mixer, ["abakada " * 30, "abakada " * 3000])
     assert long.bits_per_byte < 0.8 * short.bits_per_byte
