@@ -1,16 +1,37 @@
 """Latent themes of texts, by latent Dirichlet allocation on their bucket counts."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, functions as F
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import DenseMatrix
+from pyspark.ml.param import Param, Params
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from streamlearn.errors import TrainingDataError
 from streamlearn.execution import cached
 from streamlearn.models import BUCKETS
+from streamlearn.operators import theme_kernels
 from streamlearn.operators.features import feature_stages
+from streamlearn.operators.passes import Passes
+from streamlearn.storage.locations import java_class
+
+# The n-th update has the weight (offset + n) ** -decay. Under the usual offset of 1024, a few
+# updates would learn little.
+_LEARNING_OFFSET = 1.0
+_LEARNING_DECAY = 0.51
+# Starting values are drawn from a gamma distribution of this shape, with mean 1.
+_START_SHAPE = 100.0
+# The seed from which a fitted model of `pyspark.ml` starts every text.
+_SERVING_SEED = 1421925485
+
+cloudpickle.register_pickle_by_value(theme_kernels)
 
 
 @dataclass(frozen=True)
@@ -23,30 +44,50 @@ class ThemeSettings:
     seed: int = 0
 
 
+class ThemeModel(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+    """Adds `topicDistribution`, the themes' shares in `features`; zeros if it has no tokens."""
+
+    masses = Param(Params._dummy(), "masses", "by theme and bucket, the tokens plus the prior")
+
+    def topicsMatrix(self) -> DenseMatrix:
+        """The masses with a row per bucket and a column per theme."""
+        masses = np.array(self.getOrDefault(self.masses))
+        return DenseMatrix(*masses.T.shape, masses.ravel())
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        affinities = _affinities(np.array(self.getOrDefault(self.masses)))
+        (start,) = _starting_values(dataset.sparkSession, [_SERVING_SEED], len(affinities))
+
+        def infer(indices: pa.Array, values: pa.Array) -> pa.Array:
+            return theme_kernels.mixtures(indices, values, affinities, start)
+
+        counts = F.unwrap_udt("features")
+        shares = F.arrow_udf(infer, "array<double>")(counts["indices"], counts["values"])
+        return dataset.withColumn("topicDistribution", array_to_vector(shares))
+
+
 def fit_themes(texts: DataFrame, settings: ThemeSettings) -> PipelineModel:
     """Fit on non-null `words` by online variational Bayes.
 
-    Every update is a pass over all the texts, however many there are; Spark weighs them by a
-    fresh bootstrap draw each time. The model is one number per theme and bucket.
+    Every update is a pass over all the texts, however many there are, weighed by a fresh
+    bootstrap draw. The model is one number per theme and bucket. Steps and random draws, and so
+    the results, are those of `pyspark.ml.clustering.LDA`, which infers only one text at a time.
     """
     stages = feature_stages(settings.buckets)
     counts = PipelineModel(stages).transform(texts).select("features")
     # Inference costs far more than reading, so even a few small files are worth all cores.
     tasks = max(texts.sparkSession.sparkContext.defaultParallelism, counts.rdd.getNumPartitions())
-    with cached(counts.repartition(tasks)) as counts:
-        if counts.isEmpty():
+    counts = counts.repartition(tasks).select(
+        *(F.unwrap_udt("features")[name].alias(name) for name in ("indices", "values")),
+        F.monotonically_increasing_id().alias("text_no"),
+        F.spark_partition_id().alias("task"),
+    )
+    with cached(counts):
+        if not counts.count():
             raise TrainingDataError("there are no texts to learn themes from")
-        allocation = LDA(
-            k=settings.themes,
-            maxIter=settings.updates,
-            subsamplingRate=1.0,
-            learningOffset=1.0,  # the default damps so strongly that a few updates learn little
-            # A uniform prior. Under the default, a sparse one, short texts all flock to one theme.
-            docConcentration=[1.0],
-            optimizeDocConcentration=False,
-            seed=settings.seed,
-        )
-        return PipelineModel([*stages, allocation.fit(counts)])
+        model = ThemeModel()
+        model.set(model.masses, _learnt_masses(counts, tasks, settings).tolist())
+        return PipelineModel([*stages, model])
 
 
 def with_themes(texts: DataFrame, model: PipelineModel) -> DataFrame:
@@ -62,3 +103,41 @@ def with_themes(texts: DataFrame, model: PipelineModel) -> DataFrame:
         f"IF({has_tokens}, _shares, array_repeat(1 / size(_shares), size(_shares))) AS mixture",
         f"IF({has_tokens}, int(array_position(_shares, array_max(_shares))) - 1, NULL) AS theme_no",
     )
+
+
+def _learnt_masses(counts: DataFrame, tasks: int, settings: ThemeSettings) -> np.ndarray:
+    spark, themes, update = counts.sparkSession, settings.themes, 0
+    seeds = java_class(spark, "java.util.Random")(settings.seed)
+    masses = _starting_values(spark, [seeds.nextLong()], themes * settings.buckets)
+    masses = masses.reshape(themes, settings.buckets)
+    for _ in range(settings.updates):
+        weighed = counts.sample(True, 1.0, seeds.nextLong())
+        if weighed.isEmpty():
+            continue
+        update, seed = update + 1, seeds.nextLong()
+        starts = _starting_values(spark, range(seed, seed + tasks), themes)
+        kernel = partial(theme_kernels.theme_counts, affinities=_affinities(masses), starts=starts)
+        tokens = Passes(weighed).total(kernel, masses.shape)
+        if tokens.any():
+            weight = (_LEARNING_OFFSET + update) ** -_LEARNING_DECAY
+            masses = (1 - weight) * masses + weight * (tokens + 1 / themes)
+    return masses
+
+
+def _affinities(masses: np.ndarray) -> np.ndarray:
+    totals = masses.sum(axis=1, keepdims=True)
+    return theme_kernels.exp_digamma(masses) / theme_kernels.exp_digamma(totals)
+
+
+def _starting_values(spark: SparkSession, seeds: Iterable[int], count: int) -> np.ndarray:
+    """A row of draws for each 64-bit seed, from the generator that `pyspark.ml` uses."""
+    generator = java_class(spark, "org.apache.commons.math3.random.MersenneTwister")()
+    # The generator itself would take a small Python number for a 32-bit seed.
+    seeder = java_class(spark, "org.apache.commons.math3.random.RandomDataGenerator")(generator)
+    basis = java_class(spark, "breeze.stats.distributions.RandBasis")(generator)
+    gamma = java_class(spark, "breeze.stats.distributions.Gamma")
+    distribution, rows = gamma(_START_SHAPE, 1 / _START_SHAPE, basis), []
+    for seed in seeds:
+        seeder.reSeed(seed)
+        rows.append(distribution.sample(count).mkString(" ").split())
+    return np.array(rows, float)
