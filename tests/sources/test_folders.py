@@ -1,4 +1,5 @@
 import time
+from threading import Barrier
 
 import pytest
 
@@ -103,6 +104,59 @@ def test_a_backlog_of_several_parts_is_listed_once(folder, inbox, monkeypatch):
     assert len(listings) == 1
 
 
+def test_the_parts_of_a_backlog_are_copied_side_by_side(folder, inbox, monkeypatch):
+    write, both = FolderCollector._write, Barrier(2)
+
+    def wait_for_the_other_part(*given):
+        both.wait(timeout=30)
+        write(*given)
+
+    monkeypatch.setattr(FolderCollector, "_write", wait_for_the_other_part)
+    monkeypatch.setattr(folders, "FILES_PER_PART", 1)
+    for n in range(2):
+        write_file(inbox / f"{n}.txt", [str(n)], second=n)
+    assert collector(folder).poll() == 2
+    assert_rows(collector(folder).read().select("file_id", "line"), [(0, "0"), (1, "1")])
+
+
+def test_a_change_in_one_part_neither_loses_nor_repeats_lines(folder, inbox, monkeypatch):
+    write = FolderCollector._write
+
+    def change_the_oldest_file(own, lines, files, draft):
+        if files[0]["written"] == START * 10**6:
+            write_file(inbox / "0.txt", ["new"], second=9)
+        write(own, lines, files, draft)
+
+    monkeypatch.setattr(FolderCollector, "_write", change_the_oldest_file)
+    monkeypatch.setattr(folders, "FILES_PER_PART", 1)
+    for n in range(5):
+        write_file(inbox / f"{n}.txt", [str(n)], second=n)
+    assert [collector(folder).poll(), collector(folder).poll()] == [5, 0]
+    lines = collector(folder).read()
+    assert lines.select("file_id").distinct().count() == 5
+    assert_rows(lines.select("line"), [(line,) for line in ["new", *"1234"]])
+
+
+def test_a_small_poll_starts_no_task_for_each_shuffle_partition(spark, folder, inbox, settings):
+    settings("spark.sql.shuffle.partitions", 100)
+    write_file(inbox / "0.txt", ["a"], second=0)
+    tracker = spark.sparkContext.statusTracker()
+    earlier = set(tracker.getJobIdsForGroup())
+    assert collector(folder).poll() == 1
+    jobs = map(tracker.getJobInfo, set(tracker.getJobIdsForGroup()) - earlier)
+    stages = map(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    assert 0 < sum(stage.numCompletedTasks for stage in stages if stage) < 100
+
+
+def test_several_files_that_many_tasks_read_are_numbered_apart(folder, inbox, settings):
+    expected = [(name, n, f"{name}{n}") for name in "ab" for n in range(1, 1001)]
+    for name in "ab":
+        write_file(inbox / name, [line for own, _, line in expected if own == name], second=0)
+    settings("spark.sql.files.maxPartitionBytes", 1000)
+    assert collector(folder).poll() == 2
+    assert_rows(collector(folder).read().select("file_name", "line_no", "line"), expected)
+
+
 def test_small_files_share_their_tasks(spark, folder, inbox, tmp_path, settings):
     settings("spark.sql.files.maxPartitionBytes", "4m")
     cores, before = spark.sparkContext.defaultParallelism, spark.conf.getAll
