@@ -18,9 +18,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, functions as F
 
-from streamlearn.llm.arrays import flattened, hash_bytes, lists_of, offsets_of, owners
+from streamlearn.llm.arrays import flattened, hash_bytes, lists_of, offsets_of, owners, struct_of
 from streamlearn.llm.factorization import FactorizationMachine, SparseRows
-from streamlearn.llm.frames import map_chunks, per_text
+from streamlearn.llm.frames import map_chunks, per_text, text_chunks
 from streamlearn.llm.scratch import Scratch
 from streamlearn.llm.texts import Texts
 from streamlearn.operators.lookup import Lookup
@@ -38,6 +38,10 @@ _STRONG_LEANING = 3
 # A bucket counts for half when one of its terms is in so many texts. Terms of very few texts would
 # otherwise let the machine learn those texts by heart.
 _HALF_SCALE_TEXTS = 32
+# The bitmap of labelled ids has at most so many rows of 64 bits, few enough to be broadcast.
+_BITMAP_ROWS = 1 << 19
+# A shard's values are worked out for so many texts at a time, which keeps the arrays for it small.
+_VALUE_ROWS = 128
 
 
 @dataclass(frozen=True)
@@ -66,18 +70,26 @@ class Features:
         return pd.Index(self.terms)
 
     def of(self, texts: Texts) -> SparseRows:
-        """Values grow slowly with a term's count.
+        return self.scaled(self.counted(texts))
 
-        A row's chosen terms have a length below 1, and so have its buckets. They are scaled apart,
-        so that the many rare words of a long text do not drown one that tells.
-        """
+    def counted(self, texts: Texts) -> SparseRows:
+        """The feature of each term that a text has, with the term's count as its value."""
         row, terms, counts = _term_counts(texts)
         features = self._index.get_indexer(terms).astype(np.int32)
         shared = features < 0
         features[shared] = len(self.terms) + terms[shared] % self.buckets
-        values, part = self.scales[features] * (2 - 1 / counts), 2 * row + shared
+        return SparseRows(features, counts, np.bincount(row, minlength=len(texts)))
+
+    def scaled(self, counted: SparseRows) -> SparseRows:
+        """Values grow slowly with a term's count.
+
+        A row's chosen terms have a length below 1, and so have its buckets. They are scaled apart,
+        so that the many rare words of a long text do not drown one that tells.
+        """
+        values = self.scales[counted.features] * (2 - 1 / counted.values)
+        part = 2 * owners(counted.counts) + (counted.features >= len(self.terms))
         values /= np.sqrt(1 + np.bincount(part, values**2))[part]
-        return SparseRows(features, values, np.bincount(row, minlength=len(texts)))
+        return SparseRows(counted.features, values, counted.counts)
 
 
 @dataclass(frozen=True)
@@ -110,7 +122,7 @@ class ToxicityModel:
                 count = math.ceil(rows / settings.shard_rows)
                 shards = scratch.table(_shards(examples, features, count))
                 for _ in range(settings.mixings):
-                    machine = _mixed(shards, machine, settings.epochs, rows)
+                    machine = _mixed(shards, features, machine, settings.epochs, rows, scratch)
         return cls(features, machine)
 
     def score(self, docs: DataFrame, threshold: float = 0.3, text: str = "text") -> DataFrame:
@@ -132,11 +144,27 @@ class ToxicityModel:
 def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """`text` and `toxic` of the documents that have a label. Of conflicting labels, 1 holds."""
     valid = labels.where(F.col("toxic").isin(0, 1))
-    known = valid.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    rows = Lookup(known, "doc_id").attach(docs.select("doc_id", "text"))
+    known = Lookup(valid.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "doc_id")
+    docs = docs.select("doc_id", "text")
+    rows = known.attach(docs if known.is_broadcast else _maybe_labelled(docs, known.table))
     return rows.where("toxic IS NOT NULL").select("text", "toxic")
 
 
+def _maybe_labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """All documents that have a label, and those whose id is hashed to the same bit as one's.
+
+    This keeps the other texts out of the shuffle where the labels are too many to broadcast.
+    """
+    # Equal ids have equal hashes only if they are of one type.
+    id_type = docs.select("doc_id").union(labels.select("doc_id")).schema[0].dataType
+    hashed = F.xxhash64(F.col("doc_id").cast(id_type))
+    row, bit = F.pmod(F.shiftright(hashed, 6), _BITMAP_ROWS), F.pmod(hashed, 64).cast("int")
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    bitmap = labels.groupBy(row.alias("row")).agg(F.bit_or(mask).alias("bits"))
+    marked = docs.withColumn("row", row).join(F.broadcast(bitmap), "row")
+    return marked.where(F.bit_get("bits", bit) == 1).select(docs.columns)
+
+
 def _scores(features: Features, machine: FactorizationMachine, texts: Texts) -> pa.Array:
     return pa.array(machine.probabilities(features.of(texts)))
 
@@ -206,38 +234,70 @@ def _log_likelihood(toxic: Column, rows: Column) -> Column:
 
 
 def _shards(examples: DataFrame, features: Features, count: int) -> DataFrame:
-    """One row per shard, with its examples in an order that only their content decides."""
+    """One row per shard, with its examples in an order that only their content decides.
+
+    A text takes less room than its features, and counts less than the values that follow from
+    them. So the texts are shuffled, and the counts are stored.
+    """
+    rows = examples.withColumn("order", F.xxhash64("text", "label"))
+    rows = rows.repartitionById(count, F.pmod("order", F.lit(count)).cast("int"))
+    rows = rows.sortWithinPartitions("order", "label", "text")
+    schema = "examples array<struct<label int, features array<int>, counts array<int>>>"
+    return rows.mapInArrow(partial(_encode_shard, features), schema)
+
+
+def _encode_shard(
+    features: Features, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    def encode(chunk: pa.RecordBatch, texts: Texts) -> pa.StructArray:
+        rows = features.counted(texts)
+        return struct_of(
+            # A copy, as a view would keep the chunk's texts in memory.
+            label=chunk["label"].to_numpy().copy(),
+            features=lists_of(rows.features, offsets_of(rows.counts)),
+            counts=lists_of(rows.values.astype(np.int32), offsets_of(rows.counts)),
+        )
+
+    if parts := [encode(chunk, texts) for chunk, texts in text_chunks(batches)]:
+        examples = pa.concat_arrays(parts)
+        yield pa.record_batch({"examples": lists_of(examples, np.array([0, len(examples)]))})
 
-    def encode(chunk: pa.RecordBatch, texts: Texts) -> pa.RecordBatch:
-        rows = features.of(texts)
-        lists = {
-            "features": lists_of(rows.features, offsets_of(rows.counts)),
-            "values": lists_of(rows.values.astype(np.float32), offsets_of(rows.counts)),
-        }
-        return pa.record_batch({"order": chunk["order"], "label": chunk["label"]} | lists)
 
-    schema = "order long, label int, features array<int>, values array<float>"
-    encoded = map_chunks(examples.withColumn("order", F.xxhash64("text", "label")), encode, schema)
-    shard = F.pmod("order", F.lit(count)).cast("int")
-    rows = encoded.select(shard.alias("shard"), F.struct("*").alias("example"))
-    shards = rows.repartitionById(count, "shard").groupBy("shard")
-    return shards.agg(F.sort_array(F.collect_list("example")).alias("examples"))
+def _shard_rows(features: Features, shard: pa.StructArray) -> SparseRows:
+    values = []
+    for start in range(0, len(shard), _VALUE_ROWS):
+        part = shard[start : start + _VALUE_ROWS]
+        numbers, lengths = flattened(part.field("features"))
+        counted = SparseRows(numbers, flattened(part.field("counts"))[0], lengths)
+        values.append(features.scaled(counted).values.astype(np.float32))
+    numbers, lengths = flattened(shard.field("features"))
+    return SparseRows(numbers, np.concatenate(values), lengths)
 
 
 def _mixed(
-    shards: DataFrame, machine: FactorizationMachine, epochs: int, rows: int
+    shards: DataFrame,
+    features: Features,
+    machine: FactorizationMachine,
+    epochs: int,
+    rows: int,
+    scratch: Scratch,
 ) -> FactorizationMachine:
     """Train a copy of the machine on each shard, and average the copies by the shards' sizes."""
-    sums = shards.mapInArrow(partial(_train_shards, machine, epochs), "place long, weight double")
-    totals = sums.groupBy("place").agg(F.sum("weight").alias("weight")).toArrow().sort_by("place")
-    return FactorizationMachine(totals["weight"].to_numpy().reshape(machine.weights.shape) / rows)
+    train = partial(_train_shards, features, machine, epochs)
+    sums = shards.mapInArrow(train, "place long, weight double")
+    # Writing the totals frees the shuffled copies before the next mixing adds its own.
+    totals = scratch.table(sums.groupBy("place").agg(F.sum("weight").alias("weight")))
+    weights = totals.toArrow().sort_by("place")["weight"].to_numpy()
+    return FactorizationMachine(weights.reshape(machine.weights.shape) / rows)
 
 
 def _train_shards(
-    machine: FactorizationMachine, epochs: int, batches: Iterator[pa.RecordBatch]
+    features: Features,
+    machine: FactorizationMachine,
+    epochs: int,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     for shard in (shard.values for batch in batches for shard in batch["examples"]):
-        features, counts = flattened(shard.field("features"))
-        rows = SparseRows(features, flattened(shard.field("values"))[0], counts)
+        rows = _shard_rows(features, shard)
         weights = machine.trained(rows, shard.field("label").to_numpy(), epochs).weights.ravel()
         yield pa.record_batch({"place": np.arange(len(weights)), "weight": weights * len(rows)})

@@ -2,13 +2,17 @@
 
 import random
 import zlib
+from contextlib import nullcontext, suppress
+from pathlib import Path
 
 import numpy as np
 import pytest
 
+from streamlearn.llm import scratch, toxicity
 from streamlearn.llm.factorization import FactorizationMachine, SparseRows
 from streamlearn.llm.jobs import toxicity_scores
-from streamlearn.llm.toxicity import ToxicityModel, ToxicitySettings
+from streamlearn.llm.toxicity import ToxicityModel, ToxicitySettings, labelled_texts
+from streamlearn.operators import lookup
 from tests.compare import assert_rows
 from tests.llm.corpus import ODD_TEXTS, frame, given_folder, given_rows, prose, write_corpus
 
@@ -29,6 +33,34 @@ def insulting(count):
     return [(n, prose(n, 40) + " Zorp, QUUX!" * toxic, toxic) for n, toxic in enumerate(labels)]
 
 
+@pytest.fixture
+def shuffle_bytes(spark):
+    """Tells the size of the shuffle files that the test has made and that are still on disk."""
+    disk = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    folders = [Path(folder) for folder in disk.localDirsString()]
+
+    def files():
+        return {file for folder in folders for file in folder.glob("*/shuffle_*.data")}
+
+    earlier = files()
+
+    def size():
+        total = 0
+        for file in files() - earlier:
+            with suppress(FileNotFoundError):
+                total += file.stat().st_size
+        return total
+
+    return size
+
+
+@pytest.fixture
+def many_labels(monkeypatch, settings):
+    """Makes any labels too many to broadcast."""
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+
 def test_the_gradient_is_that_of_the_loss():
     draw = np.random.default_rng(0)
     rows = SparseRows(np.array([0, 2, 3, 1, 2]), draw.random(5), np.array([3, 0, 2]))
@@ -103,3 +135,45 @@ def test_held_out_accuracy(spark):
     pairs = [(labels[row.doc_id], row.predicted) for row in rows if row.doc_id in labels]
     assert np.mean([predicted for toxic, predicted in pairs if toxic]) > 0.95
     assert np.mean([predicted for toxic, predicted in pairs if not toxic]) < 0.01
+
+
+def test_training_shuffles_texts_and_not_their_larger_features(spark, monkeypatch, shuffle_bytes):
+    monkeypatch.setattr(scratch, "_freeing_shuffles", nullcontext)
+    draw, words = random.Random(0), [f"{word}ology" for word in prose("stems", 500).split()]
+    rows = [(n, " ".join(draw.choices(words, k=200)), n % 2) for n in range(600)]
+    ToxicityModel.fit(frame(spark, rows, EXAMPLES), ToxicitySettings(factors=1, shared_buckets=512))
+    assert 0 < shuffle_bytes() < 1.5 * sum(len(text) for _, text, _ in rows)
+
+
+def test_mixings_leave_no_copies_of_the_machine_on_disk(spark, shuffle_bytes):
+    examples = frame(spark, insulting(60), EXAMPLES)
+    model = ToxicityModel.fit(examples, ToxicitySettings(shard_rows=20))
+    assert shuffle_bytes() < model.machine.weights.nbytes / 2
+
+
+def test_the_model_does_not_depend_on_how_the_examples_are_laid_out(spark, settings):
+    rows = insulting(300) + [(None, text, 0) for text in ODD_TEXTS]
+    sizes = ToxicitySettings(shard_rows=200, shared_buckets=512)
+    first = ToxicityModel.fit(frame(spark, rows, EXAMPLES, partitions=1), sizes)
+    settings("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    second = ToxicityModel.fit(frame(spark, 2 * rows[::-1], EXAMPLES), sizes)
+    assert second.machine.weights == pytest.approx(first.machine.weights, abs=1e-12)
+
+
+def test_texts_without_a_label_are_not_shuffled(spark, many_labels, shuffle_bytes):
+    docs = [(n, prose(n, 400)) for n in range(500)]
+    labels = frame(spark, [(n, 1) for n in range(10)], "doc_id long, toxic int")
+    examples = labelled_texts(frame(spark, docs), labels)
+    assert_rows(examples, [(text, 1) for _, text in docs[:10]])
+    assert shuffle_bytes() < sum(len(text) for _, text in docs) / 10
+
+
+@pytest.mark.parametrize("id_type", ["long", "int", "double"])
+def test_ids_that_share_a_bit_keep_their_own_labels(spark, monkeypatch, many_labels, id_type):
+    monkeypatch.setattr(toxicity, "_BITMAP_ROWS", 2)
+    docs = [(n, f"text {n}") for n in range(-300, 300)] + [(None, "no id"), (0, None)]
+    marks = [(n, n % 2) for n in range(-300, 300, 3)] + [(None, 1), (0, 1), (1, None), (900, 1)]
+    labels = frame(spark, marks, "doc_id long, toxic int")
+    labels = labels.withColumn("doc_id", labels.doc_id.cast(id_type))
+    expected = [(f"text {n}", n % 2 if n else 1) for n in range(-300, 300, 3)] + [(None, 1)]
+    assert_rows(labelled_texts(frame(spark, docs), labels), expected)
